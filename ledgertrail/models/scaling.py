@@ -1,0 +1,28 @@
+"""Bring measures of different units onto one scale."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from ledgertrail.functions.rules import number
+from ledgertrail.scratch import Saved, save
+
+# A deviation this small is rounding noise around a constant.
+_NEGLIGIBLE = 1e-9
+
+
+def standardized(rows: DataFrame, keep: Sequence[str], measures: Mapping[str, str]) -> Saved:
+    """The columns in `keep`, and each SQL measure with mean 0 and population deviation 1. A constant becomes 0."""
+    saved = save(
+        rows.selectExpr(*keep, *(f"{sql} AS {name}" for name, sql in measures.items())),
+        **{f"mean_{name}": f"round(avg({name}), 10)" for name in measures},
+        **{f"deviation_{name}": f"round(stddev_pop({name}), 10)" for name in measures},
+    )
+
+    def scaled(name: str) -> str:
+        mean, deviation = saved.figures[f"mean_{name}"], saved.figures[f"deviation_{name}"]
+        return f"({name} - {number(mean)}) / {number(deviation)}" if (deviation or 0) > _NEGLIGIBLE else "0D"
+
+    return Saved(saved.frame.selectExpr(*keep, *(f"{scaled(name)} AS {name}" for name in measures)), saved.figures)

@@ -1,0 +1,44 @@
+"""Shorthands for unions, aggregates and joins of tables that hold packed transfers."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same column names."""
+    return reduce(DataFrame.unionByName, parts)
+
+
+def aggregate(frame: DataFrame, by: Iterable[str], **aggregates: str) -> DataFrame:
+    """`groupBy(...).agg(...)`, with the keys and the named aggregates given as SQL."""
+    return frame.groupBy(*map(F.expr, by)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+
+
+def leaf_fields(frame: DataFrame, columns: Iterable[str]) -> list[str]:
+    """`columns`, with each struct replaced by its fields. They sort the same way.
+
+    Spark rebuilds a struct key that holds a double for every comparison, and can't sort it by
+    prefix. The fields as separate keys are several times faster.
+    """
+    return [leaf for name in columns for leaf in _leaves(name, frame.schema[name].dataType)]
+
+
+def join_on(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner", where: str = "true") -> DataFrame:
+    """Join on columns of the same name, comparing structs field by field. Keeps the left side's keys."""
+    renamed = {key: f"right_{key}" for key in keys}
+    condition = " AND ".join([*(f"{leaf} = right_{leaf}" for leaf in leaf_fields(left, keys)), f"({where})"])
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def _leaves(path: str, data_type: DataType) -> Iterator[str]:
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _leaves(f"{path}.{field.name}", field.dataType)
+    else:
+        yield path
