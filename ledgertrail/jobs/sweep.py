@@ -66,15 +66,15 @@ def _graphs(transfers: DataFrame, settings: set[Limits]) -> list[TransferGraph]:
 
 
 def _figures(graph: TransferGraph, root_count: int) -> tuple[int, ...]:
-    """A root that isn't passed on has exactly one row, so only the others need to be looked at."""
-    traced = aggregate(
-        trace_scenarios(graph).where("depth > 0"), TRANSFER_COLUMNS, scenarios="count(*)", depth="max(depth)"
+    """A root that takes no second turn has exactly one row, so only the others need to be looked at."""
+    active = aggregate(
+        trace_scenarios(graph).where("turns > 1"), TRANSFER_COLUMNS, scenarios="count(*)", depth="max(depth)"
     )
     summary = aggregate(
-        traced,
+        active,
         [],
         report_rows=f"{root_count}L + coalesce(sum(scenarios - 1), 0)",
-        traced_roots="count(*)",
+        traced_roots="count_if(depth > 0)",
         ambiguous_roots="count_if(scenarios > 1)",
         most_scenarios=f"coalesce(max(scenarios), {min(root_count, 1)})",
         deepest="coalesce(max(depth), 0)",

@@ -23,23 +23,24 @@ _TRAITS = {
 }
 _LIKENESS = ("amount", "depth", "leg_count", "duration", "first_wait")
 _STEPS_PER_UNIT = 100
+_NEARBY_STEPS = 25
 
 
 def unusual_flows(flows: DataFrame) -> DataFrame:
     """The rows of `flow_features` with a `score`, higher for rarer flows, and the `rarest_trait` to explain it.
 
-    For each trait, take the share of flows that are at least as far out on the same side. The
-    score adds up the negative logarithms of those shares, after the ECOD method (Li et al., 2022).
-    Shares come from histograms in steps of about 1%, whose size doesn't depend on the number of flows.
+    For each trait, count the flows whose value is within about a quarter of this one's, and compare
+    that with the most common value. The score adds up the logarithms of those ratios, after HBOS
+    (Goldstein and Dengel, 2012). The histograms' size doesn't depend on the number of flows.
     """
     flows = checkpoint(flows)
     steps = ", ".join(f"floor({sql} * {_STEPS_PER_UNIT})" for sql in _TRAITS.values())
     traits = flows.selectExpr("*", f"posexplode(array({steps})) AS (trait_no, step)")
-    below, above, total = (f"sum(flows) OVER (PARTITION BY trait_no {order})" for order in ("ORDER BY step", "ORDER BY step DESC", ""))
+    nearby = f"ORDER BY step RANGE BETWEEN {_NEARBY_STEPS} PRECEDING AND {_NEARBY_STEPS} FOLLOWING"
     rarities = save(
-        aggregate(traits, ["trait_no", "step"], flows="count(*)").selectExpr(
-            "trait_no", "step", f"ln({total} / least({below}, {above})) AS rarity"
-        )
+        aggregate(traits, ["trait_no", "step"], flows="count(*)")
+        .selectExpr("trait_no", "step", f"sum(flows) OVER (PARTITION BY trait_no {nearby}) AS alike")
+        .selectExpr("trait_no", "step", "ln(max(alike) OVER (PARTITION BY trait_no) / alike) AS rarity")
     )
     names = ", ".join(f"'{name}'" for name in _TRAITS)
     return aggregate(

@@ -71,8 +71,8 @@ def communities(edges: DataFrame) -> DataFrame:
     volumes = _volumes(graph, total)
     moves = [Saved(volumes.frame.selectExpr("vertex", "vertex AS component"), volumes.figures)]
     while True:
-        move = save(_merges(graph, volumes, total))
-        if move.rows == 0:
+        move = save(_merges(graph, volumes, total), merged="count_if(vertex != component)")
+        if move.figures["merged"] == 0:
             break
         graph = save_table(aggregate(_renamed(graph, move), ["source", "target"], weight="sum(weight)")).frame
         modularity, volumes = volumes.figures["modularity"], _volumes(graph, total)
@@ -85,12 +85,10 @@ def communities(edges: DataFrame) -> DataFrame:
 
 
 def _renamed(edges: DataFrame, move: Saved) -> DataFrame:
-    """Replace both ends of each edge by their `component`. A vertex that `move` doesn't list stays."""
+    """Replace both ends of each edge by their `component`."""
     for end in ("source", "target"):
         names = move.for_join().selectExpr(f"vertex AS {end}", "component")
-        edges = edges.join(names, end, "left").selectExpr(
-            f"coalesce(component, {end}) AS {end}", f"* EXCEPT ({end}, component)"
-        )
+        edges = edges.join(names, end).selectExpr(f"component AS {end}", f"* EXCEPT ({end}, component)")
     return edges
 
 
@@ -144,7 +142,7 @@ def _volumes(graph: DataFrame, total: float) -> Saved:
 
 
 def _merges(graph: DataFrame, volumes: Saved, total: float) -> DataFrame:
-    """The groups that merge in one step. Both sides rank a pair alike, so the best pair always picks itself."""
+    """Where each group goes in one step. Both sides rank a pair alike, so the best pair always picks itself."""
     for end in ("source", "target"):
         graph = graph.join(volumes.for_join().selectExpr(f"vertex AS {end}", f"double(volume) AS {end}_volume"), end)
     surplus = f"(weight - source_volume * target_volume / {total}D)"
@@ -154,4 +152,5 @@ def _merges(graph: DataFrame, volumes: Saved, total: float) -> DataFrame:
     )
     couples = aggregate(picks, ["least(vertex, pick) AS component", "greatest(vertex, pick) AS partner"], votes="count(*)")
     cores = couples.where("votes = 2").selectExpr("explode(array(component, partner)) AS pick", "component")
-    return picks.join(cores, "pick").select("vertex", "component")
+    merges = volumes.frame.join(picks.join(cores, "pick"), "vertex", "left")
+    return merges.selectExpr("vertex", "coalesce(component, vertex) AS component")

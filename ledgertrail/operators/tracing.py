@@ -136,7 +136,8 @@ def _take_turns_in_rows(scenarios: DataFrame, limits: Limits, settings: TraceSet
 
 
 def _split(families: DataFrame) -> DataFrame:
-    members = families.selectExpr("root", "reach", "explode(family) AS scenario")
+    # No family is empty. A plain explode would make Spark compute each one again just to check that.
+    members = families.selectExpr("root", "reach", "explode_outer(family) AS scenario")
     return members.selectExpr("root", f"if({is_open('scenario')}, reach, NULL) AS reach", "scenario")
 
 
@@ -152,7 +153,8 @@ def _finish_by_joins(scenarios: DataFrame, graph: TransferGraph, settings: Trace
     forked = forks("scenario", "next", "combinations IS NOT NULL", "combinations")
 
     def take_turn(waiting: DataFrame) -> DataFrame:
-        turns = waiting.selectExpr("*", f"{next_arrival('scenario')} AS next").selectExpr("*", f"{funds} AS arrival")
+        turns = checkpoint(waiting.selectExpr("root", "scenario", f"{next_arrival('scenario')} AS next"))
+        turns = turns.selectExpr("*", f"{funds} AS arrival")
         # Sibling scenarios often hold the same arrival, which is searched only once.
         candidates = onward_candidates(turns.select("arrival").distinct(), subgraphs, graph.limits)
         combinations = CombinationSearch(graph.limits, settings.short_list).first(candidates)

@@ -1,0 +1,3 @@
+-- reads: scoped_report
+-- with: ledger = daily_ledger
+SELECT * RENAME (scope AS partition_dt) FROM scoped_report
