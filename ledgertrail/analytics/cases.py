@@ -12,9 +12,10 @@ from ledgertrail.operators.chains import root_subgraphs
 from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.scenarios import scenario_legs
+from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.tracing import trace_scenarios
 from ledgertrail.operators.walk import reversed_links, walk
-from ledgertrail.scratch import checkpoint
+from ledgertrail.scratch import Saved, checkpoint, save
 from ledgertrail.sources.ledger import usable_rows
 
 
@@ -60,8 +61,7 @@ def converging_disputes(graph: TransferGraph, disputes: DataFrame) -> DataFrame:
 
 def upstream_sources(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
     """Per watched account, the senders from which a chain leads to it, with those chains' first transfers."""
-    inflows = graph.transfers.selectExpr("dst_id AS account_id", f"{PACKED} AS leg")
-    starts = checkpoint(inflows.join(watchlist.select("account_id").distinct(), "account_id", "semi"))
+    starts = graph.received_by(watchlist).selectExpr("dst_id AS account_id", f"{PACKED} AS leg")
     upstream = walk(starts, reversed_links(graph.links), graph.limits.reach_hops)
     return aggregate(
         aggregate(upstream, ["account_id", "leg"], hops="min(hops)"),
@@ -75,13 +75,13 @@ def upstream_sources(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
 def watchlist_connections(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
     """Ordered pairs of different cases such that a chain leads from an account of one to an account of the other."""
     listings = _listings(watchlist)
-    reach = root_subgraphs(graph, checkpoint(graph.sent_by(listings)))
-    hits = reach.selectExpr("*", "leg.dst_id AS account_id").join(listings, "account_id")
+    reach = checkpoint(root_subgraphs(graph, graph.sent_by(listings.frame)))
+    arrivals = reach.selectExpr("root", "hops", "leg.dst_id AS account_id", "leg.deal_time AS first_arrival")
     earliest = {"hops": "min(hops)", "first_arrival": "min(first_arrival)"}
-    per_root = aggregate(hits.selectExpr("*", "leg.deal_time AS first_arrival"), ["root", "case_id AS to_case"], **earliest)
+    per_root = aggregate(join_evenly(arrivals, listings, "account_id"), ["root", "case_id AS to_case"], **earliest)
     per_sender = aggregate(per_root, ["root.src_id AS account_id", "to_case"], roots="count(*)", **earliest)
     return aggregate(
-        per_sender.join(listings, "account_id").where("case_id != to_case"),
+        per_sender.join(listings.for_join(), "account_id").where("case_id != to_case"),
         ["case_id AS from_case", "to_case"],
         shortest_chain="min(hops) + 1",
         root_count="sum(roots)",
@@ -92,7 +92,7 @@ def watchlist_connections(graph: TransferGraph, watchlist: DataFrame) -> DataFra
 def case_reach(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
     """Per case, every account that a chain of any length from its accounts gets to, how directly and how early."""
     outflows = graph.transfers.selectExpr("src_id AS account_id", f"{PACKED} AS leg")
-    starts = checkpoint(outflows.join(_listings(watchlist), "account_id").select("case_id", "leg"))
+    starts = join_evenly(outflows, _listings(watchlist), "account_id").select("case_id", "leg")
     return aggregate(
         walk(starts, graph.links, first_visits=True),
         ["case_id", "leg.dst_id AS account_id"],
@@ -108,16 +108,20 @@ def tainted_shares(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
     share of those it follows. That is linear, so each start's taint can travel on its own and be
     added up on arrival, and only tainted transfers are ever visited.
     """
-    watched = watchlist.selectExpr("account_id AS sender").distinct()
-    mixing = graph.links.where("transfer.deal_money > 0").selectExpr("*", "next.src_id AS sender").join(watched, "sender", "anti")
-    pools = aggregate(mixing, ["next"], pool="sum(transfer.deal_money)")
-    weighted = checkpoint(join_on(mixing, pools, "next").selectExpr("transfer", "next", "transfer.deal_money / pool AS weight"))
-    starts = checkpoint(graph.sent_by(watchlist).where("deal_money > 0").selectExpr(f"{PACKED} AS leg", "1D AS share"))
+    watched = save(watchlist.selectExpr("account_id AS src_id").distinct())
+    positive = graph.links.where("transfer.deal_money > 0").selectExpr("*", "next.src_id")
+    mixing = checkpoint(join_evenly(positive, watched, "src_id", how="anti"))
+    pools = save(aggregate(mixing, ["next"], pool="sum(transfer.deal_money)"))
+    weighted = checkpoint(
+        join_evenly(mixing, pools, "next").selectExpr("transfer", "next", "transfer.deal_money / pool AS weight")
+    )
+    sources = join_evenly(graph.transfers.where("deal_money > 0"), watched, "src_id", how="semi")
+    starts = sources.selectExpr(f"{PACKED} AS leg", "1D AS share")
     tainted = walk(starts, weighted, carry={"share": "sum(share * weight)"})
     return aggregate(tainted, unpacked("leg"), share="least(sum(share), 1D)").selectExpr(
         "*", "share * deal_money AS tainted_money"
     )
 
 
-def _listings(watchlist: DataFrame) -> DataFrame:
-    return watchlist.select("case_id", "account_id").dropna().distinct()
+def _listings(watchlist: DataFrame) -> Saved:
+    return save(watchlist.select("case_id", "account_id").dropna().distinct())

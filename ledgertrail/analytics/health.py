@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgertrail.functions.clock import seconds_between, utc_date, utc_day_number
-from ledgertrail.functions.rules import above_floor
+from ledgertrail.functions.rules import above_floor, is_link
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.frames import aggregate
-from ledgertrail.operators.graph import TransferGraph, accounts, link_transfers
+from ledgertrail.operators.graph import TransferGraph, accounts, find_near_links
 from ledgertrail.operators.scenarios import depth_shares
 from ledgertrail.operators.tracing import trace_scenarios
 from ledgertrail.scratch import checkpoint
@@ -49,11 +49,12 @@ def daily_cut_losses(ledger: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
     booked = checkpoint(
         aggregate(usable_rows(ledger, keep=["partition_dt"]), TRANSFER_COLUMNS, partitions="collect_set(partition_dt)")
     )
-    links = link_transfers(
+    pairs = find_near_links(
         booked.selectExpr(f"{PACKED} AS transfer", "partitions"),
         booked.selectExpr(f"{PACKED} AS next", "partitions AS next_partitions"),
         limits,
-    ).selectExpr(
+    )
+    links = pairs.where(is_link(limits)).selectExpr(
         "transfer.*",
         "NOT arrays_overlap(partitions, next_partitions) AS lost",
         f"{utc_date('next.deal_time')} > {utc_date('transfer.deal_time')} AS overnight",
@@ -73,7 +74,9 @@ def daily_cut_losses(ledger: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
 
 def account_link_load(graph: TransferGraph) -> DataFrame:
     """Per account that receives and sends, the links at it and the widest fan-out and fan-in of one transfer."""
-    ends = graph.links.selectExpr("transfer.dst_id AS account_id", "stack(2, transfer, true, next, false) AS (leg, incoming)")
+    ends = graph.find_links().selectExpr(
+        "transfer.dst_id AS account_id", "stack(2, transfer, true, next, false) AS (leg, incoming)"
+    )
     load = aggregate(
         aggregate(ends, ["account_id", "leg", "incoming"], degree="count(*)"),
         ["account_id"],
@@ -92,7 +95,7 @@ def hop_quantiles(graph: TransferGraph, percentiles: Sequence[int] = (10, 50, 90
     """
     fractions = f"array({', '.join(f'{percentile / 100}D' for percentile in percentiles)})"
     days = aggregate(
-        graph.links.where(above_floor("transfer.deal_money", graph.limits)),
+        graph.find_links().where(above_floor("transfer.deal_money", graph.limits)),
         [f"{utc_date('transfer.deal_time')} AS deal_date"],
         link_count="count(*)",
         waits=f"percentile_approx({seconds_between('transfer.deal_time', 'next.deal_time')}, {fractions}, 2000)",

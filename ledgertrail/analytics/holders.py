@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
+from ledgertrail.operators.skew import join_evenly
+from ledgertrail.scratch import save
 from ledgertrail.sources.ledger import usable_rows
 
 
 def between_holders(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """Replace both accounts of each row by their `holder_id`, so that moving funds among one's own doesn't break the trail.
+    """Replace each row's accounts by their `holder_id`, so that moving funds among one's own doesn't break the trail.
 
     Rows within one holder are dropped, and so are rows with an account whose holder isn't known.
     """
-    rows = usable_rows(ledger)
+    holders = save(registry.select("account_id", "holder_id").dropna())
+    rows = usable = usable_rows(ledger)
     for end in ("src_id", "dst_id"):
-        holders = registry.selectExpr(f"account_id AS {end}", "holder_id")
-        rows = rows.join(holders, end).drop(end).withColumnRenamed("holder_id", end)
+        owned = join_evenly(rows, holders.renamed(account_id=end), end, keys_like=usable)
+        rows = owned.drop(end).withColumnRenamed("holder_id", end)
     return rows.where("src_id != dst_id").select(*TRANSFER_COLUMNS)

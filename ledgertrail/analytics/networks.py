@@ -4,38 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.functions.rules import number
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, prefixed, unpacked
 from ledgertrail.operators.components import communities, connected_components, strong_components
 from ledgertrail.operators.frames import aggregate, join_on, union_all
-from ledgertrail.operators.graph import TransferGraph
+from ledgertrail.operators.graph import TransferGraph, account_sides
+from ledgertrail.operators.skew import join_evenly, repeated_join
 from ledgertrail.operators.walk import reversed_links, walk
 from ledgertrail.scratch import checkpoint, save
 
 
 def longest_chains(graph: TransferGraph) -> DataFrame:
-    """Per transfer, the longest chain that starts and the longest that ends with it, and the last time ahead of it."""
-    followed = checkpoint(aggregate(graph.links, ["transfer AS leg"], last_time="max(next.deal_time)"))
+    """Per transfer, the longest chains that start and that end with it, and the last time ahead of it."""
+    followed = aggregate(graph.links, ["transfer AS leg"], last_time="max(next.deal_time)")
     ahead = walk(followed, reversed_links(graph.links), carry={"last_time": "max(last_time)"})
-    behind = walk(checkpoint(graph.links.selectExpr("next AS leg").distinct()), graph.links)
+    behind = walk(graph.links.selectExpr("next AS leg").distinct(), graph.links)
     lengths = [
         graph.transfers.selectExpr("*", "1 AS ahead", "1 AS behind", "deal_time AS last_time"),
         ahead.selectExpr("leg.*", "hops + 2 AS ahead", "1 AS behind", "last_time"),
         behind.selectExpr("leg.*", "1 AS ahead", "hops + 2 AS behind", "leg.deal_time AS last_time"),
     ]
     return aggregate(
-        union_all(lengths), TRANSFER_COLUMNS, length_ahead="max(ahead)", length_behind="max(behind)", last_time="max(last_time)"
+        union_all(lengths),
+        TRANSFER_COLUMNS,
+        length_ahead="max(ahead)",
+        length_behind="max(behind)",
+        last_time="max(last_time)",
     )
 
 
 def flow_networks(graph: TransferGraph) -> DataFrame:
     """Each linked transfer with the first transfer and the size of its network: all that links join it to."""
     linked = graph.links.selectExpr("explode(array(transfer, next)) AS leg").distinct()
-    numbered = checkpoint(linked.selectExpr("leg", "monotonically_increasing_id() AS vertex"))
-    edges = join_on(graph.links, numbered.toDF("transfer", "source"), "transfer")
-    edges = join_on(edges, numbered.toDF("next", "target"), "next").select("source", "target")
-    members = checkpoint(numbered.join(connected_components(checkpoint(edges)), "vertex"))
-    networks = aggregate(members, ["component"], head="min(leg)", network_size="count(*)")
-    return members.join(networks, "component").selectExpr(*unpacked("leg"), *prefixed("head", "head"), "network_size")
+    numbered = save(linked.selectExpr("leg", "monotonically_increasing_id() AS vertex"))
+    edges = join_evenly(graph.links, numbered.renamed(leg="transfer", vertex="source"), "transfer")
+    edges = join_evenly(edges, numbered.renamed(leg="next", vertex="target"), "next", keys_like=graph.links)
+    components = connected_components(checkpoint(edges.select("source", "target")))
+    members = checkpoint(numbered.frame.join(components, "vertex"))
+    networks = save(aggregate(members, ["component"], head="min(leg)", network_size="count(*)"))
+    return join_evenly(members, networks, "component").selectExpr(
+        *unpacked("leg"), *prefixed("head", "head"), "network_size"
+    )
 
 
 def circular_account_groups(graph: TransferGraph) -> DataFrame:
@@ -47,8 +56,8 @@ def circular_account_groups(graph: TransferGraph) -> DataFrame:
 def account_communities(graph: TransferGraph) -> DataFrame:
     """Candidate rings: the accounts that take part in relays, split into closely knit communities."""
     members = communities(_relay_edges(graph))
-    names = aggregate(members, ["component"], community_id="min(vertex)")
-    return members.join(names, "component").selectExpr("vertex AS account_id", "community_id")
+    names = save(aggregate(members, ["component"], community_id="min(vertex)"))
+    return join_evenly(members, names, "component").selectExpr("vertex AS account_id", "community_id")
 
 
 def account_risk_rank(transfers: DataFrame, watchlist: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -58,30 +67,25 @@ def account_risk_rank(transfers: DataFrame, watchlist: DataFrame, steps: int = 2
     money sent. Whatever isn't passed on returns to the watched accounts in equal parts. Scores sum
     to 1, or are all 0 if no watched account has a positive transfer with another account.
     """
-    flows = checkpoint(
-        aggregate(transfers.where("deal_money > 0 AND src_id != dst_id"), ["src_id", "dst_id"], money="sum(deal_money)")
-    )
-    shares = checkpoint(
-        flows.join(aggregate(flows, ["src_id"], sent="sum(money)"), "src_id").selectExpr(
-            "src_id AS account_id", "dst_id", f"{float(damping)}D * money / sent AS share"
-        )
-    )
-    everyone = checkpoint(flows.selectExpr("explode(array(src_id, dst_id)) AS account_id", "0D AS score").distinct())
-    seeds = save(everyone.join(watchlist.select("account_id").distinct(), "account_id", "semi"))
+    payments = transfers.where("deal_money > 0 AND src_id != dst_id")
+    flows = checkpoint(aggregate(payments, ["src_id", "dst_id"], money="sum(deal_money)"))
+    accounts = save(aggregate(account_sides(flows), ["account_id"], outflow="sum(if(sent, money, 0D))"))
+    shares = join_evenly(flows.withColumnRenamed("src_id", "account_id"), accounts, "account_id")
+    shares = checkpoint(shares.selectExpr("account_id", "dst_id", f"{number(damping)} * money / outflow AS share"))
+    seeds = save(accounts.frame.join(watchlist.select("account_id").distinct(), "account_id", "semi"))
     restarts = seeds.frame.selectExpr("account_id", "0D AS inflow", f"1D / {max(seeds.rows, 1)} AS restart")
     scores = restarts.selectExpr("account_id", "restart AS score")
-    for _ in range(steps if seeds.rows else 0):
-        passed = shares.join(scores, "account_id").selectExpr("dst_id AS account_id", "score * share AS inflow", "0D AS restart")
-        received = save(
-            aggregate(passed.union(restarts), ["account_id"], inflow="sum(inflow)", restart="sum(restart)"),
-            passed="sum(inflow)",
-        )
-        returning = 1 - received.figures["passed"]
-        scores = received.for_join().selectExpr("account_id", f"inflow + restart * {returning!r}D AS score")
-    return aggregate(everyone.union(scores), ["account_id"], score="sum(score)")
+    with repeated_join(shares, "account_id", others_like=accounts) as join_shares:
+        for _ in range(steps if seeds.rows else 0):
+            passed = join_shares(scores).selectExpr("dst_id", "score * share", "0D")
+            totals = aggregate(restarts.union(passed), ["account_id"], inflow="sum(inflow)", restart="sum(restart)")
+            received = save(totals, passed="sum(inflow)")
+            returning = number(1 - received.figures["passed"])
+            scores = received.frame.selectExpr("account_id", f"inflow + restart * {returning} AS score")
+    return aggregate(scores.union(accounts.frame.selectExpr("account_id", "0D")), ["account_id"], score="sum(score)")
 
 
 def _relay_edges(graph: TransferGraph) -> DataFrame:
     """One edge per transfer between two accounts that relays another or is relayed."""
-    legs = graph.relays.selectExpr("explode(array(transfer, next)) AS leg").where("leg.src_id != leg.dst_id").distinct()
-    return legs.selectExpr("leg.src_id AS source", "leg.dst_id AS target")
+    legs = graph.find_relays().selectExpr("explode(array(transfer, next)) AS leg").distinct()
+    return legs.selectExpr("leg.src_id AS source", "leg.dst_id AS target").where("source != target")

@@ -10,8 +10,9 @@ from ledgertrail.functions.transfer import TRANSFER_COLUMNS, unpacked
 from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.matching import passed_on
+from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.walk import COUNT_ROUTES, reversed_links, walk
-from ledgertrail.scratch import checkpoint
+from ledgertrail.scratch import checkpoint, save
 
 
 def pass_through_accounts(graph: TransferGraph) -> DataFrame:
@@ -49,18 +50,13 @@ def round_trips(graph: TransferGraph) -> DataFrame:
 def scatter_gather(graph: TransferGraph) -> DataFrame:
     """Transfers whose funds reach one collector, two links later, through at least two intermediaries."""
     spreading = aggregate(graph.links, ["transfer"], several="min(next.dst_id) < max(next.dst_id)").where("several")
-    first_hops = join_on(graph.links, spreading, "transfer", how="semi").selectExpr("transfer AS root", "next AS transfer")
-    routes = checkpoint(
-        join_on(first_hops, graph.links, "transfer").selectExpr(
-            "root.*", "next.dst_id AS collector_id", "next.src_id AS via_id", "next"
-        ).distinct()
-    )
+    first_hops = join_on(graph.links, spreading, "transfer", how="semi").selectExpr("transfer AS root", "next AS leg")
     return aggregate(
-        routes,
-        [*TRANSFER_COLUMNS, "collector_id"],
-        intermediary_count="count(DISTINCT via_id)",
-        gathered_money="sum(next.deal_money)",
-        last_time="max(next.deal_time)",
+        walk(first_hops, graph.links, 1).where("hops = 1"),
+        [*unpacked("root"), "leg.dst_id AS collector_id"],
+        intermediary_count="count(DISTINCT leg.src_id)",
+        gathered_money="sum(leg.deal_money)",
+        last_time="max(leg.deal_time)",
     ).where("intermediary_count >= 2")
 
 
@@ -130,7 +126,7 @@ def _window_totals(pieces: DataFrame, moments: DataFrame, window: int) -> DataFr
 def recurring_routes(graph: TransferGraph) -> DataFrame:
     """Routes of three accounts along which funds are relayed whole on at least two days."""
     onward = aggregate(
-        graph.relays,
+        graph.find_relays(),
         ["transfer.src_id", "next", f"{utc_date('transfer.deal_time')} AS day"],
         relays="count(*)",
         first_time="min(transfer.deal_time)",
@@ -148,13 +144,15 @@ def recurring_routes(graph: TransferGraph) -> DataFrame:
 
 def bank_corridors(graph: TransferGraph, registry: DataFrame) -> DataFrame:
     """Whole relays by the banks they come from, go through and go to. An account without a bank has 'unknown'."""
+    banks = save(registry.select("account_id", "bank_code"))
+    relays = checkpoint(graph.find_relays().select("transfer.src_id", "next"))
 
     def with_bank(rows: DataFrame, account: str, name: str) -> DataFrame:
-        banks = registry.select("account_id", "bank_code")
-        joined = rows.selectExpr("*", f"{account} AS account_id").join(banks, "account_id", "left")
+        keyed, sampled = (table.selectExpr("*", f"{account} AS account_id") for table in (rows, relays))
+        joined = join_evenly(keyed, banks, "account_id", how="left", keys_like=sampled)
         return joined.selectExpr(*rows.columns, f"coalesce(bank_code, 'unknown') AS {name}")
 
-    onward = aggregate(with_bank(graph.relays, "transfer.src_id", "from_bank"), ["from_bank", "next"], relays="count(*)")
+    onward = aggregate(with_bank(relays, "src_id", "from_bank"), ["from_bank", "next"], relays="count(*)")
     return aggregate(
         with_bank(with_bank(onward, "next.src_id", "via_bank"), "next.dst_id", "to_bank"),
         ["from_bank", "via_bank", "to_bank"],
@@ -177,7 +175,7 @@ def chokepoint_accounts(graph: TransferGraph) -> DataFrame:
     ways_on = walk(aggregate(links, ["transfer AS leg"], routes="count(*)"), backwards, spare, carry=COUNT_ROUTES)
     first_entry = "(hops = 0 OR leg.dst_id != account_id)"
     ways_through = walk(
-        checkpoint(ways_on.selectExpr("leg.dst_id AS account_id", "hops AS hops_after", "leg", "routes")),
+        ways_on.selectExpr("leg.dst_id AS account_id", "hops AS hops_after", "leg", "routes"),
         backwards,
         spare,
         carry=COUNT_ROUTES,
@@ -186,6 +184,6 @@ def chokepoint_accounts(graph: TransferGraph) -> DataFrame:
     sources = aggregate(
         ways_through.where(first_entry), ["account_id"], chain_count="sum(routes)", source_count="count(DISTINCT leg.src_id)"
     )
-    exits = checkpoint(links.selectExpr("next.src_id AS account_id", "next AS leg").distinct())
+    exits = links.selectExpr("next.src_id AS account_id", "next AS leg").distinct()
     targets = aggregate(walk(exits, links, spare), ["account_id"], target_count="count(DISTINCT leg.dst_id)")
     return sources.join(targets, "account_id")

@@ -7,6 +7,7 @@ from ledgertrail.limits import Limits
 
 # Keeps a pruning bound on the safe side of floating-point error.
 _SLACK = 1 + 1e-9
+_WAIT = seconds_between("transfer.deal_time", "next.deal_time")
 
 
 def number(value: float) -> str:
@@ -24,6 +25,25 @@ def is_sizeable(part: str, whole: str, limits: Limits) -> str:
     return f"({above_floor(part, limits)} AND {part} > {whole} * {number(limits.single_scale)})"
 
 
+def is_link(limits: Limits) -> str:
+    """Among near links: `next` follows `transfer`.
+
+    It leaves strictly inside the window and is strictly above both the floor and the least share.
+    There is no upper bound on its amount.
+    """
+    return f"({_WAIT} < {limits.window_seconds}L AND {is_sizeable('next.deal_money', 'transfer.deal_money', limits)})"
+
+
+def is_near_link(limits: Limits) -> str:
+    """Among pairs where `next` leaves the receiver of `transfer` later: a link, or all but one.
+
+    A pair exactly on the window's end or the least share is no link, but `is_candidate` accepts it.
+    """
+    least = f"transfer.deal_money * {number(limits.single_scale)}"
+    amount = f"{above_floor('next.deal_money', limits)} AND next.deal_money >= {least}"
+    return f"({_WAIT} <= {limits.window_seconds}L AND {amount})"
+
+
 def band_low(target: str, limits: Limits) -> str:
     """The sum that a combination has to exceed."""
     return f"({target} * {number(limits.min_scale)})"
@@ -39,9 +59,14 @@ def in_band(amount: str, target: str, limits: Limits) -> str:
     return f"({amount} > {band_low(target, limits)} AND {amount} < {band_high(target, limits)})"
 
 
-def can_reach_band(total: str, members_left: str, largest: str, target: str, limits: Limits) -> str:
-    """False only if adding the largest amount for every member left still falls short of the band."""
-    return f"(({total} + {members_left} * {largest}) * {number(_SLACK)} > {band_low(target, limits)})"
+def under_band_high(amount: str, target: str, limits: Limits) -> str:
+    """`amount` doesn't overshoot. Amounts of candidates are never negative, so nothing added to it could undo that."""
+    return f"({amount} < {band_high(target, limits)})"
+
+
+def can_reach_band(greatest_sum: str, target: str, limits: Limits) -> str:
+    """False only if the greatest possible sum, added in any order, falls short of the band."""
+    return f"(({greatest_sum}) * {number(_SLACK)} > {band_low(target, limits)})"
 
 
 def is_candidate(transfer: str, arrival: str, limits: Limits) -> str:

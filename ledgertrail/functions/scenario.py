@@ -5,7 +5,7 @@ A scenario has four arrays:
 - `pending`: legs whose funds are not yet explained. All those bound for one account form one
   *arrival*, which has the level and the place in line of the first of them.
 - `legs`: the legs recorded so far.
-- `arrivals`: what happened to each arrival that has had its turn.
+- `arrivals`: its *terminals*, the arrivals that had no candidates. For an audit, all arrivals so far.
 - `choices`: the number of the combination taken at each fork, which orders a root's scenarios.
 """
 
@@ -17,6 +17,19 @@ from ledgertrail.functions.subset_sum import first_in_band
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, unpacked
 from ledgertrail.limits import Limits
 
+# What an audit records about an arrival: each field's type, and its value given the arrival.
+_AUDIT_FIELDS = {
+    "level": ("INT", "{0}.level"),
+    "leg_count": ("INT", "size({0}.legs)"),
+    "sender_count": ("INT", "size(array_distinct({0}.legs.src_id))"),
+    "pooled": ("DOUBLE", add_up("{0}.legs.deal_money")),
+    "first_leg_time": ("TIMESTAMP", "{0}.legs[0].deal_time"),
+    "terminal_count": ("INT", "size({0}.stopped)"),
+    "carried": ("DOUBLE", add_up("{0}.stopped")),
+    "legs_left": ("INT", "size({0}.kept)"),
+    "anchor_time": ("TIMESTAMP", "{0}.anchor_time"),
+}
+
 
 def as_leg(transfer: str, level: str) -> str:
     """A transfer as a scenario uses it."""
@@ -32,31 +45,32 @@ def onward_legs(legs: str) -> str:
     )"""
 
 
-def opening(root: str, account_type: str) -> str:
+def opening(root: str, account_type: str, audit: bool) -> str:
     """The scenario in which only the root has arrived."""
     leg = f"STRUCT<level INT, src_id {account_type}, dst_id {account_type}, deal_time TIMESTAMP, deal_money DOUBLE>"
-    arrival = f"""STRUCT<
-        level INT, account_id {account_type},
-        leg_count INT, sender_count INT, pooled DOUBLE, first_leg_time TIMESTAMP,
-        terminal_count INT, carried DOUBLE, total DOUBLE,
-        legs_left INT, anchor_time TIMESTAMP, terminal BOOLEAN
-    >"""
+    details = [f"{name} {data_type}" for name, (data_type, _) in _AUDIT_FIELDS.items() if audit]
+    arrival = f"STRUCT<{', '.join([f'account_id {account_type}', 'total DOUBLE', 'terminal BOOLEAN', *details])}>"
     return f"""CAST(
         struct(array(), array({as_leg(root, "0")}), array(), array())
         AS STRUCT<choices ARRAY<INT>, pending ARRAY<{leg}>, legs ARRAY<{leg}>, arrivals ARRAY<{arrival}>>
     )"""
 
 
-def resting_arrival(root: str) -> str:
-    """The only arrival of a root that has no candidates."""
+def root_arrival(root: str) -> str:
+    """What `next_arrival` gives for a root's first turn, where there is nothing to pool, carry or drop."""
     return f"""struct(
-        0 AS level, {root}.dst_id AS account_id,
-        1 AS leg_count, 1 AS sender_count, {root}.deal_money AS pooled, {root}.deal_time AS first_leg_time,
-        0 AS terminal_count, 0D AS carried, {root}.deal_money AS total,
-        1 AS legs_left, {root}.deal_time AS anchor_time, true AS terminal
+        0 AS level, {root}.dst_id AS account_id, array({root}) AS legs, CAST(array() AS ARRAY<DOUBLE>) AS stopped,
+        array({root}) AS kept, {root}.deal_time AS anchor_time, {root}.deal_money AS total
     )"""
 
 
+def arrival_record(arrival: str, has_candidates: str, audit: bool) -> str:
+    """An entry of `arrivals`. The trace itself needs only the first three fields."""
+    terminal = f"size({arrival}.kept) > 0 AND NOT ({has_candidates}) AS terminal"
+    details = [f"{sql.format(arrival)} AS {name}" for name, (_, sql) in _AUDIT_FIELDS.items() if audit]
+    return f"struct({', '.join([f'{arrival}.account_id AS account_id', f'{arrival}.total AS total', terminal, *details])})"
+
+
 def is_open(scenario: str) -> str:
     """Some arrival still waits for its turn."""
     return f"(size({scenario}.pending) > 0)"
@@ -109,27 +123,16 @@ def next_arrival(scenario: str) -> str:
     return let("pool", pooled, let("fresh", without_replays("pool.legs", f"{scenario}.legs"), arrival))
 
 
-def forks(scenario: str, arrival: str, has_candidates: str, combinations: str) -> str:
+def forks(scenario: str, arrival: str, has_candidates: str, combinations: str, audit: bool) -> str:
     """The scenarios that follow an arrival's turn: one per combination, or just one if it has none."""
-    record = f"""struct(
-        {arrival}.level AS level,
-        {arrival}.account_id AS account_id,
-        size({arrival}.legs) AS leg_count,
-        size(array_distinct({arrival}.legs.src_id)) AS sender_count,
-        {add_up(f"{arrival}.legs.deal_money")} AS pooled,
-        {arrival}.legs[0].deal_time AS first_leg_time,
-        size({arrival}.stopped) AS terminal_count,
-        {add_up(f"{arrival}.stopped")} AS carried,
-        {arrival}.total AS total,
-        size({arrival}.kept) AS legs_left,
-        {arrival}.anchor_time AS anchor_time,
-        size({arrival}.kept) > 0 AND NOT ({has_candidates}) AS terminal
-    )"""
+    record = f"array({arrival_record(arrival, has_candidates, audit)})"
+    if not audit:
+        record = f"filter({record}, entry -> entry.terminal)"
     settled = f"""struct(
         {scenario}.choices AS choices,
         filter({scenario}.pending, leg -> leg.dst_id != {arrival}.account_id) AS pending,
         concat({scenario}.legs, transform({arrival}.kept, leg -> {as_leg("leg", f"{arrival}.level")})) AS legs,
-        concat({scenario}.arrivals, array({record})) AS arrivals
+        concat({scenario}.arrivals, {record}) AS arrivals
     )"""
     onward = f"transform(members, member -> {as_leg('member', f'{arrival}.level + 1')})"
     branches = f"""transform(turn.combinations, (members, choice) -> struct(
@@ -150,7 +153,7 @@ def has_open(family: str) -> str:
     return f"exists({family}, sibling -> {is_open('sibling')})"
 
 
-def advance(scenario: str, reach: str, limits: Limits, most_turns: int, most_scenarios: int) -> str:
+def advance(scenario: str, reach: str, limits: Limits, most_turns: int, most_scenarios: int, audit: bool) -> str:
     """The family of scenarios that `scenario` has become after some turns, in order of their choices.
 
     `reach` is the root's reach as a sorted array. The family stops growing once it holds more than
@@ -163,7 +166,7 @@ def advance(scenario: str, reach: str, limits: Limits, most_turns: int, most_sce
         let(
             "candidates",
             f"filter({reach}, onward -> {is_candidate('onward', 'arrived', limits)})",
-            forks("current", "arrived", "size(candidates) > 0", combinations),
+            forks("current", "arrived", "size(candidates) > 0", combinations, audit),
         ),
     )
     return repeat_while(

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from ledgertrail.functions.arrays import let
-from ledgertrail.functions.rules import band_high, band_low, can_reach_band
+from ledgertrail.functions.rules import band_high, band_low, can_reach_band, under_band_high
+from ledgertrail.functions.transfer import cents, total_cents
 from ledgertrail.limits import Limits
 
 # The search nests one fold per member, and Spark resolves only so many levels of lambdas.
-_MOST_NESTED_MEMBERS = 16
+_MOST_NESTED_MEMBERS = 13
+_NOTHING = "CAST(array() AS ARRAY<ARRAY<INT>>)"
 
 
-def fits_in_row(limits: Limits) -> bool:
-    """Whether `first_in_band` can search under these limits."""
-    return limits.most_members <= _MOST_NESTED_MEMBERS
+def searchable_in_row(wanted: int, limits: Limits) -> int:
+    """How many candidates, `wanted` at most, an array may have for the searches here to be complete."""
+    return wanted if limits.most_members <= _MOST_NESTED_MEMBERS else min(wanted, _MOST_NESTED_MEMBERS)
 
 
 def first_in_band(candidates: str, target: str, limits: Limits, *, backwards: bool = False) -> str:
@@ -22,40 +24,78 @@ def first_in_band(candidates: str, target: str, limits: Limits, *, backwards: bo
     the band around `target` while that of no shorter prefix is. "First" compares their positions
     lexicographically. The search stops as soon as it has enough.
     """
-    if not fits_in_row(limits):
-        return f"coalesce(raise_error('combinations this large need the search by joins'), array({candidates}))"
-    amounts = f"{candidates}.deal_money"
-    fitting = f"filter({amounts}, amount -> amount < {band_high(target, limits)})"
-    positions = let(
-        "search",
-        f"struct({amounts} AS amounts, array_max({fitting}) AS largest, {target} AS target)",
-        _extensions([], "CAST(array() AS ARRAY<ARRAY<INT>>)", limits, backwards),
-    )
+    search = _first_extensions([], _NOTHING, limits, backwards)
+    positions = let("search", _search_inputs(candidates, target, limits), search)
     return f"transform({positions}, chosen -> transform(chosen, place -> {candidates}[place]))"
 
 
-def _extensions(prefix: list[str], found_so_far: str, limits: Limits, backwards: bool) -> str:
+def all_in_band(candidates: str, target: str, limits: Limits, *, extend_matches: bool = False) -> str:
+    """The positions of all combinations, in lexicographic order. The caller keeps the array short enough for that.
+
+    With `extend_matches`, sets count even if a shorter prefix of them is in the band already.
+    """
+    return let("search", _search_inputs(candidates, target, limits), _all_extensions([], limits, extend_matches))
+
+
+def closest_in_band(candidates: str, target: str, limits: Limits) -> str:
+    """The least `closeness` of any set whose sum is in the band, or null."""
+    members = f"transform(positions, place -> {candidates}[place])"
+    rated = let("members", members, closeness("members", target))
+    return f"array_min(transform({all_in_band(candidates, target, limits, extend_matches=True)}, positions -> {rated}))"
+
+
+def closeness(members: str, target: str) -> str:
+    """A struct that sorts sets by their gap in whole cents, then by size, then in tracing order."""
+    gap = f"abs({total_cents(members)} - {cents(target)})"
+    return f"struct({gap} AS gap_cents, size({members}) AS member_count, {members} AS members)"
+
+
+def _search_inputs(candidates: str, target: str, limits: Limits) -> str:
+    amounts = f"{candidates}.deal_money"
+    fitting = f"filter({amounts}, amount -> {under_band_high('amount', target, limits)})"
+    return f"struct({amounts} AS amounts, array_max({fitting}) AS largest, {target} AS target)"
+
+
+def _first_extensions(prefix: list[str], found_so_far: str, limits: Limits, backwards: bool) -> str:
     """Add the combinations that start with the positions in `prefix` to those found so far."""
-    members_left = limits.most_members - len(prefix)
-    if members_left == 0:
+    if len(prefix) == min(limits.most_members, _MOST_NESTED_MEMBERS):
         return found_so_far
-    first = f"{prefix[-1]} + 1" if prefix and not backwards else "0"
-    last = f"{prefix[-1]} - 1" if prefix and backwards else "size(search.amounts) - 1"
     found, position = f"found{len(prefix)}", f"position{len(prefix)}"
     longer = [*prefix, position]
-    worth_trying = can_reach_band(_sum_at(prefix), f"{members_left}D", "search.largest", "search.target", limits)
-    return f"""if(
-        {first} <= {last} AND {worth_trying},
-        aggregate(sequence({first}, {last}), {found_so_far}, ({found}, {position}) -> CASE
-            WHEN size({found}) >= {limits.combine_count} THEN {found}
-            WHEN {_sum_at(longer)} >= {band_high("search.target", limits)} THEN {found}
-            WHEN {_sum_at(longer)} > {band_low("search.target", limits)}
-                THEN concat({found}, array(array({", ".join(longer)})))
-            ELSE {_extensions(longer, found, limits, backwards)}
-        END),
-        {found_so_far}
-    )"""
+    return f"""aggregate({_next_positions(prefix, limits, backwards)}, {found_so_far}, ({found}, {position}) -> CASE
+        WHEN size({found}) >= {limits.combine_count} THEN {found}
+        WHEN {_sum_at(longer)} >= {band_high("search.target", limits)} THEN {found}
+        WHEN {_sum_at(longer)} > {band_low("search.target", limits)} THEN concat({found}, {_only(longer)})
+        ELSE {_first_extensions(longer, found, limits, backwards)}
+    END)"""
+
+
+def _all_extensions(prefix: list[str], limits: Limits, extend_matches: bool) -> str:
+    if len(prefix) == min(limits.most_members, _MOST_NESTED_MEMBERS):
+        return _NOTHING
+    longer = [*prefix, f"position{len(prefix)}"]
+    matched = f"{_sum_at(longer)} > {band_low('search.target', limits)}"
+    further = _all_extensions(longer, limits, extend_matches)
+    if extend_matches:
+        sets = f"concat(if({matched}, {_only(longer)}, {_NOTHING}), {further})"
+    else:
+        sets = f"if({matched}, {_only(longer)}, {further})"
+    fits = under_band_high(_sum_at(longer), "search.target", limits)
+    return f"flatten(transform({_next_positions(prefix, limits)}, {longer[-1]} -> if({fits}, {sets}, {_NOTHING})))"
+
+
+def _next_positions(prefix: list[str], limits: Limits, backwards: bool = False) -> str:
+    """Where the next member can be. Nowhere, if not even the largest amounts would get the sum into the band."""
+    first = f"{prefix[-1]} + 1" if prefix and not backwards else "0"
+    last = f"{prefix[-1]} - 1" if prefix and backwards else "size(search.amounts) - 1"
+    greatest_sum = f"{_sum_at(prefix)} + {limits.most_members - len(prefix)}D * search.largest"
+    worth_trying = f"{first} <= {last} AND {can_reach_band(greatest_sum, 'search.target', limits)}"
+    return f"if({worth_trying}, sequence({first}, {last}), CAST(array() AS ARRAY<INT>))"
 
 
 def _sum_at(positions: list[str]) -> str:
     return " + ".join(f"search.amounts[{position}]" for position in positions) or "0D"
+
+
+def _only(positions: list[str]) -> str:
+    return f"array(array({', '.join(positions)}))"

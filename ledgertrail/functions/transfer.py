@@ -37,3 +37,8 @@ def as_next(transfer: str) -> list[str]:
 def cents(amount: str) -> str:
     """An amount in whole hundredths."""
     return f"CAST(round({amount} * 100) AS BIGINT)"
+
+
+def total_cents(transfers: str) -> str:
+    """The sum of an array of transfers, each first rounded to whole hundredths."""
+    return f"aggregate({transfers}, 0L, (subtotal, part) -> subtotal + {cents('part.deal_money')})"

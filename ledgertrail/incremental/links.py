@@ -7,13 +7,14 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from ledgertrail.functions.clock import utc_date
+from ledgertrail.functions.rules import is_link
 from ledgertrail.functions.transfer import PACKED, PACKED_TYPE, as_next, unpacked
 from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.view import StoredView
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.frames import join_on
-from ledgertrail.operators.graph import link_transfers
-from ledgertrail.sources.batch_table import BatchTable
+from ledgertrail.operators.graph import find_near_links
+from ledgertrail.sources.batch_table import BatchTable, Days
 
 _SCHEMA = f"transfer {PACKED_TYPE}, next {PACKED_TYPE}, known_at TIMESTAMP"
 
@@ -21,7 +22,7 @@ _SCHEMA = f"transfer {PACKED_TYPE}, next {PACKED_TYPE}, known_at TIMESTAMP"
 class StoredLinks(StoredView):
     """Each link is added once, when the second of its transfers arrives, and goes when either is voided.
 
-    The limits are stored with the links and can't change afterwards.
+    The table holds near links too, for the trace. The limits are stored with it and can't change afterwards.
     """
 
     def __init__(self, ledger: StoredLedger, path: str, limits: Limits = DEFAULT_LIMITS):
@@ -33,7 +34,21 @@ class StoredLinks(StoredView):
 
     def read(self) -> DataFrame:
         """One row per link, with `known_at`: the later of the two transfers' first bookings."""
-        return self.table.read().selectExpr(*unpacked("transfer"), *as_next("next"), "known_at")
+        links = self.table.read().where(is_link(self.limits))
+        return links.selectExpr(*unpacked("transfer"), *as_next("next"), "known_at")
+
+    def as_of(self, number: int, days: Days) -> DataFrame:
+        """The links after a batch whose `transfer` is on one of `days`, packed."""
+        return self.table.read(days, through=number).where(is_link(self.limits)).select("transfer", "next")
+
+    def added_in(self, number: int) -> DataFrame:
+        """The links that a batch made, packed."""
+        return self.table.added_in(number).where(is_link(self.limits)).select("transfer", "next")
+
+    def changed_in(self, number: int) -> DataFrame:
+        """Each packed `transfer` that gained or lost a follower in a batch."""
+        broken = self.table.retired_in(number).where(is_link(self.limits))
+        return self.added_in(number).union(broken).select("transfer").distinct()
 
     def _update(self, number: int) -> None:
         window = self.limits.window_seconds
@@ -45,7 +60,7 @@ class StoredLinks(StoredView):
         self.table.commit(number, links, retire=self._broken_by(number), limits=asdict(self.limits))
 
     def _between(self, incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
-        links = link_transfers(
+        links = find_near_links(
             incoming.selectExpr(f"{PACKED} AS transfer", "booked_at"),
             outgoing.selectExpr(f"{PACKED} AS next", "booked_at AS next_booked_at"),
             self.limits,

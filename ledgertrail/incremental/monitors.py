@@ -13,8 +13,9 @@ from ledgertrail.incremental.view import StoredView
 from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import account_sides
 from ledgertrail.operators.matching import earliest_matches
+from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.walk import walk
-from ledgertrail.scratch import checkpoint
+from ledgertrail.scratch import checkpoint, save
 from ledgertrail.sources.batch_table import BatchTable, Days
 
 # Epoch seconds before and after any time that a timestamp can hold.
@@ -61,7 +62,7 @@ class _TransferMonitor(StoredView):
         schema = f"{TRANSFER_SCHEMA}, {columns}"
         table = BatchTable(links.table.spark, path, schema, utc_date("deal_time"), TRANSFER_COLUMNS)
         super().__init__(links.ledger, table, upstream=links)
-        self._links, self._limits = links.table, links.limits
+        self._links, self._limits = links, links.limits
 
 
 class PassThroughAlerts(_TransferMonitor):
@@ -71,11 +72,10 @@ class PassThroughAlerts(_TransferMonitor):
         super().__init__(links, path, "completed_at TIMESTAMP, fewest_members INT")
 
     def _update(self, number: int) -> None:
-        changed = self._links.added_in(number).select("transfer").union(self._links.retired_in(number).select("transfer"))
-        affected = checkpoint(changed.distinct())
-        days = Days.around(self._links.batches[number].days)
-        links = self._links.read(days, through=number).select("transfer", "next")
-        alerts = earliest_matches(checkpoint(join_on(links, affected, "transfer", how="semi")), self._limits)
+        affected = self._links.changed_in(number)
+        days = self.ledger.near(number, seconds_before=self._limits.window_seconds)
+        links = checkpoint(join_on(self._links.as_of(number, days), affected, "transfer", how="semi"))
+        alerts = earliest_matches(links, self._limits)
         outdated = join_on(self.table.read(days), affected.select("transfer.*"), *TRANSFER_COLUMNS, how="semi")
         self.table.commit(number, alerts, retire=outdated)
 
@@ -89,21 +89,21 @@ class WatchlistFlags(_TransferMonitor):
 
     def __init__(self, links: StoredLinks, path: str, watchlist: DataFrame):
         super().__init__(links, path, "hops INT")
-        self._watched = aggregate(watchlist, ["account_id AS src_id"], since="min(listed_at)")
+        self._watched = save(aggregate(watchlist, ["account_id AS src_id"], since="min(listed_at)"))
 
     def _update(self, number: int) -> None:
         most, window = self._limits.reach_hops, self._limits.window_seconds
         days = self.ledger.near(number, window, most * window)
         flagged = self.table.read(days).selectExpr(f"{PACKED} AS leg", "hops AS known_distance")
-        starts = self.ledger.added_in(number).join(self._watched, "src_id").where("deal_time >= since")
+        starts = join_evenly(self.ledger.added_in(number), self._watched, "src_id").where("deal_time >= since")
         new_links = self._links.added_in(number).selectExpr("transfer AS leg", "next")
         continued = join_on(new_links, flagged.where(f"known_distance < {most}"), "leg")
         seeds = starts.selectExpr(f"{PACKED} AS leg", "0 AS distance").union(
             continued.selectExpr("next", "known_distance + 1")
         )
         reached = walk(
-            checkpoint(aggregate(seeds, ["leg"], distance="min(distance)")),
-            self._links.read(days, through=number).select("transfer", "next"),
+            aggregate(seeds, ["leg"], distance="min(distance)"),
+            self._links.as_of(number, days),
             most,
             carry={"distance": "min(distance) + 1"},
             goes_on=f"distance < {most}",
@@ -160,7 +160,7 @@ class RestingFunds(_TransferMonitor):
         due = self.ledger.read(days, through=number).where(
             f"{unjudged} AND unix_seconds(deal_time) <= {until}L AND {above_floor('deal_money', self._limits)}"
         )
-        followed = self._links.read(days, through=number).selectExpr(*unpacked("transfer")).distinct()
+        followed = self._links.as_of(number, days).selectExpr(*unpacked("transfer")).distinct()
         resting = join_on(due, followed, *TRANSFER_COLUMNS, how="anti")
         window_end = shifted("deal_time", self._limits.window_seconds)
         self.table.commit(number, resting.selectExpr("*", f"{window_end} AS window_end"), settled_until=until)

@@ -56,8 +56,8 @@ class StoredReport(StoredView):
 
     def _update(self, number: int) -> None:
         days = self.ledger.near(number, self._horizon, self._horizon)
-        links = checkpoint(self._links.table.read(days, through=number).select("transfer", "next"))
-        graph = TransferGraph(self.ledger.read(days, through=number), self._links.limits, links)
+        near_links = checkpoint(self._links.table.read(days, through=number).select("transfer", "next"))
+        graph = TransferGraph(self.ledger.read(days, through=number), self._links.limits, near_links)
         if number == 0:
             self.table.commit(number, trace_report(graph))
             return
@@ -71,10 +71,8 @@ class StoredReport(StoredView):
         added = self.ledger.added_in(number).selectExpr(f"{PACKED} AS leg", "'added' AS cause")
         causes = added.unionByName(self.ledger.removed_in(number).selectExpr(f"{PACKED} AS leg", "'removed' AS cause"))
         if graph.limits.reach_hops > 0:
-            changed = self._links.table.added_in(number).selectExpr("transfer AS leg")
-            changed = changed.union(self._links.table.retired_in(number).select("transfer"))
             # Links into an added transfer are new as well, so the walk need not start from it.
-            starts = join_on(changed, added.select("leg"), "leg", how="anti").distinct()
-            upstream = walk(checkpoint(starts), reversed_links(graph.links), graph.limits.reach_hops - 1)
+            starts = join_on(self._links.changed_in(number).toDF("leg"), added.select("leg"), "leg", how="anti")
+            upstream = walk(starts, reversed_links(graph.links), graph.limits.reach_hops - 1)
             causes = causes.unionByName(upstream.selectExpr("leg", "'reach' AS cause"))
         return aggregate(causes, unpacked("leg"), added="bool_or(cause = 'added')", removed="bool_or(cause = 'removed')")

@@ -29,7 +29,7 @@ def account_behaviour_clusters(graph: TransferGraph, clusters: int = 8, seed: in
         sent_count="count_if(sent)",
         sent_money="sum(if(sent, deal_money, 0D))",
     )
-    relayed = aggregate(graph.relays, ["transfer.dst_id AS account_id"], relayed_count="count(DISTINCT transfer)")
+    relayed = aggregate(graph.find_relays(), ["transfer.dst_id AS account_id"], relayed_count="count(DISTINCT transfer)")
     described = standardized(
         volumes.join(relayed, "account_id", "left"), ["account_id"], {name: f"log1p(coalesce({name}, 0))" for name in _MEASURES}
     )

@@ -17,6 +17,7 @@ from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.models.features import account_features, flow_features
 from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import TransferGraph
+from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.tracing import trace_scenarios
 from ledgertrail.scratch import save
 
@@ -49,14 +50,12 @@ def dispute_scores(graph: TransferGraph, disputes: DataFrame) -> DataFrame:
     payments = join_on(roots, flows, *TRANSFER_COLUMNS, how="left").selectExpr(
         *TRANSFER_COLUMNS, *measures, "1D AS in_ledger", "double(depth IS NOT NULL) AS passed_on"
     )
-    described = (
-        join_on(contested_transfers(disputes), payments, *TRANSFER_COLUMNS, how="left")
-        .join(account_features(graph).withColumnRenamed("account_id", "dst_id"), "dst_id", "left")
-        .selectExpr(
-            f"* EXCEPT ({', '.join(TRANSFER_COLUMNS)})",
-            "log1p(abs(deal_money)) AS money",
-            f"double({above_floor('deal_money', graph.limits)}) AS above_floor",
-        )
+    receivers = save(account_features(graph)).renamed(account_id="dst_id")
+    contested = join_evenly(contested_transfers(disputes), receivers, "dst_id", how="left")
+    described = join_on(contested, payments, *TRANSFER_COLUMNS, how="left").selectExpr(
+        f"* EXCEPT ({', '.join(TRANSFER_COLUMNS)})",
+        "log1p(abs(deal_money)) AS money",
+        f"double({above_floor('deal_money', graph.limits)}) AS above_floor",
     )
     cases = disputes.selectExpr("dispute_id", "upheld", _held_out("src_id")).join(described, "dispute_id", "left")
     return _scored(cases, "dispute_id", "upheld")

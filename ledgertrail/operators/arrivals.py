@@ -1,7 +1,7 @@
 """Audit views of a trace: where each of its rules took effect.
 
-Each takes the output of `trace_scenarios` and gives one row per root, scenario and arrival. An
-arrival before a fork appears under every scenario that the fork led to.
+Each takes the output of `trace_scenarios(..., audit=True)` and gives one row per root, scenario and
+arrival. An arrival before a fork appears under every scenario that the fork led to.
 """
 
 from __future__ import annotations

@@ -82,12 +82,16 @@ def chains_by_account(graph: TransferGraph) -> DataFrame:
 
     Chains are counted by adding up routes where they meet, so their number can far exceed the work.
     """
-    starts = graph.transfers.selectExpr("src_id AS account_id", f"{PACKED} AS leg", "1L AS routes")
+    chains = graph.transfers.selectExpr("src_id AS account_id", "dst_id", "1L AS routes", "1 AS length")
+    if graph.limits.reach_hops > 0:
+        starts = aggregate(graph.links, ["transfer.src_id AS account_id", "next AS leg"], routes="count(*)")
+        longer = walk(starts, graph.links, graph.limits.reach_hops - 1, carry=COUNT_ROUTES)
+        chains = chains.union(longer.selectExpr("account_id", "leg.dst_id", "routes", "hops + 2"))
     return aggregate(
-        walk(starts, graph.links, graph.limits.reach_hops, carry=COUNT_ROUTES),
+        chains,
         ["account_id"],
-        root_count="count_if(hops = 0)",
+        root_count="count_if(length = 1)",
         chain_count="sum(routes)",
-        longest_chain="max(hops) + 1",
-        end_accounts="count(DISTINCT leg.dst_id)",
+        longest_chain="max(length)",
+        end_accounts="count(DISTINCT dst_id)",
     )

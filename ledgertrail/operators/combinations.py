@@ -1,33 +1,35 @@
 """Split detection: the sets of candidates that add up to about what arrived.
 
-Every operator here takes a table of candidates with three columns:
+Every search takes a table of candidates with three columns:
 
 - `arrival`: any value that identifies the funds to be explained.
 - `target`: their amount.
 - `candidate`: a packed transfer with an amount of 0 or more, once per arrival.
 
-An arrival may have any number of candidates. Long lists are never collected. Combinations grow
-from them by joins, one member at a time, against blocks of candidates spread over many tasks.
+An arrival may have any number of candidates. A short list is gathered and searched within its
+row. A long one is never gathered: it goes to `long_lists`, which gives the same answers by joins.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.functions.rules import band_high, band_low, can_reach_band, is_candidate
-from ledgertrail.functions.subset_sum import first_in_band, fits_in_row
+from ledgertrail.functions.rules import is_candidate
+from ledgertrail.functions.subset_sum import all_in_band, closest_in_band, first_in_band, searchable_in_row
 from ledgertrail.limits import Limits
 from ledgertrail.operators.frames import aggregate, join_on, union_all
-from ledgertrail.operators.running import OrderedGroups, gather_short_lists, number_rows
-from ledgertrail.scratch import checkpoint, save, save_table
+from ledgertrail.operators.long_lists import LongLists
+from ledgertrail.operators.running import gather_short_lists
+from ledgertrail.operators.skew import join_evenly
+from ledgertrail.scratch import checkpoint, save, spread
 
-# The most transfers that are gathered in one row. No result depends on it.
+# The most transfers that are gathered in one row, and the most sets that are listed in one.
 SHORT_LIST = 500
-
-_BLOCK = 1000
-_WIDENING = 4
+_SETS_PER_ROW = 200_000
 
 
 def onward_candidates(arrivals: DataFrame, subgraphs: DataFrame, limits: Limits) -> DataFrame:
@@ -35,38 +37,25 @@ def onward_candidates(arrivals: DataFrame, subgraphs: DataFrame, limits: Limits)
 
     `arrivals` has distinct structs `arrival` of `root`, `account_id`, `anchor_time` and `total`.
     """
+    outgoing = subgraphs.selectExpr("root", "leg.src_id AS account_id", "leg AS candidate")
+    funds = save(arrivals.selectExpr("arrival", "arrival.root", "arrival.account_id"))
     return (
-        join_on(arrivals.selectExpr("arrival", "arrival.root"), subgraphs, "root")
-        .where(is_candidate("leg", "arrival", limits))
-        .selectExpr("arrival", "arrival.total AS target", "leg AS candidate")
-    )
-
-
-def root_candidates(subgraphs: DataFrame, limits: Limits) -> DataFrame:
-    """The candidates of the first hop, where the arrival is the root itself and no join is needed."""
-    funds = "struct(root.dst_id AS account_id, root.deal_time AS anchor_time, root.deal_money AS total)"
-    return subgraphs.where(is_candidate("leg", funds, limits)).selectExpr(
-        "root AS arrival", "root.deal_money AS target", "leg AS candidate"
+        join_evenly(outgoing, funds, "root", "account_id")
+        .where(is_candidate("candidate", "arrival", limits))
+        .selectExpr("arrival", "arrival.total AS target", "candidate")
     )
 
 
-def number_candidates(candidates: DataFrame) -> DataFrame:
-    """Add `candidate_no`: each candidate's place in its arrival's tracing order, from 0."""
-    return number_rows(candidates, ["arrival"], ["candidate"], "candidate_no")
-
-
 @dataclass(frozen=True)
 class CombinationSearch:
-    """Finds up to `combine_num` candidates whose sum is in the band while that of no shorter prefix is.
+    """Searches among candidates. `short_list` chooses the route and never changes a result.
 
-    Attributes:
-        short_list: the most candidates that are searched within one row.
-        backwards: each member comes before the previous one in tracing order, instead of after it.
+    A *match* is up to `combine_num` candidates whose sum is in the band. A *combination* is a
+    match, taken in tracing order, of which no shorter prefix is one.
     """
 
     limits: Limits
     short_list: int = SHORT_LIST
-    backwards: bool = False
 
     def first(self, candidates: DataFrame) -> DataFrame:
         """One row per `arrival` with its first `combine_count` `combinations`, each an array of transfers.
@@ -74,109 +63,82 @@ class CombinationSearch:
         "First" compares the members' places, not how well they match. The array is empty for an
         arrival that has candidates but no combination.
         """
-        most = self.short_list if fits_in_row(self.limits) else 0
-        lists = gather_short_lists(candidates, ["arrival", "target"], "candidate", "candidates", most)
-        search = first_in_band("candidates", "target", self.limits, backwards=self.backwards)
-        searched = save(
-            lists.selectExpr("arrival", f"CASE WHEN candidates IS NOT NULL THEN {search} END AS combinations"),
-            long="count_if(combinations IS NULL)",
-        )
-        if searched.figures["long"] == 0:
-            return searched.frame
-        long_lists = searched.frame.where("combinations IS NULL").select("arrival")
-        found = self._first_by_joins(checkpoint(join_on(candidates, long_lists, "arrival", how="semi")))
-        answered = join_on(long_lists, found, "arrival", how="left")
-        return searched.frame.where("combinations IS NOT NULL").unionByName(
-            answered.selectExpr("arrival", "coalesce(combinations, array()) AS combinations")
+
+        def by_joins(long_lists: LongLists) -> DataFrame:
+            answered = join_on(long_lists.arrivals(), long_lists.first(self.limits), "arrival", how="left")
+            return answered.selectExpr("arrival", "coalesce(combinations, array()) AS combinations")
+
+        in_row = first_in_band("candidates", "target", self.limits)
+        return self._search(candidates, self.short_list, in_row, ["answer AS combinations"], by_joins)
+
+    def every(self, candidates: DataFrame) -> DataFrame:
+        """One row per `arrival` and combination, however many: `combination_no`, `positions` and `total`."""
+        total = "aggregate(positions, 0D, (subtotal, place) -> subtotal + candidates[place].deal_money)"
+        found = all_in_band("candidates", "target", self.limits)
+        in_row = f"transform({found}, (positions, no) -> struct(no AS combination_no, positions, {total} AS total))"
+        return self._search(
+            candidates, self._exhaustible, in_row, ["inline(answer)"], lambda long_lists: long_lists.every(self.limits)
         )
 
-    def every(self, candidates: DataFrame, *, extend_matches: bool = False) -> DataFrame:
-        """One row per combination, however many: `arrival`, `target`, `positions`, `members` and `total`.
+    def closest(self, candidates: DataFrame) -> DataFrame:
+        """Per `arrival` that has a match, the `members` of the one nearest its target, and their `gap_cents`.
 
-        With `extend_matches`, sets count even if a shorter prefix of them is in the band already.
-        """
-        blocks = self._blocks(candidates)
-        prefixes, matches = self._single_members(blocks), []
-        for size in range(1, self.limits.most_members + 1):
-            saved = save(prefixes)
-            matches.append(saved.frame.where("matched"))
-            if saved.rows == 0 or size == self.limits.most_members:
-                break
-            prefixes = self._extend(saved.frame if extend_matches else saved.frame.where("NOT matched"), blocks)
-        return union_all(matches).select("arrival", "target", "positions", "members", "total")
-
-    def _first_by_joins(self, candidates: DataFrame) -> DataFrame:
-        """Search all long lists together, extending the earliest open prefixes of each.
-
-        Whatever sorts after an arrival's `combine_count`-th match is dropped, so a list that is
-        full of matches is read only a few times. Each pass extends more prefixes than the one
-        before, so a list with few matches is exhausted in a logarithmic number of passes.
+        Ties go to the smaller match and then to the earlier one.
         """
-        blocks = self._blocks(candidates)
-        prefixes, breadth = self._single_members(blocks), 1
-        while True:
-            ranked = OrderedGroups(checkpoint(prefixes), ["arrival"], ["positions"]).running(
-                match_rank=("sum", "int(matched)"), open_rank=("sum", "int(NOT matched)")
-            )
-            wanted = ranked.rows().where(f"match_rank - int(matched) < {self.limits.combine_count}")
-            alive = save_table(wanted, open="count_if(NOT matched)")
-            if alive.figures["open"] == 0:
-                in_order = "sort_array(collect_list(struct(positions, members))).members"
-                return aggregate(alive.frame, ["arrival"], combinations=in_order)
-            due = f"NOT matched AND open_rank <= {breadth}"
-            waiting = alive.frame.where(f"NOT ({due})").select(*prefixes.columns)
-            prefixes = waiting.unionByName(self._extend(alive.frame.where(due), blocks))
-            breadth *= _WIDENING
-
-    def _blocks(self, candidates: DataFrame) -> DataFrame:
-        """The numbered candidates that don't overshoot the band on their own."""
-        fitting = number_candidates(candidates).where(self._fits("candidate.deal_money"))
-        return checkpoint(fitting.selectExpr("*", f"candidate_no DIV {_BLOCK} AS block"))
-
-    def _single_members(self, blocks: DataFrame) -> DataFrame:
-        """Prefixes of one member. Each carries the bounds of its list, by which hopeless ones are dropped."""
-        bounds = aggregate(
-            blocks,
-            ["arrival"],
-            smallest="min(candidate.deal_money)",
-            largest="max(candidate.deal_money)",
-            last_no="max(candidate_no)",
+        in_row = closest_in_band("candidates", "target", self.limits)
+        best = self._search(
+            candidates,
+            self._exhaustible,
+            in_row,
+            ["answer AS best"],
+            lambda long_lists: long_lists.closest(self.limits, self._exhaustible),
         )
-        singles = join_on(blocks, bounds, "arrival")
-        return self._prefixes(singles, "array(candidate_no)", "array(candidate)", "candidate.deal_money")
-
-    def _extend(self, prefixes: DataFrame, blocks: DataFrame) -> DataFrame:
-        """Add to each prefix each candidate that may come next."""
-        previous = "element_at(positions, -1)"
-        first, last = ("0", f"({previous} - 1)") if self.backwards else (f"({previous} + 1)", "last_no")
-        probes = prefixes.where(f"{first} <= {last} AND {self._fits('total + smallest')}").selectExpr(
-            "*", f"explode(sequence({first} DIV {_BLOCK}, {last} DIV {_BLOCK})) AS block"
+        return best.where("best IS NOT NULL").select("arrival", "best.members", "best.gap_cents")
+
+    def earliest(self, candidates: DataFrame) -> DataFrame:
+        """Per `arrival` that has a match, the time one was first `completed_at`, and the `fewest_members` of any.
+
+        Searching backwards from the last member, the first match is the one that completes
+        earliest. One such search per size answers both questions without listing all matches.
+        """
+        sizes = [replace(self.limits, combine_num=size + 1, combine_count=1) for size in range(self.limits.most_members)]
+        searches = [first_in_band("candidates", "target", limits, backwards=True) for limits in sizes]
+
+        def by_joins(long_lists: LongLists) -> DataFrame:
+            found = union_all(long_lists.first(limits, backwards=True) for limits in sizes)
+            return found.selectExpr("arrival", "explode(combinations) AS members")
+
+        in_row = f"concat({', '.join(searches[: searchable_in_row(len(searches), self.limits)])})"
+        matches = self._search(candidates, self.short_list, in_row, ["explode(answer) AS members"], by_joins)
+        return aggregate(
+            matches, ["arrival"], completed_at="min(members[0].deal_time)", fewest_members="min(size(members))"
         )
-        offers = join_on(probes, blocks.drop("target").hint("merge"), "arrival", "block").where(
-            f"candidate_no >= {first} AND candidate_no <= {last} AND {self._fits('total + candidate.deal_money')}"
+
+    @property
+    def _exhaustible(self) -> int:
+        """The longest short list whose sets can all be listed in one row."""
+
+        def sets(length: int) -> int:
+            return sum(math.comb(length, size + 1) for size in range(min(length, self.limits.most_members)))
+
+        return next((length for length in range(self.short_list) if sets(length + 1) > _SETS_PER_ROW), self.short_list)
+
+    def _search(
+        self, candidates: DataFrame, most: int, in_row: str, columns: list[str], by_joins: Callable[[LongLists], DataFrame]
+    ) -> DataFrame:
+        """Lists of up to `most` get their `answer` from `in_row` and give `columns` of it. The others go `by_joins`."""
+        lists = gather_short_lists(
+            candidates, ["arrival", "target"], "candidate", "candidates", searchable_in_row(most, self.limits)
         )
-        return self._prefixes(
-            offers,
-            "concat(positions, array(candidate_no))",
-            "concat(members, array(candidate))",
-            "total + candidate.deal_money",
+        searched = save(
+            spread(lists, "arrival").selectExpr(
+                "arrival", "candidates IS NULL AS is_long", f"if(candidates IS NULL, NULL, {in_row}) AS answer"
+            ),
+            long="count_if(is_long)",
         )
-
-    def _prefixes(self, rows: DataFrame, positions: str, members: str, total: str) -> DataFrame:
-        """Keep the sets that are in the band or may still get there."""
-        members_left = f"({self.limits.most_members} - size(positions))"
-        in_reach = can_reach_band("total", members_left, "largest", "target", self.limits)
-        return rows.selectExpr(
-            "arrival",
-            "target",
-            "smallest",
-            "largest",
-            "last_no",
-            f"{positions} AS positions",
-            f"{members} AS members",
-            f"{total} AS total",
-            f"{total} > {band_low('target', self.limits)} AS matched",
-        ).where(f"matched OR {members_left} > 0 AND {self._fits('total + smallest')} AND {in_reach}")
-
-    def _fits(self, total: str) -> str:
-        return f"{total} < {band_high('target', self.limits)}"
+        answers = searched.frame.where("NOT is_long").selectExpr("arrival", *columns)
+        if searched.figures["long"] == 0:
+            return answers
+        arrivals = save(searched.frame.where("is_long").select("arrival"))
+        long_lists = LongLists(checkpoint(join_evenly(candidates, arrivals, "arrival", how="semi")))
+        return answers.unionByName(by_joins(long_lists))

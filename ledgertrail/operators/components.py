@@ -12,9 +12,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from ledgertrail.operators.frames import aggregate, union_all
+from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import Saved, checkpoint, save, save_table
 
 _BOTH_WAYS = "stack(2, source, target, true, target, source, false) AS (source, target, forward)"
+_CONTRACTED = ("source_component AS source", "target_component AS target")
 _HOPS_PER_CHECKPOINT = 4
 _WORTHWHILE_TRIM = 0.75
 _WORTHWHILE_MODULARITY = 0.005
@@ -32,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         neighbours = edges.selectExpr(_BOTH_WAYS).selectExpr("source", "explode(array(source, target)) AS member")
         move = save(aggregate(neighbours, ["source AS vertex"], component=f"min_by(member, xxhash64(member, {step}))"))
         moves.append(move)
-        contracted = save_table(_renamed(edges, move).where("source != target").distinct())
+        contracted = save_table(_with_ends(edges, move).selectExpr(*_CONTRACTED).where("source != target").distinct())
         if contracted.rows == 0:
             return _composed(moves)
         edges = contracted.frame
@@ -49,14 +51,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     remaining = _trimmed(save_table(edges.where("source != target").distinct()))
     while remaining.rows:
         labels = _least_relatives(remaining)
-        found.append(labels.where("ancestor = descendant").selectExpr("vertex", "ancestor AS component"))
-        undecided = labels.where("ancestor != descendant")
-        inside = remaining.frame.join(undecided.withColumnRenamed("vertex", "source"), "source").join(
-            undecided.withColumnRenamed("vertex", "target"), ["target", "ancestor", "descendant"]
+        found.append(labels.frame.where("ancestor = descendant").selectExpr("vertex", "ancestor AS component"))
+        inside = _with_ends(remaining.frame, labels).where(
+            "source_ancestor = target_ancestor AND source_descendant = target_descendant "
+            "AND source_ancestor != source_descendant"
         )
         remaining = _trimmed(save_table(inside.select("source", "target")))
     members = union_all(found)
-    return members.join(aggregate(members, ["component"], size="count(*)").where("size > 1"), "component")
+    return join_evenly(members, save(aggregate(members, ["component"], size="count(*)").where("size > 1")), "component")
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def communities(edges: DataFrame) -> DataFrame:
         move = save(_merges(graph, volumes, total), merged="count_if(vertex != component)")
         if move.figures["merged"] == 0:
             break
-        graph = save_table(aggregate(_renamed(graph, move), ["source", "target"], weight="sum(weight)")).frame
+        graph = save_table(aggregate(_with_ends(graph, move), _CONTRACTED, weight="sum(weight)")).frame
         modularity, volumes = volumes.figures["modularity"], _volumes(graph, total)
         gain = volumes.figures["modularity"] - modularity
         if gain > 0:
@@ -84,12 +86,13 @@ def communities(edges: DataFrame) -> DataFrame:
     return _composed(moves)
 
 
-def _renamed(edges: DataFrame, move: Saved) -> DataFrame:
-    """Replace both ends of each edge by their `component`."""
+def _with_ends(edges: DataFrame, vertices: Saved) -> DataFrame:
+    """The edges whose ends are both in `vertices`, with that table's other columns as `source_...` and `target_...`."""
+    joined = edges
     for end in ("source", "target"):
-        names = move.for_join().selectExpr(f"vertex AS {end}", "component")
-        edges = edges.join(names, end).selectExpr(f"component AS {end}", f"* EXCEPT ({end}, component)")
-    return edges
+        names = {name: end if name == "vertex" else f"{end}_{name}" for name in vertices.frame.columns}
+        joined = join_evenly(joined, vertices.renamed(**names), end, keys_like=edges)
+    return joined
 
 
 def _composed(moves: Sequence[Saved]) -> DataFrame:
@@ -104,15 +107,15 @@ def _composed(moves: Sequence[Saved]) -> DataFrame:
 def _trimmed(edges: Saved) -> Saved:
     """Drop edges that nothing leads to or that lead nowhere, for as long as that removes many."""
     while edges.rows:
-        frame, before = edges.frame, edges.rows
-        entered = frame.join(frame.selectExpr("target AS source").distinct(), "source", "semi")
-        edges = save_table(entered.join(frame.selectExpr("source AS target").distinct(), "target", "semi"))
+        ends = aggregate(edges.frame.selectExpr(_BOTH_WAYS), ["source AS vertex"], both="min(forward) < max(forward)")
+        inner = _with_ends(edges.frame, save(ends.where("both").select("vertex")))
+        before, edges = edges.rows, save_table(inner)
         if edges.rows > _WORTHWHILE_TRIM * before:
             break
     return edges
 
 
-def _least_relatives(edges: Saved) -> DataFrame:
+def _least_relatives(edges: Saved) -> Saved:
     """Per `vertex`, its least `ancestor` and least `descendant`, itself included."""
     # A loop at every vertex lets it keep its own label, so that each hop reads the labels only once.
     both_ways = edges.frame.selectExpr(_BOTH_WAYS)
@@ -132,19 +135,18 @@ def _least_relatives(edges: Saved) -> DataFrame:
         labels = saved.frame
         if saved.figures["changes"] == 0:
             ends = {"ancestor": "min(label) FILTER (WHERE forward)", "descendant": "min(label) FILTER (WHERE NOT forward)"}
-            return checkpoint(aggregate(labels, ["vertex"], **ends))
+            return save(aggregate(labels, ["vertex"], **ends))
 
 
 def _volumes(graph: DataFrame, total: float) -> Saved:
     """Each group's total edge weight, and the modularity of the grouping."""
-    volumes = aggregate(graph, ["source AS vertex"], volume="sum(weight)", inside="sum(if(source = target, weight, 0))")
+    volumes = aggregate(graph, ["source AS vertex"], volume="double(sum(weight))", inside="sum(if(source = target, weight, 0))")
     return save(volumes, modularity=f"round(sum(inside / {total}D - pow(volume / {total}D, 2)), 9)")
 
 
 def _merges(graph: DataFrame, volumes: Saved, total: float) -> DataFrame:
     """Where each group goes in one step. Both sides rank a pair alike, so the best pair always picks itself."""
-    for end in ("source", "target"):
-        graph = graph.join(volumes.for_join().selectExpr(f"vertex AS {end}", f"double(volume) AS {end}_volume"), end)
+    graph = _with_ends(graph, volumes)
     surplus = f"(weight - source_volume * target_volume / {total}D)"
     rank = f"struct({surplus} / sqrt(source_volume * target_volume), xxhash64(source) ^ xxhash64(target))"
     picks = checkpoint(

@@ -1,4 +1,7 @@
-"""The transfer graph: distinct transfers, and the links along which funds may have moved."""
+"""The transfer graph: distinct transfers, and the links along which funds may have moved.
+
+Pairs of transfers are always two packed columns, the earlier `transfer` and the `next` one.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.functions.clock import seconds_between
-from ledgertrail.functions.rules import above_floor, in_band, is_sizeable
+from ledgertrail.functions.rules import above_floor, in_band, is_link, is_near_link
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.frames import aggregate
+from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.window_join import join_within_window
-from ledgertrail.scratch import checkpoint
+from ledgertrail.scratch import checkpoint, save
 from ledgertrail.sources.ledger import usable_rows
 
 
@@ -21,14 +24,14 @@ class TransferGraph:
 
     Args:
         transfers: distinct, typed transfers that are stored or cheap to read again.
-        links: their links, if the caller already has them.
+        near_links: their near links, if the caller already has them.
     """
 
-    def __init__(self, transfers: DataFrame, limits: Limits = DEFAULT_LIMITS, links: DataFrame | None = None):
-        self.transfers = transfers.select(*TRANSFER_COLUMNS)
+    def __init__(self, transfers: DataFrame, limits: Limits = DEFAULT_LIMITS, near_links: DataFrame | None = None):
+        self.transfers = transfers.selectExpr(*TRANSFER_COLUMNS)
         self.limits = limits
-        if links is not None:
-            self.links = links.select("transfer", "next")
+        if near_links is not None:
+            self.near_links = near_links
 
     @classmethod
     def from_ledger(cls, ledger: DataFrame, limits: Limits = DEFAULT_LIMITS) -> TransferGraph:
@@ -36,12 +39,10 @@ class TransferGraph:
         return cls(checkpoint(usable_rows(ledger).distinct()), limits)
 
     def narrowed(self, limits: Limits) -> TransferGraph:
-        """The same transfers under stricter limits, reusing this graph's links."""
+        """The same transfers under stricter limits, without joining them again."""
         if not self.limits.links_all_of(limits):
             raise ValueError(f"{limits} allows links that {self.limits} doesn't")
-        in_window = f"{seconds_between('transfer.deal_time', 'next.deal_time')} < {limits.window_seconds}L"
-        links = self.links.where(f"{in_window} AND {is_sizeable('next.deal_money', 'transfer.deal_money', limits)}")
-        return TransferGraph(self.transfers, limits, links)
+        return TransferGraph(self.transfers, limits, self.near_links.where(is_near_link(limits)))
 
     def packed(self, name: str) -> DataFrame:
         """The transfers as one struct column."""
@@ -49,30 +50,41 @@ class TransferGraph:
 
     def sent_by(self, accounts: DataFrame) -> DataFrame:
         """The transfers that leave an `account_id` in `accounts`, each once however often it is listed."""
-        return self.transfers.join(accounts.selectExpr("account_id AS src_id").distinct(), "src_id", "semi")
+        return self._with_listed("src_id", accounts)
+
+    def received_by(self, accounts: DataFrame) -> DataFrame:
+        """Like `sent_by`, for the transfers into those accounts."""
+        return self._with_listed("dst_id", accounts)
 
     @cached_property
-    def links(self) -> DataFrame:
-        """Packed pairs `transfer`, `next`: see `link_transfers`."""
-        return checkpoint(link_transfers(self.packed("transfer"), self.packed("next"), self.limits))
+    def near_links(self) -> DataFrame:
+        """The links and the pairs that only just aren't, stored: see `rules.is_near_link`."""
+        return checkpoint(find_near_links(self.packed("transfer"), self.packed("next"), self.limits))
 
     @cached_property
-    def relays(self) -> DataFrame:
-        """Packed pairs `transfer`, `next` where `next` alone passes on about the whole amount."""
+    def links(self) -> DataFrame:
+        """The pairs in which `next` follows `transfer`, stored: see `rules.is_link`."""
+        return self.near_links.where(is_link(self.limits))
+
+    def find_links(self) -> DataFrame:
+        """The links without storing them, for one-time use. An aggregate then folds a hub's pairs as they are made."""
+        return find_near_links(self.packed("transfer"), self.packed("next"), self.limits).where(is_link(self.limits))
+
+    def find_relays(self) -> DataFrame:
+        """The pairs in which `next`, above the floor and inside the window, passes on about the whole amount."""
         onward = self.packed("next").where(above_floor("next.deal_money", self.limits))
         pairs = join_within_window(self.packed("transfer"), onward, self.limits.window_seconds)
-        return checkpoint(pairs.where(in_band("next.deal_money", "transfer.deal_money", self.limits)))
+        return pairs.where(in_band("next.deal_money", "transfer.deal_money", self.limits))
 
+    def _with_listed(self, end: str, accounts: DataFrame) -> DataFrame:
+        listed = save(accounts.selectExpr(f"account_id AS {end}").distinct())
+        return join_evenly(self.transfers, listed, end, how="semi")
 
-def link_transfers(incoming: DataFrame, outgoing: DataFrame, limits: Limits) -> DataFrame:
-    """Pair each packed `transfer` with every packed `next` that follows it.
 
-    A follower leaves the receiver strictly later and strictly inside the window, and is strictly
-    above both the floor and the least share. There is no upper bound on its amount.
-    """
+def find_near_links(incoming: DataFrame, outgoing: DataFrame, limits: Limits) -> DataFrame:
+    """The near links from rows with a packed `transfer` to rows with a packed `next`. Other columns are kept."""
     onward = outgoing.where(above_floor("next.deal_money", limits))
-    pairs = join_within_window(incoming, onward, limits.window_seconds)
-    return pairs.where(is_sizeable("next.deal_money", "transfer.deal_money", limits))
+    return join_within_window(incoming, onward, limits.window_seconds, inclusive=True).where(is_near_link(limits))
 
 
 def account_sides(transfers: DataFrame) -> DataFrame:

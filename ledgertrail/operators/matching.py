@@ -6,17 +6,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.functions.rules import above_floor, band_high, in_band, is_sizeable
-from ledgertrail.functions.transfer import as_next, cents, unpacked
+from ledgertrail.functions.rules import above_floor, is_candidate, is_link, is_sizeable, under_band_high
+from ledgertrail.functions.scenario import root_arrival
+from ledgertrail.functions.transfer import as_next, unpacked
 from ledgertrail.limits import Limits
-from ledgertrail.operators.chains import root_subgraphs
-from ledgertrail.operators.combinations import (
-    SHORT_LIST,
-    CombinationSearch,
-    number_candidates,
-    root_candidates,
-)
-from ledgertrail.operators.frames import aggregate, leaf_fields, union_all
+from ledgertrail.operators.chains import onward_reach
+from ledgertrail.operators.combinations import CombinationSearch
+from ledgertrail.operators.frames import join_on, union_all
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.running import number_rows
 from ledgertrail.operators.window_join import join_within_window
@@ -25,20 +21,20 @@ from ledgertrail.scratch import checkpoint
 
 def first_hop_candidates(graph: TransferGraph) -> DataFrame:
     """Per root, the transfers that the trace considers at its receiver, numbered in tracing order."""
-    return number_candidates(_first_hop(graph)).selectExpr(*unpacked("arrival"), "candidate_no", *as_next("candidate"))
+    numbered = number_rows(_first_hop(graph), ["arrival"], ["candidate"], "candidate_no")
+    return numbered.selectExpr(*unpacked("arrival"), "candidate_no", *as_next("candidate"))
 
 
 def first_hop_combinations(graph: TransferGraph) -> DataFrame:
     """Per root, the members of the combinations that the trace follows at its receiver."""
-    members = _members(CombinationSearch(graph.limits).first(_first_hop(graph)))
+    members = _members(CombinationSearch(graph.limits).first(_fitting(_first_hop(graph), graph.limits)))
     return members.selectExpr(*unpacked("arrival"), "combination_no", "member_no", *as_next("member"))
 
 
 def amount_combinations(graph: TransferGraph) -> DataFrame:
     """Per root, every combination at its receiver, without the `combine_count` cap, as candidate `positions`."""
-    found = CombinationSearch(graph.limits).every(_first_hop(graph)).select("arrival", "positions", "total")
-    numbered = number_rows(found, ["arrival"], ["positions"], "combination_no")
-    return numbered.selectExpr(*unpacked("arrival"), "combination_no", "positions", "total")
+    found = CombinationSearch(graph.limits).every(_first_hop(graph))
+    return found.selectExpr(*unpacked("arrival"), "combination_no", "positions", "total")
 
 
 def funding_combinations(graph: TransferGraph) -> DataFrame:
@@ -49,9 +45,9 @@ def funding_combinations(graph: TransferGraph) -> DataFrame:
     funders = (
         join_within_window(inflows, payments, limits.window_seconds)
         .selectExpr("next AS arrival", "next.deal_money AS target", "transfer AS candidate")
-        .where(f"{is_sizeable('candidate.deal_money', 'target', limits)} AND {_fits(limits)}")
+        .where(is_sizeable("candidate.deal_money", "target", limits))
     )
-    return _members(CombinationSearch(limits).first(funders)).selectExpr(
+    return _members(CombinationSearch(limits).first(_fitting(funders, limits))).selectExpr(
         *unpacked("arrival"),
         "combination_no",
         "member_no",
@@ -63,65 +59,43 @@ def funding_combinations(graph: TransferGraph) -> DataFrame:
 
 def passed_on(links: DataFrame, limits: Limits) -> DataFrame:
     """The transfers for which some of their followers, `combine_num` at most, sum into the band."""
-    found = CombinationSearch(replace(limits, combine_count=1)).first(_followers(links, limits))
+    found = CombinationSearch(replace(limits, combine_count=1)).first(_fitting(_as_candidates(links), limits))
     return found.where("size(combinations) > 0").selectExpr(*unpacked("arrival"))
 
 
-def earliest_matches(links: DataFrame, limits: Limits, short_list: int = SHORT_LIST) -> DataFrame:
-    """The transfers that are passed on, with the time a match was first `completed_at` and its `fewest_members`.
-
-    Searching backwards from the last member, the first match is the one that completes earliest.
-    One search per size limit therefore answers both questions without listing all matches.
-    """
-    followers = _followers(links, limits)
-    whole = followers.where(in_band("candidate.deal_money", "target", limits))
-    matches = [whole.selectExpr("arrival", "array(candidate) AS members")]
-    for size in range(2, limits.most_members + 1):
-        search = CombinationSearch(replace(limits, combine_num=size, combine_count=1), short_list, backwards=True)
-        matches.append(search.first(followers).selectExpr("arrival", "explode(combinations) AS members"))
-    return aggregate(
-        union_all(matches),
-        unpacked("arrival"),
-        completed_at="min(members[0].deal_time)",
-        fewest_members="min(size(members))",
-    )
+def earliest_matches(links: DataFrame, limits: Limits) -> DataFrame:
+    """The transfers that are passed on, with the time that was first `completed_at` and the `fewest_members` it takes."""
+    found = CombinationSearch(limits).earliest(_fitting(_as_candidates(links), limits))
+    return found.selectExpr(*unpacked("arrival"), "completed_at", "fewest_members")
 
 
 def closest_combinations(links: DataFrame, limits: Limits) -> DataFrame:
-    """Per transfer, the members of the set of followers in the band whose sum is nearest its amount, in cents.
-
-    Ties go to the smaller set and then to the earlier one. So of many followers with the same
-    amount, as in a payroll batch, only the first few can win, and only those are searched.
-    """
-    followers = _followers(links, limits)
-    same_amount = ", ".join([*leaf_fields(followers, ["arrival"]), "candidate.deal_money"])
-    contenders = (
-        followers.selectExpr("*", f"row_number() OVER (PARTITION BY {same_amount} ORDER BY candidate) AS copy_no")
-        .where(f"copy_no <= {limits.most_members}")
-        .drop("copy_no")
-    )
-    total = f"aggregate(members, 0L, (subtotal, member) -> subtotal + {cents('member.deal_money')})"
-    best = aggregate(
-        CombinationSearch(limits).every(contenders, extend_matches=True),
-        ["arrival"],
-        best=f"min(struct(abs({total} - {cents('target')}) AS gap_cents, size(members) AS member_count, members))",
-    )
-    return best.selectExpr("arrival", "best.gap_cents", "posexplode(best.members) AS (member_no, member)").selectExpr(
+    """Per transfer that is passed on, the followers whose sum is nearest its amount, one row each."""
+    best = CombinationSearch(limits).closest(_fitting(_as_candidates(links), limits))
+    return best.selectExpr("arrival", "gap_cents", "posexplode(members) AS (member_no, member)").selectExpr(
         *unpacked("arrival"), "member_no", *as_next("member"), "gap_cents"
     )
 
 
 def _first_hop(graph: TransferGraph) -> DataFrame:
-    return checkpoint(root_candidates(root_subgraphs(graph), graph.limits))
+    """Every root's candidates. Followers are in its reach anyway, so that is needed only for pairs on a bound."""
+    on_bound = graph.near_links.where(f"NOT {is_link(graph.limits)}")
+    reach = onward_reach(graph, on_bound.select("transfer.*")).selectExpr("root AS transfer", "leg AS next")
+    itself = graph.packed("transfer").selectExpr("transfer", "transfer AS next")
+    pairs = [
+        graph.links.where(f"{graph.limits.reach_hops} > 0"),
+        checkpoint(join_on(on_bound, reach, "transfer", "next", how="semi")),
+        itself.where(is_candidate("next", root_arrival("transfer"), graph.limits)),
+    ]
+    return _as_candidates(union_all(pairs))
 
 
-def _followers(links: DataFrame, limits: Limits) -> DataFrame:
-    followers = links.selectExpr("transfer AS arrival", "transfer.deal_money AS target", "next AS candidate")
-    return followers.where(_fits(limits))
+def _as_candidates(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("transfer AS arrival", "transfer.deal_money AS target", "next AS candidate")
 
 
-def _fits(limits: Limits) -> str:
-    return f"candidate.deal_money < {band_high('target', limits)}"
+def _fitting(candidates: DataFrame, limits: Limits) -> DataFrame:
+    return candidates.where(under_band_high("candidate.deal_money", "target", limits))
 
 
 def _members(found: DataFrame) -> DataFrame:

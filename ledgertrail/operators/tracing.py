@@ -3,7 +3,8 @@
 Arrivals take their turns one at a time, since whether flows merge depends on which goes first. A
 shuffle per turn would cost dozens of passes over the data, so roots take one of three routes:
 
-- A root that nothing follows is its own only scenario.
+- A root whose onward transfers can't add up to its amount is its own only scenario. Its reach is
+  never computed, which matters at a hub, where countless small inflows link to one large sweep.
 - A root with a short reach carries that reach in its row, and array functions take many turns in
   one stage. If its scenarios become many, they continue as separate rows all over the cluster.
 - A root with a long reach leaves it in a table, and each turn finds its candidates by joins.
@@ -18,24 +19,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.functions.rules import can_reach_band, under_band_high
 from ledgertrail.functions.scenario import (
     advance,
+    arrival_record,
     as_leg,
     forks,
     has_open,
     is_open,
     next_arrival,
     opening,
-    resting_arrival,
+    root_arrival,
 )
-from ledgertrail.functions.subset_sum import fits_in_row
+from ledgertrail.functions.subset_sum import searchable_in_row
 from ledgertrail.functions.transfer import PACKED, unpacked
-from ledgertrail.limits import Limits
 from ledgertrail.operators.chains import onward_reach, root_subgraphs
 from ledgertrail.operators.combinations import SHORT_LIST, CombinationSearch, onward_candidates
 from ledgertrail.operators.frames import aggregate, join_on, union_all
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.running import gather_short_lists, number_rows
+from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import checkpoint, save, save_table, spread
 
 
@@ -62,12 +65,17 @@ class TraceSettings:
 
 
 def trace_scenarios(
-    graph: TransferGraph, roots: DataFrame | None = None, settings: TraceSettings = TraceSettings()
+    graph: TransferGraph,
+    roots: DataFrame | None = None,
+    *,
+    audit: bool = False,
+    settings: TraceSettings = TraceSettings(),
 ) -> DataFrame:
     """One row per root and scenario. Scenarios with equal legs stay separate rows.
 
     Args:
         roots: distinct transfers of the graph to trace, or None for all. Later legs may be any.
+        audit: also say what happened at each turn, for the views in `operators.arrivals`.
 
     Returns:
         The root's four columns and
@@ -75,64 +83,115 @@ def trace_scenarios(
         - `scenario_count`: how many scenarios the root has;
         - `depth`: the last leg's level, which `max_depth` doesn't cap;
         - `legs`: in the order in which they were recorded, the root first;
-        - `arrivals`: what happened at each of its `turns`, for the views in `operators.arrivals`.
+        - with `audit`, the number of `turns` and their `arrivals`.
     """
-    chosen = (graph.transfers if roots is None else roots).selectExpr(f"{PACKED} AS root")
-    # A self-transfer can be its own candidate, so it takes turns even if nothing follows it.
-    circular = chosen.where("root.src_id = root.dst_id").selectExpr("root", "root AS leg")
-    reached = onward_reach(graph, roots).select("root", "leg").unionByName(circular)
-    lists = gather_short_lists(reached, ["root"], "leg", "reach", settings.short_list if fits_in_row(graph.limits) else 0)
-
-    start = opening("root", graph.transfers.schema["src_id"].dataType.simpleString())
-    first_pass = save(
-        _take_turns_in_rows(lists.selectExpr("*", f"{start} AS scenario"), graph.limits, settings),
-        short="count_if(open AND reach IS NOT NULL)",
-        long="count_if(open AND reach IS NULL)",
-    )
-    families = first_pass.frame
-    complete = families.where("NOT open").selectExpr(
-        "root", "size(family) AS scenario_count", "posexplode(family) AS (scenario_no, scenario)"
-    )
-    parts = [_untraced(join_on(chosen, families, "root", how="anti")), _unnested(complete)]
-    if first_pass.figures["short"]:
-        parts.append(_finish_in_rows(_split(families.where("open AND reach IS NOT NULL")), graph.limits, settings))
-    if first_pass.figures["long"]:
-        parts.append(_finish_by_joins(_split(families.where("open AND reach IS NULL")), graph, settings))
-    return union_all(parts)
-
-
-def _untraced(roots: DataFrame) -> DataFrame:
-    return roots.selectExpr(
-        *unpacked("root"),
-        "0 AS scenario_no",
-        "1 AS scenario_count",
-        "0 AS depth",
-        "1 AS turns",
-        f"array({as_leg('root', '0')}) AS legs",
-        f"array({resting_arrival('root')}) AS arrivals",
-    )
-
-
-def _unnested(numbered: DataFrame) -> DataFrame:
-    return numbered.selectExpr(
-        *unpacked("root"),
-        "scenario_no",
-        "scenario_count",
-        "element_at(scenario.legs, -1).level AS depth",
-        "size(scenario.arrivals) AS turns",
-        "scenario.legs",
-        "scenario.arrivals",
-    )
-
-
-def _take_turns_in_rows(scenarios: DataFrame, limits: Limits, settings: TraceSettings) -> DataFrame:
-    """The `family` that each `scenario` becomes, and whether it is still `open`. One without a `reach` stays as it is."""
-    family = advance("scenario", "reach", limits, settings.turns_per_pass, settings.scenarios_per_row)
-    return (
-        spread(scenarios, "root", "scenario.choices")
-        .selectExpr("root", "reach", f"if(reach IS NULL, array(scenario), {family}) AS family")
-        .selectExpr("root", "family", f"{has_open('family')} AS open", f"if({has_open('family')}, reach, NULL) AS reach")
-    )
+    return _Trace(graph, audit, settings).run(roots)
+
+
+@dataclass(frozen=True)
+class _Trace:
+    graph: TransferGraph
+    audit: bool
+    settings: TraceSettings
+
+    def run(self, roots: DataFrame | None) -> DataFrame:
+        chosen = (self.graph.transfers if roots is None else roots).selectExpr(f"{PACKED} AS root")
+        first_pass = save(
+            self._take_turns_in_rows(self._openings(chosen, narrowed=roots is not None)),
+            short="count_if(open AND reach IS NOT NULL)",
+            long="count_if(open AND reach IS NULL)",
+        )
+        families = first_pass.frame
+        complete = families.where("NOT open").selectExpr(
+            "root", "size(family) AS scenario_count", "posexplode(family) AS (scenario_no, scenario)"
+        )
+        parts = [self._untraced(join_on(chosen, families, "root", how="anti")), self._unnested(complete)]
+        if first_pass.figures["short"]:
+            parts.append(self._finish_in_rows(_split(families.where("open AND reach IS NOT NULL"))))
+        if first_pass.figures["long"]:
+            parts.append(self._finish_by_joins(_split(families.where("open AND reach IS NULL"))))
+        return union_all(parts)
+
+    def _openings(self, chosen: DataFrame, narrowed: bool) -> DataFrame:
+        """The first `scenario` of each `root` that may have been passed on, with its `reach` if that is short."""
+        limits = self.graph.limits
+        fitting = self.graph.near_links.where(under_band_high("next.deal_money", "transfer.deal_money", limits))
+        offers = aggregate(fitting, ["transfer AS root"], offered="sum(next.deal_money)")
+        promising = offers.where(can_reach_band("offered", "root.deal_money", limits)).select("root")
+        if narrowed:
+            promising = join_on(promising, chosen, "root", how="semi")
+        # A self-transfer can be its own candidate, so it takes turns even if nothing follows it.
+        circular = chosen.where("root.src_id = root.dst_id")
+        reached = onward_reach(self.graph, promising.union(circular).select("root.*")).select("root", "leg")
+        most = searchable_in_row(self.settings.short_list, limits)
+        lists = gather_short_lists(reached.union(circular.selectExpr("root", "root")), ["root"], "leg", "reach", most)
+        account_type = self.graph.transfers.schema["src_id"].dataType.simpleString()
+        return lists.selectExpr("*", f"{opening('root', account_type, self.audit)} AS scenario")
+
+    def _take_turns_in_rows(self, scenarios: DataFrame) -> DataFrame:
+        """The `family` that each `scenario` becomes, and whether it is still `open`. One without `reach` waits."""
+        turns, most = self.settings.turns_per_pass, self.settings.scenarios_per_row
+        family = advance("scenario", "reach", self.graph.limits, turns, most, self.audit)
+        return (
+            spread(scenarios, "root", "scenario.choices")
+            .selectExpr("root", "reach", f"if(reach IS NULL, array(scenario), {family}) AS family")
+            .selectExpr("*", f"{has_open('family')} AS open")
+            .selectExpr("root", "family", "open", "if(open, reach, NULL) AS reach")
+        )
+
+    def _finish_in_rows(self, scenarios: DataFrame) -> DataFrame:
+        """Finish scenarios that carry their root's reach."""
+        return self._finish(scenarios, lambda waiting: _split(self._take_turns_in_rows(waiting)))
+
+    def _finish_by_joins(self, scenarios: DataFrame) -> DataFrame:
+        """Finish scenarios of roots whose reach is too long for a row, one turn per pass."""
+        subgraphs = checkpoint(root_subgraphs(self.graph, scenarios.select("root.*")))
+        search = CombinationSearch(self.graph.limits, self.settings.short_list)
+        funds = "struct(root, next.account_id AS account_id, next.anchor_time AS anchor_time, next.total AS total)"
+        forked = forks("scenario", "next", "combinations IS NOT NULL", "combinations", self.audit)
+
+        def take_turn(waiting: DataFrame) -> DataFrame:
+            turns = checkpoint(waiting.selectExpr("root", "scenario", f"{next_arrival('scenario')} AS next"))
+            turns = turns.selectExpr("*", f"{funds} AS arrival")
+            # Sibling scenarios often hold the same arrival, which is searched only once.
+            found = search.first(onward_candidates(turns.select("arrival").distinct(), subgraphs, self.graph.limits))
+            return join_on(turns, found, "arrival", how="left").selectExpr("root", f"explode({forked}) AS scenario")
+
+        return self._finish(scenarios, take_turn)
+
+    def _finish(self, scenarios: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply `step` to the open scenarios until there are none, then number and count those of each root."""
+        still_open, most = is_open("scenario"), self.settings.most_scenarios
+        finished, finished_rows = [], 0
+        while True:
+            saved = save_table(scenarios, open=f"count_if({still_open})")
+            if most is not None and finished_rows + saved.rows > most:
+                _guard(union_all(part.select("root") for part in [*finished, saved.frame]), most)
+            finished.append(saved.frame.where(f"NOT {still_open}").selectExpr("root", "scenario", "scenario.choices"))
+            finished_rows += saved.rows - saved.figures["open"]
+            if saved.figures["open"] == 0:
+                break
+            scenarios = step(saved.frame.where(still_open))
+        rows = union_all(finished)
+        counts = save(aggregate(rows, ["root"], scenario_count="int(count(*))"))
+        numbered = number_rows(rows, ["root"], ["choices"], "scenario_no")
+        return self._unnested(join_evenly(numbered, counts, "root", keys_like=rows))
+
+    def _untraced(self, roots: DataFrame) -> DataFrame:
+        """The only scenario of roots that have no combination. Its constants let Spark skip it for many filters."""
+        columns = ["0 AS scenario_no", "1 AS scenario_count", "0 AS depth", f"array({as_leg('root', '0')}) AS legs"]
+        if self.audit:
+            followed = self.graph.links.selectExpr("transfer AS root", "true AS followed").distinct()
+            roots = join_on(roots, followed, "root", how="left")
+            record = arrival_record(root_arrival("root"), "followed IS NOT NULL", audit=True)
+            columns += ["1 AS turns", f"array({record}) AS arrivals"]
+        return roots.selectExpr(*unpacked("root"), *columns)
+
+    def _unnested(self, numbered: DataFrame) -> DataFrame:
+        columns = ["scenario_no", "scenario_count", "element_at(scenario.legs, -1).level AS depth", "scenario.legs"]
+        if self.audit:
+            columns += ["size(scenario.arrivals) AS turns", "scenario.arrivals"]
+        return numbered.selectExpr(*unpacked("root"), *columns)
 
 
 def _split(families: DataFrame) -> DataFrame:
@@ -141,46 +200,6 @@ def _split(families: DataFrame) -> DataFrame:
     return members.selectExpr("root", f"if({is_open('scenario')}, reach, NULL) AS reach", "scenario")
 
 
-def _finish_in_rows(scenarios: DataFrame, limits: Limits, settings: TraceSettings) -> DataFrame:
-    """Finish scenarios that carry their root's reach."""
-    return _finish(scenarios, lambda waiting: _split(_take_turns_in_rows(waiting, limits, settings)), settings)
-
-
-def _finish_by_joins(scenarios: DataFrame, graph: TransferGraph, settings: TraceSettings) -> DataFrame:
-    """Finish scenarios of roots whose reach is too long for a row, one turn per pass."""
-    subgraphs = checkpoint(root_subgraphs(graph, scenarios.selectExpr(*unpacked("root"))))
-    funds = "struct(root, next.account_id AS account_id, next.anchor_time AS anchor_time, next.total AS total)"
-    forked = forks("scenario", "next", "combinations IS NOT NULL", "combinations")
-
-    def take_turn(waiting: DataFrame) -> DataFrame:
-        turns = checkpoint(waiting.selectExpr("root", "scenario", f"{next_arrival('scenario')} AS next"))
-        turns = turns.selectExpr("*", f"{funds} AS arrival")
-        # Sibling scenarios often hold the same arrival, which is searched only once.
-        candidates = onward_candidates(turns.select("arrival").distinct(), subgraphs, graph.limits)
-        combinations = CombinationSearch(graph.limits, settings.short_list).first(candidates)
-        return turns.join(combinations, "arrival", "left").selectExpr("root", f"explode({forked}) AS scenario")
-
-    return _finish(scenarios, take_turn, settings)
-
-
-def _finish(scenarios: DataFrame, step: Callable[[DataFrame], DataFrame], settings: TraceSettings) -> DataFrame:
-    """Apply `step` to the open scenarios until there are none, then number and count those of each root."""
-    still_open = is_open("scenario")
-    finished, finished_rows = [], 0
-    while True:
-        saved = save_table(scenarios, open=f"count_if({still_open})")
-        if settings.most_scenarios is not None and finished_rows + saved.rows > settings.most_scenarios:
-            _guard(union_all(part.select("root") for part in [*finished, saved.frame]), settings.most_scenarios)
-        finished.append(saved.frame.where(f"NOT {still_open}").selectExpr("root", "scenario", "scenario.choices"))
-        finished_rows += saved.rows - saved.figures["open"]
-        if saved.figures["open"] == 0:
-            break
-        scenarios = step(saved.frame.where(still_open))
-    rows = union_all(finished)
-    counts = aggregate(rows, ["root"], scenario_count="int(count(*))")
-    return _unnested(join_on(number_rows(rows, ["root"], ["choices"], "scenario_no"), counts, "root"))
-
-
 def _guard(scenarios: DataFrame, most_scenarios: int) -> None:
     excess = scenarios.groupBy("root").count().where(f"count > {most_scenarios}").first()
     if excess is not None:

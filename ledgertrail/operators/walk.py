@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from ledgertrail.operators.frames import aggregate, join_on, union_all
+from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import checkpoint, save
 
 COUNT_ROUTES = {"routes": "sum(routes)"}
@@ -47,21 +49,26 @@ def walk(
     """
     carry = carry or {}
     labels = [name for name in starts.columns if name != "leg" and name not in carry]
-    frontier = starts.selectExpr("*", "0 AS hops")
-    parts = [frontier]
-    for hop in count(1) if max_hops is None else range(1, max_hops + 1):
-        moves = join_on(frontier.where(goes_on).withColumnRenamed("leg", "transfer"), links, "transfer")
+    reached = starts.selectExpr("*", "0 AS hops")
+    parts: list[DataFrame] = []
+    for hop in count():
+        if max_hops is not None and hop >= max_hops:
+            return union_all([*parts, reached])
+        frontier = save(reached)
+        parts.append(frontier.frame)
+        if frontier.rows == 0:
+            return union_all(parts)
+        if len(parts) == _MOST_PARTS:
+            parts = [checkpoint(union_all(parts).hint("rebalance"))]
+        if max_hops is None and hop == 1:
+            links = _inner_links(links)
+        leaving = replace(frontier, frame=frontier.frame.where(goes_on).withColumnRenamed("leg", "transfer"))
+        moves = join_evenly(links, leaving, "transfer")
         reached = aggregate(moves, [*labels, "next AS leg"], **carry, hops="min(hops) + 1")
         if first_visits:
             reached = join_on(reached, union_all(parts), *labels, "leg", how="anti")
-        if hop == max_hops:
-            parts.append(reached)
-            break
-        saved = save(reached)
-        if saved.rows == 0:
-            break
-        frontier = saved.for_join()
-        parts.append(saved.frame)
-        if len(parts) == _MOST_PARTS:
-            parts = [checkpoint(union_all(parts).hint("rebalance"))]
-    return union_all(parts)
+
+
+def _inner_links(links: DataFrame) -> DataFrame:
+    """The few links that can be a second or later hop. Only they are worth reading again and again."""
+    return checkpoint(join_on(links, links.selectExpr("next AS transfer").distinct(), "transfer", how="semi"))

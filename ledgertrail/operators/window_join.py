@@ -4,47 +4,41 @@ The join key is a *cell*: an account and a period as long as the window. An inco
 in one cell, and an outgoing one is offered to its own cell and the one before.
 
 That is enough for nearly all accounts, but a cell of a hub can hold a large part of the ledger. So
-crowded cells, found from a sample, are cut into thin time slices. Only slices that are within a
-window of each other meet, and each such pair is spread over a grid of salts. No task gets more
-than a bounded block, and a hub whose inflows and outflows are hours apart costs no comparisons.
-The sample only chooses the route: both routes give all pairs.
+crowded cells are cut into thin time slices. Only slices that are within a window of each other
+meet, and each such block is spread over a grid of salts. No task gets more than a piece of a
+block, and a hub whose inflows and outflows are a window apart costs no comparisons at all.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgertrail.functions.clock import period_no, seconds_between
-from ledgertrail.scratch import Saved, save
+from ledgertrail.operators.frames import aggregate
+from ledgertrail.operators.skew import SALTS, Crowding, crowded_keys, salt_columns
+from ledgertrail.scratch import save
 
 _CELL = ["cell_account", "cell_period"]
-_SLICES = ["transfer_slice", "next_slice"]
-_SALTS = ["transfer_salt", "next_salt"]
-
-
-@dataclass(frozen=True)
-class Crowding:
-    """When a cell counts as crowded and how finely it is split. No result depends on these."""
-
-    sample_fraction: float = 0.01
-    pairs_per_cell: int = 50_000_000
-    slices_per_window: int = 32
-    rows_per_salt: int = 4_000
-    most_salts: int = 10_000
+_SLICES = ["slice_left", "slice_right"]
+_SLICES_PER_WINDOW = 32
 
 
 def join_within_window(
-    incoming: DataFrame, outgoing: DataFrame, window_seconds: int, crowding: Crowding = Crowding()
+    incoming: DataFrame,
+    outgoing: DataFrame,
+    window_seconds: int,
+    *,
+    inclusive: bool = False,
+    crowding: Crowding = Crowding(),
 ) -> DataFrame:
-    """All pairs where `next` leaves the receiver of `transfer` strictly later and strictly inside the window.
+    """All pairs where `next` leaves the receiver of `transfer` strictly later and inside the window.
 
     Args:
         incoming: rows with a packed `transfer`. Other columns are kept.
         outgoing: rows with a packed `next`. Other columns are kept.
+        inclusive: whether a wait of exactly `window_seconds` counts.
 
     Both inputs are read more than once, so they should be stored or cheap.
     """
@@ -56,62 +50,39 @@ def join_within_window(
         "*", "next.src_id AS cell_account", f"explode(array({period} - 1, {period})) AS cell_period"
     )
     columns = [*incoming.columns, *outgoing.columns]
-    crowded = _crowded_cells(left, right, crowding)
+    crowded = crowded_keys(left, right, _CELL, crowding)
     if crowded.rows == 0:
-        pairs = left.join(right, _CELL).select(*columns)
+        pairs = left.join(right, _CELL).selectExpr(*columns)
     else:
         cells = crowded.for_join()
         quiet = left.join(cells, _CELL, "anti").join(right.join(cells, _CELL, "anti"), _CELL)
-        busy = _join_in_blocks(
-            left.join(cells, _CELL, "semi"), right.join(cells, _CELL, "semi"), window_seconds, crowding
-        )
-        pairs = quiet.select(*columns).union(busy.select(*columns))
+        busy_left, busy_right = left.join(cells, _CELL, "semi"), right.join(cells, _CELL, "semi")
+        busy = _join_in_blocks(busy_left, busy_right, window_seconds, crowding)
+        pairs = quiet.selectExpr(*columns).union(busy.selectExpr(*columns))
     wait = seconds_between("transfer.deal_time", "next.deal_time")
-    return pairs.where(f"{wait} > 0 AND {wait} < {window_seconds}L")
-
-
-def _crowded_cells(left: DataFrame, right: DataFrame, crowding: Crowding) -> Saved:
-    """Cells with too many pairs for one task. A side that the sample misses counts as one sampled row."""
-    fraction = crowding.sample_fraction
-    sampled_left = left.sample(fraction, seed=0).selectExpr(*_CELL, "true AS incoming")
-    sampled_right = right.sample(fraction, seed=0).selectExpr(*_CELL, "false AS incoming")
-    return save(
-        sampled_left.union(sampled_right)
-        .groupBy(*_CELL)
-        .agg(F.expr("(count_if(incoming) + 1D) * (count_if(NOT incoming) + 1D) AS pairs"))
-        .where(f"pairs > {crowding.pairs_per_cell * fraction**2}")
-        .select(*_CELL)
-    )
+    return pairs.where(f"{wait} > 0 AND {wait} {'<=' if inclusive else '<'} {window_seconds}L")
 
 
 def _join_in_blocks(left: DataFrame, right: DataFrame, window_seconds: int, crowding: Crowding) -> DataFrame:
-    width = math.ceil(window_seconds / crowding.slices_per_window)
-    left = left.selectExpr("*", f"{period_no('transfer.deal_time', width)} AS transfer_slice")
-    right = right.selectExpr("*", f"{period_no('next.deal_time', width)} AS next_slice")
+    width = math.ceil(window_seconds / _SLICES_PER_WINDOW)
+    left = left.selectExpr("*", f"{period_no('transfer.deal_time', width)} AS slice_left")
+    right = right.selectExpr("*", f"{period_no('next.deal_time', width)} AS slice_right")
     blocks = save(
-        _slice_extents(left, "transfer", crowding)
-        .join(_slice_extents(right, "next", crowding), _CELL)
-        .where(f"next_last > transfer_first AND {seconds_between('transfer_last', 'next_first')} < {window_seconds}L")
-        .select(*_CELL, *_SLICES, "transfer_salts", "next_salts")
+        _slice_extents(left, "left", "transfer.deal_time", crowding)
+        .join(_slice_extents(right, "right", "next.deal_time", crowding), _CELL)
+        .where(f"last_right > first_left AND {seconds_between('last_left', 'first_right')} <= {window_seconds}L")
+        .select(*_CELL, *_SLICES, "salts_left", "salts_right")
     ).for_join()
-    # A broadcast here would undo the salting and leave a hub's pairs with the tasks that read it.
-    salted_right = _salted(right, "next", "transfer", blocks).hint("merge")
-    return _salted(left, "transfer", "next", blocks).join(salted_right, [*_CELL, *_SLICES, *_SALTS])
-
-
-def _slice_extents(rows: DataFrame, side: str, crowding: Crowding) -> DataFrame:
-    return rows.groupBy(*_CELL, f"{side}_slice").agg(
-        F.expr(f"min({side}.deal_time) AS {side}_first"),
-        F.expr(f"max({side}.deal_time) AS {side}_last"),
-        F.expr(f"least(ceil(count(*) / {crowding.rows_per_salt}), {crowding.most_salts}) AS {side}_salts"),
+    left = left.join(blocks, [*_CELL, "slice_left"]).selectExpr(
+        *left.columns, "slice_right", *salt_columns("left", ["transfer"])
     )
+    right = right.join(blocks, [*_CELL, "slice_right"]).selectExpr(
+        *right.columns, "slice_left", *salt_columns("right", ["next"])
+    )
+    # A broadcast here would undo the salting and leave a hub's pairs with the tasks that read it.
+    return left.join(right.hint("merge"), [*_CELL, *_SLICES, *SALTS])
 
 
-def _salted(rows: DataFrame, side: str, other: str, blocks: DataFrame) -> DataFrame:
-    """Give each row one salt of its own side and every salt of the other, in each block it belongs to."""
-    return rows.join(blocks, [*_CELL, f"{side}_slice"]).selectExpr(
-        *rows.columns,
-        f"{other}_slice",
-        f"pmod(xxhash64({side}), {side}_salts) AS {side}_salt",
-        f"explode(sequence(0L, {other}_salts - 1)) AS {other}_salt",
-    )
+def _slice_extents(rows: DataFrame, side: str, time: str, crowding: Crowding) -> DataFrame:
+    extent = {"first": f"min({time})", "last": f"max({time})", "salts": crowding.salts("count(*)")}
+    return aggregate(rows, [*_CELL, f"slice_{side}"], **{f"{name}_{side}": sql for name, sql in extent.items()})

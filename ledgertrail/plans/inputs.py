@@ -20,6 +20,6 @@ def load_graph(spark: SparkSession, folder: str) -> TransferGraph:
     return TransferGraph.from_ledger(read_table(spark, folder, "transfers"))
 
 
-def load_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+def load_scenarios(spark: SparkSession, folder: str, *, audit: bool = False) -> DataFrame:
     """The scenarios of every transfer in the ledger."""
-    return trace_scenarios(load_graph(spark, folder))
+    return trace_scenarios(load_graph(spark, folder), audit=audit)

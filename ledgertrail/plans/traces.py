@@ -34,22 +34,22 @@ def scenario_depths(spark: SparkSession, folder: str) -> DataFrame:
 
 def terminal_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Where traced funds stop."""
-    return arrivals.terminal_arrivals(load_scenarios(spark, folder))
+    return arrivals.terminal_arrivals(load_scenarios(spark, folder, audit=True))
 
 
 def carry_terminal_funds(spark: SparkSession, folder: str) -> DataFrame:
     """Where stopped funds were added to a later arrival."""
-    return arrivals.carry_terminal_funds(load_scenarios(spark, folder))
+    return arrivals.carry_terminal_funds(load_scenarios(spark, folder, audit=True))
 
 
 def drop_replayed_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Where a scenario refused to use a transfer again."""
-    return arrivals.drop_replayed_legs(load_scenarios(spark, folder))
+    return arrivals.drop_replayed_legs(load_scenarios(spark, folder, audit=True))
 
 
 def merge_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Where branches of a flow meet again."""
-    return arrivals.merge_arrivals(load_scenarios(spark, folder))
+    return arrivals.merge_arrivals(load_scenarios(spark, folder, audit=True))
 
 
 def fund_destinations(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,11 +31,18 @@ class Saved:
         """The number of rows."""
         return self.figures["rows"]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the measured size allows a broadcast."""
+        return self.figures["bytes"] <= BROADCAST_BYTES
+
+    def renamed(self, **new_names: str) -> Saved:
+        """The same rows with other column names."""
+        return Saved(self.frame.withColumnsRenamed(new_names), self.figures)
+
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast only if their count and fixed width prove them small."""
-        if self.rows * _row_bytes(self.frame.schema) <= BROADCAST_BYTES:
-            return F.broadcast(self.frame)
-        return self.frame
+        """The rows, marked for broadcast only if they are small."""
+        return F.broadcast(self.frame) if self.is_small else self.frame
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -45,8 +52,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def save(frame: DataFrame, **figures: str) -> Saved:
-    """Checkpoint `frame`, taking its row count and the given SQL aggregates in the same pass."""
-    observed, observation = observe(frame, **figures)
+    """Checkpoint `frame`, taking its size and the given SQL aggregates in the same pass."""
+    observed, observation = _measured(frame, figures)
     return Saved(checkpoint(observed), observation.get)
 
 
@@ -58,7 +65,7 @@ def save_table(frame: DataFrame, **figures: str) -> Saved:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "table")
-    observed, observation = observe(frame, **figures)
+    observed, observation = _measured(frame, figures)
     observed.write.parquet(path)
     return Saved(spark.read.schema(frame.schema).parquet(path), observation.get)
 
@@ -94,9 +101,17 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _row_bytes(data_type: DataType) -> float:
+def _measured(frame: DataFrame, figures: dict[str, str]) -> tuple[DataFrame, Observation]:
+    """Also observe an upper bound on the `bytes` of the rows. There is none if they hold arrays or maps."""
+    texts = [field.name for field in frame.schema if isinstance(field.dataType, (BinaryType, StringType))]
+    width = 16 + sum(16 if field.name in texts else _width(field.dataType) for field in frame.schema)
+    row_bytes = " + ".join([f"double('{width}')", *(f"coalesce(octet_length(`{name}`), 0)" for name in texts)])
+    return observe(frame, bytes=f"coalesce(sum({row_bytes}), 0)", **figures)
+
+
+def _width(data_type: DataType) -> float:
     if isinstance(data_type, StructType):
-        return 16 + sum(_row_bytes(field.dataType) for field in data_type)
+        return 16 + sum(_width(field.dataType) for field in data_type)
     if isinstance(data_type, (ArrayType, BinaryType, MapType, StringType)):
         return float("inf")
     return 8

@@ -74,7 +74,8 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, day: str, key: Sequence[str] = ()):
         self.spark = spark
         self._path, self._day, self._key = path, day, list(key)
-        self._schema = StructType.fromDDL(schema)
+        self._columns = StructType.fromDDL(schema).names
+        self._stored_schema = f"{schema}, batch_no BIGINT, attempt STRING, change STRING, deal_date DATE"
         self._commits = SharedFolder(spark, f"{path}/_commits")
         stored = (Batch(**json.loads(self._commits.read(name))) for name in self._commits.names())
         self.batches: dict[int, Batch] = {batch.number: batch for batch in stored}
@@ -88,7 +89,7 @@ class BatchTable:
         """Remove all rows with a key in `retire` and add `rows`. Does nothing if this batch is there already."""
         if number in self.batches:
             return
-        changes = rows.selectExpr(*self._schema.names, "'row' AS change")
+        changes = rows.selectExpr(*self._columns, "'row' AS change")
         if retire is not None:
             changes = changes.unionByName(retire.selectExpr(*self._key, "'retired' AS change"), True)
         observed, observation = observe(
@@ -106,11 +107,10 @@ class BatchTable:
     def read(self, days: Days | None = None, through: float = math.inf) -> DataFrame:
         """The rows as of batch `through`, with `deal_date` and `batch_no`. Only the files of `days` are read."""
         batches = [batch for batch in self.batches.values() if batch.number <= through]
-        rows = self._scan([batch for batch in batches if batch.added], "row", days)
-        retiring = [batch for batch in batches if batch.retired]
-        if not retiring:
+        rows = self._scan(batches, "row", days)
+        if not any(batch.retired for batch in batches):
             return rows
-        retired = self._scan(retiring, "retired", days).selectExpr(*self._key, "batch_no AS retired_in")
+        retired = self._scan(batches, "retired", days).selectExpr(*self._key, "batch_no AS retired_in")
         return join_on(rows, retired, *self._key, how="anti", where="retired_in > batch_no")
 
     def added_in(self, number: int) -> DataFrame:
@@ -122,13 +122,12 @@ class BatchTable:
         return self._scan([self.batches[number]], "retired").select(*self._key)
 
     def _scan(self, batches: list[Batch], change: str, days: Days | None = None) -> DataFrame:
+        batches = [batch for batch in batches if (batch.added if change == "row" else batch.retired)]
         wanted = {day for batch in batches for day in batch.days if days is None or day in days}
         folders = [f"{self._path}/{batch.folder}" for batch in batches if wanted.intersection(batch.days)]
-        layout = StructType.fromDDL("batch_no BIGINT, attempt STRING, change STRING, deal_date DATE")
-        schema = StructType([*self._schema, *layout])
         if folders:
-            files = self.spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
+            files = self.spark.read.schema(self._stored_schema).option("basePath", self._path).parquet(*folders)
             rows = files.where(f"change = '{change}' AND unix_date(deal_date) IN ({', '.join(map(str, wanted))})")
         else:
-            rows = self.spark.createDataFrame([], schema).where("false")
+            rows = self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self._stored_schema}>>)) LIMIT 0")
         return rows.drop("attempt", "change")

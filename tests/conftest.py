@@ -38,6 +38,16 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Rule out broadcasts, so that joins take the routes that they would take on a large ledger."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr("ledgertrail.scratch.BROADCAST_BYTES", 0)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     """Two weeks of generated payments, with hubs and dirty rows."""

@@ -9,18 +9,19 @@ from itertools import accumulate
 import pytest
 
 from ledgertrail.operators.running import OrderedGroups, gather_short_lists, number_rows
+from ledgertrail.operators.skew import Crowding, join_evenly, repeated_join
 from ledgertrail.operators.walk import COUNT_ROUTES, walk
-from ledgertrail.operators.window_join import Crowding, join_within_window
+from ledgertrail.operators.window_join import join_within_window
 from ledgertrail.scratch import save
 from tests.support.ledgers import HOUR, frame, graph_of, tangled_transfers
 from tests.support.results import in_order, plan_text, rows
 
-ANY_CROWD = Crowding(sample_fraction=1.0, pairs_per_cell=50, slices_per_window=5, rows_per_salt=4)
+ANY_CROWD = Crowding(sample_fraction=1.0, pairs_per_key=50, rows_per_salt=4)
 
 
 def pairs(spark, transfers, window, crowding):
     graph = graph_of(spark, transfers)
-    return join_within_window(graph.packed("transfer"), graph.packed("next"), window, crowding)
+    return join_within_window(graph.packed("transfer"), graph.packed("next"), window, crowding=crowding)
 
 
 @pytest.mark.parametrize("crowding", [Crowding(), ANY_CROWD], ids=["quiet", "crowded"])
@@ -41,6 +42,26 @@ def test_window_join_spreads_a_hub_whose_rows_share_one_second(spark):
     assert max(load.values()) < 2_500
 
 
+@pytest.mark.usefixtures("many_partitions", "nothing_is_small")
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_gives_the_plain_join_and_spreads_its_hot_key(spark, how):
+    left = spark.range(900).selectExpr("if(id < 600, id DIV 300, nullif(id % 50, 7)) AS k", "id AS a")
+    right = spark.range(40).selectExpr("if(id < 10, 0, id) AS k", "id AS b")
+    joined = join_evenly(left, save(right), "k", how=how, crowding=ANY_CROWD)
+    assert rows(joined) == rows(left.join(right, "k", how))
+    load = Counter(rows(joined.selectExpr("spark_partition_id()")))
+    assert max(load.values()) < load.total() / 3
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_repeated_join_shuffles_its_large_side_once(spark):
+    edges, scores = spark.range(900).selectExpr("if(id < 600, 0, id % 50) AS k", "id"), spark.range(40).toDF("k")
+    with repeated_join(edges, "k", others_like=save(scores), crowding=ANY_CROWD) as join:
+        assert rows(join(scores)) == rows(edges.join(scores, "k"))
+        above_cache = plan_text(join(scores)).partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_cache and "Exchange" not in above_cache
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_running_totals_cross_partitions(spark):
     chance = random.Random(6)
@@ -73,8 +94,8 @@ def test_a_walk_counts_routes_without_listing_them(spark):
 
 
 @pytest.mark.parametrize(
-    ("count", "column", "broadcast"), [(10, "id", True), (500_000, "id", False), (10, "string(id)", False)]
+    ("count", "column", "broadcast"), [(10, "id", True), (500_000, "id", False), (10, "'x'", True), (10, "repeat('x', 1000000)", False), (1, "array(id)", False)]
 )
 def test_only_what_is_proven_small_is_broadcast(spark, count, column, broadcast):
-    side = save(spark.range(count).selectExpr(column)).for_join()
+    side = save(spark.range(count).selectExpr(f"{column} AS value")).for_join()
     assert ("strategy=broadcast" in plan_text(side, "extended")) == broadcast

@@ -17,13 +17,15 @@ LIMITS = Limits(min_scale=0.95, max_scale=1.05)
 
 
 def fans():
-    """Forty inflows, each with up to fourteen onward transfers that share seconds and amounts."""
+    """Inflows with up to fourteen onward transfers that share seconds and amounts. The last three match exactly."""
     chance = random.Random(4)
     transfers = []
     for hub in range(100, 140):
         transfers.append((1, hub, 0, 10000.0))
         amounts = [chance.randrange(1050, chance.choice((4000, 7000, 14000))) + 0.25 for _ in range(8)]
         transfers += [(hub, chance.randrange(9), chance.randrange(1, 6), chance.choice(amounts)) for _ in range(hub % 15)]
+    for hub, amounts in enumerate([(2000, 3000, 3000, 4000, 5000), (2500, 2500, 5000, 4000, 6000), (5000, 5000, 2000, 1e4)]):
+        transfers += [(1, 200 + hub, 0, 10000.0), *((200 + hub, 9, 1 + at, float(money)) for at, money in enumerate(amounts))]
     return transfers
 
 
@@ -45,40 +47,42 @@ def candidates(links):
     return links.selectExpr("transfer AS arrival", "transfer.deal_money AS target", "next AS candidate")
 
 
-@pytest.mark.parametrize("short_list", [SHORT_LIST, 3])
-def test_first_combinations(candidates, short_list):
-    expected = [
-        (packed(root), tuple(tuple(map(packed, members)) for members in brute_force.sets_in_band(onward, root.money, LIMITS)[:3]))
-        for root, onward in FOLLOWERS.items()
-    ]
-    assert rows(CombinationSearch(LIMITS, short_list).first(candidates)) == in_order(expected)
+@pytest.fixture(params=[SHORT_LIST, 3], ids=["in rows", "by joins"])
+def search(request):
+    return CombinationSearch(LIMITS, short_list=request.param)
+
+
+def combinations_of(root, extend_matches=False):
+    found = brute_force.sets_in_band(FOLLOWERS[root], root.money, LIMITS, extend_matches)
+    return tuple(tuple(map(packed, members)) for members in found)
+
+
+def test_first_combinations(search, candidates):
+    assert rows(search.first(candidates)) == in_order((packed(root), combinations_of(root)[:3]) for root in FOLLOWERS)
 
 
-def test_every_combination(candidates):
+def test_every_combination(search, candidates):
     expected = [
-        (packed(root), tuple(map(onward.index, members)))
+        (packed(root), number, tuple(map(onward.index, members)), sum(member.money for member in members))
         for root, onward in FOLLOWERS.items()
-        for members in brute_force.sets_in_band(onward, root.money, LIMITS)
+        for number, members in enumerate(brute_force.sets_in_band(onward, root.money, LIMITS))
     ]
-    assert rows(CombinationSearch(LIMITS).every(candidates).select("arrival", "positions")) == in_order(expected)
+    assert rows(search.every(candidates)) == in_order(expected)
 
 
-@pytest.mark.parametrize("short_list", [SHORT_LIST, 3])
-def test_earliest_matches(links, short_list):
-    assert rows(earliest_matches(links, LIMITS, short_list)) == in_order(brute_force.earliest_matches(FANS, LIMITS))
+def test_earliest_matches(search, candidates):
+    expected = [(packed(brute_force.Transfer(*row[:4])), *row[4:]) for row in brute_force.earliest_matches(FANS, LIMITS)]
+    assert rows(search.earliest(candidates)) == in_order(expected)
 
 
-def test_passed_on(links):
-    assert rows(passed_on(links, LIMITS)) == in_order(row[:4] for row in brute_force.earliest_matches(FANS, LIMITS))
+def test_closest_matches(search, candidates):
+    def gap(members):
+        return abs(sum(round(member[-1] * 100) for member in members) - 1_000_000)
 
+    matches = {root: combinations_of(root, extend_matches=True) for root in FOLLOWERS}
+    best = {root: min(sets, key=lambda members: (gap(members), len(members))) for root, sets in matches.items() if sets}
+    assert rows(search.closest(candidates)) == in_order((packed(root), best[root], gap(best[root])) for root in best)
 
-def test_closest_combinations(links):
-    def gap(members):
-        return abs(sum(round(member.money * 100) for member in members) - 1_000_000)
-
-    expected = []
-    for root, onward in FOLLOWERS.items():
-        matches = brute_force.sets_in_band(onward, root.money, LIMITS, extend_matches=True)
-        best = min(matches, key=lambda members: (gap(members), len(members)), default=[])
-        expected += [(*root, number, *member[1:], gap(best)) for number, member in enumerate(best)]
-    assert rows(closest_combinations(links, LIMITS)) == in_order(expected)
+
+def test_passed_on(links):
+    assert rows(passed_on(links, LIMITS)) == in_order(row[:4] for row in brute_force.earliest_matches(FANS, LIMITS))

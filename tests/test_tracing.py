@@ -169,12 +169,12 @@ def test_scenarios_match_brute_force(spark, limits):
 )
 def test_the_route_does_not_change_the_result(spark, settings):
     graph = graph_of(spark, examples_under(DEFAULT))
-    assert rows(trace_scenarios(graph, settings=settings)) == rows(trace_scenarios(graph))
+    assert rows(trace_scenarios(graph, audit=True, settings=settings)) == rows(trace_scenarios(graph, audit=True))
 
 
 def test_combinations_too_large_for_a_row_are_found_by_joins(spark):
     limits = Limits(single_scale=0, combine_num=50)
-    transfers = [(1, 2, 0, 8000), *((2, 3, second, 2000) for second in range(1, 5))]
+    transfers = [(1, 2, 0, 34000), *((2, 3, second, 2000) for second in range(1, 15))]
     assert numbered_legs(trace_scenarios(graph_of(spark, transfers, limits))) == in_order(
         brute_force.scenario_rows(transfers, limits)
     )
