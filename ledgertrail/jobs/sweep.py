@@ -66,10 +66,9 @@ def _graphs(transfers: DataFrame, settings: set[Limits]) -> list[TransferGraph]:
 
 
 def _figures(graph: TransferGraph, root_count: int) -> tuple[int, ...]:
-    """A root that takes no second turn has exactly one row, so only the others need to be looked at."""
-    active = aggregate(
-        trace_scenarios(graph).where("turns > 1"), TRANSFER_COLUMNS, scenarios="count(*)", depth="max(depth)"
-    )
+    """Most roots have exactly one row, of depth 0. Only the others need to be looked at."""
+    notable = trace_scenarios(graph).where("depth > 0 OR scenario_count > 1")
+    active = aggregate(notable, TRANSFER_COLUMNS, scenarios="count(*)", depth="max(depth)")
     summary = aggregate(
         active,
         [],

@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgertrail.functions.clock import seconds_between
 from ledgertrail.functions.transfer import as_next, prefixed, unpacked
 from ledgertrail.operators import chains, matching
-from ledgertrail.operators.graph import link_transfers
 from ledgertrail.plans.inputs import load_graph
 
 
 def transfer_links(spark: SparkSession, folder: str) -> DataFrame:
     """Each transfer with every onward transfer that its funds could have paid for."""
-    graph = load_graph(spark, folder)
     wait = seconds_between("transfer.deal_time", "next.deal_time")
-    links = link_transfers(graph.packed("transfer"), graph.packed("next"), graph.limits)
+    links = load_graph(spark, folder).find_links()
     return links.selectExpr(*unpacked("transfer"), *as_next("next"), f"{wait} AS wait_seconds")
 
 
