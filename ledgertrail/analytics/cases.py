@@ -94,7 +94,7 @@ def case_reach(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
     outflows = graph.transfers.selectExpr("src_id AS account_id", f"{PACKED} AS leg")
     starts = join_evenly(outflows, _listings(watchlist), "account_id").select("case_id", "leg")
     return aggregate(
-        walk(starts, graph.links, first_visits=True),
+        walk(starts, graph.links, skip_revisits=True),
         ["case_id", "leg.dst_id AS account_id"],
         shortest_chain="min(hops) + 1",
         first_arrival="min(leg.deal_time)",

@@ -10,6 +10,7 @@ from ledgertrail.functions.clock import seconds_between, utc_date, utc_day_numbe
 from ledgertrail.functions.rules import above_floor, is_link
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
+from ledgertrail.operators.degrees import link_degrees
 from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph, accounts, find_near_links
 from ledgertrail.operators.scenarios import depth_shares
@@ -74,11 +75,8 @@ def daily_cut_losses(ledger: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
 
 def account_link_load(graph: TransferGraph) -> DataFrame:
     """Per account that receives and sends, the links at it and the widest fan-out and fan-in of one transfer."""
-    ends = graph.find_links().selectExpr(
-        "transfer.dst_id AS account_id", "stack(2, transfer, true, next, false) AS (leg, incoming)"
-    )
     load = aggregate(
-        aggregate(ends, ["account_id", "leg", "incoming"], degree="count(*)"),
+        link_degrees(graph),
         ["account_id"],
         link_count="sum(degree) FILTER (WHERE incoming)",
         max_followers="max(degree) FILTER (WHERE incoming)",

@@ -7,28 +7,28 @@ from pyspark.sql import DataFrame
 from ledgertrail.functions.rules import number
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, prefixed, unpacked
 from ledgertrail.operators.components import communities, connected_components, strong_components
-from ledgertrail.operators.frames import aggregate, union_all
+from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph, account_sides
 from ledgertrail.operators.skew import join_evenly, repeated_join
-from ledgertrail.operators.walk import reversed_links, walk
+from ledgertrail.operators.walk import walk
 from ledgertrail.scratch import checkpoint, save
 
 
 def longest_chains(graph: TransferGraph) -> DataFrame:
     """Per transfer, the longest chains that start and that end with it, and the last time ahead of it."""
-    followed = aggregate(graph.links, ["transfer AS leg"], last_time="max(next.deal_time)")
-    ahead = walk(followed, reversed_links(graph.links), carry={"last_time": "max(last_time)"})
-    behind = walk(graph.links.selectExpr("next AS leg").distinct(), graph.links)
-    lengths = [
-        graph.transfers.selectExpr("*", "1 AS ahead", "1 AS behind", "deal_time AS last_time"),
-        ahead.selectExpr("leg.*", "hops + 2 AS ahead", "1 AS behind", "last_time"),
-        behind.selectExpr("leg.*", "1 AS ahead", "hops + 2 AS behind", "leg.deal_time AS last_time"),
-    ]
+    # Walking against the links finds what lies ahead of a transfer, and along them what lies behind.
+    directions = "stack(2, next, transfer, true, transfer, next, false) AS (transfer, next, ahead)"
+    both_ways = graph.links.selectExpr(directions)
+    starts = aggregate(both_ways, ["ahead", "next AS leg"], last_time="max(transfer.deal_time)")
+    walked = walk(starts, both_ways, carry={"last_time": "max(last_time)"})
+    chains = graph.transfers.selectExpr("*", "true AS ahead", "1 AS length", "deal_time AS last_time").unionByName(
+        walked.selectExpr("leg.*", "ahead", "hops + 2 AS length", "last_time")
+    )
     return aggregate(
-        union_all(lengths),
+        chains,
         TRANSFER_COLUMNS,
-        length_ahead="max(ahead)",
-        length_behind="max(behind)",
+        length_ahead="max(if(ahead, length, 1))",
+        length_behind="max(if(ahead, 1, length))",
         last_time="max(last_time)",
     )
 
@@ -71,7 +71,7 @@ def account_risk_rank(transfers: DataFrame, watchlist: DataFrame, steps: int = 2
     flows = checkpoint(aggregate(payments, ["src_id", "dst_id"], money="sum(deal_money)"))
     accounts = save(aggregate(account_sides(flows), ["account_id"], outflow="sum(if(sent, money, 0D))"))
     shares = join_evenly(flows.withColumnRenamed("src_id", "account_id"), accounts, "account_id")
-    shares = checkpoint(shares.selectExpr("account_id", "dst_id", f"{number(damping)} * money / outflow AS share"))
+    shares = save(shares.selectExpr("account_id", "dst_id", f"{number(damping)} * money / outflow AS share"))
     seeds = save(accounts.frame.join(watchlist.select("account_id").distinct(), "account_id", "semi"))
     restarts = seeds.frame.selectExpr("account_id", "0D AS inflow", f"1D / {max(seeds.rows, 1)} AS restart")
     scores = restarts.selectExpr("account_id", "restart AS score")

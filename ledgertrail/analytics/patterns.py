@@ -182,7 +182,10 @@ def chokepoint_accounts(graph: TransferGraph) -> DataFrame:
         goes_on=f"{first_entry} AND hops + hops_after < {spare}",
     )
     sources = aggregate(
-        ways_through.where(first_entry), ["account_id"], chain_count="sum(routes)", source_count="count(DISTINCT leg.src_id)"
+        ways_through.where(first_entry),
+        ["account_id"],
+        chain_count="sum(routes)",
+        source_count="count(DISTINCT leg.src_id)",
     )
     exits = links.selectExpr("next.src_id AS account_id", "next AS leg").distinct()
     targets = aggregate(walk(exits, links, spare), ["account_id"], target_count="count(DISTINCT leg.dst_id)")

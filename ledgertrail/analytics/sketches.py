@@ -51,7 +51,9 @@ def read_counterparty_summaries(spark: SparkSession, path: str) -> DataFrame:
 def approx_counterparties(summaries: DataFrame) -> DataFrame:
     """Each account's distinct payers and payees over whichever days `summaries` holds."""
     sides = aggregate(summaries, ["account_id", "sent"], others=f"theta_sketch_estimate({_MERGED})")
-    return aggregate(sides, ["account_id"], payer_count="sum(if(sent, 0, others))", payee_count="sum(if(sent, others, 0))")
+    return aggregate(
+        sides, ["account_id"], payer_count="sum(if(sent, 0, others))", payee_count="sum(if(sent, others, 0))"
+    )
 
 
 def _sketch(account: str) -> str:

@@ -20,6 +20,11 @@ def above_floor(amount: str, limits: Limits) -> str:
     return f"({amount} > {number(limits.min_money)})"
 
 
+def is_large_enough(amount: str, limits: Limits) -> str:
+    """The amount is not too small both to be a candidate and to be matched by one."""
+    return f"({amount} * {number(max(limits.max_scale, 1))} >= {number(limits.min_money)})"
+
+
 def is_sizeable(part: str, whole: str, limits: Limits) -> str:
     """The amount `part` is strictly above both the floor and the least share of `whole`."""
     return f"({above_floor(part, limits)} AND {part} > {whole} * {number(limits.single_scale)})"

@@ -28,6 +28,7 @@ _AUDIT_FIELDS = {
     "carried": ("DOUBLE", add_up("{0}.stopped")),
     "legs_left": ("INT", "size({0}.kept)"),
     "anchor_time": ("TIMESTAMP", "{0}.anchor_time"),
+    "matched": ("BOOLEAN", "{matched}"),
 }
 
 
@@ -64,11 +65,16 @@ def root_arrival(root: str) -> str:
     )"""
 
 
-def arrival_record(arrival: str, has_candidates: str, audit: bool) -> str:
+def arrival_record(arrival: str, has_candidates: str, matched: str, audit: bool) -> str:
     """An entry of `arrivals`. The trace itself needs only the first three fields."""
-    terminal = f"size({arrival}.kept) > 0 AND NOT ({has_candidates}) AS terminal"
-    details = [f"{sql.format(arrival)} AS {name}" for name, (_, sql) in _AUDIT_FIELDS.items() if audit]
-    return f"struct({', '.join([f'{arrival}.account_id AS account_id', f'{arrival}.total AS total', terminal, *details])})"
+    fields = [
+        f"{arrival}.account_id AS account_id",
+        f"{arrival}.total AS total",
+        f"size({arrival}.kept) > 0 AND NOT ({has_candidates}) AS terminal",
+    ]
+    if audit:
+        fields += [f"{sql.format(arrival, matched=matched)} AS {name}" for name, (_, sql) in _AUDIT_FIELDS.items()]
+    return f"struct({', '.join(fields)})"
 
 
 def is_open(scenario: str) -> str:
@@ -125,7 +131,8 @@ def next_arrival(scenario: str) -> str:
 
 def forks(scenario: str, arrival: str, has_candidates: str, combinations: str, audit: bool) -> str:
     """The scenarios that follow an arrival's turn: one per combination, or just one if it has none."""
-    record = f"array({arrival_record(arrival, has_candidates, audit)})"
+    matched = "coalesce(size(options) > 0, false)"
+    record = f"array({arrival_record(arrival, has_candidates, matched, audit)})"
     if not audit:
         record = f"filter({record}, entry -> entry.terminal)"
     settled = f"""struct(
@@ -135,17 +142,13 @@ def forks(scenario: str, arrival: str, has_candidates: str, combinations: str, a
         concat({scenario}.arrivals, {record}) AS arrivals
     )"""
     onward = f"transform(members, member -> {as_leg('member', f'{arrival}.level + 1')})"
-    branches = f"""transform(turn.combinations, (members, choice) -> struct(
-        concat(turn.settled.choices, array(choice)) AS choices,
-        concat(turn.settled.pending, {onward}) AS pending,
-        turn.settled.legs AS legs,
-        turn.settled.arrivals AS arrivals
+    branches = f"""transform(options, (members, choice) -> struct(
+        concat(settled.choices, array(choice)) AS choices,
+        concat(settled.pending, {onward}) AS pending,
+        settled.legs AS legs,
+        settled.arrivals AS arrivals
     ))"""
-    return let(
-        "turn",
-        f"struct({settled} AS settled, {combinations} AS combinations)",
-        f"if(size(turn.combinations) > 0, {branches}, array(turn.settled))",
-    )
+    return let("options", combinations, let("settled", settled, f"if({matched}, {branches}, array(settled))"))
 
 
 def has_open(family: str) -> str:

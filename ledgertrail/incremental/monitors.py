@@ -38,7 +38,8 @@ class AccountWindows(StoredView):
     }
 
     def __init__(self, ledger: StoredLedger, path: str, hours: int = 6):
-        super().__init__(ledger, BatchTable(ledger.table.spark, path, self._SCHEMA, utc_date("window_start"), self._KEY))
+        table = BatchTable(ledger.table.spark, path, self._SCHEMA, utc_date("window_start"), self._KEY)
+        super().__init__(ledger, table)
         self._seconds = hours * 3600
 
     def _update(self, number: int) -> None:
@@ -109,9 +110,7 @@ class WatchlistFlags(_TransferMonitor):
             goes_on=f"distance < {most}",
         )
         nearest = join_on(aggregate(reached, ["leg"], hops="min(distance)"), flagged, "leg", how="left")
-        improved = checkpoint(
-            nearest.where("known_distance IS NULL OR hops < known_distance").selectExpr("leg.*", "hops", "known_distance")
-        )
+        improved = checkpoint(nearest.where("known_distance IS NULL OR hops < known_distance")).selectExpr("leg.*", "*")
         self.table.commit(number, improved, retire=improved.where("known_distance IS NOT NULL"))
 
 

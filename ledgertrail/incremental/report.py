@@ -12,13 +12,16 @@ from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, trace_report
 from ledgertrail.operators.walk import reversed_links, walk
-from ledgertrail.scratch import checkpoint
+from ledgertrail.scratch import checkpoint, save
 from ledgertrail.sources.batch_table import BatchTable
 
 
 class StoredReport(StoredView):
-    """The seven-column report. A root's rows depend only on its reach, so a batch retraces only
-    the transfers it adds and the roots that get to a new or broken link within `max_depth`."""
+    """The seven-column report.
+
+    A root's rows depend only on its reach. So a batch retraces only the transfers it adds and the
+    roots that get to a new or broken link within `max_depth`, and replaces just their rows.
+    """
 
     def __init__(self, links: StoredLinks, path: str):
         table = BatchTable(links.table.spark, path, REPORT_SCHEMA, "date(deal_time)", TRANSFER_COLUMNS)
@@ -26,7 +29,7 @@ class StoredReport(StoredView):
         self._links = links
 
     def changes_in(self, number: int) -> DataFrame:
-        """The roots that are 'new' in a batch or whose rows it 'changed', with their row counts and depths."""
+        """The roots that a batch made 'new', 'changed' or 'removed', with their row counts and depths."""
         replaced = self.table.retired_in(number)
         before = self.table.read(self.ledger.near(number, self._horizon), through=number - 1)
         old = join_on(before, replaced, *TRANSFER_COLUMNS, how="semi").selectExpr(*REPORT_COLUMNS, "false AS is_new")
@@ -56,7 +59,7 @@ class StoredReport(StoredView):
 
     def _update(self, number: int) -> None:
         days = self.ledger.near(number, self._horizon, self._horizon)
-        near_links = checkpoint(self._links.table.read(days, through=number).select("transfer", "next"))
+        near_links = save(self._links.table.read(days, through=number).select("transfer", "next"))
         graph = TransferGraph(self.ledger.read(days, through=number), self._links.limits, near_links)
         if number == 0:
             self.table.commit(number, trace_report(graph))
@@ -75,4 +78,6 @@ class StoredReport(StoredView):
             starts = join_on(self._links.changed_in(number).toDF("leg"), added.select("leg"), "leg", how="anti")
             upstream = walk(starts, reversed_links(graph.links), graph.limits.reach_hops - 1)
             causes = causes.unionByName(upstream.selectExpr("leg", "'reach' AS cause"))
-        return aggregate(causes, unpacked("leg"), added="bool_or(cause = 'added')", removed="bool_or(cause = 'removed')")
+        return aggregate(
+            causes, unpacked("leg"), added="bool_or(cause = 'added')", removed="bool_or(cause = 'removed')"
+        )

@@ -1,7 +1,8 @@
-"""Bring measures of different units onto one scale."""
+"""Getting rows ready for a model."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from ledgertrail.scratch import Saved, save
 
 # A deviation this small is rounding noise around a constant.
 _NEGLIGIBLE = 1e-9
+_EXAMPLES_PER_TASK = 100_000
 
 
 def standardized(rows: DataFrame, keep: Sequence[str], measures: Mapping[str, str]) -> Saved:
@@ -26,3 +28,8 @@ def standardized(rows: DataFrame, keep: Sequence[str], measures: Mapping[str, st
         return f"({name} - {number(mean)}) / {number(deviation)}" if (deviation or 0) > _NEGLIGIBLE else "0D"
 
     return Saved(saved.frame.selectExpr(*keep, *(f"{scaled(name)} AS {name}" for name in measures)), saved.figures)
+
+
+def in_training_order(examples: DataFrame, key: str, count: int) -> DataFrame:
+    """Lay `count` examples out by their key alone, so that a fit doesn't depend on how they happened to arrive."""
+    return examples.repartition(math.ceil(count / _EXAMPLES_PER_TASK), key).sortWithinPartitions(key)

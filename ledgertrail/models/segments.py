@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgertrail.models.scaling import standardized
+from ledgertrail.models.preparation import in_training_order, standardized
 from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph, account_sides
 from ledgertrail.scratch import checkpoint, save
@@ -21,6 +22,21 @@ def account_behaviour_clusters(graph: TransferGraph, clusters: int = 8, seed: in
     and by how many of the received ones it relays, all as standardized logarithms. That separates
     conduits from collectors and ordinary users.
     """
+    logarithms = {name: f"log1p(coalesce({name}, 0))" for name in _MEASURES}
+    described = standardized(_measures(graph), ["account_id"], logarithms)
+    if described.rows == 0:
+        return described.frame.selectExpr("account_id", "0 AS cluster_no", "0D AS distance")
+    points = described.frame.withColumn("features", array_to_vector(F.array(*_MEASURES)))
+    method = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.005, predictionCol="cluster_no")
+    model = method.fit(in_training_order(points, "account_id", described.rows))
+    assigned = checkpoint(model.transform(points).drop("features"))
+    means = save(aggregate(assigned, ["cluster_no"], **{f"mean_{name}": f"avg({name})" for name in _MEASURES}))
+    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in _MEASURES)
+    with_means = assigned.join(means.for_join(), "cluster_no")
+    return with_means.selectExpr("account_id", "cluster_no", f"sqrt({squares}) AS distance")
+
+
+def _measures(graph: TransferGraph) -> DataFrame:
     volumes = aggregate(
         account_sides(graph.transfers.where("deal_money > 0")),
         ["account_id"],
@@ -29,16 +45,5 @@ def account_behaviour_clusters(graph: TransferGraph, clusters: int = 8, seed: in
         sent_count="count_if(sent)",
         sent_money="sum(if(sent, deal_money, 0D))",
     )
-    relayed = aggregate(graph.find_relays(), ["transfer.dst_id AS account_id"], relayed_count="count(DISTINCT transfer)")
-    described = standardized(
-        volumes.join(relayed, "account_id", "left"), ["account_id"], {name: f"log1p(coalesce({name}, 0))" for name in _MEASURES}
-    )
-    if described.rows == 0:
-        return described.frame.selectExpr("account_id", "0 AS cluster_no", "0D AS distance")
-    points = described.frame.selectExpr("*", f"array({', '.join(_MEASURES)}) AS point")
-    points = points.withColumn("features", array_to_vector("point"))
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.005, predictionCol="cluster_no").fit(points)
-    assigned = checkpoint(model.transform(points).select("account_id", "cluster_no", *_MEASURES))
-    means = save(aggregate(assigned, ["cluster_no"], **{f"mean_{name}": f"avg({name})" for name in _MEASURES}))
-    distance = " + ".join(f"pow({name} - mean_{name}, 2)" for name in _MEASURES)
-    return assigned.join(means.for_join(), "cluster_no").selectExpr("account_id", "cluster_no", f"sqrt({distance}) AS distance")
+    relayed = graph.find_relays().select("transfer.*").distinct()
+    return volumes.join(aggregate(relayed, ["dst_id AS account_id"], relayed_count="count(*)"), "account_id", "left")

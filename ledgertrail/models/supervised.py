@@ -15,6 +15,7 @@ from ledgertrail.analytics.cases import contested_transfers, disputed_roots
 from ledgertrail.functions.rules import above_floor, number
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.models.features import account_features, flow_features
+from ledgertrail.models.preparation import in_training_order
 from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.skew import join_evenly
@@ -44,13 +45,13 @@ def mule_account_scores(graph: TransferGraph, registry: DataFrame, reviews: Data
 
 def dispute_scores(graph: TransferGraph, disputes: DataFrame) -> DataFrame:
     """Every dispute's `score` for being upheld, from the payment, its traced flow and its receiver's habits."""
+    receivers = save(account_features(graph)).renamed(account_id="dst_id")
     roots = disputed_roots(graph, disputes)
     flows = flow_features(trace_scenarios(graph, roots))
     measures = [f"log1p({name}) AS {name}" for name in flows.columns if name not in TRANSFER_COLUMNS]
     payments = join_on(roots, flows, *TRANSFER_COLUMNS, how="left").selectExpr(
         *TRANSFER_COLUMNS, *measures, "1D AS in_ledger", "double(depth IS NOT NULL) AS passed_on"
     )
-    receivers = save(account_features(graph)).renamed(account_id="dst_id")
     contested = join_evenly(contested_transfers(disputes), receivers, "dst_id", how="left")
     described = join_on(contested, payments, *TRANSFER_COLUMNS, how="left").selectExpr(
         f"* EXCEPT ({', '.join(TRANSFER_COLUMNS)})",
@@ -80,10 +81,10 @@ def _scored(cases: DataFrame, key: str, label: str) -> DataFrame:
     positive, negative = saved.figures["positive"], saved.figures["negative"]
     if positive == 0 or negative == 0:
         return saved.frame.selectExpr(*kept, f"{number((positive + 1) / (positive + negative + 2))} AS score")
-    examples = saved.frame.where(f"NOT held_out AND {label} IS NOT NULL").select(
-        array_to_vector("features").alias("features"), F.col(label).cast("double").alias("label")
+    examples = in_training_order(saved.frame.where(f"NOT held_out AND {label} IS NOT NULL"), key, positive + negative)
+    model = LogisticRegression(regParam=0.01, maxIter=30).fit(
+        examples.select(array_to_vector("features").alias("features"), F.col(label).cast("double").alias("label"))
     )
-    model = LogisticRegression(regParam=0.01, maxIter=30).fit(examples)
     terms = [f"features[{place}] * {number(weight)}" for place, weight in enumerate(model.coefficients.toArray())]
     margin = " + ".join([number(model.intercept), *terms])
     return saved.frame.selectExpr(*kept, f"round(1 / (1 + exp(-({margin}))), {_DIGITS}) AS score")

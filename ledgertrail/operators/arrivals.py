@@ -19,6 +19,11 @@ def terminal_arrivals(scenarios: DataFrame) -> DataFrame:
     return _arrivals(scenarios, "terminal", "anchor_time", "total")
 
 
+def unexplained_arrivals(scenarios: DataFrame) -> DataFrame:
+    """Where the trail is lost: money did leave the account in time, but no combination matches what arrived."""
+    return _arrivals(scenarios, "legs_left > 0 AND NOT terminal AND NOT matched", "anchor_time", "total")
+
+
 def carry_terminal_funds(scenarios: DataFrame) -> DataFrame:
     """Arrivals that were topped up with funds that had stopped at their account earlier."""
     columns = ("terminal_count", "pooled AS own_total", "carried", "total")

@@ -25,7 +25,7 @@ from ledgertrail.operators.frames import aggregate, join_on, union_all
 from ledgertrail.operators.long_lists import LongLists
 from ledgertrail.operators.running import gather_short_lists
 from ledgertrail.operators.skew import join_evenly
-from ledgertrail.scratch import checkpoint, save, spread
+from ledgertrail.scratch import checkpoint, save
 
 # The most transfers that are gathered in one row, and the most sets that are listed in one.
 SHORT_LIST = 500
@@ -101,7 +101,8 @@ class CombinationSearch:
         Searching backwards from the last member, the first match is the one that completes
         earliest. One such search per size answers both questions without listing all matches.
         """
-        sizes = [replace(self.limits, combine_num=size + 1, combine_count=1) for size in range(self.limits.most_members)]
+        just_one = replace(self.limits, combine_count=1)
+        sizes = [replace(just_one, combine_num=size) for size in range(1, self.limits.most_members + 1)]
         searches = [first_in_band("candidates", "target", limits, backwards=True) for limits in sizes]
 
         def by_joins(long_lists: LongLists) -> DataFrame:
@@ -124,14 +125,19 @@ class CombinationSearch:
         return next((length for length in range(self.short_list) if sets(length + 1) > _SETS_PER_ROW), self.short_list)
 
     def _search(
-        self, candidates: DataFrame, most: int, in_row: str, columns: list[str], by_joins: Callable[[LongLists], DataFrame]
+        self,
+        candidates: DataFrame,
+        most: int,
+        in_row: str,
+        columns: list[str],
+        by_joins: Callable[[LongLists], DataFrame],
     ) -> DataFrame:
         """Lists of up to `most` get their `answer` from `in_row` and give `columns` of it. The others go `by_joins`."""
         lists = gather_short_lists(
             candidates, ["arrival", "target"], "candidate", "candidates", searchable_in_row(most, self.limits)
         )
         searched = save(
-            spread(lists, "arrival").selectExpr(
+            lists.selectExpr(
                 "arrival", "candidates IS NULL AS is_long", f"if(candidates IS NULL, NULL, {in_row}) AS answer"
             ),
             long="count_if(is_long)",

@@ -1,7 +1,7 @@
 """Connected components, strongly connected components and communities of a table of edges.
 
-Edges have two BIGINT columns, `source` and `target`. Every step is a join or a map-side-combining
-aggregate, so no vertex's neighbours are ever gathered in one place.
+Edges have two BIGINT columns, `source` and `target`. Every step is a join that allows for hubs or
+an aggregate that combines before the shuffle, so no vertex's neighbours are ever gathered.
 """
 
 from __future__ import annotations
@@ -11,15 +11,19 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.functions.rules import number
 from ledgertrail.operators.frames import aggregate, union_all
-from ledgertrail.operators.skew import join_evenly
+from ledgertrail.operators.skew import join_evenly, repeated_join
 from ledgertrail.scratch import Saved, checkpoint, save, save_table
 
 _BOTH_WAYS = "stack(2, source, target, true, target, source, false) AS (source, target, forward)"
-_CONTRACTED = ("source_component AS source", "target_component AS target")
+_BETWEEN_COMPONENTS = ("source_component AS source", "target_component AS target")
+
 _HOPS_PER_CHECKPOINT = 4
+# Trimming stops once it keeps more than this share of the edges.
 _WORTHWHILE_TRIM = 0.75
-_WORTHWHILE_MODULARITY = 0.005
+# Merging stops once it gains less modularity than this.
+_WORTHWHILE_GAIN = 0.005
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,11 +37,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         neighbours = edges.selectExpr(_BOTH_WAYS).selectExpr("source", "explode(array(source, target)) AS member")
         move = save(aggregate(neighbours, ["source AS vertex"], component=f"min_by(member, xxhash64(member, {step}))"))
-        moves.append(move)
-        contracted = save_table(_with_ends(edges, move).selectExpr(*_CONTRACTED).where("source != target").distinct())
-        if contracted.rows == 0:
+        moves.append(move.frame)
+        moved = _with_ends(edges, move).selectExpr(*_BETWEEN_COMPONENTS)
+        smaller = save_table(moved.where("source != target").distinct())
+        if smaller.rows == 0:
             return _composed(moves)
-        edges = contracted.frame
+        edges = smaller.frame
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -47,18 +52,19 @@ def strong_components(edges: DataFrame) -> DataFrame:
     two agree, it is in that vertex's component. An edge whose ends learned different pairs is on
     no cycle and is dropped, and the search repeats on what is left.
     """
-    found = [edges.selectExpr("source AS vertex", "source AS component").where("false")]
     remaining = _trimmed(save_table(edges.where("source != target").distinct()))
+    found = [remaining.frame.selectExpr("source AS vertex", "source AS component").where("false")]
     while remaining.rows:
-        labels = _least_relatives(remaining)
+        labels = _least_relatives(remaining.frame)
         found.append(labels.frame.where("ancestor = descendant").selectExpr("vertex", "ancestor AS component"))
-        inside = _with_ends(remaining.frame, labels).where(
-            "source_ancestor = target_ancestor AND source_descendant = target_descendant "
-            "AND source_ancestor != source_descendant"
-        )
-        remaining = _trimmed(save_table(inside.select("source", "target")))
+        undecided = _with_ends(remaining.frame, labels).where("""
+            source_ancestor = target_ancestor AND source_descendant = target_descendant
+            AND source_ancestor != source_descendant
+        """)
+        remaining = _trimmed(save_table(undecided.select("source", "target")))
     members = union_all(found)
-    return join_evenly(members, save(aggregate(members, ["component"], size="count(*)").where("size > 1")), "component")
+    sizes = save(aggregate(members, ["component"], size="count(*)").where("size > 1"))
+    return join_evenly(members, sizes, "component")
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -68,22 +74,22 @@ def communities(edges: DataFrame) -> DataFrame:
     neighbour that it is most attracted to. Pairs that pick each other merge, together with the
     groups that picked one of them, until modularity stops rising. Reruns give the same groups.
     """
-    directed = save(aggregate(edges.selectExpr(_BOTH_WAYS), ["source", "target"], weight="count(*)"), total="sum(weight)")
-    graph, total = directed.frame, float(directed.figures["total"] or 1)
+    weighted = aggregate(edges.selectExpr(_BOTH_WAYS), ["source", "target"], weight="count(*)")
+    saved = save(weighted, total="sum(weight)")
+    graph, total = saved.frame, number(saved.figures["total"] or 1)
     volumes = _volumes(graph, total)
-    moves = [Saved(volumes.frame.selectExpr("vertex", "vertex AS component"), volumes.figures)]
+    moves = [volumes.frame.selectExpr("vertex", "vertex AS component")]
     while True:
         move = save(_merges(graph, volumes, total), merged="count_if(vertex != component)")
         if move.figures["merged"] == 0:
-            break
-        graph = save_table(aggregate(_with_ends(graph, move), _CONTRACTED, weight="sum(weight)")).frame
-        modularity, volumes = volumes.figures["modularity"], _volumes(graph, total)
-        gain = volumes.figures["modularity"] - modularity
+            return _composed(moves)
+        graph = save_table(aggregate(_with_ends(graph, move), _BETWEEN_COMPONENTS, weight="sum(weight)")).frame
+        before, volumes = volumes.figures["modularity"], _volumes(graph, total)
+        gain = volumes.figures["modularity"] - before
         if gain > 0:
-            moves.append(move)
-        if gain < _WORTHWHILE_MODULARITY:
-            break
-    return _composed(moves)
+            moves.append(move.frame)
+        if gain < _WORTHWHILE_GAIN:
+            return _composed(moves)
 
 
 def _with_ends(edges: DataFrame, vertices: Saved) -> DataFrame:
@@ -95,12 +101,12 @@ def _with_ends(edges: DataFrame, vertices: Saved) -> DataFrame:
     return joined
 
 
-def _composed(moves: Sequence[Saved]) -> DataFrame:
+def _composed(moves: Sequence[DataFrame]) -> DataFrame:
     """Where the vertices of the first move end up. The small, late moves are joined first."""
-    final = moves[-1].frame
+    final = moves[-1]
     for move in reversed(moves[:-1]):
-        onward = final.selectExpr("vertex AS component", "component AS final")
-        final = move.frame.join(onward, "component", "left").selectExpr("vertex", "coalesce(final, component) AS component")
+        onward = move.join(final.selectExpr("vertex AS component", "component AS final"), "component", "left")
+        final = onward.selectExpr("vertex", "coalesce(final, component) AS component")
     return checkpoint(final)
 
 
@@ -115,44 +121,49 @@ def _trimmed(edges: Saved) -> Saved:
     return edges
 
 
-def _least_relatives(edges: Saved) -> Saved:
+def _least_relatives(edges: DataFrame) -> Saved:
     """Per `vertex`, its least `ancestor` and least `descendant`, itself included."""
     # A loop at every vertex lets it keep its own label, so that each hop reads the labels only once.
-    both_ways = edges.frame.selectExpr(_BOTH_WAYS)
-    steps = save(
-        both_ways.selectExpr("forward", "stack(3, source, target, source, source, target, target) AS (vertex, onward)").distinct()
-    )
+    with_loops = "stack(3, source, target, source, source, target, target) AS (vertex, onward)"
+    steps = save(edges.selectExpr(_BOTH_WAYS).selectExpr("forward", with_loops).distinct())
     labels = steps.frame.where("vertex = onward").selectExpr("forward", "vertex", "vertex AS label")
-    while True:
-        for _ in range(_HOPS_PER_CHECKPOINT):
-            labels = aggregate(
-                labels.join(steps.for_join(), ["vertex", "forward"]),
-                ["forward", "onward AS vertex"],
-                label="min(label)",
-                changed="min(label) < min(label) FILTER (WHERE vertex = onward)",
-            )
-        saved = save(labels, changes="count_if(changed)")
-        labels = saved.frame
-        if saved.figures["changes"] == 0:
-            ends = {"ancestor": "min(label) FILTER (WHERE forward)", "descendant": "min(label) FILTER (WHERE NOT forward)"}
-            return save(aggregate(labels, ["vertex"], **ends))
-
-
-def _volumes(graph: DataFrame, total: float) -> Saved:
+    saved = save(labels, changes="count(*)")
+    with repeated_join(steps, "vertex", "forward", others_like=saved) as join_steps:
+        while saved.figures["changes"]:
+            labels = saved.frame
+            for _ in range(_HOPS_PER_CHECKPOINT):
+                labels = aggregate(
+                    join_steps(labels),
+                    ["forward", "onward AS vertex"],
+                    label="min(label)",
+                    changed="min(label) < min(label) FILTER (WHERE vertex = onward)",
+                )
+            saved = save(labels, changes="count_if(changed)")
+    return save(
+        aggregate(
+            saved.frame,
+            ["vertex"],
+            ancestor="min(label) FILTER (WHERE forward)",
+            descendant="min(label) FILTER (WHERE NOT forward)",
+        )
+    )
+
+
+def _volumes(graph: DataFrame, total: str) -> Saved:
     """Each group's total edge weight, and the modularity of the grouping."""
-    volumes = aggregate(graph, ["source AS vertex"], volume="double(sum(weight))", inside="sum(if(source = target, weight, 0))")
-    return save(volumes, modularity=f"round(sum(inside / {total}D - pow(volume / {total}D, 2)), 9)")
+    volumes = aggregate(
+        graph, ["source AS vertex"], volume="double(sum(weight))", inside="sum(if(source = target, weight, 0))"
+    )
+    return save(volumes, modularity=f"round(sum(inside / {total} - pow(volume / {total}, 2)), 9)")
 
 
-def _merges(graph: DataFrame, volumes: Saved, total: float) -> DataFrame:
+def _merges(graph: DataFrame, volumes: Saved, total: str) -> DataFrame:
     """Where each group goes in one step. Both sides rank a pair alike, so the best pair always picks itself."""
-    graph = _with_ends(graph, volumes)
-    surplus = f"(weight - source_volume * target_volume / {total}D)"
-    rank = f"struct({surplus} / sqrt(source_volume * target_volume), xxhash64(source) ^ xxhash64(target))"
-    picks = checkpoint(
-        aggregate(graph.where(f"source != target AND {surplus} > 0"), ["source AS vertex"], pick=f"max_by(target, {rank})")
-    )
-    couples = aggregate(picks, ["least(vertex, pick) AS component", "greatest(vertex, pick) AS partner"], votes="count(*)")
-    cores = couples.where("votes = 2").selectExpr("explode(array(component, partner)) AS pick", "component")
+    surplus = f"(weight - source_volume * target_volume / {total})"
+    attraction = f"struct({surplus} / sqrt(source_volume * target_volume), xxhash64(source) ^ xxhash64(target))"
+    options = _with_ends(graph, volumes).where(f"source != target AND {surplus} > 0")
+    picks = checkpoint(aggregate(options, ["source AS vertex"], pick=f"max_by(target, {attraction})"))
+    pairs = aggregate(picks, ["least(vertex, pick) AS component", "greatest(vertex, pick) AS mate"], votes="count(*)")
+    cores = pairs.where("votes = 2").selectExpr("explode(array(component, mate)) AS pick", "component")
     merges = volumes.frame.join(picks.join(cores, "pick"), "vertex", "left")
     return merges.selectExpr("vertex", "coalesce(component, vertex) AS component")

@@ -20,6 +20,12 @@ def aggregate(frame: DataFrame, by: Iterable[str], **aggregates: str) -> DataFra
     return frame.groupBy(*map(F.expr, by)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
+def oversized_group(frame: DataFrame, by: Iterable[str], most: int) -> dict | None:
+    """The keys and `rows` of some group that has more than `most` rows, if there is one."""
+    group = aggregate(frame, by, rows="count(*)").where(f"rows > {most}").first()
+    return None if group is None else group.asDict(recursive=True)
+
+
 def leaf_fields(frame: DataFrame, columns: Iterable[str]) -> list[str]:
     """`columns`, with each struct replaced by its fields. They sort the same way.
 

@@ -9,13 +9,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.functions.rules import above_floor, in_band, is_link, is_near_link
+from ledgertrail.functions.rules import above_floor, in_band, is_large_enough, is_link, is_near_link
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.window_join import join_within_window
-from ledgertrail.scratch import checkpoint, save
+from ledgertrail.scratch import Saved, checkpoint, save
 from ledgertrail.sources.ledger import usable_rows
 
 
@@ -27,11 +27,10 @@ class TransferGraph:
         near_links: their near links, if the caller already has them.
     """
 
-    def __init__(self, transfers: DataFrame, limits: Limits = DEFAULT_LIMITS, near_links: DataFrame | None = None):
+    def __init__(self, transfers: DataFrame, limits: Limits = DEFAULT_LIMITS, near_links: Saved | None = None):
         self.transfers = transfers.selectExpr(*TRANSFER_COLUMNS)
         self.limits = limits
-        if near_links is not None:
-            self.near_links = near_links
+        self._near_links = near_links
 
     @classmethod
     def from_ledger(cls, ledger: DataFrame, limits: Limits = DEFAULT_LIMITS) -> TransferGraph:
@@ -44,6 +43,12 @@ class TransferGraph:
             raise ValueError(f"{limits} allows links that {self.limits} doesn't")
         return TransferGraph(self.transfers, limits, self.near_links.where(is_near_link(limits)))
 
+    @cached_property
+    def large_only(self) -> TransferGraph:
+        """Only the transfers that can take part in a flow. They are the minority, so their links cost less."""
+        large = is_large_enough("deal_money", self.limits)
+        return TransferGraph(self.transfers.where(large), self.limits, self._near_links)
+
     def packed(self, name: str) -> DataFrame:
         """The transfers as one struct column."""
         return self.transfers.selectExpr(f"{PACKED} AS {name}")
@@ -56,15 +61,17 @@ class TransferGraph:
         """Like `sent_by`, for the transfers into those accounts."""
         return self._with_listed("dst_id", accounts)
 
-    @cached_property
-    def near_links(self) -> DataFrame:
+    @property
+    def near_links(self) -> Saved:
         """The links and the pairs that only just aren't, stored: see `rules.is_near_link`."""
-        return checkpoint(find_near_links(self.packed("transfer"), self.packed("next"), self.limits))
+        if self._near_links is None:
+            self._near_links = save(find_near_links(self.packed("transfer"), self.packed("next"), self.limits))
+        return self._near_links
 
-    @cached_property
+    @property
     def links(self) -> DataFrame:
         """The pairs in which `next` follows `transfer`, stored: see `rules.is_link`."""
-        return self.near_links.where(is_link(self.limits))
+        return self.near_links.frame.where(is_link(self.limits))
 
     def find_links(self) -> DataFrame:
         """The links without storing them, for one-time use. An aggregate then folds a hub's pairs as they are made."""
@@ -73,7 +80,7 @@ class TransferGraph:
     def find_relays(self) -> DataFrame:
         """The pairs in which `next`, above the floor and inside the window, passes on about the whole amount."""
         onward = self.packed("next").where(above_floor("next.deal_money", self.limits))
-        pairs = join_within_window(self.packed("transfer"), onward, self.limits.window_seconds)
+        pairs = join_within_window(self.large_only.packed("transfer"), onward, self.limits.window_seconds)
         return pairs.where(in_band("next.deal_money", "transfer.deal_money", self.limits))
 
     def _with_listed(self, end: str, accounts: DataFrame) -> DataFrame:

@@ -122,9 +122,12 @@ class LongLists:
         return _grown(offers.where(f"candidate_no >= {first} AND candidate_no <= {last}"), limits)
 
     def _completions(self, prefixes: DataFrame, gaps: Saved, limits: Limits) -> DataFrame:
-        """The matches that are one member longer than a prefix, at least those within their arrival's `gap`."""
-        any_gap = f"{cents(f'greatest(target, {band_high('target', limits)})')} + {limits.most_members}"
-        width = f"(coalesce(gap, {any_gap}) + 1)"
+        """The matches that are one member longer than a prefix, at least those within their arrival's `gap`.
+
+        Candidates are put on shelves by amount, each as wide as the gap, so a prefix looks at only three.
+        """
+        widest_gap = cents(f"greatest(target, {band_high('target', limits)})")
+        width = f"(coalesce(gap, {widest_gap} + {limits.most_members}) + 1)"
         missing = f"({cents('target')} - {total_cents('members')})"
         probes = join_evenly(prefixes, gaps, "arrival").selectExpr(
             *prefixes.columns, f"explode(sequence({missing} DIV {width} - 1, {missing} DIV {width} + 1)) AS shelf"
@@ -134,7 +137,8 @@ class LongLists:
         )
         return (
             join_evenly(probes, save(shelves), "arrival", "shelf")
-            .where(f"candidate_no > element_at(positions, -1) AND {in_band('total + candidate.deal_money', 'target', limits)}")
+            .where("candidate_no > element_at(positions, -1)")
+            .where(in_band("total + candidate.deal_money", "target", limits))
             .selectExpr("arrival", "target", "concat(members, array(candidate)) AS members")
         )
 

@@ -64,7 +64,7 @@ def passed_on(links: DataFrame, limits: Limits) -> DataFrame:
 
 
 def earliest_matches(links: DataFrame, limits: Limits) -> DataFrame:
-    """The transfers that are passed on, with the time that was first `completed_at` and the `fewest_members` it takes."""
+    """The transfers that are passed on, with the time it was first `completed_at` and its `fewest_members`."""
     found = CombinationSearch(limits).earliest(_fitting(_as_candidates(links), limits))
     return found.selectExpr(*unpacked("arrival"), "completed_at", "fewest_members")
 
@@ -79,7 +79,7 @@ def closest_combinations(links: DataFrame, limits: Limits) -> DataFrame:
 
 def _first_hop(graph: TransferGraph) -> DataFrame:
     """Every root's candidates. Followers are in its reach anyway, so that is needed only for pairs on a bound."""
-    on_bound = graph.near_links.where(f"NOT {is_link(graph.limits)}")
+    on_bound = graph.near_links.frame.where(f"NOT {is_link(graph.limits)}")
     reach = onward_reach(graph, on_bound.select("transfer.*")).selectExpr("root AS transfer", "leg AS next")
     itself = graph.packed("transfer").selectExpr("transfer", "transfer AS next")
     pairs = [

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from ledgertrail.functions.rules import number
 from ledgertrail.operators.frames import join_on, union_all
-from ledgertrail.scratch import save, save_table
+from ledgertrail.operators.skew import join_evenly
+from ledgertrail.scratch import save
 
 _WIDENING = 2.0
 
@@ -29,14 +31,16 @@ def nearest_neighbours(points: DataFrame, probes: DataFrame, axes: Sequence[str]
     in_place = f"row_number() OVER (PARTITION BY {', '.join(axes)} ORDER BY item) AS copy_no"
     contenders = save(points.selectExpr("item", *axes, in_place).where(f"copy_no <= {wanted + 1}").drop("copy_no"))
     needed = min(wanted, contenders.rows - 1)
-    waiting = save_table(probes.selectExpr("item AS probe", *(f"{axis} AS probe_{axis}" for axis in axes)))
-    radius = 0.5 * max(contenders.rows, 1) ** (-1 / len(axes))
+    waiting = save(probes.selectExpr("item AS probe", *(f"{axis} AS probe_{axis}" for axis in axes)))
+    # Small enough even if the coordinates are so correlated that the points lie on a surface.
+    radius = 2 / math.sqrt(max(contenders.rows, 1))
     answers = []
     while True:
-        found = _within(contenders.frame, waiting.frame, axes, radius, wanted)
-        complete = save(found.selectExpr("*", "max(rank) OVER (PARTITION BY probe) AS found").where(f"found >= {needed}"))
+        near = _within(contenders.frame, waiting.frame, axes, radius, wanted)
+        counted = near.selectExpr("*", "max(rank) OVER (PARTITION BY probe) AS found")
+        complete = save(counted.where(f"found >= {needed}"))
         answers.append(complete.frame.drop("found"))
-        waiting = save_table(join_on(waiting.frame, complete.frame.select("probe"), "probe", how="anti"))
+        waiting = save(join_on(waiting.frame, complete.frame.select("probe"), "probe", how="anti"))
         if waiting.rows == 0 or needed <= 0:
             return union_all(answers)
         radius *= _WIDENING
@@ -51,7 +55,7 @@ def _within(points: DataFrame, probes: DataFrame, axes: Sequence[str], radius: f
     placed = points.selectExpr("*", *(f"floor({axis} / {width}) AS cell_{axis}" for axis in axes))
     squares = " + ".join(f"({axis} - probe_{axis}) * ({axis} - probe_{axis})" for axis in axes)
     return (
-        probes.join(placed, [f"cell_{axis}" for axis in axes])
+        join_evenly(placed, save(probes), *(f"cell_{axis}" for axis in axes))
         .selectExpr("probe", "item", f"sqrt({squares}) AS distance")
         .where(f"distance <= {number(radius)} AND item != probe")
         .selectExpr("*", "row_number() OVER (PARTITION BY probe ORDER BY distance, item) AS rank")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgertrail.operators.frames import aggregate, join_on
-from ledgertrail.scratch import Saved, save, spread
+from ledgertrail.scratch import Saved, checkpoint, save, spread
 
 SALTS = ("salt_left", "salt_right")
 
@@ -52,31 +52,36 @@ def join_evenly(
     crowded = crowded_keys(left if keys_like is None else keys_like, right.frame, keys, crowding)
     if crowded.rows == 0:
         return join_on(left, right.frame, *keys, how=how)
-    # Only an inner join can afford copies of a left row.
-    plan = crowded.for_join().selectExpr(*keys, "salts_left", f"{'salts_right' if how == 'inner' else '1L'} AS salts_right")
-    return join_on(
-        _salted_by_key(left, "left", plan, keys), _salted_by_key(right.frame, "right", plan, keys), *keys, *SALTS, how=how
-    ).drop(*SALTS)
+    plan = crowded.for_join()
+    if how != "inner":
+        # Each left row has to meet all of its key's right rows in one place.
+        plan = plan.selectExpr(*keys, "salts_left", "1L AS salts_right")
+    salted_left, salted_right = _salted(left, "left", plan, keys), _salted(right.frame, "right", plan, keys)
+    return join_on(salted_left, salted_right, *keys, *SALTS, how=how).drop(*SALTS)
 
 
 @contextmanager
 def repeated_join(
-    rows: DataFrame, key: str, others_like: Saved, crowding: Crowding = Crowding()
+    rows: Saved, *keys: str, others_like: Saved, crowding: Crowding = Crowding()
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """For loops: a function that joins stored `rows` with a table that has one row per key.
+    """For loops: a function that joins `rows` with a table that has one row per key.
 
-    Those tables are broadcast if `others_like`, which is at least as large, is proven small. If not,
-    the rows are salted, partitioned, sorted and cached once, and each join shuffles only the other side.
+    No such table may be larger than `others_like`. If neither side is proven small, the rows are
+    salted, partitioned, sorted and cached once, and each join shuffles only the other side.
     """
-    if others_like.is_small:
-        yield lambda other: rows.join(other.hint("broadcast"), key)
-        return
-    plan = crowded_keys(rows, rows.where("false"), [key], crowding).for_join()
-    placed = spread(_salted_by_key(rows, "left", plan, [key]), key, *SALTS).sortWithinPartitions(key, *SALTS).persist()
-    try:
-        yield lambda other: placed.join(_salted_by_key(other, "right", plan, [key]), [key, *SALTS]).drop(*SALTS)
-    finally:
-        placed.unpersist()
+    if rows.is_small:
+        yield lambda other: other.join(rows.for_join(), list(keys))
+    elif others_like.is_small:
+        yield lambda other: other.hint("broadcast").join(rows.frame, list(keys))
+    else:
+        plan = crowded_keys(rows.frame, others_like.frame, keys, crowding).for_join()
+        # Spark wouldn't find the cache again if its lineage shared `plan` with the other side.
+        salted, salted_keys = checkpoint(_salted(rows.frame, "left", plan, keys)), [*keys, *SALTS]
+        placed = spread(salted, rows.rows, *salted_keys).sortWithinPartitions(salted_keys).cache()
+        try:
+            yield lambda other: _salted(other, "right", plan, keys).join(placed, salted_keys).drop(*SALTS)
+        finally:
+            placed.unpersist()
 
 
 def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], crowding: Crowding) -> Saved:
@@ -109,5 +114,5 @@ def salt_columns(side: str, row: Sequence[str]) -> list[str]:
     ]
 
 
-def _salted_by_key(rows: DataFrame, side: str, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salted(rows: DataFrame, side: str, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_on(rows, plan, *keys, how="left").selectExpr(*rows.columns, *salt_columns(side, rows.columns))

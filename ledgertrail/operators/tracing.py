@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.functions.rules import can_reach_band, under_band_high
+from ledgertrail.functions.rules import can_reach_band, is_large_enough, under_band_high
 from ledgertrail.functions.scenario import (
     advance,
     arrival_record,
@@ -35,11 +35,11 @@ from ledgertrail.functions.subset_sum import searchable_in_row
 from ledgertrail.functions.transfer import PACKED, unpacked
 from ledgertrail.operators.chains import onward_reach, root_subgraphs
 from ledgertrail.operators.combinations import SHORT_LIST, CombinationSearch, onward_candidates
-from ledgertrail.operators.frames import aggregate, join_on, union_all
+from ledgertrail.operators.frames import aggregate, join_on, oversized_group, union_all
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.running import gather_short_lists, number_rows
 from ledgertrail.operators.skew import join_evenly
-from ledgertrail.scratch import checkpoint, save, save_table, spread
+from ledgertrail.scratch import Saved, checkpoint, save, save_table, spread
 
 
 class TooManyScenarios(RuntimeError):
@@ -85,7 +85,12 @@ def trace_scenarios(
         - `legs`: in the order in which they were recorded, the root first;
         - with `audit`, the number of `turns` and their `arrivals`.
     """
-    return _Trace(graph, audit, settings).run(roots)
+    large = is_large_enough("root.deal_money", graph.limits)
+    chosen = (graph.transfers if roots is None else roots).selectExpr(f"{PACKED} AS root")
+    # An audit tells a terminal from an unexplained arrival even for small roots, and needs their links for that.
+    trace = _Trace(graph if audit else graph.large_only, audit, settings)
+    traced = trace.run(chosen.where(large), narrowed=roots is not None)
+    return traced.unionByName(trace.untraced(chosen.where(f"NOT {large}")))
 
 
 @dataclass(frozen=True)
@@ -94,18 +99,20 @@ class _Trace:
     audit: bool
     settings: TraceSettings
 
-    def run(self, roots: DataFrame | None) -> DataFrame:
-        chosen = (self.graph.transfers if roots is None else roots).selectExpr(f"{PACKED} AS root")
+    def run(self, chosen: DataFrame, narrowed: bool) -> DataFrame:
+        """The scenarios of each packed `root`. `narrowed` says that some of the graph's transfers are left out."""
         first_pass = save(
-            self._take_turns_in_rows(self._openings(chosen, narrowed=roots is not None)),
+            self._take_turns_in_rows(self._openings(chosen, narrowed), self.graph.near_links.rows),
             short="count_if(open AND reach IS NOT NULL)",
             long="count_if(open AND reach IS NULL)",
+            largest="coalesce(max(size(family)), 0)",
         )
         families = first_pass.frame
+        self._guard([_split(families)], first_pass.figures["largest"])
         complete = families.where("NOT open").selectExpr(
             "root", "size(family) AS scenario_count", "posexplode(family) AS (scenario_no, scenario)"
         )
-        parts = [self._untraced(join_on(chosen, families, "root", how="anti")), self._unnested(complete)]
+        parts = [self.untraced(join_on(chosen, families, "root", how="anti")), self._unnested(complete)]
         if first_pass.figures["short"]:
             parts.append(self._finish_in_rows(_split(families.where("open AND reach IS NOT NULL"))))
         if first_pass.figures["long"]:
@@ -115,7 +122,7 @@ class _Trace:
     def _openings(self, chosen: DataFrame, narrowed: bool) -> DataFrame:
         """The first `scenario` of each `root` that may have been passed on, with its `reach` if that is short."""
         limits = self.graph.limits
-        fitting = self.graph.near_links.where(under_band_high("next.deal_money", "transfer.deal_money", limits))
+        fitting = self.graph.near_links.frame.where(under_band_high("next.deal_money", "transfer.deal_money", limits))
         offers = aggregate(fitting, ["transfer AS root"], offered="sum(next.deal_money)")
         promising = offers.where(can_reach_band("offered", "root.deal_money", limits)).select("root")
         if narrowed:
@@ -128,12 +135,12 @@ class _Trace:
         account_type = self.graph.transfers.schema["src_id"].dataType.simpleString()
         return lists.selectExpr("*", f"{opening('root', account_type, self.audit)} AS scenario")
 
-    def _take_turns_in_rows(self, scenarios: DataFrame) -> DataFrame:
+    def _take_turns_in_rows(self, scenarios: DataFrame, about_rows: int) -> DataFrame:
         """The `family` that each `scenario` becomes, and whether it is still `open`. One without `reach` waits."""
         turns, most = self.settings.turns_per_pass, self.settings.scenarios_per_row
         family = advance("scenario", "reach", self.graph.limits, turns, most, self.audit)
         return (
-            spread(scenarios, "root", "scenario.choices")
+            spread(scenarios, about_rows, "root", "scenario.choices")
             .selectExpr("root", "reach", f"if(reach IS NULL, array(scenario), {family}) AS family")
             .selectExpr("*", f"{has_open('family')} AS open")
             .selectExpr("root", "family", "open", "if(open, reach, NULL) AS reach")
@@ -141,7 +148,7 @@ class _Trace:
 
     def _finish_in_rows(self, scenarios: DataFrame) -> DataFrame:
         """Finish scenarios that carry their root's reach."""
-        return self._finish(scenarios, lambda waiting: _split(self._take_turns_in_rows(waiting)))
+        return self._finish(scenarios, lambda waiting: _split(self._take_turns_in_rows(waiting.frame, waiting.rows)))
 
     def _finish_by_joins(self, scenarios: DataFrame) -> DataFrame:
         """Finish scenarios of roots whose reach is too long for a row, one turn per pass."""
@@ -150,8 +157,8 @@ class _Trace:
         funds = "struct(root, next.account_id AS account_id, next.anchor_time AS anchor_time, next.total AS total)"
         forked = forks("scenario", "next", "combinations IS NOT NULL", "combinations", self.audit)
 
-        def take_turn(waiting: DataFrame) -> DataFrame:
-            turns = checkpoint(waiting.selectExpr("root", "scenario", f"{next_arrival('scenario')} AS next"))
+        def take_turn(waiting: Saved) -> DataFrame:
+            turns = checkpoint(waiting.frame.selectExpr("root", "scenario", f"{next_arrival('scenario')} AS next"))
             turns = turns.selectExpr("*", f"{funds} AS arrival")
             # Sibling scenarios often hold the same arrival, which is searched only once.
             found = search.first(onward_candidates(turns.select("arrival").distinct(), subgraphs, self.graph.limits))
@@ -159,31 +166,37 @@ class _Trace:
 
         return self._finish(scenarios, take_turn)
 
-    def _finish(self, scenarios: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _finish(self, scenarios: DataFrame, step: Callable[[Saved], DataFrame]) -> DataFrame:
         """Apply `step` to the open scenarios until there are none, then number and count those of each root."""
-        still_open, most = is_open("scenario"), self.settings.most_scenarios
+        still_open = is_open("scenario")
         finished, finished_rows = [], 0
         while True:
             saved = save_table(scenarios, open=f"count_if({still_open})")
-            if most is not None and finished_rows + saved.rows > most:
-                _guard(union_all(part.select("root") for part in [*finished, saved.frame]), most)
+            self._guard([*finished, saved.frame], finished_rows + saved.rows)
             finished.append(saved.frame.where(f"NOT {still_open}").selectExpr("root", "scenario", "scenario.choices"))
             finished_rows += saved.rows - saved.figures["open"]
             if saved.figures["open"] == 0:
                 break
-            scenarios = step(saved.frame.where(still_open))
+            scenarios = step(saved.where(still_open))
         rows = union_all(finished)
         counts = save(aggregate(rows, ["root"], scenario_count="int(count(*))"))
         numbered = number_rows(rows, ["root"], ["choices"], "scenario_no")
         return self._unnested(join_evenly(numbered, counts, "root", keys_like=rows))
 
-    def _untraced(self, roots: DataFrame) -> DataFrame:
+    def _guard(self, scenarios: list[DataFrame], at_most_per_root: int) -> None:
+        most = self.settings.most_scenarios
+        if most is None or at_most_per_root <= most:
+            return
+        if excess := oversized_group(union_all(part.select("root") for part in scenarios), unpacked("root"), most):
+            raise TooManyScenarios(f"more than {most} scenarios for {excess}: tighten the limits or raise the guard")
+
+    def untraced(self, roots: DataFrame) -> DataFrame:
         """The only scenario of roots that have no combination. Its constants let Spark skip it for many filters."""
         columns = ["0 AS scenario_no", "1 AS scenario_count", "0 AS depth", f"array({as_leg('root', '0')}) AS legs"]
         if self.audit:
             followed = self.graph.links.selectExpr("transfer AS root", "true AS followed").distinct()
             roots = join_on(roots, followed, "root", how="left")
-            record = arrival_record(root_arrival("root"), "followed IS NOT NULL", audit=True)
+            record = arrival_record(root_arrival("root"), "followed IS NOT NULL", matched="false", audit=True)
             columns += ["1 AS turns", f"array({record}) AS arrivals"]
         return roots.selectExpr(*unpacked("root"), *columns)
 
@@ -198,12 +211,3 @@ def _split(families: DataFrame) -> DataFrame:
     # No family is empty. A plain explode would make Spark compute each one again just to check that.
     members = families.selectExpr("root", "reach", "explode_outer(family) AS scenario")
     return members.selectExpr("root", f"if({is_open('scenario')}, reach, NULL) AS reach", "scenario")
-
-
-def _guard(scenarios: DataFrame, most_scenarios: int) -> None:
-    excess = scenarios.groupBy("root").count().where(f"count > {most_scenarios}").first()
-    if excess is not None:
-        raise TooManyScenarios(
-            f"transfer {excess.root.asDict()} has more than {most_scenarios} scenarios: "
-            "tighten the limits or raise TraceSettings.most_scenarios"
-        )

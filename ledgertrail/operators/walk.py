@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -31,26 +30,29 @@ def walk(
     *,
     carry: Mapping[str, str] | None = None,
     goes_on: str = "true",
-    first_visits: bool = False,
+    skip_revisits: bool = False,
 ) -> DataFrame:
     """Where the `starts` are after 0, 1, 2... links. Time rises along links, so every walk ends.
 
     Args:
         starts: a packed transfer `leg`, the columns named in `carry`, and any others as labels.
-        links: packed pairs `transfer`, `next`. Further columns are visible to `carry`.
+        links: packed pairs `transfer`, `next`. A further column is visible to `carry`, or, if it
+            is named like a label, restricts the link to that label.
         max_hops: the most links to follow, or None for no limit.
         carry: columns with the SQL aggregate that merges them where routes of equal labels and
             length meet, such as `COUNT_ROUTES`.
         goes_on: an SQL condition. Rows that fail it are returned but not followed.
-        first_visits: follow a transfer only the first time that a label gets there.
+        skip_revisits: only the fewest hops matter, so rows that get somewhere again may be left out.
 
     Returns:
         The columns of `starts` and `hops`, with one row per labels, leg and number of hops.
     """
     carry = carry or {}
     labels = [name for name in starts.columns if name != "leg" and name not in carry]
+    shared = [name for name in labels if name in links.columns]
     reached = starts.selectExpr("*", "0 AS hops")
     parts: list[DataFrame] = []
+    next_check = 4
     for hop in count():
         if max_hops is not None and hop >= max_hops:
             return union_all([*parts, reached])
@@ -61,14 +63,16 @@ def walk(
         if len(parts) == _MOST_PARTS:
             parts = [checkpoint(union_all(parts).hint("rebalance"))]
         if max_hops is None and hop == 1:
-            links = _inner_links(links)
-        leaving = replace(frontier, frame=frontier.frame.where(goes_on).withColumnRenamed("leg", "transfer"))
-        moves = join_evenly(links, leaving, "transfer")
+            links = _inner_links(links, shared)
+        moves = join_evenly(links, frontier.where(goes_on).renamed(leg="transfer"), "transfer", *shared)
         reached = aggregate(moves, [*labels, "next AS leg"], **carry, hops="min(hops) + 1")
-        if first_visits:
+        # The check reads all earlier hops. Making it at hops 4, 8, 16... at most doubles their number.
+        if skip_revisits and hop + 1 == next_check:
+            next_check *= 2
             reached = join_on(reached, union_all(parts), *labels, "leg", how="anti")
 
 
-def _inner_links(links: DataFrame) -> DataFrame:
+def _inner_links(links: DataFrame, labels: list[str]) -> DataFrame:
     """The few links that can be a second or later hop. Only they are worth reading again and again."""
-    return checkpoint(join_on(links, links.selectExpr("next AS transfer").distinct(), "transfer", how="semi"))
+    entered = links.selectExpr("next AS transfer", *labels).distinct()
+    return checkpoint(join_on(links, entered, "transfer", *labels, how="semi"))

@@ -16,9 +16,9 @@ import math
 from pyspark.sql import DataFrame
 
 from ledgertrail.functions.clock import period_no, seconds_between
-from ledgertrail.operators.frames import aggregate
+from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.skew import SALTS, Crowding, crowded_keys, salt_columns
-from ledgertrail.scratch import save
+from ledgertrail.scratch import Saved, save
 
 _CELL = ["cell_account", "cell_period"]
 _SLICES = ["slice_left", "slice_right"]
@@ -42,20 +42,14 @@ def join_within_window(
 
     Both inputs are read more than once, so they should be stored or cheap.
     """
-    left = incoming.selectExpr(
-        "*", "transfer.dst_id AS cell_account", f"{period_no('transfer.deal_time', window_seconds)} AS cell_period"
-    )
-    period = period_no("next.deal_time", window_seconds)
-    right = outgoing.selectExpr(
-        "*", "next.src_id AS cell_account", f"explode(array({period} - 1, {period})) AS cell_period"
-    )
+    left, right = _in_cells(incoming, outgoing, window_seconds)
     columns = [*incoming.columns, *outgoing.columns]
     crowded = crowded_keys(left, right, _CELL, crowding)
     if crowded.rows == 0:
-        pairs = left.join(right, _CELL).selectExpr(*columns)
+        pairs = join_on(left, right, *_CELL).selectExpr(*columns)
     else:
         cells = crowded.for_join()
-        quiet = left.join(cells, _CELL, "anti").join(right.join(cells, _CELL, "anti"), _CELL)
+        quiet = join_on(left.join(cells, _CELL, "anti"), right.join(cells, _CELL, "anti"), *_CELL)
         busy_left, busy_right = left.join(cells, _CELL, "semi"), right.join(cells, _CELL, "semi")
         busy = _join_in_blocks(busy_left, busy_right, window_seconds, crowding)
         pairs = quiet.selectExpr(*columns).union(busy.selectExpr(*columns))
@@ -63,6 +57,20 @@ def join_within_window(
     return pairs.where(f"{wait} > 0 AND {wait} {'<=' if inclusive else '<'} {window_seconds}L")
 
 
+def mixing_accounts(incoming: DataFrame, outgoing: DataFrame, window_seconds: int, crowding: Crowding) -> Saved:
+    """Each `account_id` that seems to have so many transfers on both sides of a cell that its pairs dwarf them."""
+    crowded = crowded_keys(*_in_cells(incoming, outgoing, window_seconds), _CELL, crowding).frame
+    return save(crowded.where("salts_left > 1 AND salts_right > 1").selectExpr("cell_account AS account_id").distinct())
+
+
+def _in_cells(incoming: DataFrame, outgoing: DataFrame, window_seconds: int) -> tuple[DataFrame, DataFrame]:
+    arrives, leaves = (period_no(f"{side}.deal_time", window_seconds) for side in ("transfer", "next"))
+    return (
+        incoming.selectExpr("*", "transfer.dst_id AS cell_account", f"{arrives} AS cell_period"),
+        outgoing.selectExpr("*", "next.src_id AS cell_account", f"stack(2, {leaves} - 1, {leaves}) AS cell_period"),
+    )
+
+
 def _join_in_blocks(left: DataFrame, right: DataFrame, window_seconds: int, crowding: Crowding) -> DataFrame:
     width = math.ceil(window_seconds / _SLICES_PER_WINDOW)
     left = left.selectExpr("*", f"{period_no('transfer.deal_time', width)} AS slice_left")

@@ -1,29 +1,31 @@
-"""The results of the queries, stated in plain DuckDB SQL over the same tables.
+"""The results of the plans, stated in plain DuckDB SQL over the same tables.
 
 These are naive on purpose: they list every chain and pair everything by account. The tests compare
 the Spark results with them. Each file in `sql` is one SELECT, and `sql/shared` holds the common
 steps. Two kinds of comment tie the files together:
 
-    -- reads: link, limits            the other files that this one uses as tables
-    -- with: limits = wide_net_limits     one of those, at any depth, to be replaced by another
+    -- reads: link, limits               the other files that this one uses as tables
+    -- with: limits = wide_net_limits    one of those, at any depth, to be replaced by another
 """
 
 from __future__ import annotations
 
 import re
-from importlib.resources import files
+from collections.abc import Sequence
+from pathlib import Path
 
-_FOLDER = files(__package__) / "sql"
+SQL_FOLDER = Path(__file__).parent / "sql"
 
 
-def names() -> list[str]:
-    """The queries that have a definition."""
-    return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.is_file())
+def definitions(folders: Sequence[Path] = (SQL_FOLDER,)) -> dict[str, str]:
+    """A statement for every query in `folders`, by name."""
+    return {file.stem: definition(file.stem, folders) for folder in folders for file in sorted(folder.glob("*.sql"))}
 
 
-def definition(name: str) -> str:
+def definition(name: str, folders: Sequence[Path] = (SQL_FOLDER,)) -> str:
     """One self-contained statement for a query or a shared step."""
-    text = _text(name)
+    files = {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
+    text = files[name].read_text()
     replaced = dict(re.findall(r"^-- with: (\w+) = (\w+)$", text, re.MULTILINE))
     steps: dict[str, str] = {}
 
@@ -32,24 +34,19 @@ def definition(name: str) -> str:
             if step in steps:
                 continue
             source = replaced.get(step, step)
-            body = _text(source)
+            body = files[source].read_text()
             if "-- with:" in body:
-                body = definition(source)
+                body = definition(source, folders)
             else:
                 add_inputs(body)
             steps[step] = body
 
     add_inputs(text)
     steps[name] = text
-    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{body}\n)" for step, body in steps.items())
+    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{body.strip()}\n)" for step, body in steps.items())
     return f"WITH RECURSIVE {tables}\nSELECT * FROM {name}"
 
 
-def _text(name: str) -> str:
-    file = _FOLDER / f"{name}.sql"
-    return (file if file.is_file() else _FOLDER / "shared" / file.name).read_text().strip()
-
-
 def _inputs(text: str) -> list[str]:
     line = re.search(r"^-- reads: (.+)$", text, re.MULTILINE)
     return line.group(1).split(", ") if line else []

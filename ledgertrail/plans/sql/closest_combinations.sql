@@ -1,8 +1,8 @@
 -- reads: subset
 -- with: candidate = follower
 WITH best AS (
-    SELECT root, members,
-           abs(list_sum([round(t.deal_money * 100) FOR t IN members]) - round(root.deal_money * 100))::BIGINT AS gap_cents
+    SELECT root, members, list_sum([round(t.deal_money * 100) FOR t IN members]) AS cents,
+           abs(cents - round(root.deal_money * 100))::BIGINT AS gap_cents
     FROM subset
     QUALIFY row_number() OVER (PARTITION BY root.id ORDER BY gap_cents, len(positions), positions) = 1
 )

@@ -9,6 +9,6 @@ WITH RECURSIVE edge AS (
     WHERE changed.head_id < known.head_id
     GROUP BY target
 )
-SELECT member.* EXCLUDE (id, scope), head.src_id AS head_src_id, head.dst_id AS head_dst_id, head.deal_time AS head_time,
-       head.deal_money AS head_money, count(*) OVER (PARTITION BY head_id) AS network_size
+SELECT member.* EXCLUDE (id, scope), head.src_id AS head_src_id, head.dst_id AS head_dst_id,
+       head.deal_time AS head_time, head.deal_money AS head_money, count(*) OVER (PARTITION BY head_id) AS network_size
 FROM label JOIN transfer member USING (id) JOIN transfer head ON head.id = head_id

@@ -8,7 +8,8 @@ WITH raw AS (
            rank() OVER (PARTITION BY src_id, dst_id, deal_time, deal_money ORDER BY partition_dt) AS booking_no
     FROM usable GROUP BY partition_dt, src_id, dst_id, deal_time, deal_money
 )
-SELECT partition_dt, row_count, null_rows, (row_count - null_rows - coalesce(sum(copies), 0))::BIGINT AS non_finite_rows,
+SELECT partition_dt, row_count, null_rows,
+       (row_count - null_rows - coalesce(sum(copies), 0))::BIGINT AS non_finite_rows,
        count(copies) AS transfer_count, coalesce(sum(copies - 1), 0)::BIGINT AS repeat_rows,
        count(*) FILTER (booking_no > 1) AS rebooked,
        count(*) FILTER (strftime(deal_time, '%Y%m%d')::INT < partition_dt) AS late,

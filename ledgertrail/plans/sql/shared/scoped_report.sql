@@ -1,7 +1,7 @@
 -- The report with each root's scope. Amounts from ten million or under a thousandth get an exponent.
 -- reads: scenario
-SELECT root.scope, root.src_id, root.dst_id, strftime(root.deal_time, '%Y-%m-%d %H:%M:%S') AS deal_time, root.deal_money,
-       scenario_count AS combine_num, depth AS depth_num,
+SELECT root.scope, root.src_id, root.dst_id, strftime(root.deal_time, '%Y-%m-%d %H:%M:%S') AS deal_time,
+       root.deal_money, scenario_count AS combine_num, depth AS depth_num,
        'List(' || array_to_string([
            '(' || concat_ws(',', r.level, r.leg.src_id, r.leg.dst_id, epoch_ms(r.leg.deal_time), CASE
                WHEN r.leg.deal_money = 0 THEN '0.0'

@@ -4,7 +4,7 @@ SELECT root, list(leg ORDER BY leg.id) AS reachable, []::BIGINT[] AS choices,
        [{'level': 0, 'leg': root}] AS pending,
        [{'level': 0, 'leg': root}][:0] AS recorded,
        [{'level': 0, 'account_id': root.dst_id, 'pooled': [root], 'kept': [root], 'carried': [0::DOUBLE],
-         'total': 0::DOUBLE, 'terminal': false}][:0] AS turns
+         'total': 0::DOUBLE, 'terminal': false, 'matched': false}][:0] AS turns
 FROM reach GROUP BY root
 UNION ALL
 SELECT root, reachable, list_append(choices, choice),
@@ -12,7 +12,8 @@ SELECT root, reachable, list_append(choices, choice),
            || [{'level': arrival_level + 1, 'leg': candidates[i]} FOR i IN coalesce(combinations[choice].places, [])],
        recorded || [{'level': arrival_level, 'leg': t} FOR t IN kept],
        list_append(turns, {'level': arrival_level, 'account_id': account, 'pooled': pooled, 'kept': kept,
-                           'carried': carried, 'total': total, 'terminal': len(kept) > 0 AND len(candidates) = 0})
+                           'carried': carried, 'total': total, 'terminal': len(kept) > 0 AND len(candidates) = 0,
+                           'matched': len(combinations) > 0})
 FROM (
     WITH head AS (
         SELECT *, pending[1].level AS arrival_level, pending[1].leg.dst_id AS account

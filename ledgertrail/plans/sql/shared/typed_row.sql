@@ -11,7 +11,8 @@ WITH attempt AS (
     FROM text_row
 ), judged AS (
     SELECT *, CASE WHEN NOT well_formed THEN 'json' WHEN src_id IS NULL THEN 'src_id' WHEN dst_id IS NULL THEN 'dst_id'
-                   WHEN deal_time IS NULL THEN 'deal_time' WHEN isfinite(deal_money) IS NOT TRUE THEN 'deal_money' END AS fault
+                   WHEN deal_time IS NULL THEN 'deal_time'
+                   WHEN isfinite(deal_money) IS NOT TRUE THEN 'deal_money' END AS fault
     FROM attempt
 )
 SELECT row_id, src_id, dst_id, deal_time, deal_money, fault FROM judged WHERE fault IS NULL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertrail.analytics import health
+from ledgertrail.analytics import funding, health
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.jobs import sweep
 from ledgertrail.operators import arrivals, scenarios
@@ -37,6 +37,11 @@ def terminal_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return arrivals.terminal_arrivals(load_scenarios(spark, folder, audit=True))
 
 
+def unexplained_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the trace loses funds that may well have moved on."""
+    return arrivals.unexplained_arrivals(load_scenarios(spark, folder, audit=True))
+
+
 def carry_terminal_funds(spark: SparkSession, folder: str) -> DataFrame:
     """Where stopped funds were added to a later arrival."""
     return arrivals.carry_terminal_funds(load_scenarios(spark, folder, audit=True))
@@ -67,6 +72,12 @@ def origin_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return scenarios.origin_transfers(load_scenarios(spark, folder))
 
 
+def trace_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """The legs, hop after hop backwards, that could have brought in each payment's funds."""
+    funded = funding.trace_funding(load_graph(spark, folder)).where("depth > 0")
+    return scenarios.scenario_legs(funded).where("level > 0")
+
+
 def sampled_depth_shares(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of a full run from a random tenth of the roots."""
     return health.sampled_depth_shares(load_graph(spark, folder))

@@ -6,6 +6,7 @@ short and means that a lost executor costs one stage and not the whole job.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 8 * 2**20
 
+_ROWS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -36,6 +39,10 @@ class Saved:
         """Whether the measured size allows a broadcast."""
         return self.figures["bytes"] <= BROADCAST_BYTES
 
+    def where(self, condition: str) -> Saved:
+        """Some of the rows. The figures remain those of all, and so are upper bounds."""
+        return Saved(self.frame.where(condition), self.figures)
+
     def renamed(self, **new_names: str) -> Saved:
         """The same rows with other column names."""
         return Saved(self.frame.withColumnsRenamed(new_names), self.figures)
@@ -77,11 +84,11 @@ def observe(frame: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
     return frame.observe(observation, *aggregates), observation
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash the rows over all tasks. For small rows that cost much work, which Spark would coalesce by their bytes."""
+def spread(frame: DataFrame, about_rows: int, *keys: str) -> DataFrame:
+    """Hash the rows over at least all cores. For small rows that cost much work, which Spark would merge by bytes."""
     spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(tasks, *keys)
+    tasks = min(math.ceil(about_rows / _ROWS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -15,8 +15,13 @@ class SharedFolder:
         self._folder = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The folder's full path, with its file system."""
+        return self._files.makeQualified(self._folder).toString()
+
     def names(self) -> list[str]:
-        """The names of the visible files, sorted. None if the folder doesn't exist yet."""
+        """The names of the visible files, sorted. A folder that doesn't exist yet has none."""
         if not self._files.exists(self._folder):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._folder))

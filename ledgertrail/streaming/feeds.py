@@ -16,7 +16,6 @@ from ledgertrail.functions.clock import utc_date
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, TRANSFER_SCHEMA
 from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.view import StoredView
-from ledgertrail.scratch import checkpoint
 from ledgertrail.sources import json_lines
 from ledgertrail.sources.batch_table import BatchTable
 from ledgertrail.sources.ledger import FAULTY_ROW_SCHEMA, faulty_rows
@@ -74,8 +73,7 @@ def feed_json_lines(
     """Like `feed_bookings`, for the output of `stream_transfers_json`."""
 
     def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        lines = checkpoint(batch)
-        return json_lines.accepted_lines(lines), json_lines.faulty_lines(lines)
+        return json_lines.accepted_lines(batch), json_lines.faulty_lines(batch)
 
     rejects = rejected_lines(parsed.sparkSession, state_folder)
     return _feed(json_lines.without_accepted_text(parsed), split, ledger, rejects, views, state_folder)
@@ -90,9 +88,12 @@ def _feed(
     state_folder: str,
 ) -> DataStreamWriter:
     def store(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = split(batch)
-        rejects.commit(batch_id, rejected)
-        ledger.add(accepted)
+        try:
+            accepted, rejected = split(batch.persist())
+            rejects.commit(batch_id, rejected)
+            ledger.add(accepted)
+        finally:
+            batch.unpersist()
         for view in views:
             view.catch_up()
 

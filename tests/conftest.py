@@ -10,13 +10,14 @@ from tests.support.ledgers import tangled_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone has daylight saving, so that any reliance on the zone shows."""
+    """A local session. Its zone has daylight saving and it refuses cross joins, so that relying on either shows."""
     session = (
         session_builder("ledgertrail-tests")
         .master("local[*]")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -28,7 +28,6 @@ _ARROW_TYPES = {
     "STRING": pa.string(),
     "BOOLEAN": pa.bool_(),
     "DATE": pa.date32(),
-    "TIMESTAMP": pa.timestamp("us"),
 }
 _AMOUNTS = (-2000, 0, 400, 600.5, 1000, 1001, 2000, 2500, 4000, 5000, 5000, 6000, 8000, 10000, 10000, 12000, 1.25e7)
 
@@ -38,16 +37,15 @@ def at(second):
     return None if second is None else datetime(1970, 1, 1) + timedelta(seconds=second)
 
 
-def arrow_table(schema, rows):
-    fields = [(name, _ARROW_TYPES[kind]) for name, kind in (column.split() for column in schema.split(", "))]
+def arrow_table(schema, rows, zone=None):
+    types = _ARROW_TYPES | {"TIMESTAMP": pa.timestamp("us", zone)}
+    fields = [(name, types[kind]) for name, kind in (column.split() for column in schema.split(", "))]
     return pa.Table.from_pylist([dict(zip(dict(fields), row)) for row in rows], pa.schema(fields))
 
 
 def frame(spark, schema, rows):
     """A DataFrame of rows whose times mean UTC."""
-    table = arrow_table(schema, rows)
-    zoned = [field.with_type(pa.timestamp("us", UTC)) if pa.types.is_timestamp(field.type) else field for field in table.schema]
-    return spark.createDataFrame(table.cast(pa.schema(zoned)))
+    return spark.createDataFrame(arrow_table(schema, rows, UTC))
 
 
 def ledger(spark, transfers):
@@ -93,10 +91,8 @@ def tangled_tables(seed):
         return chance.choice((text,) * 20 + (text[:-1], f"[{text}]", "  "))
 
     rows = transfers + chance.sample(transfers, 60) + unusable
-    named = [
-        (src, dst, at(second), money)
-        for src, dst, second, money in chance.choices(transfers[:150] + tangled_transfers(seed + 1, groups=1), k=120) + unusable
-    ]
+    known_or_not = chance.choices(transfers[:150] + tangled_transfers(seed + 1, groups=1), k=120)
+    named = [(src, dst, at(second), money) for src, dst, second, money in known_or_not + unusable]
     return {
         "transfers": [booking(*row) for row in rows],
         "transfer_lines": [(number, f"part-{number % 4}.json", line(*row)) for number, row in enumerate(rows)],
@@ -121,7 +117,7 @@ def tangled_tables(seed):
         "account_reviews": [
             (number, chance.choice(accounts), at(START), chance.choice((True, False, None))) for number in range(60)
         ],
-        "limit_profiles": [("standard", 0.8, 1.2, 1000, 0.1, 3, 3, 5, 6), ("reversed", 1.2, 0.8, 1000, 0.1, 3, 3, 5, 6)],
+        "limit_profiles": [("standard", 0.8, 1.2, 1000, 0.1, 3, 3, 5, 6), ("incomplete", 0.8, 1.2)],
     }
 
 

@@ -30,7 +30,8 @@ def select(folder, columns, step, rest=""):
 def test_fifo_matches_a_queue_per_account(spark):
     hub = [(*((n, 999) if n % 3 else (999, n)), n // 4, 1 + n * 37 % 101 / 4) for n in range(1000, 1600)]
     transfers = [*tangled_transfers(8), *hub, (1, 999, 0, 0.004), (1, 999, 0, 0.006), (999, 2, 9999, 1e9)]
-    assert rows(fifo.fifo_attribution(graph_of(spark, transfers).transfers)) == in_order(brute_force.fifo_rows(transfers))
+    attributed = fifo.fifo_attribution(graph_of(spark, transfers).transfers)
+    assert rows(attributed) == in_order(brute_force.fifo_rows(transfers))
 
 
 @pytest.mark.parametrize("listed", [(0, 0, 13, 501, 777, None), (777,)], ids=["seeds", "no seeds"])
@@ -63,7 +64,8 @@ def test_communities_are_connected_modular_and_repeatable(sample_graph, sample_f
 
 
 def test_reach_estimates_are_exact_for_small_sets(sample_graph, sample_folder):
-    exact = select(sample_folder, "root.src_id, count(DISTINCT root.id), count(DISTINCT tip.dst_id)", "span", "GROUP BY ALL")
+    counts = "root.src_id, count(DISTINCT root.id), count(DISTINCT tip.dst_id)"
+    exact = select(sample_folder, counts, "span", "GROUP BY ALL")
     assert rows(sketches.approx_account_reach(sample_graph)) == exact
 
 

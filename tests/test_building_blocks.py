@@ -8,11 +8,16 @@ from itertools import accumulate
 
 import pytest
 
+from ledgertrail import Limits, TransferGraph
+from ledgertrail.analytics.health import account_link_load
+from ledgertrail.functions.transfer import prefixed, unpacked
+from ledgertrail.operators.degrees import link_degrees
 from ledgertrail.operators.running import OrderedGroups, gather_short_lists, number_rows
 from ledgertrail.operators.skew import Crowding, join_evenly, repeated_join
 from ledgertrail.operators.walk import COUNT_ROUTES, walk
 from ledgertrail.operators.window_join import join_within_window
 from ledgertrail.scratch import save
+from tests.support import brute_force
 from tests.support.ledgers import HOUR, frame, graph_of, tangled_transfers
 from tests.support.results import in_order, plan_text, rows
 
@@ -27,10 +32,10 @@ def pairs(spark, transfers, window, crowding):
 @pytest.mark.parametrize("crowding", [Crowding(), ANY_CROWD], ids=["quiet", "crowded"])
 def test_window_join_gives_each_pair_once(spark, crowding):
     chance = random.Random(5)
-    hub = [(*chance.choice([(other, 999), (999, other)]), 600 * chance.randrange(-80, 80), 5.0) for other in range(1000, 1400)]
+    hub = [(*chance.sample([other, 999], 2), 600 * chance.randrange(-80, 80), 5.0) for other in range(1000, 1400)]
     transfers, window = tangled_transfers(5) + hub, 7 * HOUR
     expected = [(*a, *b) for a in transfers for b in transfers if a[1] == b[0] and 0 < b[2] - a[2] < window]
-    columns = [f"{side}.{name} AS {side}_{name}" for side in ("transfer", "next") for name in ("src_id", "dst_id", "deal_time", "deal_money")]
+    columns = [*unpacked("transfer"), *prefixed("next", "next")]
     assert rows(pairs(spark, transfers, window, crowding).selectExpr(*columns)) == in_order(expected)
 
 
@@ -56,10 +61,11 @@ def test_a_salted_join_gives_the_plain_join_and_spreads_its_hot_key(spark, how):
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_repeated_join_shuffles_its_large_side_once(spark):
     edges, scores = spark.range(900).selectExpr("if(id < 600, 0, id % 50) AS k", "id"), spark.range(40).toDF("k")
-    with repeated_join(edges, "k", others_like=save(scores), crowding=ANY_CROWD) as join:
+    with repeated_join(save(edges), "k", others_like=save(scores), crowding=ANY_CROWD) as join:
         assert rows(join(scores)) == rows(edges.join(scores, "k"))
-        above_cache = plan_text(join(scores)).partition("InMemoryTableScan")[0]
-    assert "SortMergeJoin" in above_cache and "Exchange" not in above_cache
+        above_cache, cache, _ = plan_text(join(scores)).partition("InMemoryTableScan")
+    path_to_cache = [line for line in above_cache.splitlines() if not line.lstrip().startswith(":")]
+    assert cache and not any("Exchange" in line or "Sort [" in line for line in path_to_cache)
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -69,15 +75,35 @@ def test_running_totals_cross_partitions(spark):
     table = [(group, place, value) for group in values for place, value in enumerate(values[group])]
     shuffled = frame(spark, "g INT, place INT, value BIGINT", chance.sample(table, len(table)))
     totals = OrderedGroups(shuffled, ["g"], ["place"]).running(total=("sum", "value"), top=("max", "value"))
-    expected = [
-        (group, *row)
-        for group, series in values.items()
-        for row in zip(range(900), series, accumulate(series), accumulate(series, max), accumulate(accumulate(series), min))
-    ]
+    expected = []
+    for group, series in values.items():
+        running = zip(series, accumulate(series), accumulate(series, max), accumulate(accumulate(series), min))
+        expected += [(group, place, *row) for place, row in enumerate(running)]
     assert rows(totals.running(low=("min", "total")).rows()) == expected
     assert all(place == number for _, place, _, number in rows(number_rows(shuffled, ["g"], ["place"], "number")))
 
 
+def test_degrees_at_mixing_accounts_equal_the_listed_links(spark):
+    chance = random.Random(14)
+    seconds = [chance.randrange(-3, 3) + chance.choice((1, 6 * HOUR)) * chance.randrange(-1, 2) for _ in range(150)]
+    seconds += [chance.randrange(-12 * HOUR, 12 * HOUR) for _ in range(150)]
+    hub = [(*chance.sample([999, 1000], 2), second, chance.choice((-5.0, 2e3, 4e3, 8e3))) for second in seconds]
+    transfers, limits = tangled_transfers(14) + hub, Limits(single_scale=0.5)
+    degrees = Counter()
+    for first, onward in brute_force.followers(transfers, limits).items():
+        degrees.update(end for second in onward for end in ((*first, True), (*second, False)))
+    counted = link_degrees(graph_of(spark, transfers, limits), ANY_CROWD)
+    expected = in_order((*end, degree) for end, degree in degrees.items())
+    assert rows(counted.selectExpr(*unpacked("leg"), "incoming", "degree")) == expected
+
+
+def test_billions_of_links_are_counted_without_being_made(spark):
+    inflows = spark.range(50_000).selectExpr("id + 1", "0L", "timestamp_seconds(id % 100)", "5000D")
+    outflows = spark.range(50_000).selectExpr("0L", "-id - 1", "timestamp_seconds(100 + id % 100)", "5000D")
+    load = account_link_load(TransferGraph.from_ledger(inflows.union(outflows)))
+    assert rows(load) == [(0, 50_000, 50_000, 2_500_000_000, 50_000, 50_000)]
+
+
 def test_only_short_lists_are_gathered(spark):
     table = frame(spark, "g INT, item INT", [(1, 5), (1, 2), (1, 5), *((2, item) for item in range(4))])
     lists = gather_short_lists(table, ["g"], "item", "items", most=3)
@@ -94,7 +120,14 @@ def test_a_walk_counts_routes_without_listing_them(spark):
 
 
 @pytest.mark.parametrize(
-    ("count", "column", "broadcast"), [(10, "id", True), (500_000, "id", False), (10, "'x'", True), (10, "repeat('x', 1000000)", False), (1, "array(id)", False)]
+    ("count", "column", "broadcast"),
+    [
+        (10, "id", True),
+        (500_000, "id", False),
+        (10, "'x'", True),
+        (10, "repeat('x', 1000000)", False),
+        (1, "array(id)", False),
+    ],
 )
 def test_only_what_is_proven_small_is_broadcast(spark, count, column, broadcast):
     side = save(spark.range(count).selectExpr(f"{column} AS value")).for_join()

@@ -23,9 +23,12 @@ def fans():
     for hub in range(100, 140):
         transfers.append((1, hub, 0, 10000.0))
         amounts = [chance.randrange(1050, chance.choice((4000, 7000, 14000))) + 0.25 for _ in range(8)]
-        transfers += [(hub, chance.randrange(9), chance.randrange(1, 6), chance.choice(amounts)) for _ in range(hub % 15)]
-    for hub, amounts in enumerate([(2000, 3000, 3000, 4000, 5000), (2500, 2500, 5000, 4000, 6000), (5000, 5000, 2000, 1e4)]):
-        transfers += [(1, 200 + hub, 0, 10000.0), *((200 + hub, 9, 1 + at, float(money)) for at, money in enumerate(amounts))]
+        for _ in range(hub % 15):
+            transfers.append((hub, chance.randrange(9), chance.randrange(1, 6), chance.choice(amounts)))
+    exact = [(2000, 3000, 3000, 4000, 5000), (2500, 2500, 5000, 4000, 6000), (5000, 5000, 2000, 10000)]
+    for hub, amounts in enumerate(exact, start=200):
+        transfers.append((1, hub, 0, 10000.0))
+        transfers += [(hub, 9, second, float(money)) for second, money in enumerate(amounts, start=1)]
     return transfers
 
 
@@ -71,7 +74,8 @@ def test_every_combination(search, candidates):
 
 
 def test_earliest_matches(search, candidates):
-    expected = [(packed(brute_force.Transfer(*row[:4])), *row[4:]) for row in brute_force.earliest_matches(FANS, LIMITS)]
+    matches = brute_force.earliest_matches(FANS, LIMITS)
+    expected = [(packed(brute_force.Transfer(*row[:4])), *row[4:]) for row in matches]
     assert rows(search.earliest(candidates)) == in_order(expected)
 
 

@@ -23,7 +23,10 @@ from tests.support.results import assert_same_rows, in_order, rows
 
 def corrections(spark, *changes):
     """Changes are `(correction_id, issued second, kind, transfer)`."""
-    table = [(number, at(issued), kind, src, dst, at(time), money) for number, issued, kind, (src, dst, time, money) in changes]
+    table = [
+        (number, at(issued), kind, src, dst, at(time), money)
+        for number, issued, kind, (src, dst, time, money) in changes
+    ]
     return frame(spark, SCHEMAS["transfer_corrections"], table)
 
 
@@ -79,7 +82,9 @@ def test_the_latest_correction_decides_in_whichever_batch_it_comes(spark, tmp_pa
     kept, voided, added = (1, 2, 0, 5.0), (1, 3, 0, 5.0), (1, 4, 0, 5.0)
     stored = StoredLedger(spark, str(tmp_path))
     stored.add(ledger(spark, [kept, voided]))
-    newer = corrections(spark, (1, 20, "void", voided), (2, 20, "void", added), (3, 20, "add", added), (4, 30, "note", kept))
+    newer = corrections(
+        spark, (1, 20, "void", voided), (2, 20, "void", added), (3, 20, "add", added), (4, 30, "note", kept)
+    )
     stored.correct(newer)
     older = stored.correct(corrections(spark, (8, 10, "add", voided), (9, 10, "void", added)))
     repeated, rebooked = stored.correct(newer), stored.add(ledger(spark, [voided, kept]))

@@ -73,7 +73,11 @@ def test_json_files_and_chosen_accounts(spark, result, tmp_path):
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
-    [(["sql"], "result_table"), (["sql", "t", "0.8"], "none or all"), (["sql", "t", "2", *NO_FLOOR[1:]], "below max_scale")],
+    [
+        (["sql"], "result_table"),
+        (["sql", "t", "0.8"], "none or all"),
+        (["sql", "t", "2", *NO_FLOOR[1:]], "below max_scale"),
+    ],
 )
 def test_wrong_arguments_exit_with_a_message(capsys, arguments, message):
     with pytest.raises(SystemExit, match="2"):
@@ -103,13 +107,14 @@ def test_a_backfill_resumes_after_a_half_written_run(spark, tangled_folder, dail
         daily.backfill(spark, ledger, result, days_per_run=1)
     assert min(daily.backfill(spark, ledger, result)) == 20240310
     assert daily.backfill(spark, ledger, result) == []
-    expected = [(*row, day) for day, *row in defined_rows(tangled_folder, "trace_report_by_day")]
+    expected = [(*row, day) for day, *row in defined_rows(tangled_folder, "daily_report")]
     assert rows(spark.table(result)) == in_order(expected)
 
 
 def test_one_day_reads_only_its_partition(spark, daily_tables):
     ledger, result = daily_tables
-    for (path,) in rows(spark.table(ledger).where("partition_dt != 20240310").selectExpr("input_file_name()").distinct()):
+    other_days = spark.table(ledger).where("partition_dt != 20240310")
+    for (path,) in rows(other_days.selectExpr("input_file_name()").distinct()):
         with open(path.removeprefix("file://"), "w") as other_day:
             other_day.write("made unreadable for the test")
     daily.run_days(spark, ledger, result, [20240310])
@@ -127,6 +132,7 @@ def test_a_sweep_reports_invalid_profiles_and_measures_the_others(spark):
         counts = Counter(row[:4] for row in report).values()
         traced = {row[:4] for row in report if len(row[-1]) > 1}
         deepest = max(legs[-1][0] for *_, legs in report)
-        expected.append((name, True, len(report), len(traced), sum(count > 1 for count in counts), max(counts), deepest))
+        ambiguous = sum(count > 1 for count in counts)
+        expected.append((name, True, len(report), len(traced), ambiguous, max(counts), deepest))
     profiles = frame(spark, SCHEMAS["limit_profiles"], [(name, *values) for name, values in (valid | invalid).items()])
     assert rows(limit_sweep(graph_of(spark, transfers).transfers, profiles)) == in_order(expected)

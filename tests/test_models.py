@@ -73,9 +73,10 @@ def test_segments_are_tight_and_measured_from_their_means(sample_folder, sample_
 @pytest.mark.parametrize("count", [2, 600])
 def test_nearest_neighbours_are_exact(spark, count):
     chance = random.Random(10)
-    places = [(9.0, -9.0, 0.0), *[(0.5, 0.5, 0.5)] * 200, *(tuple(chance.gauss() for _ in range(3)) for _ in range(399))]
-    places = places[:count]
-    points = frame(spark, "item INT, x DOUBLE, y DOUBLE, z DOUBLE", [(item, *place) for item, place in enumerate(places)])
+    outlier, crowd = (9.0, -9.0, 0.0), [(0.5, 0.5, 0.5)] * 200
+    places = [outlier, *crowd, *(tuple(chance.gauss() for _ in range(3)) for _ in range(399))][:count]
+    numbered = [(item, *place) for item, place in enumerate(places)]
+    points = frame(spark, "item INT, x DOUBLE, y DOUBLE, z DOUBLE", numbered)
     expected = []
     for probe in range(0, count, 7):
         others = sorted((math.dist(places[probe], place), item) for item, place in enumerate(places) if item != probe)
@@ -86,7 +87,8 @@ def test_nearest_neighbours_are_exact(spark, count):
 @pytest.fixture(scope="module")
 def two_odd_flows(spark):
     """Sixty slow single relays, and two large, deep and fast ones that start at accounts 1000 and 2000."""
-    slow = [(10 * n + hop, 10 * n + hop + 1, hop * (7000 + 50 * (n * 7 % 60)), 2000 + 20 * n) for n in range(60) for hop in (0, 1)]
+    waits = {first: 7000 + 5 * (first * 7 % 600) for first in range(0, 600, 10)}
+    slow = [(first + hop, first + hop + 1, hop * waits[first], 2000 + 2 * first) for first in waits for hop in (0, 1)]
     fast = [(first + hop, first + hop + 1, 20 * hop, 900.0 * first) for first in (1000, 2000) for hop in range(5)]
     return flow_features(trace_scenarios(graph_of(spark, slow + fast)))
 
@@ -98,6 +100,10 @@ def test_odd_flows_top_the_review_queue(two_odd_flows):
 
 
 def test_a_confirmed_fraud_finds_its_twin(spark, two_odd_flows):
-    verdicts = [(1, 1000, 1001, at(0), 9e5, at(9), True), (2, 0, 1, at(0), 2e3, at(9), False), (3, 7, 7, at(0), 1.0, at(9), True)]
+    verdicts = [
+        (1, 1000, 1001, at(0), 9e5, at(9), True),
+        (2, 0, 1, at(0), 2e3, at(9), False),
+        (3, 7, 7, at(0), 1.0, at(9), True),
+    ]
     alike = rows(flows.similar_flows(two_odd_flows, frame(spark, SCHEMAS["disputes"], verdicts), wanted=2))
     assert [row[:3] for row in alike] == [(1, 1, 2000), (1, 2, 1001)]

@@ -15,6 +15,10 @@ from tests.support.results import rows
 SPLIT = [(1, 2, 1, 300), (2, 3, 2, 200), (2, 4, 3, 100), (2, 5, 4, 100), (3, 6, 5, 200), (3, 7, 6, 200)]
 
 
+def printed(spark, amounts):
+    return rows(frame(spark, "amount DOUBLE", zip(amounts)).selectExpr("amount", amount_text("amount")))
+
+
 def shortest(amount):
     if amount == 0 or 1e-3 <= abs(amount) < 1e7:
         return repr(amount)
@@ -27,15 +31,13 @@ def test_amounts_print_as_the_shortest_decimal(spark):
     amounts = [0.0, 2500.0, 2480.25, -0.01, 0.001, 0.00099, 9999999.99, 1e7, -1.25e7, 2e23, 2.82879384806159e17, 1e-300]
     amounts += [chance.randrange(10 ** chance.randrange(1, 20)) / 100 for _ in range(3000)]
     amounts += [chance.uniform(-1, 1) * 10 ** chance.randrange(-9, 15) for _ in range(3000)]
-    printed = frame(spark, "amount DOUBLE", [(amount,) for amount in amounts]).selectExpr("amount", amount_text("amount"))
-    assert rows(printed) == sorted((amount, shortest(amount)) for amount in amounts)
+    assert printed(spark, amounts) == sorted((amount, shortest(amount)) for amount in amounts)
 
 
 def test_any_amount_reads_back_equal(spark):
     chance = random.Random(1)
-    amounts = [struct.unpack("d", struct.pack("Q", chance.randrange(0x7FF << 52))) for _ in range(3000)]
-    printed = rows(frame(spark, "amount DOUBLE", amounts).selectExpr("amount", amount_text("amount")))
-    assert all(float(text) == amount for amount, text in printed)
+    amounts = [struct.unpack("d", struct.pack("Q", chance.randrange(0x7FF << 52)))[0] for _ in range(3000)]
+    assert all(float(text) == amount for amount, text in printed(spark, amounts))
 
 
 def test_a_row_has_the_root_its_count_its_depth_and_its_legs(spark):
@@ -62,8 +64,9 @@ def test_parsing_undoes_formatting(spark):
 def test_damaged_results_are_set_aside(spark):
     good = "List((0,1,2,1000,2.0E7), (1,2,3,2000,2.0E7), (2,2,3,2000,2.0E7))"
     # Deliberately corrupted for the test.
-    damaged = [None, "", "List(())", good[:-1], good.replace("3", "x"), good.replace("3", "9" * 20), good.replace("E7", "E999")]
-    stored = frame(spark, REPORT_SCHEMA, [(1, 2, "1970-01-01 00:00:01", 2e7, 2, 2, text) for text in [good, good, *damaged]])
-    parsed, unreadable = parse_report(stored)
+    damaged = [None, "", "List(())", good[:-1]]
+    damaged += [good.replace("3", "x"), good.replace("3", "9" * 20), good.replace("E7", "E999")]
+    stored = [(1, 2, "1970-01-01 00:00:01", 2e7, 2, 2, text) for text in [good, good, *damaged]]
+    parsed, unreadable = parse_report(frame(spark, REPORT_SCHEMA, stored))
     assert rows(report_leg_index(parsed)) == [(2, 3, 2, 2e7, 1, 2, 1)]
     assert {row[-1] for row in rows(unreadable)} == set(damaged)

@@ -14,17 +14,17 @@ TIME, SECOND = "2024-03-10 02:30:00", 1710037800
 TEXT_SCHEMA = "a STRING, b STRING, c STRING, d STRING, row_no INT"
 NOTHING = (None, None, None, None)
 
+BAD_IDS = (None, "", " 1", "1\n", "1.0", "1e3", "١", str(2**63))
+BAD_TIMES = (None, "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01", f" {TIME}")
+BAD_AMOUNTS = (None, "", "1,000", "NaN", "1e999", "5d", "0x10", "\t5")
 TEXT_ROWS = [
     (("1", "2", f"{TIME}.987", "10000"), (1, 2, SECOND, 10000.0, None)),
     (("+007", "-0009223372036854775808", f"{TIME} posted", " -1.5E3 "), (7, -(2**63), SECOND, -1500.0, None)),
     (("5", "5", "1969-12-31 23:59:59.9", ".5"), (5, 5, -1, 0.5, None)),
-    *(((bad, None, TIME, "1"), (*NOTHING, "src_id")) for bad in (None, "", " 1", "1\n", "1.0", "1e3", "١", str(2**63))),
+    *(((bad, None, TIME, "1"), (*NOTHING, "src_id")) for bad in BAD_IDS),
     (("1", "**2", None, "1"), (*NOTHING, "dst_id")),
-    *(
-        (("1", "2", bad, "x"), (*NOTHING, "deal_time"))
-        for bad in (None, "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01", f" {TIME}")
-    ),
-    *((("1", "2", TIME, bad), (*NOTHING, "deal_money")) for bad in (None, "", "1,000", "NaN", "1e999", "5d", "0x10", "\t5")),
+    *((("1", "2", bad, "x"), (*NOTHING, "deal_time")) for bad in BAD_TIMES),
+    *((("1", "2", TIME, bad), (*NOTHING, "deal_money")) for bad in BAD_AMOUNTS),
 ]
 
 FIELDS = f'"src_id": 1, "dst_id": "2", "deal_time": "{TIME}", "deal_money": 2.5e3'
@@ -42,16 +42,15 @@ JSON_LINES = [
     ('{%s, "deal_money": 1e999}', (*NOTHING, "deal_money")),
     ('{%s, "deal_money": [1]}', (*NOTHING, "deal_money")),
     ('{"SRC_ID": 1, "inner": {%s}}', (*NOTHING, "src_id")),
-    *(
-        (line, (*NOTHING, "json"))
-        for line in ("{%s", "{%s,}", "[{%s}]", "{%s} x", "{%s}{}", "{%s}, {}", "{%s}]}", '{%s, "x": NaN}', "{%s, 'x': 1}", "null", "7")
-    ),
+    *((line, (*NOTHING, "json")) for line in ("{%s", "{%s,}", '{%s, "x": NaN}', "{%s, 'x': 1}")),
+    *((line, (*NOTHING, "json")) for line in ("[{%s}]", "{%s} x", "{%s}{}", "{%s}, {}", "{%s}]}", "null", "7")),
 ]
 
 
 def test_text_is_read_strictly_by_position(spark):
     extract = frame(spark, TEXT_SCHEMA, [(*text, number) for number, (text, _) in enumerate(TEXT_ROWS)])
-    assert rows(normalize_transfers(extract, keep=["row_no"])) == [(number, *row) for number, (_, row) in enumerate(TEXT_ROWS)]
+    expected = [(number, *row) for number, (_, row) in enumerate(TEXT_ROWS)]
+    assert rows(normalize_transfers(extract, keep=["row_no"])) == expected
 
 
 def test_faulty_rows_keep_their_text(spark):

@@ -71,11 +71,12 @@ def test_resting_funds_wait_until_no_follower_can_come(spark, tmp_path):
 
 
 def test_json_files_are_loaded_exactly_once(spark, tmp_path):
-    def ingest(name, *lines):
+    def ingest(name, *values):
         (tmp_path / "inbox").mkdir(exist_ok=True)
-        (tmp_path / "inbox" / name).write_text("\n".join(map(json.dumps, lines)))
+        (tmp_path / "inbox" / name).write_text("\n".join(map(json.dumps, values)))
         ledger = StoredLedger(spark, f"{tmp_path}/ledger")
-        writer = feeds.feed_json_lines(stream_transfers_json(spark, f"{tmp_path}/inbox"), ledger, [], f"{tmp_path}/state")
+        lines = stream_transfers_json(spark, f"{tmp_path}/inbox")
+        writer = feeds.feed_json_lines(lines, ledger, [], f"{tmp_path}/state")
         writer.trigger(availableNow=True).start().awaitTermination()
         return rows(ledger.read().selectExpr(*TRANSFER_COLUMNS, "string(deal_date)"))
 

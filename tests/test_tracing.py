@@ -165,7 +165,9 @@ def test_scenarios_match_brute_force(spark, limits):
 
 
 @pytest.mark.parametrize(
-    "settings", [TraceSettings(short_list=2), TraceSettings(turns_per_pass=8, scenarios_per_row=1)], ids=["joins", "passes"]
+    "settings",
+    [TraceSettings(short_list=2), TraceSettings(turns_per_pass=8, scenarios_per_row=1)],
+    ids=["joins", "passes"],
 )
 def test_the_route_does_not_change_the_result(spark, settings):
     graph = graph_of(spark, examples_under(DEFAULT))
@@ -183,10 +185,20 @@ def test_combinations_too_large_for_a_row_are_found_by_joins(spark):
 def test_a_payroll_run_is_traced_without_being_gathered(spark):
     salaries = [(2, 10 + employee, 60, 2000) for employee in range(20_000)]
     scenarios = trace_scenarios(graph_of(spark, [(1, 2, 0, 4000), *salaries])).where("depth > 0")
-    assert rows(scenarios.select("scenario_no", "legs.dst_id")) == [(0, (2, 10, 11)), (1, (2, 10, 12)), (2, (2, 10, 13))]
+    receivers = rows(scenarios.select("scenario_no", "legs.dst_id"))
+    assert receivers == [(0, (2, 10, 11)), (1, (2, 10, 12)), (2, (2, 10, 13))]
 
 
-def test_too_many_scenarios_raise_instead_of_being_cut(spark):
+def test_a_hub_that_sweeps_into_a_payroll_run_needs_no_reach(spark):
+    """The inflows' reach would have 900 million rows."""
+    inflows = [(10 + payer, 1, payer % 3600, 2000) for payer in range(30_000)]
+    salaries = [(2, -employee, 7200, 600_000) for employee in range(30_000)]
+    scenarios = trace_scenarios(graph_of(spark, [*inflows, (1, 2, 3600, 5_000_000), *salaries]))
+    assert rows(scenarios.selectExpr("count(*)", "max(depth)")) == [(60_001, 0)]
+
+
+@pytest.mark.parametrize("per_row", [5, 500])
+def test_too_many_scenarios_raise_instead_of_being_cut(spark, per_row):
     ladder = [(0, 1, 0, 5000)] + [(step, step + 1, 10 * step + copy, 5000) for step in range(1, 5) for copy in range(3)]
     with pytest.raises(TooManyScenarios, match="more than 80"):
-        trace_scenarios(graph_of(spark, ladder), settings=TraceSettings(scenarios_per_row=5, most_scenarios=80))
+        trace_scenarios(graph_of(spark, ladder), settings=TraceSettings(scenarios_per_row=per_row, most_scenarios=80))
