@@ -18,7 +18,7 @@ from ledgertrail.scratch import checkpoint, save
 def pass_through_accounts(graph: TransferGraph) -> DataFrame:
     """Per account, how much of what it receives above the floor leaves again in time, whole or split."""
     received = graph.transfers.selectExpr("dst_id", "deal_money", "false AS passed")
-    passed = passed_on(graph.links, graph.limits).selectExpr("dst_id", "deal_money", "true AS passed")
+    passed = passed_on(graph.large_only.links, graph.limits).selectExpr("dst_id", "deal_money", "true AS passed")
     return aggregate(
         received.union(passed).where(above_floor("deal_money", graph.limits)),
         ["dst_id AS account_id"],

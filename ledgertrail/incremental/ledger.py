@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgertrail.functions.clock import utc_date
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, TRANSFER_SCHEMA
 from ledgertrail.operators.frames import aggregate, join_on
+from ledgertrail.operators.skew import prefiltered
 from ledgertrail.scratch import save
 from ledgertrail.sources.batch_table import BatchTable, Days
 from ledgertrail.sources.ledger import usable_rows
@@ -36,7 +37,7 @@ class StoredLedger:
             ledger = ledger.selectExpr("*", "timestamp(NULL) AS booked_at")
         rows = aggregate(usable_rows(ledger, keep=["booked_at"]), TRANSFER_COLUMNS, booked_at="min(booked_at)")
         if self.table.batches:
-            rows, stored = self._with_stored_days(rows)
+            rows, stored = self._with_stored(rows)
             rows = join_on(rows, stored.select(*TRANSFER_COLUMNS), *TRANSFER_COLUMNS, how="anti")
         number = self.table.next_number
         unrevised = ("timestamp(NULL) AS issued_at", "bigint(NULL) AS correction_id")
@@ -54,7 +55,7 @@ class StoredLedger:
             *TRANSFER_COLUMNS, "struct(issued_at, correction_id, change_kind = 'add' AS present) AS decision"
         )
         decisions = aggregate(usable_rows(relevant, keep=["decision"]), TRANSFER_COLUMNS, decision="max(decision)")
-        decisions, stored = self._with_stored_days(decisions)
+        decisions, stored = self._with_stored(decisions)
         newer = "issued_at IS NULL OR (decision.issued_at, decision.correction_id) > (issued_at, correction_id)"
         merged = save(join_on(decisions, stored, *TRANSFER_COLUMNS, how="left").where(newer)).frame
         rows = merged.selectExpr(
@@ -81,7 +82,8 @@ class StoredLedger:
         """The days within some distance of the transfers in a batch."""
         return Days.around(self.table.batches[number].days, seconds_before, seconds_after)
 
-    def _with_stored_days(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """`rows`, saved, and everything stored for their days."""
+    def _with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`rows`, saved, and what is stored about their transfers. Only their days are read."""
         saved = save(rows, days=f"collect_set(unix_date({utc_date('deal_time')}))")
-        return saved.frame, self.table.read(Days.around(saved.figures["days"]))
+        stored = self.table.read(Days.around(saved.figures["days"]))
+        return saved.frame, prefiltered(stored, saved, *TRANSFER_COLUMNS)

@@ -13,7 +13,7 @@ from ledgertrail.incremental.view import StoredView
 from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import account_sides
 from ledgertrail.operators.matching import earliest_matches
-from ledgertrail.operators.skew import join_evenly
+from ledgertrail.operators.skew import join_evenly, prefiltered
 from ledgertrail.operators.walk import walk
 from ledgertrail.scratch import checkpoint, save
 from ledgertrail.sources.batch_table import BatchTable, Days
@@ -47,13 +47,12 @@ class AccountWindows(StoredView):
         added = self.ledger.added_in(number).selectExpr(*TRANSFER_COLUMNS, "1 AS sign")
         removed = self.ledger.removed_in(number).selectExpr(*TRANSFER_COLUMNS, "-1 AS sign")
         sides = account_sides(added.union(removed).where("deal_money > 0"))
-        increments = aggregate(sides, ["account_id", f"{start} AS window_start"], **self._TOTALS)
+        increments = save(aggregate(sides, ["account_id", f"{start} AS window_start"], **self._TOTALS))
         stored = self.table.read(self.ledger.near(number, seconds_before=self._seconds))
-        earlier = stored.selectExpr(*self._KEY, f"struct({', '.join(self._TOTALS)}) AS earlier")
-        merged = checkpoint(increments.join(earlier, list(self._KEY), "left"))
-        totals = [f"{name} + coalesce(earlier.{name}, 0) AS {name}" for name in self._TOTALS]
-        windows = merged.selectExpr(*self._KEY, *totals).where("received_count + sent_count > 0")
-        self.table.commit(number, windows, retire=merged.where("earlier IS NOT NULL"))
+        touched = join_evenly(stored.select(*increments.frame.columns), increments, *self._KEY, how="semi")
+        totals = {name: f"sum({name})" for name in self._TOTALS}
+        windows = aggregate(increments.frame.union(touched), self._KEY, **totals)
+        self.table.commit(number, windows.where("received_count + sent_count > 0"), retire=touched)
 
 
 class _TransferMonitor(StoredView):
@@ -109,8 +108,9 @@ class WatchlistFlags(_TransferMonitor):
             carry={"distance": "min(distance) + 1"},
             goes_on=f"distance < {most}",
         )
-        nearest = join_on(aggregate(reached, ["leg"], hops="min(distance)"), flagged, "leg", how="left")
-        improved = checkpoint(nearest.where("known_distance IS NULL OR hops < known_distance")).selectExpr("leg.*", "*")
+        nearest = save(aggregate(reached, ["leg"], hops="min(distance)"))
+        compared = join_on(nearest.frame, prefiltered(flagged, nearest, "leg"), "leg", how="left")
+        improved = compared.where("known_distance IS NULL OR hops < known_distance").selectExpr("leg.*", "*")
         self.table.commit(number, improved, retire=improved.where("known_distance IS NOT NULL"))
 
 

@@ -14,10 +14,10 @@ from ledgertrail.functions.rules import band_high, band_low, can_reach_band, in_
 from ledgertrail.functions.subset_sum import closeness, closest_in_band
 from ledgertrail.functions.transfer import cents, total_cents
 from ledgertrail.limits import Limits
-from ledgertrail.operators.frames import aggregate, join_on, leaf_fields, union_all
+from ledgertrail.operators.frames import aggregate, leaf_fields, union_all
 from ledgertrail.operators.running import OrderedGroups, number_rows
 from ledgertrail.operators.skew import join_evenly
-from ledgertrail.scratch import Saved, checkpoint, save, save_table
+from ledgertrail.scratch import Saved, checkpoint, save, save_table, spread
 
 _BLOCK = 1000
 _WIDENING = 4
@@ -95,13 +95,13 @@ class LongLists:
         return best.frame
 
     @cached_property
-    def _blocks(self) -> DataFrame:
+    def _blocks(self) -> Saved:
         numbered = number_rows(self._candidates, ["arrival"], ["candidate"], "candidate_no")
-        return checkpoint(numbered.selectExpr("*", f"candidate_no DIV {_BLOCK} AS block"))
+        return save(numbered.selectExpr("*", f"candidate_no DIV {_BLOCK} AS block"))
 
     def _single_members(self, limits: Limits) -> DataFrame:
         """Prefixes of one member. Each carries the bounds of its list, by which hopeless ones are dropped."""
-        fitting = self._blocks.where(under_band_high("candidate.deal_money", "target", limits))
+        fitting = self._blocks.frame.where(under_band_high("candidate.deal_money", "target", limits))
         bounds = aggregate(
             fitting,
             ["arrival"],
@@ -118,7 +118,8 @@ class LongLists:
         first, last = ("0", f"({previous} - 1)") if backwards else (f"({previous} + 1)", "last_no")
         probes = prefixes.where(f"{first} <= {last} AND {under_band_high('total + smallest', 'target', limits)}")
         probes = probes.selectExpr("*", f"explode(sequence({first} DIV {_BLOCK}, {last} DIV {_BLOCK})) AS block")
-        offers = join_on(probes, self._blocks.drop("target").hint("merge"), "arrival", "block")
+        probes = spread(probes.drop("target"), self._blocks.rows, "arrival", "positions", "block")
+        offers = join_evenly(probes, self._blocks, "arrival", "block")
         return _grown(offers.where(f"candidate_no >= {first} AND candidate_no <= {last}"), limits)
 
     def _completions(self, prefixes: DataFrame, gaps: Saved, limits: Limits) -> DataFrame:
@@ -132,7 +133,7 @@ class LongLists:
         probes = join_evenly(prefixes, gaps, "arrival").selectExpr(
             *prefixes.columns, f"explode(sequence({missing} DIV {width} - 1, {missing} DIV {width} + 1)) AS shelf"
         )
-        shelves = join_evenly(self._blocks, gaps, "arrival").selectExpr(
+        shelves = join_evenly(self._blocks.frame, gaps, "arrival").selectExpr(
             "arrival", "candidate", "candidate_no", f"{cents('candidate.deal_money')} DIV {width} AS shelf"
         )
         return (

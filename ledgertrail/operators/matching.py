@@ -27,13 +27,13 @@ def first_hop_candidates(graph: TransferGraph) -> DataFrame:
 
 def first_hop_combinations(graph: TransferGraph) -> DataFrame:
     """Per root, the members of the combinations that the trace follows at its receiver."""
-    members = _members(CombinationSearch(graph.limits).first(_fitting(_first_hop(graph), graph.limits)))
+    members = _members(CombinationSearch(graph.limits).first(_fitting(_first_hop(graph.large_only), graph.limits)))
     return members.selectExpr(*unpacked("arrival"), "combination_no", "member_no", *as_next("member"))
 
 
 def amount_combinations(graph: TransferGraph) -> DataFrame:
     """Per root, every combination at its receiver, without the `combine_count` cap, as candidate `positions`."""
-    found = CombinationSearch(graph.limits).every(_first_hop(graph))
+    found = CombinationSearch(graph.limits).every(_first_hop(graph.large_only))
     return found.selectExpr(*unpacked("arrival"), "combination_no", "positions", "total")
 
 
@@ -69,9 +69,9 @@ def earliest_matches(links: DataFrame, limits: Limits) -> DataFrame:
     return found.selectExpr(*unpacked("arrival"), "completed_at", "fewest_members")
 
 
-def closest_combinations(links: DataFrame, limits: Limits) -> DataFrame:
+def closest_combinations(graph: TransferGraph) -> DataFrame:
     """Per transfer that is passed on, the followers whose sum is nearest its amount, one row each."""
-    best = CombinationSearch(limits).closest(_fitting(_as_candidates(links), limits))
+    best = CombinationSearch(graph.limits).closest(_fitting(_as_candidates(graph.large_only.links), graph.limits))
     return best.selectExpr("arrival", "gap_cents", "posexplode(members) AS (member_no, member)").selectExpr(
         *unpacked("arrival"), "member_no", *as_next("member"), "gap_cents"
     )

@@ -60,6 +60,15 @@ def join_evenly(
     return join_on(salted_left, salted_right, *keys, *SALTS, how=how).drop(*SALTS)
 
 
+def prefiltered(table: DataFrame, wanted: Saved, *keys: str) -> DataFrame:
+    """At least the rows of `table` that have a key in `wanted`.
+
+    A left or anti join can't broadcast its left side. If that side is small, this filter does, and
+    so spares a large table the shuffle.
+    """
+    return join_on(table, wanted.for_join().select(*keys), *keys, how="semi") if wanted.is_small else table
+
+
 @contextmanager
 def repeated_join(
     rows: Saved, *keys: str, others_like: Saved, crowding: Crowding = Crowding()

@@ -60,8 +60,7 @@ def first_combinations(spark: SparkSession, folder: str) -> DataFrame:
 
 def closest_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """The split that matches each transfer's amount best."""
-    graph = load_graph(spark, folder)
-    return matching.closest_combinations(graph.links, graph.limits)
+    return matching.closest_combinations(load_graph(spark, folder))
 
 
 def funding_combinations(spark: SparkSession, folder: str) -> DataFrame:

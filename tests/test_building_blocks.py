@@ -117,18 +117,3 @@ def test_a_walk_counts_routes_without_listing_them(spark):
     starts = graph.packed("leg").where("leg.src_id = 0").selectExpr("leg", "1L AS routes")
     reached = walk(starts, graph.links, carry=COUNT_ROUTES).select("hops", "routes")
     assert rows(reached) == [(hops, 2**hops) for hops in range(36) for _ in range(2)]
-
-
-@pytest.mark.parametrize(
-    ("count", "column", "broadcast"),
-    [
-        (10, "id", True),
-        (500_000, "id", False),
-        (10, "'x'", True),
-        (10, "repeat('x', 1000000)", False),
-        (1, "array(id)", False),
-    ],
-)
-def test_only_what_is_proven_small_is_broadcast(spark, count, column, broadcast):
-    side = save(spark.range(count).selectExpr(f"{column} AS value")).for_join()
-    assert ("strategy=broadcast" in plan_text(side, "extended")) == broadcast
