@@ -12,7 +12,7 @@ from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.skew import prefiltered
 from ledgertrail.scratch import save
 from ledgertrail.sources.batch_table import BatchTable, Days
-from ledgertrail.sources.ledger import usable_rows
+from ledgertrail.sources.ledger import usable_rows, with_utc_times
 
 # A voided transfer keeps its row with `present` false, so that neither a repeat of it nor an older
 # correction brings it back. `toggled` says whether the row's batch changed `present`.
@@ -51,7 +51,8 @@ class StoredLedger:
         and rows that name no usable transfer, are ignored. The latest `issued_at` decides, then
         the greatest `correction_id`, in whichever batch they come.
         """
-        relevant = corrections.where("change_kind IN ('add', 'void')").selectExpr(
+        changes = with_utc_times(corrections).where("change_kind IN ('add', 'void')")
+        relevant = changes.selectExpr(
             *TRANSFER_COLUMNS, "struct(issued_at, correction_id, change_kind = 'add' AS present) AS decision"
         )
         decisions = aggregate(usable_rows(relevant, keep=["decision"]), TRANSFER_COLUMNS, decision="max(decision)")

@@ -17,6 +17,7 @@ from ledgertrail.operators.skew import join_evenly, prefiltered
 from ledgertrail.operators.walk import walk
 from ledgertrail.scratch import checkpoint, save
 from ledgertrail.sources.batch_table import BatchTable, Days
+from ledgertrail.sources.ledger import with_utc_times
 
 # Epoch seconds before and after any time that a timestamp can hold.
 _BEGINNING, _END = -(2**50), 2**50
@@ -89,7 +90,7 @@ class WatchlistFlags(_TransferMonitor):
 
     def __init__(self, links: StoredLinks, path: str, watchlist: DataFrame):
         super().__init__(links, path, "hops INT")
-        self._watched = save(aggregate(watchlist, ["account_id AS src_id"], since="min(listed_at)"))
+        self._watched = save(aggregate(with_utc_times(watchlist), ["account_id AS src_id"], since="min(listed_at)"))
 
     def _update(self, number: int) -> None:
         most, window = self._limits.reach_hops, self._limits.window_seconds

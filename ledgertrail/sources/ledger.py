@@ -10,7 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from ledgertrail.functions.clock import utc_instant
 from ledgertrail.functions.parsing import read_account, read_amount, read_time
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 
@@ -72,6 +74,12 @@ def distinct_transfers(ledger: DataFrame) -> DataFrame:
     )
 
 
+def with_utc_times(table: DataFrame) -> DataFrame:
+    """Read every TIMESTAMP_NTZ column as UTC. Spark would compare it with other times in the session's zone."""
+    zoneless = [field.name for field in table.schema if isinstance(field.dataType, TimestampNTZType)]
+    return table.withColumns({name: F.expr(utc_instant(quoted)) for name, quoted in zip(zoneless, _quoted(zoneless))})
+
+
 def _typed(ledger: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Bind the first four columns by position, as `raw_src_id` and so on, and read each."""
     width = len(TRANSFER_COLUMNS)

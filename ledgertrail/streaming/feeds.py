@@ -18,7 +18,7 @@ from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.view import StoredView
 from ledgertrail.sources import json_lines
 from ledgertrail.sources.batch_table import BatchTable
-from ledgertrail.sources.ledger import FAULTY_ROW_SCHEMA, faulty_rows
+from ledgertrail.sources.ledger import FAULTY_ROW_SCHEMA, faulty_rows, with_utc_times
 
 BOOKING_SCHEMA = f"{TRANSFER_SCHEMA}, booked_at TIMESTAMP"
 
@@ -64,7 +64,8 @@ def feed_bookings(
         return timely, faulty_rows(timely, keep=["booked_at"]).unionByName(overdue)
 
     rejects = rejected_bookings(bookings.sparkSession, state_folder)
-    return _feed(bookings.select(*TRANSFER_COLUMNS, "booked_at"), split, ledger, rejects, views, state_folder)
+    stream = with_utc_times(bookings.select(*TRANSFER_COLUMNS, "booked_at"))
+    return _feed(stream, split, ledger, rejects, views, state_folder)
 
 
 def feed_json_lines(

@@ -86,7 +86,9 @@ def test_the_latest_correction_decides_in_whichever_batch_it_comes(spark, tmp_pa
         spark, (1, 20, "void", voided), (2, 20, "void", added), (3, 20, "add", added), (4, 30, "note", kept)
     )
     stored.correct(newer)
-    older = stored.correct(corrections(spark, (8, 10, "add", voided), (9, 10, "void", added)))
+    outdated = corrections(spark, (8, 10, "add", voided), (9, 10, "void", added))
+    without_zone = "TIMESTAMP_NTZ '1970-01-01 00:00:10' AS issued_at"
+    older = stored.correct(outdated.selectExpr("* EXCEPT (issued_at)", without_zone))
     repeated, rebooked = stored.correct(newer), stored.add(ledger(spark, [voided, kept]))
     assert rows(stored.read().select(*TRANSFER_COLUMNS, "correction_id")) == [(*kept, None), (*added, 3)]
     assert [stored.table.batches[number].added for number in (older, repeated, rebooked)] == [0, 0, 0]
