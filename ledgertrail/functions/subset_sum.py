@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgertrail.functions.arrays import let
+from ledgertrail.functions.arrays import add_up, let
 from ledgertrail.functions.rules import band_high, band_low, can_reach_band, under_band_high
 from ledgertrail.functions.transfer import cents, total_cents
 from ledgertrail.limits import Limits
@@ -53,7 +53,7 @@ def closeness(members: str, target: str) -> str:
 def _search_inputs(candidates: str, target: str, limits: Limits) -> str:
     amounts = f"{candidates}.deal_money"
     fitting = f"filter({amounts}, amount -> {under_band_high('amount', target, limits)})"
-    return f"struct({amounts} AS amounts, array_max({fitting}) AS largest, {target} AS target)"
+    return f"struct({amounts} AS amounts, sort_array({fitting}, false) AS descending, {target} AS target)"
 
 
 def _first_extensions(prefix: list[str], found_so_far: str, limits: Limits, backwards: bool) -> str:
@@ -85,11 +85,16 @@ def _all_extensions(prefix: list[str], limits: Limits, extend_matches: bool) ->
 
 
 def _next_positions(prefix: list[str], limits: Limits, backwards: bool = False) -> str:
-    """Where the next member can be. Nowhere, if not even the largest amounts would get the sum into the band."""
+    """Where the next member can be. Nowhere, if the smallest amount overshoots or the largest ones fall short."""
     first = f"{prefix[-1]} + 1" if prefix and not backwards else "0"
     last = f"{prefix[-1]} - 1" if prefix and backwards else "size(search.amounts) - 1"
-    greatest_sum = f"{_sum_at(prefix)} + {limits.most_members - len(prefix)}D * search.largest"
-    worth_trying = f"{first} <= {last} AND {can_reach_band(greatest_sum, 'search.target', limits)}"
+    least_sum = f"{_sum_at(prefix)} + try_element_at(search.descending, -1)"
+    greatest_sum = add_up(f"slice(search.descending, 1, {limits.most_members - len(prefix)})", start=_sum_at(prefix))
+    worth_trying = f"""
+        {first} <= {last}
+        AND {under_band_high(least_sum, "search.target", limits)}
+        AND {can_reach_band(greatest_sum, "search.target", limits)}
+    """
     return f"if({worth_trying}, sequence({first}, {last}), CAST(array() AS ARRAY<INT>))"
 
 

@@ -90,3 +90,10 @@ def test_closest_matches(search, candidates):
 
 def test_passed_on(links):
     assert rows(passed_on(links, LIMITS)) == in_order(row[:4] for row in brute_force.earliest_matches(FANS, LIMITS))
+
+
+def test_a_hopeless_list_is_not_searched(spark):
+    """Six of the largest amount would reach the band, but there is only one. Trying all sets would never end."""
+    limits = Limits(single_scale=0.01, combine_num=6)
+    transfers = [(1, 2, 0, 100_000), (2, 3, 900, 60_000), *((2, 3, second, 2000) for second in range(1, 490))]
+    assert rows(passed_on(graph_of(spark, transfers, limits).links, limits)) == []
