@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS, unpacked
 from ledgertrail.operators.chains import root_subgraphs
-from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.scenarios import scenario_legs
 from ledgertrail.operators.skew import join_evenly

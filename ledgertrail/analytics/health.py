@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate
 from ledgertrail.functions.clock import seconds_between, utc_date, utc_day_number
 from ledgertrail.functions.rules import above_floor, is_link
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.degrees import link_degrees
-from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph, accounts, find_near_links
 from ledgertrail.operators.scenarios import depth_shares
 from ledgertrail.operators.tracing import trace_scenarios

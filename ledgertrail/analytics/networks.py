@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate
 from ledgertrail.functions.rules import number
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, prefixed, unpacked
 from ledgertrail.operators.components import communities, connected_components, strong_components
-from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph, account_sides
 from ledgertrail.operators.skew import join_evenly, repeated_join
 from ledgertrail.operators.walk import walk

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.clock import utc_date
 from ledgertrail.functions.rules import above_floor, in_band
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, unpacked
-from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.matching import passed_on
 from ledgertrail.operators.skew import join_evenly

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertrail.operators.frames import aggregate
+from ledgertrail.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph, account_sides
 from ledgertrail.operators.walk import reversed_links, walk
 from ledgertrail.scratch import checkpoint

@@ -6,9 +6,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.clock import utc_date
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, TRANSFER_SCHEMA
-from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.skew import prefiltered
 from ledgertrail.scratch import save
 from ledgertrail.sources.batch_table import BatchTable, Days

@@ -6,13 +6,13 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import join_on
 from ledgertrail.functions.clock import utc_date
 from ledgertrail.functions.rules import is_link
 from ledgertrail.functions.transfer import PACKED, PACKED_TYPE, as_next, unpacked
 from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.view import StoredView
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
-from ledgertrail.operators.frames import join_on
 from ledgertrail.operators.graph import find_near_links
 from ledgertrail.sources.batch_table import BatchTable, Days
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.clock import period_no, shifted, utc_date
 from ledgertrail.functions.rules import above_floor
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS, TRANSFER_SCHEMA, unpacked
 from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.links import StoredLinks
 from ledgertrail.incremental.view import StoredView
-from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import account_sides
 from ledgertrail.operators.matching import earliest_matches
 from ledgertrail.operators.skew import join_evenly, prefiltered

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.clock import utc_text
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS, unpacked
 from ledgertrail.incremental.links import StoredLinks
 from ledgertrail.incremental.view import StoredView
-from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, trace_report
 from ledgertrail.operators.walk import reversed_links, walk

@@ -8,9 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 
+from ledgertrail.frames import aggregate
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.limits import Limits
-from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.tracing import trace_scenarios
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.arrays import add_up
 from ledgertrail.functions.clock import seconds_between
 from ledgertrail.functions.rules import above_floor, in_band
 from ledgertrail.functions.scenario import onward_legs
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, unpacked
-from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import TransferGraph, account_sides
 from ledgertrail.operators.matching import passed_on
 

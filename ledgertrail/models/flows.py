@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgertrail.analytics.cases import contested_transfers
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.transfer import PACKED, unpacked
 from ledgertrail.models.preparation import standardized
-from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.neighbours import nearest_neighbours
 from ledgertrail.scratch import checkpoint, save
 

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgertrail.frames import aggregate
 from ledgertrail.models.preparation import in_training_order, standardized
-from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph, account_sides
 from ledgertrail.scratch import checkpoint, save
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertrail.analytics.cases import contested_transfers, disputed_roots
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.rules import above_floor, number
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.models.features import account_features, flow_features
 from ledgertrail.models.preparation import in_training_order
-from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.tracing import trace_scenarios

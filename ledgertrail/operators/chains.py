@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, join_on, oversized_group, union_all
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS, packed, unpacked
-from ledgertrail.operators.frames import aggregate, join_on, oversized_group, union_all
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.walk import COUNT_ROUTES, walk
 from ledgertrail.scratch import save

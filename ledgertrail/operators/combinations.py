@@ -18,10 +18,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, join_on, union_all
 from ledgertrail.functions.rules import is_candidate
 from ledgertrail.functions.subset_sum import all_in_band, closest_in_band, first_in_band, searchable_in_row
 from ledgertrail.limits import Limits
-from ledgertrail.operators.frames import aggregate, join_on, union_all
 from ledgertrail.operators.long_lists import LongLists
 from ledgertrail.operators.running import gather_short_lists
 from ledgertrail.operators.skew import join_evenly

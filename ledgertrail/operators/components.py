@@ -11,8 +11,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, union_all
 from ledgertrail.functions.rules import number
-from ledgertrail.operators.frames import aggregate, union_all
 from ledgertrail.operators.skew import join_evenly, repeated_join
 from ledgertrail.scratch import Saved, checkpoint, save, save_table
 

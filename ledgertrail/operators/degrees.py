@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate
 from ledgertrail.functions.rules import above_floor, is_link, number
 from ledgertrail.limits import Limits
-from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph, find_near_links
 from ledgertrail.operators.running import OrderedGroups
 from ledgertrail.operators.skew import Crowding, join_evenly

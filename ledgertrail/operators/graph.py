@@ -9,10 +9,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate
 from ledgertrail.functions.rules import above_floor, in_band, is_large_enough, is_link, is_near_link
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
-from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.window_join import join_within_window
 from ledgertrail.scratch import Saved, checkpoint, save

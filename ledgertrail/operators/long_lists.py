@@ -10,11 +10,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, leaf_fields, union_all
 from ledgertrail.functions.rules import band_high, band_low, can_reach_band, in_band, under_band_high
 from ledgertrail.functions.subset_sum import closeness, closest_in_band
 from ledgertrail.functions.transfer import cents, total_cents
 from ledgertrail.limits import Limits
-from ledgertrail.operators.frames import aggregate, leaf_fields, union_all
 from ledgertrail.operators.running import OrderedGroups, number_rows
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import Saved, checkpoint, save, save_table, spread

@@ -6,13 +6,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import join_on, union_all
 from ledgertrail.functions.rules import above_floor, is_candidate, is_link, is_sizeable, under_band_high
 from ledgertrail.functions.scenario import root_arrival
 from ledgertrail.functions.transfer import as_next, unpacked
 from ledgertrail.limits import Limits
 from ledgertrail.operators.chains import onward_reach
 from ledgertrail.operators.combinations import CombinationSearch
-from ledgertrail.operators.frames import join_on, union_all
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.running import number_rows
 from ledgertrail.operators.window_join import join_within_window

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import join_on, union_all
 from ledgertrail.functions.rules import number
-from ledgertrail.operators.frames import join_on, union_all
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import save
 

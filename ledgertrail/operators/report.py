@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate
 from ledgertrail.functions.clock import utc_text
 from ledgertrail.functions.report_text import is_parsed, legs_text, parse_legs
 from ledgertrail.functions.scenario import onward_legs
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS, prefixed
-from ledgertrail.operators.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.tracing import trace_scenarios
 

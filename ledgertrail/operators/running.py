@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgertrail.frames import leaf_fields
 from ledgertrail.functions.arrays import sorted_distinct
-from ledgertrail.operators.frames import leaf_fields
 from ledgertrail.scratch import checkpoint
 
 # How the value handed over from earlier partitions joins the one within a partition.

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.arrays import add_up
 from ledgertrail.functions.clock import utc_date
 from ledgertrail.functions.scenario import onward_legs
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS, packed, prefixed, unpacked
-from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.scratch import checkpoint
 
 

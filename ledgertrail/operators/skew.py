@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.operators.frames import aggregate, join_on
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.scratch import Saved, checkpoint, save, spread
 
 SALTS = ("salt_left", "salt_right")

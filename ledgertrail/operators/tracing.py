@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, join_on, oversized_group, union_all
 from ledgertrail.functions.rules import can_reach_band, is_large_enough, under_band_high
 from ledgertrail.functions.scenario import (
     advance,
@@ -35,7 +36,6 @@ from ledgertrail.functions.subset_sum import searchable_in_row
 from ledgertrail.functions.transfer import PACKED, unpacked
 from ledgertrail.operators.chains import onward_reach, root_subgraphs
 from ledgertrail.operators.combinations import SHORT_LIST, CombinationSearch, onward_candidates
-from ledgertrail.operators.frames import aggregate, join_on, oversized_group, union_all
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.running import gather_short_lists, number_rows
 from ledgertrail.operators.skew import join_evenly
@@ -48,7 +48,7 @@ class TooManyScenarios(RuntimeError):
 
 @dataclass(frozen=True)
 class TraceSettings:
-    """How the work is divided. No result depends on these.
+    """How the work is divided, and when it is refused. None of these changes the rows of a result.
 
     Attributes:
         short_list: the longest reach, or list of candidates, that is kept in one row.

@@ -7,7 +7,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.operators.frames import aggregate, join_on, union_all
+from ledgertrail.frames import aggregate, join_on, union_all
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import checkpoint, save
 

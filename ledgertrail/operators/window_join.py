@@ -15,8 +15,8 @@ import math
 
 from pyspark.sql import DataFrame
 
+from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.clock import period_no, seconds_between
-from ledgertrail.operators.frames import aggregate, join_on
 from ledgertrail.operators.skew import SALTS, Crowding, crowded_keys, salt_columns
 from ledgertrail.scratch import Saved, save
 

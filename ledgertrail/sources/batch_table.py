@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgertrail.operators.frames import join_on
+from ledgertrail.frames import join_on
 from ledgertrail.scratch import observe
 from ledgertrail.sources.files import SharedFolder
 

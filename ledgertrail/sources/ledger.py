@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from ledgertrail.frames import aggregate
 from ledgertrail.functions.clock import utc_instant
 from ledgertrail.functions.parsing import read_account, read_amount, read_time
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
@@ -63,14 +64,12 @@ def require_usable(ledger: DataFrame) -> None:
 
 def distinct_transfers(ledger: DataFrame) -> DataFrame:
     """One row per transfer of a ledger with `booked_at`: how many rows it has, and their first and last booking."""
-    return (
-        usable_rows(ledger, keep=["booked_at"])
-        .groupBy(*TRANSFER_COLUMNS)
-        .agg(
-            F.expr("count(*) AS copies"),
-            F.expr("min(booked_at) AS first_booked"),
-            F.expr("max(booked_at) AS last_booked"),
-        )
+    return aggregate(
+        usable_rows(ledger, keep=["booked_at"]),
+        TRANSFER_COLUMNS,
+        copies="count(*)",
+        first_booked="min(booked_at)",
+        last_booked="max(booked_at)",
     )
 
 

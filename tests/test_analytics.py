@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from ledgertrail.analytics import fifo, health, networks, sketches
+from ledgertrail.analytics import fifo, funding, health, networks, sketches
 from ledgertrail.plans.definitions import definition
 from ledgertrail.plans.inputs import load_graph
 from ledgertrail.sources.tables import read_table
@@ -53,6 +53,14 @@ def test_risk_rank_matches_plain_iteration(spark, listed):
     assert_same_rows(rows(networks.account_risk_rank(ledger(spark, transfers), watchlist)), scores.items())
 
 
+def test_a_payment_is_traced_back_to_the_inflows_that_add_up_to_it(spark):
+    too_early, payment = (9, 3, -30_000, 4000), (3, 4, 100, 10_000)
+    transfers = [(0, 1, 10, 6100), (1, 3, 20, 6000), (2, 3, 30, 4000), too_early, payment]
+    funded = funding.trace_funding(graph_of(spark, transfers)).where("src_id = 3")
+    legs = ((0, *payment), (1, 2, 3, 30, 4000), (1, 1, 3, 20, 6000), (2, 0, 1, 10, 6100))
+    assert rows(funded) == [(*payment, 0, 1, 2, legs)]
+
+
 def test_communities_are_connected_modular_and_repeatable(sample_graph, sample_folder):
     edges = select(sample_folder, "src_id, dst_id", "relay_edge")
     community = dict(rows(networks.account_communities(sample_graph)))
