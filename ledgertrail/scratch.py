@@ -109,13 +109,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _measured(frame: DataFrame, figures: dict[str, str]) -> tuple[DataFrame, Observation]:
-    """Also observe an upper bound on the `bytes` of the rows. There is none if they hold arrays or maps."""
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, (BinaryType, StringType))]
-    width = 16 + sum(16 if field.name in texts else _width(field.dataType) for field in frame.schema)
-    row_bytes = " + ".join([f"double('{width}')", *(f"coalesce(octet_length(`{name}`), 0)" for name in texts)])
+    """Also observe an upper bound on the `bytes` of the rows. There is none if they hold maps or nested texts."""
+    row_bytes = " + ".join(["16D", *(_column_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)])
     return observe(frame, bytes=f"coalesce(sum({row_bytes}), 0)", **figures)
 
 
+def _column_bytes(column: str, data_type: DataType) -> str:
+    if isinstance(data_type, (BinaryType, StringType)):
+        return f"(16 + coalesce(octet_length({column}), 0))"
+    if isinstance(data_type, ArrayType):
+        return f"(greatest(size({column}), 0) + 3) * double('{_width(data_type.elementType) + 1}')"
+    return f"double('{_width(data_type)}')"
+
+
 def _width(data_type: DataType) -> float:
     if isinstance(data_type, StructType):
         return 16 + sum(_width(field.dataType) for field in data_type)

@@ -35,7 +35,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         (500_000, "id", False),
         (10, "'x'", True),
         (10, "repeat('x', 1000000)", False),
-        (1, "array(id)", False),
+        (1, "array(id)", True),
+        (10, "sequence(id, 100000)", False),
+        (1, "array(string(id))", False),
     ],
 )
 def test_only_what_is_proven_small_is_broadcast(spark, count, column, broadcast):
