@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, MapType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 8 * 2**20
@@ -118,7 +118,8 @@ def _column_bytes(column: str, data_type: DataType) -> str:
     if isinstance(data_type, (BinaryType, StringType)):
         return f"(16 + coalesce(octet_length({column}), 0))"
     if isinstance(data_type, ArrayType):
-        return f"(greatest(size({column}), 0) + 3) * double('{_width(data_type.elementType) + 1}')"
+        item = 4 if isinstance(data_type.elementType, IntegerType) else _width(data_type.elementType)
+        return f"(32 + greatest(size({column}), 1) * double('{item + 1 / 8}'))"
     return f"double('{_width(data_type)}')"
 
 
