@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         neighbours = edges.selectExpr(_BOTH_WAYS).selectExpr("source", "explode(array(source, target)) AS member")
         move = save(aggregate(neighbours, ["source AS vertex"], component=f"min_by(member, xxhash64(member, {step}))"))
-        moves.append(move.frame)
+        moves.append(move)
         moved = _with_ends(edges, move).selectExpr(*_BETWEEN_COMPONENTS)
         smaller = save_table(moved.where("source != target").distinct())
         if smaller.rows == 0:
@@ -78,7 +78,7 @@ def communities(edges: DataFrame) -> DataFrame:
     saved = save(weighted, total="sum(weight)")
     graph, total = saved.frame, number(saved.figures["total"] or 1)
     volumes = _volumes(graph, total)
-    moves = [volumes.frame.selectExpr("vertex", "vertex AS component")]
+    moves = [Saved(volumes.frame.selectExpr("vertex", "vertex AS component"), volumes.figures)]
     while True:
         move = save(_merges(graph, volumes, total), merged="count_if(vertex != component)")
         if move.figures["merged"] == 0:
@@ -87,7 +87,7 @@ def communities(edges: DataFrame) -> DataFrame:
         before, volumes = volumes.figures["modularity"], _volumes(graph, total)
         gain = volumes.figures["modularity"] - before
         if gain > 0:
-            moves.append(move.frame)
+            moves.append(move)
         if gain < _WORTHWHILE_GAIN:
             return _composed(moves)
 
@@ -101,13 +101,15 @@ def _with_ends(edges: DataFrame, vertices: Saved) -> DataFrame:
     return joined
 
 
-def _composed(moves: Sequence[DataFrame]) -> DataFrame:
+def _composed(moves: Sequence[Saved]) -> DataFrame:
     """Where the vertices of the first move end up. The small, late moves are joined first."""
     final = moves[-1]
     for move in reversed(moves[:-1]):
-        onward = move.join(final.selectExpr("vertex AS component", "component AS final"), "component", "left")
-        final = onward.selectExpr("vertex", "coalesce(final, component) AS component")
-    return checkpoint(final)
+        stored = final if final.is_small else save(final.frame)
+        ends = Saved(stored.frame.selectExpr("vertex AS component", "component AS final"), stored.figures)
+        onward = join_evenly(move.frame, ends, "component", how="left")
+        final = Saved(onward.selectExpr("vertex", "coalesce(final, component) AS component"), move.figures)
+    return checkpoint(final.frame)
 
 
 def _trimmed(edges: Saved) -> Saved:
@@ -165,5 +167,5 @@ def _merges(graph: DataFrame, volumes: Saved, total: str) -> DataFrame:
     picks = checkpoint(aggregate(options, ["source AS vertex"], pick=f"max_by(target, {attraction})"))
     pairs = aggregate(picks, ["least(vertex, pick) AS component", "greatest(vertex, pick) AS mate"], votes="count(*)")
     cores = pairs.where("votes = 2").selectExpr("explode(array(component, mate)) AS pick", "component")
-    merges = volumes.frame.join(picks.join(cores, "pick"), "vertex", "left")
+    merges = volumes.frame.join(join_evenly(picks, save(cores), "pick"), "vertex", "left")
     return merges.selectExpr("vertex", "coalesce(component, vertex) AS component")
