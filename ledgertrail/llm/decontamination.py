@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate, union_all
 from ledgertrail.llm.corpus import KEY, Corpus
-from ledgertrail.llm.spans import merged_spans
+from ledgertrail.llm.spans import SPANS, merged_spans
 from ledgertrail.llm.storage import store
 from ledgertrail.llm.words import ASCII_NON_ALPHANUMERIC, lower_case_words
 from ledgertrail.operators.skew import join_evenly
@@ -65,7 +65,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, winnowing: Wi
         corpus.joined(store(findings)),
         n_words=f"bigint(size({_WORDS}))",
         n_hit="coalesce(covered, 0L)",
-        hit_spans="coalesce(spans, array())",
+        hit_spans=SPANS,
         item_ids="coalesce(item_ids, array())",
         contaminated="covered IS NOT NULL",
     )

@@ -11,6 +11,7 @@ import numpy as np
 from ledgertrail.llm.batches import eight_byte_words, ranges, runs
 
 _PENDING = -1
+_FEW_SLOTS = 64
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -94,18 +95,31 @@ def _induced(symbols: np.ndarray, smaller: np.ndarray, sizes: np.ndarray, seeds:
 def _scan(order: np.ndarray, buckets: np.ndarray, heads: np.ndarray) -> None:
     """Walk `order` and append the predecessor of each suffix to its bucket, unless that is negative.
 
-    All slots up to the next pending one are final, so they are handled in one step.
+    All slots up to the next pending one are final, so they are handled in one step unless they are too few.
     """
     preceding = np.insert(buckets[:-1], 0, -1)
-    done, reach = 0, 256
+    views = [memoryview(array) for array in (order, preceding, heads)]
+    done, reach = 0, 4 * _FEW_SLOTS
     while done < len(order):
         ready = order[done : done + reach]
         if ready[gap := ready.argmin()] == _PENDING:
             ready = ready[:gap]
-        done, reach = done + len(ready), 2 * len(ready) + 256
-        targets = preceding[ready]
-        placed = targets.argsort(kind="stable")[np.count_nonzero(targets < 0) :]
-        targets = targets[placed].astype(np.intp)
-        slots = heads[targets] + np.arange(len(targets)) - targets.searchsorted(targets)
-        order[slots] = ready[placed] - 1
-        np.add.at(heads, targets, 1)
+        if len(ready) < _FEW_SLOTS:
+            _scan_one_by_one(*views, done, done + _FEW_SLOTS)
+        else:
+            targets = preceding[ready]
+            (inducing,) = (targets >= 0).nonzero()
+            placed = inducing[targets[inducing].argsort(kind="stable")]
+            targets = targets[placed].astype(np.intp)
+            slots = heads[targets] + np.arange(len(targets)) - targets.searchsorted(targets)
+            order[slots] = ready[placed] - 1
+            # Of several assignments to a bucket, the last one counts.
+            heads[targets] = slots + 1
+        done, reach = done + max(len(ready), _FEW_SLOTS), 2 * len(ready) + 4 * _FEW_SLOTS
+
+
+def _scan_one_by_one(order: memoryview, preceding: memoryview, heads: memoryview, start: int, stop: int) -> None:
+    for suffix in order[start:stop]:
+        if (bucket := preceding[suffix]) >= 0:
+            slot = heads[bucket]
+            order[slot], heads[bucket] = suffix - 1, slot + 1

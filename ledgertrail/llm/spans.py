@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame
 from ledgertrail.frames import aggregate
 from ledgertrail.llm.corpus import KEY
 
+# The spans of a row of `merged_spans` as an array of structs. It is empty where an outer join found no row.
+SPANS = "cast(coalesce(arrays_zip(starts, stops), array()) AS ARRAY<STRUCT<start: INT, stop: INT>>)"
+
 
 def merged_spans(spans: DataFrame) -> DataFrame:
-    """Per document, the maximal runs that its spans cover, as the sorted array `spans`, and their length `covered`."""
+    """Per document, the sorted `starts` and `stops` of the maximal runs in its spans, and the length `covered`.
+
+    Two arrays of numbers take a quarter of the room of one of structs.
+    """
     in_order = "PARTITION BY id, twin ORDER BY start, stop"
     reached = f"max(stop) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     opened = spans.selectExpr(*KEY, "start", "stop", f"if(start <= {reached}, NULL, start) AS opening")
     in_runs = opened.selectExpr(*KEY, f"max(opening) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS opening", "stop")
     maximal = aggregate(in_runs, [*KEY, "opening AS start"], stop="max(stop)")
-    return aggregate(maximal, KEY, spans="sort_array(collect_list(struct(start, stop)))", covered="sum(stop - start)")
+    bounds = {f"{end}s": f"sort_array(collect_list({end}))" for end in ("start", "stop")}
+    return aggregate(maximal, KEY, **bounds, covered="sum(stop - start)")

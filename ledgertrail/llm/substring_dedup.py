@@ -21,14 +21,14 @@ from ledgertrail.llm.batches import binary_array, flat_bytes, ranges, runs
 from ledgertrail.llm.corpus import KEY, KEY_SCHEMA, LAST_ID, Corpus
 from ledgertrail.llm.fragments import shared_fragments
 from ledgertrail.llm.induced_sorting import permuted_common_prefixes, suffix_array
-from ledgertrail.llm.spans import merged_spans
+from ledgertrail.llm.spans import SPANS, merged_spans
 from ledgertrail.llm.storage import store
 from ledgertrail.operators.skew import join_evenly
 
 _SPAN = [*KEY, "start", "stop"]
 # Strings may hold any bytes, and unlike binary values they can be joined in one step.
 _BETWEEN_SPANS = """binary(array_join(zip_with(
-    concat(array(0), spans.stop), concat(spans.start, array(length(data))),
+    concat(array(0), stops), concat(starts, array(length(data))),
     (start, stop) -> string(substring(data, start + 1, stop - start))
 ), ''))"""
 
@@ -78,8 +78,8 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
         corpus.joined(removals).selectExpr("*", "binary(coalesce(row.text, '')) AS data"),
         n_bytes="bigint(length(data))",
         n_removed="coalesce(covered, 0L)",
-        removed_spans="coalesce(spans, array())",
-        kept_bytes=f"if(spans IS NULL, data, {_BETWEEN_SPANS})",
+        removed_spans=SPANS,
+        kept_bytes=f"if(covered IS NULL, data, {_BETWEEN_SPANS})",
     )
 
 
