@@ -14,7 +14,8 @@ def fifo_attribution(transfers: DataFrame) -> DataFrame:
     """The `cents` that each incoming transfer shares with each outgoing one when the oldest funds are spent first.
 
     Accounts start empty. Within a second, money comes in before it goes out. What the balance
-    can't cover stays unattributed. Self-transfers and amounts under a cent are ignored.
+    can't cover stays unattributed. Self-transfers and amounts under a cent are ignored. A share
+    too large for 64 bits is null.
 
     No account's history is replayed in one task. Number the cents that an account receives: each
     inflow brings a span of them and each outflow spends a span, both given by running totals. The
@@ -32,7 +33,7 @@ def fifo_attribution(transfers: DataFrame) -> DataFrame:
         .selectExpr(
             *unpacked("brought.transfer"),
             *as_next("spent.transfer"),
-            "least(brought.end_cent, spent.end_cent) - first_cent AS cents",
+            "try_cast(least(brought.end_cent, spent.end_cent) - first_cent AS BIGINT) AS cents",
         )
     )
 

@@ -85,11 +85,19 @@ def _all_extensions(prefix: list[str], limits: Limits, extend_matches: bool) ->
 
 
 def _next_positions(prefix: list[str], limits: Limits, backwards: bool = False) -> str:
-    """Where the next member can be. Nowhere, if the smallest amount overshoots or the largest ones fall short."""
+    """Where the next member can be. Nowhere, if the smallest amount overshoots or the largest ones fall short.
+
+    Before any but the last member, only amounts count that are still ahead and that fit on top of the prefix.
+    """
     first = f"{prefix[-1]} + 1" if prefix and not backwards else "0"
     last = f"{prefix[-1]} - 1" if prefix and backwards else "size(search.amounts) - 1"
+    members_left, largest = limits.most_members - len(prefix), "search.descending"
+    if prefix and members_left > 1:
+        fits = under_band_high(f"{_sum_at(prefix)} + amount", "search.target", limits)
+        ahead = f"slice(search.amounts, {first} + 1, {last} - ({first}) + 1)"
+        largest = f"sort_array(filter({ahead}, amount -> {fits}), false)"
     least_sum = f"{_sum_at(prefix)} + try_element_at(search.descending, -1)"
-    greatest_sum = add_up(f"slice(search.descending, 1, {limits.most_members - len(prefix)})", start=_sum_at(prefix))
+    greatest_sum = add_up(f"slice({largest}, 1, {members_left})", start=_sum_at(prefix))
     worth_trying = f"""
         {first} <= {last}
         AND {under_band_high(least_sum, "search.target", limits)}

@@ -12,6 +12,8 @@ TRANSFER_SCHEMA = "src_id BIGINT, dst_id BIGINT, deal_time TIMESTAMP, deal_money
 PACKED = "struct(deal_time, src_id, dst_id, deal_money)"
 PACKED_TYPE = "STRUCT<deal_time: TIMESTAMP, src_id: BIGINT, dst_id: BIGINT, deal_money: DOUBLE>"
 
+_CENTS_TYPE = "DECIMAL(38, 0)"
+
 
 def packed(transfer: str) -> str:
     """Any struct that has a transfer's four fields, as a packed transfer."""
@@ -35,10 +37,11 @@ def as_next(transfer: str) -> list[str]:
 
 
 def cents(amount: str) -> str:
-    """An amount in whole hundredths."""
-    return f"CAST(round({amount} * 100) AS BIGINT)"
+    """An amount in whole hundredths, as a decimal that can hold any ledger's total. Beyond 1e24 it counts as that."""
+    return f"CAST(round(least(greatest({amount}, -1e24), 1e24) * 100) AS {_CENTS_TYPE})"
 
 
 def total_cents(transfers: str) -> str:
     """The sum of an array of transfers, each first rounded to whole hundredths."""
-    return f"aggregate({transfers}, 0L, (subtotal, part) -> subtotal + {cents('part.deal_money')})"
+    add = f"(subtotal, part) -> subtotal + {cents('part.deal_money')}"
+    return f"aggregate({transfers}, CAST(0 AS {_CENTS_TYPE}), {add})"

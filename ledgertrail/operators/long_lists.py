@@ -20,6 +20,7 @@ from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import Saved, checkpoint, save, save_table, spread
 
 _BLOCK = 1000
+_GRADES = 16
 _WIDENING = 4
 
 
@@ -40,7 +41,7 @@ class LongLists:
         `combine_count`-th match, so a list that is full of matches is read just a few times. Each
         pass extends more than the one before, so one with few takes a logarithmic number of passes.
         """
-        prefixes, breadth = self._single_members(limits), 1
+        prefixes, breadth = self._single_members(limits, backwards), 1
         while True:
             ranked = OrderedGroups(checkpoint(prefixes), ["arrival"], ["positions"]).running(
                 match_rank=("sum", "int(matched)"), open_rank=("sum", "int(NOT matched)")
@@ -99,28 +100,37 @@ class LongLists:
         numbered = number_rows(self._candidates, ["arrival"], ["candidate"], "candidate_no")
         return save(numbered.selectExpr("*", f"candidate_no DIV {_BLOCK} AS block"))
 
-    def _single_members(self, limits: Limits) -> DataFrame:
-        """Prefixes of one member. Each carries the bounds of its list, by which hopeless ones are dropped."""
+    def _single_members(self, limits: Limits, backwards: bool = False) -> DataFrame:
+        """Prefixes of one member. Each carries an outline of its list, by which hopeless ones are dropped.
+
+        The outline has a few `grades` of amount, each with the extremes of its amounts and positions.
+        """
         fitting = self._blocks.frame.where(under_band_high("candidate.deal_money", "target", limits))
-        bounds = aggregate(
+        grades = aggregate(
             fitting,
-            ["arrival"],
+            ["arrival", f"floor(candidate.deal_money / {band_high('target', limits)} * {_GRADES})"],
             smallest="min(candidate.deal_money)",
             largest="max(candidate.deal_money)",
+            first_no="min(candidate_no)",
             last_no="max(candidate_no)",
         )
+        bounds = aggregate(grades, ["arrival"], grades="collect_list(struct(smallest, largest, first_no, last_no))")
         singles = join_evenly(fitting, save(bounds), "arrival")
-        return _grown(singles.selectExpr("*", "array() AS positions", "array() AS members", "0D AS total"), limits)
+        empty = singles.selectExpr("*", "array() AS positions", "array() AS members", "0D AS total")
+        return _grown(empty, limits, backwards)
 
     def _extend(self, prefixes: DataFrame, limits: Limits, backwards: bool = False) -> DataFrame:
         """Add to each prefix each candidate after its last member, or `backwards` before it."""
-        previous = "element_at(positions, -1)"
-        first, last = ("0", f"({previous} - 1)") if backwards else (f"({previous} + 1)", "last_no")
-        probes = prefixes.where(f"{first} <= {last} AND {under_band_high('total + smallest', 'target', limits)}")
-        probes = probes.selectExpr("*", f"explode(sequence({first} DIV {_BLOCK}, {last} DIV {_BLOCK})) AS block")
+        first, last = "array_min(grades.first_no)", "array_max(grades.last_no)"
+        if backwards:
+            last = f"least({last}, element_at(positions, -1) - 1)"
+        else:
+            first = f"greatest({first}, element_at(positions, -1) + 1)"
+        probes = prefixes.where("size(grades) > 0").selectExpr("*", f"{first} AS first_no", f"{last} AS last_no")
+        probes = probes.selectExpr("*", f"explode(sequence(first_no DIV {_BLOCK}, last_no DIV {_BLOCK})) AS block")
         probes = spread(probes.drop("target"), self._blocks.rows, "arrival", "positions", "block")
         offers = join_evenly(probes, self._blocks, "arrival", "block")
-        return _grown(offers.where(f"candidate_no >= {first} AND candidate_no <= {last}"), limits)
+        return _grown(offers.where("candidate_no BETWEEN first_no AND last_no"), limits, backwards)
 
     def _completions(self, prefixes: DataFrame, gaps: Saved, limits: Limits) -> DataFrame:
         """The matches that are one member longer than a prefix, at least those within their arrival's `gap`.
@@ -130,11 +140,12 @@ class LongLists:
         widest_gap = cents(f"greatest(target, {band_high('target', limits)})")
         width = f"(coalesce(gap, {widest_gap} + {limits.most_members}) + 1)"
         missing = f"({cents('target')} - {total_cents('members')})"
+        shelf, offered = f"{missing} - pmod({missing}, {width})", cents("candidate.deal_money")
         probes = join_evenly(prefixes, gaps, "arrival").selectExpr(
-            *prefixes.columns, f"explode(sequence({missing} DIV {width} - 1, {missing} DIV {width} + 1)) AS shelf"
+            *prefixes.columns, f"explode(array({shelf} - {width}, {shelf}, {shelf} + {width})) AS shelf"
         )
         shelves = join_evenly(self._blocks.frame, gaps, "arrival").selectExpr(
-            "arrival", "candidate", "candidate_no", f"{cents('candidate.deal_money')} DIV {width} AS shelf"
+            "arrival", "candidate", "candidate_no", f"{offered} - pmod({offered}, {width}) AS shelf"
         )
         return (
             join_evenly(probes, save(shelves), "arrival", "shelf")
@@ -151,25 +162,33 @@ def _first_few(candidates: DataFrame, count: int, order: str, *subgroup: str) ->
     return ranked.where(f"place <= {count}").drop("place")
 
 
-def _grown(offers: DataFrame, limits: Limits) -> DataFrame:
-    """Add each row's `candidate` to its prefix, and keep the sets that are in the band or may still get there."""
+def _grown(offers: DataFrame, limits: Limits, backwards: bool) -> DataFrame:
+    """Add each row's `candidate` to its prefix, and keep the sets that are in the band or may still get there.
+
+    A set keeps only the grades that lie ahead and that fit on top of it. For its last member, they must complete it.
+    """
     members_left = f"({limits.most_members} - size(positions))"
-    promising = f"""
-        {members_left} > 0
-        AND {under_band_high("total + smallest", "target", limits)}
-        AND {can_reach_band(f"total + {members_left} * largest", "target", limits)}
+    usable = f"""
+        {"grade.first_no < candidate_no" if backwards else "grade.last_no > candidate_no"}
+        AND {under_band_high("total + grade.smallest", "target", limits)}
+        AND ({members_left} > 1 OR {can_reach_band("total + grade.largest", "target", limits)})
     """
+    promising = can_reach_band(f"total + {members_left} * array_max(grades.largest)", "target", limits)
     return (
         offers.selectExpr(
             "arrival",
             "target",
-            "smallest",
-            "largest",
-            "last_no",
+            "grades",
+            "candidate_no",
             "concat(positions, array(candidate_no)) AS positions",
             "concat(members, array(candidate)) AS members",
             "total + candidate.deal_money AS total",
         )
-        .selectExpr("*", f"total > {band_low('target', limits)} AS matched")
-        .where(f"{under_band_high('total', 'target', limits)} AND (matched OR {promising})")
+        .where(under_band_high("total", "target", limits))
+        .selectExpr(
+            "* EXCEPT (grades, candidate_no)",
+            f"filter(grades, grade -> {members_left} > 0 AND {usable}) AS grades",
+            f"total > {band_low('target', limits)} AS matched",
+        )
+        .where(f"matched OR {promising}")
     )

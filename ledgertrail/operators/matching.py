@@ -70,10 +70,13 @@ def earliest_matches(links: DataFrame, limits: Limits) -> DataFrame:
 
 
 def closest_combinations(graph: TransferGraph) -> DataFrame:
-    """Per transfer that is passed on, the followers whose sum is nearest its amount, one row each."""
+    """Per transfer that is passed on, the followers whose sum is nearest its amount, one row each.
+
+    A gap too large for 64 bits is null.
+    """
     best = CombinationSearch(graph.limits).closest(_fitting(_as_candidates(graph.large_only.links), graph.limits))
     return best.selectExpr("arrival", "gap_cents", "posexplode(members) AS (member_no, member)").selectExpr(
-        *unpacked("arrival"), "member_no", *as_next("member"), "gap_cents"
+        *unpacked("arrival"), "member_no", *as_next("member"), "try_cast(gap_cents AS BIGINT) AS gap_cents"
     )
 
 
