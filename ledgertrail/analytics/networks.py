@@ -10,19 +10,16 @@ from ledgertrail.functions.transfer import TRANSFER_COLUMNS, prefixed, unpacked
 from ledgertrail.operators.components import communities, connected_components, strong_components
 from ledgertrail.operators.graph import TransferGraph, account_sides
 from ledgertrail.operators.skew import join_evenly, repeated_join
-from ledgertrail.operators.walk import walk
+from ledgertrail.operators.walk import longest_routes
 from ledgertrail.scratch import checkpoint, save
 
 
 def longest_chains(graph: TransferGraph) -> DataFrame:
     """Per transfer, the longest chains that start and that end with it, and the last time ahead of it."""
-    # Walking against the links finds what lies ahead of a transfer, and along them what lies behind.
-    directions = "stack(2, next, transfer, true, transfer, next, false) AS (transfer, next, ahead)"
-    both_ways = graph.links.selectExpr(directions)
-    starts = aggregate(both_ways, ["ahead", "next AS leg"], last_time="max(transfer.deal_time)")
-    walked = walk(starts, both_ways, carry={"last_time": "max(last_time)"})
+    directions = "stack(2, transfer, next, true, next, transfer, false) AS (transfer, next, ahead)"
+    routes = longest_routes(graph.links.selectExpr(directions), "ahead")
     chains = graph.transfers.selectExpr("*", "true AS ahead", "1 AS length", "deal_time AS last_time").unionByName(
-        walked.selectExpr("leg.*", "ahead", "hops + 2 AS length", "last_time")
+        routes.selectExpr("leg.*", "ahead", "hops + 1 AS length", "last_time")
     )
     return aggregate(
         chains,

@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from ledgertrail.frames import aggregate, join_on, oversized_group, union_all
+from ledgertrail.frames import aggregate, union_all
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS, packed, unpacked
 from ledgertrail.operators.graph import TransferGraph
-from ledgertrail.operators.walk import COUNT_ROUTES, walk
+from ledgertrail.operators.skew import join_evenly
+from ledgertrail.operators.walk import COUNT_ROUTES, inner_links, walk
 from ledgertrail.scratch import save
 
-# Keeps an array in a result well inside the 2 GB that Spark allows a row.
-MOST_PER_ROW = 2_000_000
-
 _CHAIN_FOR_OUTPUT = f"transform(chain, step -> struct({', '.join(unpacked('step'))}))"
 
 
-class RowTooLarge(ValueError):
-    """A result row would have to hold too long an array. Arrays are never cut."""
-
-
 def onward_reach(graph: TransferGraph, roots: DataFrame | None = None) -> DataFrame:
     """Packed `root`, `leg` and `hops` for every number of links, from 1, in which a root gets to a leg.
 
@@ -31,7 +23,7 @@ def onward_reach(graph: TransferGraph, roots: DataFrame | None = None) -> DataFr
         return graph.packed("root").selectExpr("root", "root AS leg", "1 AS hops").where("false")
     first_hops = graph.links.selectExpr("transfer AS root", "next AS leg")
     if roots is not None:
-        first_hops = join_on(first_hops, roots.selectExpr(f"{PACKED} AS root"), "root", how="semi")
+        first_hops = join_evenly(first_hops, save(roots.selectExpr(f"{PACKED} AS root").distinct()), "root", how="semi")
     return walk(first_hops, graph.links, graph.limits.reach_hops - 1).selectExpr("root", "leg", "hops + 1 AS hops")
 
 
@@ -45,13 +37,12 @@ def root_subgraphs(graph: TransferGraph, roots: DataFrame | None = None) -> Data
     return itself.unionByName(aggregate(onward_reach(graph, roots), ["root", "leg"], hops="min(hops)"))
 
 
-def root_adjacency(subgraphs: DataFrame, most_per_row: int = MOST_PER_ROW) -> DataFrame:
+def root_adjacency(subgraphs: DataFrame) -> DataFrame:
     """Per root and sending account, the reachable transfers it sends, in tracing order.
 
     The array is the result, so it has to fit in a row. `root_subgraphs` gives the same data flat.
     """
     keys = [*unpacked("root"), "leg.src_id AS account_id"]
-    _require_room(subgraphs.where("hops > 0"), keys, most_per_row, "root_subgraphs")
     outgoing = f"transform(legs, leg -> struct({', '.join(unpacked('leg')[1:])}))"
     return aggregate(subgraphs, keys, legs="sort_array(collect_list(leg))").selectExpr(
         *TRANSFER_COLUMNS, "account_id", f"{outgoing} AS outgoing", "size(legs) AS out_count"
@@ -64,9 +55,10 @@ def transfer_chains(graph: TransferGraph) -> DataFrame:
     if graph.limits.max_depth > 1:
         longest = graph.links.selectExpr("array(transfer, next) AS chain")
         parts.append(longest)
+        later_hops = inner_links(graph.links)
         for _ in range(2, graph.limits.max_depth):
             ends = longest.selectExpr("chain", "element_at(chain, -1) AS transfer")
-            longer = save(join_on(ends, graph.links, "transfer").selectExpr("concat(chain, array(next)) AS chain"))
+            longer = save(join_evenly(ends, later_hops, "transfer").selectExpr("concat(chain, array(next)) AS chain"))
             if longer.rows == 0:
                 break
             longest = longer.frame
@@ -76,12 +68,11 @@ def transfer_chains(graph: TransferGraph) -> DataFrame:
     )
 
 
-def chains_by_root(chains: DataFrame, most_per_row: int = MOST_PER_ROW) -> DataFrame:
+def chains_by_root(chains: DataFrame) -> DataFrame:
     """One row per first transfer with its `chains`, sorted in tracing order, and their number.
 
     The array is the result, so it has to fit in a row. `transfer_chains` gives the same data flat.
     """
-    _require_room(chains.where("chain_length > 1"), TRANSFER_COLUMNS, most_per_row, "transfer_chains")
     sortable = chains.selectExpr(f"transform(chain, step -> {packed('step')}) AS chain")
     return aggregate(sortable, unpacked("chain[0]"), chains="sort_array(collect_list(chain))").selectExpr(
         *TRANSFER_COLUMNS,
@@ -108,9 +99,3 @@ def chains_by_account(graph: TransferGraph) -> DataFrame:
         longest_chain="max(length)",
         end_accounts="count(DISTINCT dst_id)",
     )
-
-
-def _require_room(items: DataFrame, keys: Sequence[str], most: int, alternative: str) -> None:
-    """Count before collecting, so that an impossible row is a clear error and not a lost executor."""
-    if excess := oversized_group(items, keys, most):
-        raise RowTooLarge(f"more than {most} items in the row for {excess}: use {alternative} instead")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate, join_on, union_all
 from ledgertrail.operators.skew import join_evenly
-from ledgertrail.scratch import checkpoint, save
+from ledgertrail.scratch import Saved, checkpoint, save, save_table
 
 COUNT_ROUTES = {"routes": "sum(routes)"}
 
@@ -63,7 +63,7 @@ def walk(
         if len(parts) == _MOST_PARTS:
             parts = [checkpoint(union_all(parts).hint("rebalance"))]
         if max_hops is None and hop == 1:
-            links = _inner_links(links, shared)
+            links = inner_links(links, *shared).frame
         moves = join_evenly(links, frontier.where(goes_on).renamed(leg="transfer"), "transfer", *shared)
         reached = aggregate(moves, [*labels, "next AS leg"], **carry, hops="min(hops) + 1")
         # The check reads all earlier hops. Making it at hops 4, 8, 16... at most doubles their number.
@@ -72,7 +72,42 @@ def walk(
             reached = join_on(reached, union_all(parts), *labels, "leg", how="anti")
 
 
-def _inner_links(links: DataFrame, labels: list[str]) -> DataFrame:
+def inner_links(links: DataFrame, *labels: str) -> Saved:
     """The few links that can be a second or later hop. Only they are worth reading again and again."""
-    entered = links.selectExpr("next AS transfer", *labels).distinct()
-    return checkpoint(join_on(links, entered, "transfer", *labels, how="semi"))
+    entered = save(links.selectExpr("next AS transfer", *labels).distinct())
+    return save(join_evenly(links, entered, "transfer", *labels, how="semi"))
+
+
+def longest_routes(links: DataFrame, *labels: str) -> DataFrame:
+    """Per labels and `leg` that a link leaves: the most `hops` on from it, and the `last_time` that it gets to.
+
+    Links become shortcuts that skip every transfer with only one way on that is still open, so an
+    unbranched stretch halves in each pass. A shortcut to a transfer with no open way is settled.
+    No pass adds a shortcut.
+    """
+    shortcuts = links.selectExpr(*labels, "transfer AS leg", "next", "1 AS hops", "next.deal_time AS last_time")
+    while (saved := save_table(shortcuts, open="count(next)")).figures["open"]:
+        beyond = aggregate(
+            saved.frame,
+            [*labels, "leg"],
+            ways="count(next)",
+            only_way="max(next)",
+            way_hops="max(hops) FILTER (WHERE next IS NOT NULL)",
+            known_hops="max(hops)",
+            known_time="max(last_time)",
+        )
+        met = join_evenly(
+            saved.frame.where("next IS NOT NULL"), save(beyond).renamed(leg="next"), *labels, "next", how="left"
+        )
+        settled_and_open = """stack(2,
+            NULL, hops + coalesce(known_hops, 0),
+            if(ways > 1, next, only_way), if(ways = 1, hops + way_hops, hops)
+        ) AS (next, hops)"""
+        longer = met.selectExpr(*labels, "leg", settled_and_open, "greatest(last_time, known_time) AS last_time")
+        shortcuts = aggregate(
+            longer.unionByName(saved.frame.where("next IS NULL")),
+            [*labels, "leg", "next"],
+            hops="max(hops)",
+            last_time="max(last_time)",
+        )
+    return saved.frame.drop("next")
