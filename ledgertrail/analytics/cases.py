@@ -42,13 +42,15 @@ def unmatched_disputes(transfers: DataFrame, disputes: DataFrame) -> DataFrame:
 def trace_disputes(graph: TransferGraph, disputes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The legs of every scenario of each dispute's transfer, and the disputes that match no transfer."""
     roots = disputed_roots(graph, disputes)
-    legs = join_on(contested_transfers(disputes), scenario_legs(trace_scenarios(graph, roots)), *TRANSFER_COLUMNS)
+    traced = save(scenario_legs(trace_scenarios(graph, roots)))
+    legs = join_evenly(contested_transfers(disputes), traced, *TRANSFER_COLUMNS)
     return legs.drop(*TRANSFER_COLUMNS), unmatched_disputes(roots, disputes)
 
 
 def converging_disputes(graph: TransferGraph, disputes: DataFrame) -> DataFrame:
     """Accounts that the disputed transfers of at least two senders could have reached."""
-    reach = root_subgraphs(graph, disputed_roots(graph, disputes))
+    roots = disputed_roots(graph, disputes)
+    reach = root_subgraphs(graph.around(roots), roots)
     return aggregate(
         aggregate(reach, ["leg.dst_id AS account_id", "root"], hops="min(hops)"),
         ["account_id"],
@@ -61,8 +63,9 @@ def converging_disputes(graph: TransferGraph, disputes: DataFrame) -> DataFrame:
 
 def upstream_sources(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
     """Per watched account, the senders from which a chain leads to it, with those chains' first transfers."""
-    starts = graph.received_by(watchlist).selectExpr("dst_id AS account_id", f"{PACKED} AS leg")
-    upstream = walk(starts, reversed_links(graph.links), graph.limits.reach_hops)
+    received = graph.received_by(watchlist)
+    starts = received.selectExpr("dst_id AS account_id", f"{PACKED} AS leg")
+    upstream = walk(starts, reversed_links(graph.around(received, backwards=True).links), graph.limits.reach_hops)
     return aggregate(
         aggregate(upstream, ["account_id", "leg"], hops="min(hops)"),
         ["account_id", "leg.src_id AS source_id"],
@@ -75,7 +78,8 @@ def upstream_sources(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
 def watchlist_connections(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
     """Ordered pairs of different cases such that a chain leads from an account of one to an account of the other."""
     listings = _listings(watchlist)
-    reach = checkpoint(root_subgraphs(graph, graph.sent_by(listings.frame)))
+    roots = graph.sent_by(listings.frame)
+    reach = checkpoint(root_subgraphs(graph.around(roots), roots))
     arrivals = reach.selectExpr("root", "hops", "leg.dst_id AS account_id", "leg.deal_time AS first_arrival")
     earliest = {"hops": "min(hops)", "first_arrival": "min(first_arrival)"}
     per_root = aggregate(join_evenly(arrivals, listings, "account_id"), ["root", "case_id AS to_case"], **earliest)
@@ -93,8 +97,9 @@ def case_reach(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
     """Per case, every account that a chain of any length from its accounts gets to, how directly and how early."""
     outflows = graph.transfers.selectExpr("src_id AS account_id", f"{PACKED} AS leg")
     starts = join_evenly(outflows, _listings(watchlist), "account_id").select("case_id", "leg")
+    links = graph.around(starts.select("leg.*").distinct(), any_depth=True).links
     return aggregate(
-        walk(starts, graph.links, skip_revisits=True),
+        walk(starts, links, skip_revisits=True),
         ["case_id", "leg.dst_id AS account_id"],
         shortest_chain="min(hops) + 1",
         first_arrival="min(leg.deal_time)",

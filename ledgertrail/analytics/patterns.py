@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.frames import aggregate, join_on
+from ledgertrail.frames import aggregate
 from ledgertrail.functions.clock import utc_date
 from ledgertrail.functions.rules import above_floor, in_band
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, unpacked
+from ledgertrail.operators.combinations import SHORT_LIST
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.matching import passed_on
+from ledgertrail.operators.shared_reach import SharedReach
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.walk import COUNT_ROUTES, reversed_links, walk
 from ledgertrail.scratch import checkpoint, save
@@ -29,11 +31,20 @@ def pass_through_accounts(graph: TransferGraph) -> DataFrame:
     ).selectExpr("*", "passed_money / received_money AS passed_share")
 
 
-def round_trips(graph: TransferGraph) -> DataFrame:
-    """Transfers that start chains which end the first time they are back at the sender."""
+def round_trips(graph: TransferGraph, fan_size: int = SHORT_LIST) -> DataFrame:
+    """Transfers that start chains which end the first time they are back at the sender.
+
+    If a transfer has more than `fan_size` followers, routes are counted only for the roots that are
+    first found to have a way back. That never changes the result.
+    """
     starts = graph.links.where(f"transfer.src_id != transfer.dst_id AND {graph.limits.reach_hops} > 0").selectExpr(
         "transfer AS root", "next AS leg", "1L AS routes"
     )
+    fans = save(aggregate(graph.links, ["transfer"], followers="count(*)").where(f"followers > {fan_size}"))
+    if fans.rows:
+        senders = save(starts.selectExpr("root", "root.src_id AS account_id").distinct())
+        returning = SharedReach(graph, senders, fans).legs_at(senders.frame, "dst_id").select("root").distinct()
+        starts = join_evenly(starts, save(returning), "root", how="semi")
     is_back = "leg.dst_id = root.src_id"
     reached = walk(starts, graph.links, graph.limits.reach_hops - 1, carry=COUNT_ROUTES, goes_on=f"NOT {is_back}")
     closings = aggregate(reached.where(is_back), ["root", "leg"], routes="sum(routes)", length="min(hops) + 2")
@@ -50,7 +61,9 @@ def round_trips(graph: TransferGraph) -> DataFrame:
 def scatter_gather(graph: TransferGraph) -> DataFrame:
     """Transfers whose funds reach one collector, two links later, through at least two intermediaries."""
     spreading = aggregate(graph.links, ["transfer"], several="min(next.dst_id) < max(next.dst_id)").where("several")
-    first_hops = join_on(graph.links, spreading, "transfer", how="semi").selectExpr("transfer AS root", "next AS leg")
+    first_hops = join_evenly(graph.links, save(spreading), "transfer", how="semi").selectExpr(
+        "transfer AS root", "next AS leg"
+    )
     return aggregate(
         walk(first_hops, graph.links, 1).where("hops = 1"),
         [*unpacked("root"), "leg.dst_id AS collector_id"],

@@ -24,6 +24,7 @@ from ledgertrail.functions.subset_sum import all_in_band, closest_in_band, first
 from ledgertrail.limits import Limits
 from ledgertrail.operators.long_lists import LongLists
 from ledgertrail.operators.running import gather_short_lists
+from ledgertrail.operators.shared_reach import SharedReach
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import checkpoint, save
 
@@ -32,17 +33,15 @@ SHORT_LIST = 500
 _SETS_PER_ROW = 200_000
 
 
-def onward_candidates(arrivals: DataFrame, subgraphs: DataFrame, limits: Limits) -> DataFrame:
+def onward_candidates(arrivals: DataFrame, reach: SharedReach, limits: Limits) -> DataFrame:
     """The transfers in a root's reach that an arrival may have funded.
 
     `arrivals` has distinct structs `arrival` of `root`, `account_id`, `anchor_time` and `total`.
     """
-    outgoing = subgraphs.selectExpr("root", "leg.src_id AS account_id", "leg AS candidate")
-    funds = save(arrivals.selectExpr("arrival", "arrival.root", "arrival.account_id"))
     return (
-        join_evenly(outgoing, funds, "root", "account_id")
-        .where(is_candidate("candidate", "arrival", limits))
-        .selectExpr("arrival", "arrival.total AS target", "candidate")
+        reach.legs_at(arrivals.selectExpr("arrival", "arrival.root", "arrival.account_id"), "src_id")
+        .where(is_candidate("leg", "arrival", limits))
+        .selectExpr("arrival", "arrival.total AS target", "leg AS candidate")
     )
 
 

@@ -9,13 +9,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.frames import aggregate
+from ledgertrail.frames import aggregate, join_on, union_all
 from ledgertrail.functions.rules import above_floor, in_band, is_large_enough, is_link, is_near_link
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
-from ledgertrail.operators.skew import join_evenly
+from ledgertrail.operators.skew import join_evenly, prefiltered
 from ledgertrail.operators.window_join import join_within_window
-from ledgertrail.scratch import Saved, checkpoint, save
+from ledgertrail.scratch import Saved, checkpoint, save, save_table
 from ledgertrail.sources.ledger import usable_rows
 
 
@@ -43,6 +43,28 @@ class TransferGraph:
             raise ValueError(f"{limits} allows links that {self.limits} doesn't")
         return TransferGraph(self.transfers, limits, self.near_links.where(is_near_link(limits)))
 
+    def around(self, starts: DataFrame, *, backwards: bool = False, any_depth: bool = False) -> TransferGraph:
+        """A graph with at least the links on chains that begin with some distinct transfers, or `backwards` end there.
+
+        They are found hop by hop, so a hub that these funds never get to costs nothing. A graph
+        that already has its links is returned as it is. `any_depth` goes on beyond `max_depth`.
+        """
+        if self._near_links is not None:
+            return self
+        near, far, shared = ("next", "transfer", "dst_id") if backwards else ("transfer", "next", "src_id")
+        account = f"{near}.{'src_id' if backwards else 'dst_id'} AS {shared}"
+        reached, visited, found = starts.selectExpr(f"{PACKED} AS {near}"), [], []
+        while not found or found[-1].rows and (any_depth or len(found) < self.limits.reach_hops):
+            frontier = save(reached.selectExpr(near, account))
+            visited.append(frontier.frame.select(near))
+            others = prefiltered(self.transfers, frontier, shared).selectExpr(f"{PACKED} AS {far}")
+            sides = (others, visited[-1]) if backwards else (visited[-1], others)
+            found.append(save_table(find_near_links(*sides, self.limits)))
+            ends = found[-1].frame.where(is_link(self.limits)).selectExpr(f"{far} AS {near}").distinct()
+            reached = join_on(ends, union_all(visited), near, how="anti")
+        figures = {name: sum(part.figures[name] for part in found) for name in ("rows", "bytes")}
+        return TransferGraph(self.transfers, self.limits, Saved(union_all(part.frame for part in found), figures))
+
     @cached_property
     def large_only(self) -> TransferGraph:
         """Only the transfers that can take part in a flow. They are the minority, so their links cost less."""
@@ -80,7 +102,8 @@ class TransferGraph:
     def find_relays(self) -> DataFrame:
         """The pairs in which `next`, above the floor and inside the window, passes on about the whole amount."""
         onward = self.packed("next").where(above_floor("next.deal_money", self.limits))
-        pairs = join_within_window(self.large_only.packed("transfer"), onward, self.limits.window_seconds)
+        band = (self.limits.min_scale, self.limits.max_scale)
+        pairs = join_within_window(self.large_only.packed("transfer"), onward, self.limits.window_seconds, shares=band)
         return pairs.where(in_band("next.deal_money", "transfer.deal_money", self.limits))
 
     def _with_listed(self, end: str, accounts: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ shuffle per turn would cost dozens of passes over the data, so roots take one of
   never computed, which matters at a hub, where countless small inflows link to one large sweep.
 - A root with a short reach carries that reach in its row, and array functions take many turns in
   one stage. If its scenarios become many, they continue as separate rows all over the cluster.
-- A root with a long reach leaves it in a table, and each turn finds its candidates by joins.
+- A root with a long reach leaves it in tables that it shares with other roots, and each turn finds
+  its candidates by joins.
 
 The last two share the rules in `functions.scenario`, and the route never changes the result.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -34,10 +36,10 @@ from ledgertrail.functions.scenario import (
 )
 from ledgertrail.functions.subset_sum import searchable_in_row
 from ledgertrail.functions.transfer import PACKED, unpacked
-from ledgertrail.operators.chains import onward_reach, root_subgraphs
 from ledgertrail.operators.combinations import SHORT_LIST, CombinationSearch, onward_candidates
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.running import gather_short_lists, number_rows
+from ledgertrail.operators.shared_reach import SharedReach
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import Saved, checkpoint, save, save_table, spread
 
@@ -88,7 +90,10 @@ def trace_scenarios(
     large = is_large_enough("root.deal_money", graph.limits)
     chosen = (graph.transfers if roots is None else roots).selectExpr(f"{PACKED} AS root")
     # An audit tells a terminal from an unexplained arrival even for small roots, and needs their links for that.
-    trace = _Trace(graph if audit else graph.large_only, audit, settings)
+    scope = graph if audit else graph.large_only
+    if roots is not None:
+        scope = scope.around(roots if audit else roots.where(is_large_enough("deal_money", graph.limits)))
+    trace = _Trace(scope, audit, settings)
     traced = trace.run(chosen.where(large), narrowed=roots is not None)
     return traced.unionByName(trace.untraced(chosen.where(f"NOT {large}")))
 
@@ -112,26 +117,40 @@ class _Trace:
         complete = families.where("NOT open").selectExpr(
             "root", "size(family) AS scenario_count", "posexplode(family) AS (scenario_no, scenario)"
         )
-        parts = [self.untraced(join_on(chosen, families, "root", how="anti")), self._unnested(complete)]
+        parts = [self.untraced(join_on(chosen, families.select("root"), "root", how="anti")), self._unnested(complete)]
         if first_pass.figures["short"]:
             parts.append(self._finish_in_rows(_split(families.where("open AND reach IS NOT NULL"))))
         if first_pass.figures["long"]:
             parts.append(self._finish_by_joins(_split(families.where("open AND reach IS NULL"))))
         return union_all(parts)
 
+    @cached_property
+    def _offers(self) -> Saved:
+        """Per `transfer`, the number of its `followers` and the sum of those that aren't too large for it."""
+        fits = under_band_high("next.deal_money", "transfer.deal_money", self.graph.limits)
+        totals = {"followers": "count(*)", "offered": f"sum(next.deal_money) FILTER (WHERE {fits})"}
+        return save(aggregate(self.graph.near_links.frame, ["transfer"], **totals), widest="max(followers)")
+
+    @cached_property
+    def _fans(self) -> Saved | None:
+        most, widest = self.settings.short_list, self._offers.figures["widest"] or 0
+        return save(self._offers.frame.where(f"followers > {most}")) if widest > most else None
+
     def _openings(self, chosen: DataFrame, narrowed: bool) -> DataFrame:
         """The first `scenario` of each `root` that may have been passed on, with its `reach` if that is short."""
         limits = self.graph.limits
-        fitting = self.graph.near_links.frame.where(under_band_high("next.deal_money", "transfer.deal_money", limits))
-        offers = aggregate(fitting, ["transfer AS root"], offered="sum(next.deal_money)")
-        promising = offers.where(can_reach_band("offered", "root.deal_money", limits)).select("root")
-        if narrowed:
-            promising = join_on(promising, chosen, "root", how="semi")
         # A self-transfer can be its own candidate, so it takes turns even if nothing follows it.
-        circular = chosen.where("root.src_id = root.dst_id")
-        reached = onward_reach(self.graph, promising.union(circular).select("root.*")).select("root", "leg")
+        circular, adds_up = "root.src_id = root.dst_id", can_reach_band("offered", "root.deal_money", limits)
+        promising = self._offers.renamed(transfer="root").where(f"{adds_up} OR {circular}")
+        if narrowed:
+            promising = save(join_on(promising.frame, chosen, "root", how="semi"))
+        reach = SharedReach(self.graph, promising, self._fans)
         most = searchable_in_row(self.settings.short_list, limits)
-        lists = gather_short_lists(reached.union(circular.selectExpr("root", "root")), ["root"], "leg", "reach", most)
+        legs = reach.own.select("root", "leg").union(chosen.where(circular).selectExpr("root", "root"))
+        lists = gather_short_lists(legs, ["root"], "leg", "reach", most)
+        if self._fans is not None:
+            gated = reach.gates.frame.selectExpr("root", "true AS gated").distinct()
+            lists = join_on(lists, gated, "root", how="left").selectExpr("root", "if(gated, NULL, reach) AS reach")
         account_type = self.graph.transfers.schema["src_id"].dataType.simpleString()
         return lists.selectExpr("*", f"{opening('root', account_type, self.audit)} AS scenario")
 
@@ -152,7 +171,7 @@ class _Trace:
 
     def _finish_by_joins(self, scenarios: DataFrame) -> DataFrame:
         """Finish scenarios of roots whose reach is too long for a row, one turn per pass."""
-        subgraphs = checkpoint(root_subgraphs(self.graph, scenarios.select("root.*")))
+        reach = SharedReach(self.graph, save(scenarios.select("root")), self._fans)
         search = CombinationSearch(self.graph.limits, self.settings.short_list)
         funds = "struct(root, next.account_id AS account_id, next.anchor_time AS anchor_time, next.total AS total)"
         forked = forks("scenario", "next", "combinations IS NOT NULL", "combinations", self.audit)
@@ -161,8 +180,9 @@ class _Trace:
             turns = checkpoint(waiting.frame.selectExpr("root", "scenario", f"{next_arrival('scenario')} AS next"))
             turns = turns.selectExpr("*", f"{funds} AS arrival")
             # Sibling scenarios often hold the same arrival, which is searched only once.
-            found = search.first(onward_candidates(turns.select("arrival").distinct(), subgraphs, self.graph.limits))
-            return join_on(turns, found, "arrival", how="left").selectExpr("root", f"explode({forked}) AS scenario")
+            found = search.first(onward_candidates(turns.select("arrival").distinct(), reach, self.graph.limits))
+            answered = join_evenly(turns, save(found), "arrival", how="left")
+            return answered.selectExpr("root", f"explode({forked}) AS scenario")
 
         return self._finish(scenarios, take_turn)
 
@@ -188,13 +208,14 @@ class _Trace:
         if most is None or at_most_per_root <= most:
             return
         if excess := oversized_group(union_all(part.select("root") for part in scenarios), unpacked("root"), most):
-            raise TooManyScenarios(f"more than {most} scenarios for {excess}: tighten the limits or raise the guard")
+            raise TooManyScenarios(f"more than {most} scenarios for {excess}: tighten limits or set most_scenarios")
 
     def untraced(self, roots: DataFrame) -> DataFrame:
         """The only scenario of roots that have no combination. Its constants let Spark skip it for many filters."""
         columns = ["0 AS scenario_no", "1 AS scenario_count", "0 AS depth", f"array({as_leg('root', '0')}) AS legs"]
         if self.audit:
-            followed = self.graph.links.selectExpr("transfer AS root", "true AS followed").distinct()
+            links = self.graph.links.where(f"{self.graph.limits.reach_hops} > 0")
+            followed = links.selectExpr("transfer AS root", "true AS followed").distinct()
             roots = join_on(roots, followed, "root", how="left")
             record = arrival_record(root_arrival("root"), "followed IS NOT NULL", matched="false", audit=True)
             columns += ["1 AS turns", f"array({record}) AS arrivals"]

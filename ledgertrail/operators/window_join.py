@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.clock import period_no, seconds_between
+from ledgertrail.functions.rules import number
 from ledgertrail.operators.skew import SALTS, Crowding, crowded_keys, salt_columns
 from ledgertrail.scratch import Saved, save
 
 _CELL = ["cell_account", "cell_period"]
 _SLICES = ["slice_left", "slice_right"]
 _SLICES_PER_WINDOW = 32
+_AMOUNT_RATIO_PER_SLICE = 1.5
 
 
 def join_within_window(
@@ -31,6 +33,7 @@ def join_within_window(
     window_seconds: int,
     *,
     inclusive: bool = False,
+    shares: tuple[float, float] | None = None,
     crowding: Crowding = Crowding(),
 ) -> DataFrame:
     """All pairs where `next` leaves the receiver of `transfer` strictly later and inside the window.
@@ -39,6 +42,8 @@ def join_within_window(
         incoming: rows with a packed `transfer`. Other columns are kept.
         outgoing: rows with a packed `next`. Other columns are kept.
         inclusive: whether a wait of exactly `window_seconds` counts.
+        shares: the least and the greatest share of `transfer` for which `next` is of interest. Crowded
+            cells are then also sliced by amount, and most of their other pairs are left out.
 
     Both inputs are read more than once, so they should be stored or cheap.
     """
@@ -51,7 +56,7 @@ def join_within_window(
         cells = crowded.for_join()
         quiet = join_on(left.join(cells, _CELL, "anti"), right.join(cells, _CELL, "anti"), *_CELL)
         busy_left, busy_right = left.join(cells, _CELL, "semi"), right.join(cells, _CELL, "semi")
-        busy = _join_in_blocks(busy_left, busy_right, window_seconds, crowding)
+        busy = _join_in_blocks(busy_left, busy_right, window_seconds, shares, crowding)
         pairs = quiet.selectExpr(*columns).union(busy.selectExpr(*columns))
     wait = seconds_between("transfer.deal_time", "next.deal_time")
     return pairs.where(f"{wait} > 0 AND {wait} {'<=' if inclusive else '<'} {window_seconds}L")
@@ -71,14 +76,25 @@ def _in_cells(incoming: DataFrame, outgoing: DataFrame, window_seconds: int) ->
     )
 
 
-def _join_in_blocks(left: DataFrame, right: DataFrame, window_seconds: int, crowding: Crowding) -> DataFrame:
-    width = math.ceil(window_seconds / _SLICES_PER_WINDOW)
-    left = left.selectExpr("*", f"{period_no('transfer.deal_time', width)} AS slice_left")
-    right = right.selectExpr("*", f"{period_no('next.deal_time', width)} AS slice_right")
+def _join_in_blocks(
+    left: DataFrame, right: DataFrame, window_seconds: int, shares: tuple[float, float] | None, crowding: Crowding
+) -> DataFrame:
+    def slice_of(transfer: str) -> str:
+        moment = period_no(f"{transfer}.deal_time", math.ceil(window_seconds / _SLICES_PER_WINDOW))
+        grade = f"floor(log({_AMOUNT_RATIO_PER_SLICE}, {transfer}.deal_money))"
+        return f"xxhash64({moment}, {grade})" if shares else moment
+
+    left = left.selectExpr("*", f"{slice_of('transfer')} AS slice_left")
+    right = right.selectExpr("*", f"{slice_of('next')} AS slice_right")
+    amounts_meet = "true"
+    if shares:
+        low, high = map(number, shares)
+        amounts_meet = f"largest_right >= smallest_left * {low} AND smallest_right <= largest_left * {high}"
     blocks = save(
-        _slice_extents(left, "left", "transfer.deal_time", crowding)
-        .join(_slice_extents(right, "right", "next.deal_time", crowding), _CELL)
+        _slice_extents(left, "left", "transfer", crowding)
+        .join(_slice_extents(right, "right", "next", crowding), _CELL)
         .where(f"last_right > first_left AND {seconds_between('last_left', 'first_right')} <= {window_seconds}L")
+        .where(amounts_meet)
         .select(*_CELL, *_SLICES, "salts_left", "salts_right")
     ).for_join()
     left = left.join(blocks, [*_CELL, "slice_left"]).selectExpr(
@@ -91,6 +107,12 @@ def _join_in_blocks(left: DataFrame, right: DataFrame, window_seconds: int, crow
     return left.join(right.hint("merge"), [*_CELL, *_SLICES, *SALTS])
 
 
-def _slice_extents(rows: DataFrame, side: str, time: str, crowding: Crowding) -> DataFrame:
-    extent = {"first": f"min({time})", "last": f"max({time})", "salts": crowding.salts("count(*)")}
+def _slice_extents(rows: DataFrame, side: str, transfer: str, crowding: Crowding) -> DataFrame:
+    extent = {
+        "first": f"min({transfer}.deal_time)",
+        "last": f"max({transfer}.deal_time)",
+        "smallest": f"min({transfer}.deal_money)",
+        "largest": f"max({transfer}.deal_money)",
+        "salts": crowding.salts("count(*)"),
+    }
     return aggregate(rows, [*_CELL, f"slice_{side}"], **{f"{name}_{side}": sql for name, sql in extent.items()})

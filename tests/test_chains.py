@@ -38,12 +38,11 @@ def test_chains_are_grouped_under_their_first_transfer(spark):
     assert rows(from_two) == [(((3,), (3, 5), (3, 5, 7), (3, 5, 7, 2)),), (((8,), (8, 9)),)]
 
 
-def test_an_array_that_would_not_fit_is_an_error(spark):
-    graph = graph_of(spark, [(1, 2, 0, 5000), *((2, 3, second, 5000) for second in range(1, 4))])
-    with pytest.raises(chains.RowTooLarge, match="transfer_chains"):
-        chains.chains_by_root(chains.transfer_chains(graph), most_per_row=2)
-    with pytest.raises(chains.RowTooLarge, match="root_subgraphs"):
-        chains.root_adjacency(chains.root_subgraphs(graph), most_per_row=2)
+def test_a_root_with_very_many_followers_gets_them_all(spark, nothing_is_small):
+    salaries = [(3, -employee, 20, 5000) for employee in range(20_000)]
+    graph = graph_of(spark, [(1, 2, 0, 5000), (2, 3, 10, 5000), *salaries])
+    assert rows(chains.chains_by_root(chains.transfer_chains(graph)).selectExpr("max(size(chains))")) == [(20_002,)]
+    assert rows(chains.root_adjacency(chains.root_subgraphs(graph)).selectExpr("max(size(outgoing))")) == [(20_000,)]
 
 
 @pytest.mark.parametrize("max_depth", [1, 2, 7])
@@ -69,3 +68,4 @@ def test_counts_agree_with_the_listed_chains(spark, max_depth):
         if len(chain) > 1 and chain[-1].dst == chain[0].src and all(step.dst != chain[0].src for step in chain[:-1])
     )
     assert [row[:5] for row in rows(round_trips(graph))] == in_order((*root, len(own)) for root, own in trips)
+    assert rows(round_trips(graph, fan_size=1)) == rows(round_trips(graph))

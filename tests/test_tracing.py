@@ -9,6 +9,7 @@ import pytest
 
 from ledgertrail import Limits, TooManyScenarios, TraceSettings, trace_scenarios
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
+from ledgertrail.operators.arrivals import terminal_arrivals, unexplained_arrivals
 from tests.support import brute_force
 from tests.support.ledgers import graph_of, tangled_transfers
 from tests.support.results import in_order, rows
@@ -202,3 +203,10 @@ def test_too_many_scenarios_raise_instead_of_being_cut(spark, per_row):
     ladder = [(0, 1, 0, 5000)] + [(step, step + 1, 10 * step + copy, 5000) for step in range(1, 5) for copy in range(3)]
     with pytest.raises(TooManyScenarios, match="more than 80"):
         trace_scenarios(graph_of(spark, ladder), settings=TraceSettings(scenarios_per_row=per_row, most_scenarios=80))
+
+
+def test_without_any_reach_every_root_is_a_terminal(spark):
+    transfers = [(1, 2, 0, 5000), (2, 3, 5, 5000)]
+    scenarios = trace_scenarios(graph_of(spark, transfers, Limits(max_depth=1)), audit=True)
+    assert [row[:4] for row in rows(terminal_arrivals(scenarios))] == transfers
+    assert rows(unexplained_arrivals(scenarios)) == []
