@@ -9,27 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.report import format_scenarios
-from ledgertrail.operators.tracing import trace_scenarios
+from ledgertrail.operators.tracing import TraceSettings, trace_scenarios
 from ledgertrail.scratch import checkpoint
 from ledgertrail.sources.catalog import append_log, require_table, write_report
-from ledgertrail.sources.ledger import usable_rows
+from ledgertrail.sources.ledger import split_ledger
 
 
-def report_by_day(ledger: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """For each `partition_dt`, the report that its rows give alone, with `partition_dt` as last column.
+def _report_by_day(transfers: DataFrame, limits: Limits, settings: TraceSettings) -> DataFrame:
+    """For each `partition_dt`, the report that its stored transfers give alone, with `partition_dt` as last column.
 
     An account counts as a different one in each partition. Nothing can link across partitions
     then, and any number of days share one pass.
     """
-    transfers = usable_rows(ledger, keep=["partition_dt"]).distinct()
-    separated = checkpoint(transfers).selectExpr(
+    separated = transfers.selectExpr(
         "struct(src_id AS id, partition_dt) AS src_id",
         "struct(dst_id AS id, partition_dt) AS dst_id",
         "deal_time",
         "deal_money",
     )
     leg = "struct(leg.level, leg.src_id.id AS src_id, leg.dst_id.id AS dst_id, leg.deal_time, leg.deal_money)"
-    scenarios = trace_scenarios(TransferGraph(separated, limits)).selectExpr(
+    scenarios = trace_scenarios(TransferGraph(separated, limits), settings=settings).selectExpr(
         "src_id.partition_dt",
         "src_id.id AS src_id",
         "dst_id.id AS dst_id",
@@ -40,20 +39,34 @@ def report_by_day(ledger: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFra
 
 
 def run_days(
-    spark: SparkSession, ledger_table: str, result_table: str, days: Sequence[int], limits: Limits = DEFAULT_LIMITS
+    spark: SparkSession,
+    ledger_table: str,
+    result_table: str,
+    days: Sequence[int],
+    limits: Limits = DEFAULT_LIMITS,
+    *,
+    rejects_table: str | None = None,
+    settings: TraceSettings = TraceSettings(),
 ) -> None:
     """Append the reports of some days, reading only their partitions of `ledger_table`.
 
-    `result_table` has the report's seven columns and then `partition_dt`. Rows that an earlier,
-    perhaps stopped, run has written for these days are not written again.
+    `result_table` has the report's seven columns and then `partition_dt`. Unusable rows go with
+    their day to `rejects_table`, by default the result table's name followed by `_rejected_rows`.
+    Rows that an earlier, perhaps stopped, run has written for these days are not written again.
     """
     require_table(spark, result_table)
     chosen = f"partition_dt IN ({', '.join(str(int(day)) for day in days)})"
-    report = report_by_day(spark.table(ledger_table).where(chosen), limits)
-    written = spark.table(result_table).where(chosen)
-    if not written.isEmpty():
-        report = checkpoint(report.exceptAll(written))
+    rejects_table = rejects_table or f"{result_table}_rejected_rows"
+
+    def unwritten(rows: DataFrame, table: str) -> DataFrame:
+        if not spark.catalog.tableExists(table) or (written := spark.table(table).where(chosen)).isEmpty():
+            return rows
+        return checkpoint(rows.exceptAll(written))
+
+    transfers, faulty = split_ledger(spark.table(ledger_table).where(chosen), keep=["partition_dt"])
+    report = unwritten(_report_by_day(transfers, limits, settings), result_table)
     write_report(report.hint("rebalance", "partition_dt"), result_table)
+    append_log(unwritten(faulty, rejects_table), rejects_table)
 
 
 def backfill(
@@ -63,12 +76,15 @@ def backfill(
     limits: Limits = DEFAULT_LIMITS,
     *,
     progress_table: str | None = None,
-    days_per_run: int = 31,
+    rejects_table: str | None = None,
+    days_per_run: int = 1,
+    settings: TraceSettings = TraceSettings(),
 ) -> list[int]:
     """Run every day of a table partitioned by `partition_dt` that isn't done yet, and return those days.
 
     A day is noted in `progress_table`, by default the result table's name followed by
-    `_days_done`, once its report is complete. After a stop, call this again.
+    `_days_done`, once its report is complete. After a stop, call this again. More `days_per_run`
+    share the fixed cost of a run among small days, but a stop then repeats all of them.
     """
     require_table(spark, result_table)
     progress_table = progress_table or f"{result_table}_days_done"
@@ -79,6 +95,6 @@ def backfill(
     missing = sorted(row.partition_dt for row in days.dropna().distinct().collect())
     for start in range(0, len(missing), days_per_run):
         group = missing[start : start + days_per_run]
-        run_days(spark, ledger_table, result_table, group, limits)
+        run_days(spark, ledger_table, result_table, group, limits, rejects_table=rejects_table, settings=settings)
         append_log(spark.sql("SELECT explode(:days) AS partition_dt", args={"days": group}), progress_table)
     return missing

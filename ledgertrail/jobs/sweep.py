@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
@@ -12,10 +13,10 @@ from ledgertrail.frames import aggregate
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.limits import Limits
 from ledgertrail.operators.graph import TransferGraph
-from ledgertrail.operators.tracing import trace_scenarios
-
-MOST_PROFILES = 1000
+from ledgertrail.operators.tracing import TraceSettings, trace_scenarios
 
+# So many profiles share their links, which are released before the next ones are made.
+_PROFILES_PER_GROUP = 100
 _SCHEMA = (
     "profile_name STRING, valid BOOLEAN, report_rows BIGINT, traced_roots BIGINT, ambiguous_roots BIGINT, "
     "most_scenarios INT, deepest INT"
@@ -25,7 +26,9 @@ _NO_FIGURES = (None,) * 5
 _log = logging.getLogger(__name__)
 
 
-def limit_sweep(transfers: DataFrame, profiles: DataFrame, traces_at_once: int = 4) -> DataFrame:
+def limit_sweep(
+    transfers: DataFrame, profiles: DataFrame, traces_at_once: int = 4, *, settings: TraceSettings = TraceSettings()
+) -> DataFrame:
     """Per profile, how large its report is and how much it explains.
 
     Args:
@@ -34,18 +37,15 @@ def limit_sweep(transfers: DataFrame, profiles: DataFrame, traces_at_once: int =
             invalid one is logged, gets `valid` false and no figures, and doesn't stop the others.
     """
     spark = transfers.sparkSession
-    rows = profiles.take(MOST_PROFILES + 1)
-    if len(rows) > MOST_PROFILES:
-        raise ValueError(f"a sweep takes at most {MOST_PROFILES} profiles")
-    named = [(row.profile_name, _limits(row)) for row in rows]
-    graphs = _graphs(transfers, {limits for _, limits in named if limits is not None})
-    root_count = transfers.count()
-    measure = inheritable_thread_target(spark)(lambda graph: _figures(graph, root_count))
-    with ThreadPoolExecutor(traces_at_once) as pool:
-        figures = dict(zip((graph.limits for graph in graphs), pool.map(measure, graphs)))
-    return spark.createDataFrame(
-        [(name, limits is not None, *figures.get(limits, _NO_FIGURES)) for name, limits in named], _SCHEMA
-    )
+    root_count, results = transfers.count(), []
+    measure = inheritable_thread_target(spark)(lambda graph: _figures(graph, root_count, settings))
+    for group in batched(profiles.toLocalIterator(), _PROFILES_PER_GROUP):
+        named = [(row.profile_name, _limits(row)) for row in group]
+        graphs = _graphs(transfers, {limits for _, limits in named if limits is not None})
+        with ThreadPoolExecutor(traces_at_once) as pool:
+            figures = dict(zip((graph.limits for graph in graphs), pool.map(measure, graphs)))
+        results += [(name, limits is not None, *figures.get(limits, _NO_FIGURES)) for name, limits in named]
+    return spark.createDataFrame(results, _SCHEMA)
 
 
 def _limits(profile: Row) -> Limits | None:
@@ -65,9 +65,9 @@ def _graphs(transfers: DataFrame, settings: set[Limits]) -> list[TransferGraph]:
     return graphs
 
 
-def _figures(graph: TransferGraph, root_count: int) -> tuple[int, ...]:
+def _figures(graph: TransferGraph, root_count: int, settings: TraceSettings) -> tuple[int, ...]:
     """Most roots have exactly one row, of depth 0. Only the others need to be looked at."""
-    notable = trace_scenarios(graph).where("depth > 0 OR scenario_count > 1")
+    notable = trace_scenarios(graph, settings=settings).where("depth > 0 OR scenario_count > 1")
     active = aggregate(notable, TRANSFER_COLUMNS, scenarios="count(*)", depth="max(depth)")
     summary = aggregate(
         active,

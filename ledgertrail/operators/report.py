@@ -10,7 +10,7 @@ from ledgertrail.functions.report_text import is_parsed, legs_text, parse_legs
 from ledgertrail.functions.scenario import onward_legs
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS, prefixed
 from ledgertrail.operators.graph import TransferGraph
-from ledgertrail.operators.tracing import trace_scenarios
+from ledgertrail.operators.tracing import TraceSettings, trace_scenarios
 
 REPORT_SCHEMA = (
     "src_id BIGINT, dst_id BIGINT, deal_time STRING, deal_money DOUBLE, combine_num INT, depth_num INT, result STRING"
@@ -18,14 +18,16 @@ REPORT_SCHEMA = (
 REPORT_COLUMNS = (*TRANSFER_COLUMNS, "combine_num", "depth_num", "result")
 
 
-def trace_report(graph: TransferGraph, roots: DataFrame | None = None) -> DataFrame:
+def trace_report(
+    graph: TransferGraph, roots: DataFrame | None = None, *, settings: TraceSettings = TraceSettings()
+) -> DataFrame:
     """Trace all transfers, or only `roots`, and give one report row per root and scenario."""
-    return format_scenarios(trace_scenarios(graph, roots))
+    return format_scenarios(trace_scenarios(graph, roots, settings=settings))
 
 
-def trace_account(graph: TransferGraph, accounts: DataFrame) -> DataFrame:
+def trace_account(graph: TransferGraph, accounts: DataFrame, *, settings: TraceSettings = TraceSettings()) -> DataFrame:
     """The report rows of every transfer that leaves an `account_id` in `accounts`."""
-    return trace_report(graph, graph.sent_by(accounts))
+    return trace_report(graph, graph.sent_by(accounts), settings=settings)
 
 
 def format_scenarios(scenarios: DataFrame, *keep: str) -> DataFrame:

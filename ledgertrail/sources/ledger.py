@@ -16,6 +16,7 @@ from ledgertrail.frames import aggregate
 from ledgertrail.functions.clock import utc_instant
 from ledgertrail.functions.parsing import read_account, read_amount, read_time
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
+from ledgertrail.scratch import checkpoint
 
 FAULTY_ROW_SCHEMA = "src_id STRING, dst_id STRING, deal_time STRING, deal_money STRING, fault STRING"
 
@@ -38,7 +39,7 @@ def normalize_transfers(ledger: DataFrame, keep: Sequence[str] = (), *, strict:
     read, and all four values are null. With `strict`, such a row raises `UnusableRow` instead.
     """
     if strict:
-        require_usable(ledger)
+        require_no_faults(faulty_rows(ledger))
     values = [f"CASE WHEN fault IS NULL THEN {name} END AS {name}" for name in TRANSFER_COLUMNS]
     return _with_fault(ledger, keep).selectExpr(*_quoted(keep), *values, "fault")
 
@@ -55,10 +56,23 @@ def faulty_rows(ledger: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _with_fault(ledger, keep).where("fault IS NOT NULL").selectExpr(*originals, "fault", *_quoted(keep))
 
 
-def require_usable(ledger: DataFrame) -> None:
-    """Raise `UnusableRow`, naming the column, if any row has a fault."""
-    row = faulty_rows(ledger).first()
-    if row is not None:
+def split_ledger(ledger: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The distinct `usable_rows` and all `faulty_rows`, stored from a single reading of the ledger."""
+    originals = ", ".join(f"string(raw_{name}) AS {name}" for name in TRANSFER_COLUMNS)
+    # The number keeps equal faulty rows apart.
+    rejected = f"if(fault IS NULL, NULL, struct({originals}, fault, monotonically_increasing_id() AS row_no))"
+    marked = _with_fault(ledger, keep).selectExpr(*TRANSFER_COLUMNS, *_quoted(keep), f"{rejected} AS rejected")
+    stored = checkpoint(marked.distinct())
+    faulty = [f"rejected.{name}" for name in (*TRANSFER_COLUMNS, "fault")]
+    return (
+        stored.where("rejected IS NULL").drop("rejected"),
+        stored.where("rejected IS NOT NULL").selectExpr(*faulty, *_quoted(keep)),
+    )
+
+
+def require_no_faults(faulty: DataFrame) -> None:
+    """Raise `UnusableRow`, naming the column, if there are any `faulty_rows`."""
+    if (row := faulty.first()) is not None:
         raise UnusableRow(f"{row.fault} is null or unreadable in the row {row[: len(TRANSFER_COLUMNS)]}")
 
 

@@ -8,12 +8,12 @@ from collections import Counter
 
 import pytest
 
-from ledgertrail import Limits, cli, run_trace
+from ledgertrail import Limits, TooManyScenarios, cli, run_trace
 from ledgertrail.jobs import daily
 from ledgertrail.jobs.sweep import limit_sweep
 from ledgertrail.operators.report import REPORT_SCHEMA
 from ledgertrail.sources.catalog import MissingTable
-from ledgertrail.sources.ledger import UnusableRow
+from ledgertrail.sources.ledger import UnusableRow, faulty_rows
 from ledgertrail.sources.tables import SCHEMAS, read_table
 from tests.support import brute_force
 from tests.support.ledgers import frame, graph_of, tangled_transfers
@@ -55,6 +55,21 @@ def test_a_strict_run_fails_before_writing(spark, result):
     assert rows(spark.table(result)) == []
 
 
+def test_the_source_is_read_once(spark, result):
+    reads = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted", lambda value: reads.add(1) or value)
+    run_trace(spark, f"SELECT counted(col1), col2, col3, col4 FROM ({RELAY})", result)
+    assert reads.value == 3
+
+
+def test_the_scenario_guard_can_be_set_and_lifted(spark, result):
+    arguments = [f"{RELAY}, ('2', 4, '1970-01-01 00:00:09', '300', 'extra')", result, *NO_FLOOR, "--most-scenarios"]
+    with pytest.raises(TooManyScenarios):
+        cli.run(spark, cli.parse([*arguments, "1"]))
+    cli.run(spark, cli.parse([*arguments, "0"]))
+    assert (spark.table(result).count(), spark.table(f"{result}_rejected_rows").count()) == (4, 1)
+
+
 def test_a_missing_result_table_is_an_error(spark):
     with pytest.raises(MissingTable, match="no_such_table"):
         run_trace(spark, RELAY, "no_such_table")
@@ -104,11 +119,12 @@ def test_a_backfill_resumes_after_a_half_written_run(spark, tangled_folder, dail
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(daily, "write_report", stop_in_second_run)
-        daily.backfill(spark, ledger, result, days_per_run=1)
-    assert min(daily.backfill(spark, ledger, result)) == 20240310
+        daily.backfill(spark, ledger, result)
+    assert min(daily.backfill(spark, ledger, result, days_per_run=31)) == 20240310
     assert daily.backfill(spark, ledger, result) == []
     expected = [(*row, day) for day, *row in defined_rows(tangled_folder, "daily_report")]
     assert rows(spark.table(result)) == in_order(expected)
+    assert rows(spark.table(f"{result}_rejected_rows")) == rows(faulty_rows(spark.table(ledger), ["partition_dt"]))
 
 
 def test_one_day_reads_only_its_partition(spark, daily_tables):
@@ -126,6 +142,7 @@ def test_a_sweep_reports_invalid_profiles_and_measures_the_others(spark):
     valid = {"default": (0.8, 1.2, 1000, 0.1, 3, 3, 5, 6), "stricter": (0.9, 1.1, 2000, 0.25, 2, 5, 2, 4)}
     valid |= {"copy": valid["default"], "unrelated": (0.7, 1.3, 0, 0.1, 3, 2, 4, 2)}
     invalid = {"reversed": (1.2, 0.8, 1000, 0.1, 3, 3, 5, 6), "incomplete": (0.8, 1.2, 1000, 0.1, 3, 3, 5, None)}
+    invalid |= {f"blank {no}": () for no in range(1100)}
     expected = [(name, False, *[None] * 5) for name in invalid]
     for name, values in valid.items():
         report = brute_force.scenario_rows(transfers, Limits(*values))
