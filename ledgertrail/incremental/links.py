@@ -6,7 +6,6 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.frames import join_on
 from ledgertrail.functions.clock import utc_date
 from ledgertrail.functions.rules import is_link
 from ledgertrail.functions.transfer import PACKED, PACKED_TYPE, as_next, unpacked
@@ -14,6 +13,8 @@ from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.view import StoredView
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.graph import find_near_links
+from ledgertrail.operators.skew import join_evenly, prefiltered
+from ledgertrail.scratch import save
 from ledgertrail.sources.batch_table import BatchTable, Days
 
 _SCHEMA = f"transfer {PACKED_TYPE}, next {PACKED_TYPE}, known_at TIMESTAMP"
@@ -54,9 +55,13 @@ class StoredLinks(StoredView):
         window = self.limits.window_seconds
         added = self.ledger.added_in(number)
         nearby = self.ledger.read(self.ledger.near(number, window, window), through=number)
-        links = self._between(added, nearby)
         if number > 0:
-            links = links.unionByName(self._between(nearby.where(f"batch_no < {number} OR NOT toggled"), added))
+            accounts = save(added.selectExpr("src_id AS dst_id", "dst_id AS src_id").distinct())
+            stored = nearby.where(f"batch_no < {number} OR NOT toggled")
+            links = self._between(added, prefiltered(nearby, accounts, "src_id"))
+            links = links.unionByName(self._between(prefiltered(stored, accounts, "dst_id"), added))
+        else:
+            links = self._between(added, nearby)
         self.table.commit(number, links, retire=self._broken_by(number), limits=asdict(self.limits))
 
     def _between(self, incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
@@ -73,4 +78,4 @@ class StoredLinks(StoredView):
         earlier = self.table.read(self.ledger.near(number, seconds_before=self.limits.window_seconds))
         ends = earlier.selectExpr("transfer", "next", "explode(array(transfer, next)) AS voided")
         voided = self.ledger.removed_in(number).selectExpr(f"{PACKED} AS voided")
-        return join_on(ends, voided, "voided", how="semi")
+        return join_evenly(ends, save(voided), "voided", how="semi")

@@ -73,11 +73,11 @@ class PassThroughAlerts(_TransferMonitor):
         super().__init__(links, path, "completed_at TIMESTAMP, fewest_members INT")
 
     def _update(self, number: int) -> None:
-        affected = self._links.changed_in(number)
+        affected = save(self._links.changed_in(number))
         days = self.ledger.near(number, seconds_before=self._limits.window_seconds)
-        links = checkpoint(join_on(self._links.as_of(number, days), affected, "transfer", how="semi"))
+        links = checkpoint(join_evenly(self._links.as_of(number, days), affected, "transfer", how="semi"))
         alerts = earliest_matches(links, self._limits)
-        outdated = join_on(self.table.read(days), affected.select("transfer.*"), *TRANSFER_COLUMNS, how="semi")
+        outdated = join_on(self.table.read(days), affected.frame.select("transfer.*"), *TRANSFER_COLUMNS, how="semi")
         self.table.commit(number, alerts, retire=outdated)
 
 
@@ -98,7 +98,7 @@ class WatchlistFlags(_TransferMonitor):
         flagged = self.table.read(days).selectExpr(f"{PACKED} AS leg", "hops AS known_distance")
         starts = join_evenly(self.ledger.added_in(number), self._watched, "src_id").where("deal_time >= since")
         new_links = self._links.added_in(number).selectExpr("transfer AS leg", "next")
-        continued = join_on(new_links, flagged.where(f"known_distance < {most}"), "leg")
+        continued = join_evenly(flagged.where(f"known_distance < {most}"), save(new_links), "leg")
         seeds = starts.selectExpr(f"{PACKED} AS leg", "0 AS distance").union(
             continued.selectExpr("next", "known_distance + 1")
         )

@@ -11,6 +11,8 @@ from ledgertrail.incremental.links import StoredLinks
 from ledgertrail.incremental.view import StoredView
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, trace_report
+from ledgertrail.operators.skew import join_evenly
+from ledgertrail.operators.tracing import TraceSettings
 from ledgertrail.operators.walk import reversed_links, walk
 from ledgertrail.scratch import checkpoint, save
 from ledgertrail.sources.batch_table import BatchTable
@@ -23,10 +25,10 @@ class StoredReport(StoredView):
     roots that get to a new or broken link within `max_depth`, and replaces just their rows.
     """
 
-    def __init__(self, links: StoredLinks, path: str):
+    def __init__(self, links: StoredLinks, path: str, settings: TraceSettings = TraceSettings()):
         table = BatchTable(links.table.spark, path, REPORT_SCHEMA, "date(deal_time)", TRANSFER_COLUMNS)
         super().__init__(links.ledger, table, upstream=links)
-        self._links = links
+        self._links, self._settings = links, settings
 
     def changes_in(self, number: int) -> DataFrame:
         """The roots that a batch made 'new', 'changed' or 'removed', with their row counts and depths."""
@@ -59,24 +61,30 @@ class StoredReport(StoredView):
 
     def _update(self, number: int) -> None:
         days = self.ledger.near(number, self._horizon, self._horizon)
-        near_links = save(self._links.table.read(days, through=number).select("transfer", "next"))
-        graph = TransferGraph(self.ledger.read(days, through=number), self._links.limits, near_links)
+        transfers, limits = self.ledger.read(days, through=number), self._links.limits
+        near_links, links = self._links.table.read(days, through=number), self._links.as_of(number, days)
         if number == 0:
-            self.table.commit(number, trace_report(graph))
+            graph = TransferGraph(transfers, limits, save(near_links.select("transfer", "next")))
+            self.table.commit(number, trace_report(graph, settings=self._settings))
             return
-        affected = checkpoint(self._affected_roots(number, graph))
+        affected = checkpoint(self._affected_roots(number, links))
+        roots = affected.where("NOT removed")
+        # Only the links that these roots can get to are copied out of the stored days.
+        reached = walk(roots.selectExpr(f"{PACKED} AS leg"), links, limits.reach_hops - 1)
+        needed = join_evenly(near_links, save(reached.selectExpr("leg AS transfer").distinct()), "transfer", how="semi")
+        graph = TransferGraph(transfers, limits, save(needed.select("transfer", "next")))
         outdated = affected.where("NOT added").selectExpr(
             "src_id", "dst_id", f"{utc_text('deal_time')} AS deal_time", "deal_money"
         )
-        self.table.commit(number, trace_report(graph, affected.where("NOT removed")), retire=outdated)
+        self.table.commit(number, trace_report(graph, roots, settings=self._settings), retire=outdated)
 
-    def _affected_roots(self, number: int, graph: TransferGraph) -> DataFrame:
+    def _affected_roots(self, number: int, links: DataFrame) -> DataFrame:
         added = self.ledger.added_in(number).selectExpr(f"{PACKED} AS leg", "'added' AS cause")
         causes = added.unionByName(self.ledger.removed_in(number).selectExpr(f"{PACKED} AS leg", "'removed' AS cause"))
-        if graph.limits.reach_hops > 0:
+        if (most_hops := self._links.limits.reach_hops) > 0:
             # Links into an added transfer are new as well, so the walk need not start from it.
             starts = join_on(self._links.changed_in(number).toDF("leg"), added.select("leg"), "leg", how="anti")
-            upstream = walk(starts, reversed_links(graph.links), graph.limits.reach_hops - 1)
+            upstream = walk(starts, reversed_links(links), most_hops - 1)
             causes = causes.unionByName(upstream.selectExpr("leg", "'reach' AS cause"))
         return aggregate(
             causes, unpacked("leg"), added="bool_or(cause = 'added')", removed="bool_or(cause = 'removed')"
