@@ -52,10 +52,12 @@ def unusual_flows(flows: DataFrame) -> DataFrame:
 
 
 def similar_flows(flows: DataFrame, disputes: DataFrame, wanted: int = 5) -> DataFrame:
-    """For each upheld dispute whose payment was passed on, the `wanted` other flows that are most like its own.
+    """For each upheld dispute, the `wanted` other flows that are most like its own.
 
     Likeness is the Euclidean `distance` over standardized amount, depth, size, duration and first
-    wait. Each row has the `dispute_id`, the `rank` from 1, and the root of the look-alike.
+    wait. Each row has the `dispute_id`, the `rank` from 1, and the root of the look-alike. A dispute
+    without any has one row of nulls, with the `reason`: 'no flow' if it names no payment that was
+    passed on, and 'no other flow' if there is nothing to compare with.
     """
     points = standardized(
         flows.selectExpr("*", f"{PACKED} AS item"), ["item"], {name: _TRAITS[name] for name in _LIKENESS}
@@ -63,4 +65,10 @@ def similar_flows(flows: DataFrame, disputes: DataFrame, wanted: int = 5) -> Dat
     frauds = contested_transfers(disputes.where("upheld")).selectExpr("dispute_id", f"{PACKED} AS probe")
     probes = join_on(points, frauds.selectExpr("probe AS item").distinct(), "item", how="semi")
     alike = nearest_neighbours(points, probes, _LIKENESS, wanted)
-    return join_on(frauds, alike, "probe").selectExpr("dispute_id", "rank", *unpacked("item"), "distance")
+    traced = join_on(frauds, probes.selectExpr("item AS probe"), "probe", how="semi")
+    ranked = join_on(traced, alike, "probe", how="left")
+    reason = "CASE WHEN probe IS NULL THEN 'no flow' WHEN rank IS NULL THEN 'no other flow' END AS reason"
+    upheld = disputes.where("upheld").select("dispute_id").distinct()
+    return join_on(upheld, ranked, "dispute_id", how="left").selectExpr(
+        "dispute_id", "rank", *unpacked("item"), "distance", reason
+    )

@@ -1,11 +1,14 @@
-"""Inputs that most plans share."""
+"""Inputs that most plans share, and what becomes of their unusable rows."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.tracing import trace_scenarios
+from ledgertrail.scratch import new_folder
 from ledgertrail.sources.ledger import usable_rows
 from ledgertrail.sources.tables import read_table
 
@@ -23,3 +26,11 @@ def load_graph(spark: SparkSession, folder: str) -> TransferGraph:
 def load_scenarios(spark: SparkSession, folder: str, *, audit: bool = False) -> DataFrame:
     """The scenarios of every transfer in the ledger."""
     return trace_scenarios(load_graph(spark, folder), audit=audit)
+
+
+def set_aside(rows: DataFrame, what: str, folder: str | None) -> None:
+    """Write unusable rows to a new folder. Without one they go to shared storage, and the log says where."""
+    if folder is None:
+        folder = new_folder(rows.sparkSession, what)
+        logging.getLogger(__name__).warning("no folder was given for the %s, so they are in %s", what, folder)
+    rows.write.parquet(folder)

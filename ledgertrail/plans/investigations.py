@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgertrail.analytics import cases, fifo, patterns
-from ledgertrail.plans.inputs import load_graph, load_transfers
-from ledgertrail.scratch import new_folder
+from ledgertrail.plans.inputs import load_graph, load_transfers, set_aside
 from ledgertrail.sources.tables import read_table
 
 
-def trace_disputed_transfers(spark: SparkSession, folder: str) -> DataFrame:
+def trace_disputed_transfers(spark: SparkSession, folder: str, unmatched_folder: str | None = None) -> DataFrame:
     """The legs along which each contested payment may have moved. Disputes without a match are stored aside."""
     legs, unmatched = cases.trace_disputes(load_graph(spark, folder), read_table(spark, folder, "disputes"))
-    unmatched.write.parquet(new_folder(spark, "unmatched-disputes"))
+    set_aside(unmatched, "unmatched-disputes", unmatched_folder)
     return legs
 
 

@@ -8,7 +8,7 @@ from ledgertrail.analytics import health, sketches
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.operators import graph
-from ledgertrail.plans.inputs import load_graph, load_transfers
+from ledgertrail.plans.inputs import load_graph, load_transfers, set_aside
 from ledgertrail.scratch import new_folder
 from ledgertrail.sources import ledger
 from ledgertrail.sources.catalog import temporary_table
@@ -21,10 +21,10 @@ def read_transfers_sql(spark: SparkSession, folder: str) -> DataFrame:
         return ledger.read_transfers_sql(spark, f"SELECT * FROM {table}")
 
 
-def normalize_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """Type the all-text extract row by row. Faulty rows are also stored aside with their original text."""
-    extract = read_table(spark, folder, "transfer_extracts")
-    ledger.faulty_rows(extract, keep=["extract_row"]).write.parquet(new_folder(spark, "rejected-rows"))
+def normalize_transfers(spark: SparkSession, folder: str, rejects_folder: str | None = None) -> DataFrame:
+    """Type the extract's first four columns, whatever their names. Faulty rows are also set aside as they were."""
+    extract = spark.read.parquet(table_path(folder, "transfer_extracts"))
+    set_aside(ledger.faulty_rows(extract, keep=["extract_row"]), "rejected-rows", rejects_folder)
     return ledger.normalize_transfers(extract, keep=["extract_row"])
 
 

@@ -106,4 +106,5 @@ def test_a_confirmed_fraud_finds_its_twin(spark, two_odd_flows):
         (3, 7, 7, at(0), 1.0, at(9), True),
     ]
     alike = rows(flows.similar_flows(two_odd_flows, frame(spark, SCHEMAS["disputes"], verdicts), wanted=2))
-    assert [row[:3] for row in alike] == [(1, 1, 2000), (1, 2, 1001)]
+    assert [row[:3] for row in alike] == [(1, 1, 2000), (1, 2, 1001), (3, None, None)]
+    assert [row[-1] for row in alike] == [None, None, "no flow"]

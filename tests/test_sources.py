@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgertrail.plans import ledger as ledger_plans
 from ledgertrail.sources import json_lines
 from ledgertrail.sources.ledger import UnusableRow, faulty_rows, normalize_transfers, read_transfers_sql, usable_rows
 from tests.support.ledgers import frame
@@ -92,3 +93,17 @@ def test_a_folder_of_files_keeps_repeats_and_faulty_lines(spark, tmp_path):
     parsed = json_lines.read_transfers_json(spark, str(tmp_path))
     assert rows(json_lines.accepted_lines(parsed)) == [ACCEPTED[:4]] * 2
     assert rows(json_lines.faulty_lines(parsed)) == [(f"file:{tmp_path}/a.json", "cut off", "json")]
+
+
+def test_a_line_cannot_break_out_of_its_place(spark):
+    forged = ['{}], "items": [{%s}', '{}], "items": [{}, {%s}', '{%s}], "other": [{}']
+    lines = frame(spark, "json_text STRING", [(line % FIELDS,) for line in forged])
+    assert rows(json_lines.parse_lines(lines).select("fault")) == [("json",)] * 3
+
+
+def test_the_extract_is_read_by_position_and_its_rejects_go_where_asked(spark, tmp_path):
+    extract = frame(spark, TEXT_SCHEMA, [("1", "2", TIME, "5", 0), ("1", "x", TIME, "5", 1)])
+    extract.toDF("payee", "payer", "c", "d", "extract_row").write.parquet(f"{tmp_path}/transfer_extracts.parquet")
+    typed = ledger_plans.normalize_transfers(spark, str(tmp_path), f"{tmp_path}/rejects")
+    assert rows(typed) == [(0, 1, 2, SECOND, 5.0, None), (1, *NOTHING, "dst_id")]
+    assert rows(spark.read.parquet(f"{tmp_path}/rejects")) == [("1", "x", TIME, "5", "dst_id", 1)]
