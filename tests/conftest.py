@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from ledgertrail import scratch
 from ledgertrail.session import session_builder
 from tests.support.ledgers import tangled_tables, write_tables
 
@@ -49,9 +50,25 @@ def nothing_is_small(spark, monkeypatch):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """A function that gives the row counts of all intermediate results stored since it was last called."""
+    observations, observe = [], scratch.observe
+
+    def recording(frame, **figures):
+        observed, observation = observe(frame, **figures)
+        observations.append(observation)
+        return observed, observation
+
+    monkeypatch.setattr(scratch, "observe", recording)
+    return lambda: [observations.pop(0).get["rows"] for _ in range(len(observations))]
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     """Two weeks of generated payments, with hubs and dirty rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
