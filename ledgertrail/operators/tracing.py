@@ -117,7 +117,7 @@ class _Trace:
         complete = families.where("NOT open").selectExpr(
             "root", "size(family) AS scenario_count", "posexplode(family) AS (scenario_no, scenario)"
         )
-        parts = [self.untraced(join_on(chosen, families.select("root"), "root", how="anti")), self._unnested(complete)]
+        parts = [self.untraced(join_on(chosen, families, "root", how="anti")), self._unnested(complete)]
         if first_pass.figures["short"]:
             parts.append(self._finish_in_rows(_split(families.where("open AND reach IS NOT NULL"))))
         if first_pass.figures["long"]:
@@ -140,7 +140,8 @@ class _Trace:
         """The first `scenario` of each `root` that may have been passed on, with its `reach` if that is short."""
         limits = self.graph.limits
         # A self-transfer can be its own candidate, so it takes turns even if nothing follows it.
-        circular, adds_up = "root.src_id = root.dst_id", can_reach_band("offered", "root.deal_money", limits)
+        circular = f"root.src_id = root.dst_id AND {is_large_enough('root.deal_money', limits)}"
+        adds_up = can_reach_band("offered", "root.deal_money", limits)
         promising = self._offers.renamed(transfer="root").where(f"{adds_up} OR {circular}")
         if narrowed:
             promising = save(join_on(promising.frame, chosen, "root", how="semi"))
