@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict, deque
 from functools import reduce
 from itertools import accumulate, combinations
@@ -47,42 +48,79 @@ def sets_in_band(candidates, target, limits, extend_matches=False):
     return [[candidates[place] for place in places] for places in sorted(found)]
 
 
+class Turn(NamedTuple):
+    """What an arrival held and met when its turn came."""
+
+    level: int
+    account: int
+    pooled: list[Transfer]
+    kept: list[Transfer]
+    carried: list[float]
+    total: float
+    terminal: bool
+    matched: bool
+
+
+def fewest_hops(root, onward, most=math.inf):
+    """Each transfer that `root` reaches, itself included, with the fewest links to it."""
+    hops, queue = {root: 0}, [root]
+    for transfer in queue:
+        new = [follower for follower in onward[transfer] if follower not in hops and hops[transfer] < most]
+        hops |= dict.fromkeys(new, hops[transfer] + 1)
+        queue += new
+    return hops
+
+
+def candidates_at(account, time, total, reach, limits):
+    return [
+        transfer
+        for transfer in in_tracing_order(reach)
+        if transfer.src == account
+        and 0 <= transfer.time - time <= limits.window_seconds
+        and transfer.money >= max(limits.min_money, total * limits.single_scale)
+    ]
+
+
+def scenarios(transfers, limits):
+    """Each root with its scenarios, each a list of turns."""
+    onward = followers(transfers, limits)
+    return {
+        root: list(_endings({root.dst: (0, [root])}, [], fewest_hops(root, onward, limits.reach_hops), limits))
+        for root in onward
+    }
+
+
+def legs_of(turns):
+    return tuple((turn.level, leg) for turn in turns for leg in turn.kept)
+
+
 def scenario_rows(transfers, limits):
     """Rows of the root's four values, the scenario's number, and its legs as `(level, *transfer)`."""
-    onward = followers(transfers, limits)
-    rows = []
-    for root in onward:
-        reach = {root}
-        for _ in range(limits.reach_hops):
-            reach |= {follower for transfer in reach for follower in onward[transfer]}
-        endings = _endings({root.dst: (0, [root])}, [], [], in_tracing_order(reach), limits)
-        rows += [(*root, number, tuple((level, *leg) for level, leg in legs)) for number, legs in enumerate(endings)]
-    return rows
+    return [
+        (*root, number, tuple((level, *leg) for level, leg in legs_of(turns)))
+        for root, endings in scenarios(transfers, limits).items()
+        for number, turns in enumerate(endings)
+    ]
 
 
-def _endings(waiting, legs, terminals, reach, limits):
+def _endings(waiting, turns, reach, limits):
     if not waiting:
-        yield legs
+        yield turns
         return
     (account, (level, pooled)), *others = waiting.items()
-    total = reduce(add, [leg.money for leg in pooled] + [money for place, money in terminals if place == account])
-    used = Counter(leg._replace(dst=account) for lower, leg in legs if lower < level)
+    carried = [turn.total for turn in turns if turn.terminal and turn.account == account]
+    total = reduce(add, [leg.money for leg in pooled] + carried)
+    used = Counter(leg._replace(dst=account) for lower, leg in legs_of(turns) if lower < level)
     kept = [leg for place, leg in enumerate(pooled) if pooled[:place].count(leg) >= used[leg]]
-    candidates = [
-        transfer
-        for transfer in reach
-        if kept
-        and transfer.src == account
-        and 0 <= transfer.time - kept[0].time <= limits.window_seconds
-        and transfer.money >= max(limits.min_money, total * limits.single_scale)
-    ]
-    stops = [(account, total)] if kept and not candidates else []
-    for members in sets_in_band(candidates, total, limits)[: limits.combine_count] or [[]]:
+    candidates = candidates_at(account, kept[0].time, total, reach, limits) if kept else []
+    matches = sets_in_band(candidates, total, limits)[: limits.combine_count]
+    turn = Turn(level, account, pooled, kept, carried, total, bool(kept and not candidates), bool(matches))
+    for members in matches or [[]]:
         later = dict(others)
         for member in members:
             opened_at, joined = later.get(member.dst, (level + 1, []))
             later[member.dst] = (opened_at, [*joined, member])
-        yield from _endings(later, legs + [(level, leg) for leg in kept], terminals + stops, reach, limits)
+        yield from _endings(later, [*turns, turn], reach, limits)
 
 
 def earliest_matches(transfers, limits):

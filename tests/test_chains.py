@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import pytest
 
 from ledgertrail import Limits
 from ledgertrail.analytics.patterns import chokepoint_accounts, round_trips
 from ledgertrail.operators import chains
 from tests.support import brute_force
+from tests.support.answers import grouped
 from tests.support.ledgers import graph_of, tangled_transfers
 from tests.support.results import in_order, rows
 
@@ -25,13 +24,6 @@ def all_chains(transfers, limits):
     return found
 
 
-def grouped(pairs):
-    groups = defaultdict(list)
-    for key, value in pairs:
-        groups[key].append(value)
-    return groups.items()
-
-
 def test_chains_are_grouped_under_their_first_transfer(spark):
     listed = chains.transfer_chains(graph_of(spark, CYCLE, Limits(min_money=0)))
     from_two = chains.chains_by_root(listed).where("src_id = 2").selectExpr("transform(chains, chain -> chain.dst_id)")
