@@ -36,7 +36,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         (10, "'x'", True),
         (10, "repeat('x', 1000000)", False),
         (1, "array(id)", True),
-        (10, "sequence(id, 100000)", False),
+        (10, "sequence(id, 110000)", False),
         (1, "array(string(id))", False),
     ],
 )
