@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate
 from ledgertrail.llm.corpus import KEY, Corpus
-from ledgertrail.llm.minhash import MinHash, shared_buckets, sign, similar_components
+from ledgertrail.llm.minhash import MinHash, candidate_groups, sign, similar_components
 from ledgertrail.llm.storage import store
 from ledgertrail.llm.words import WHITESPACE, literal
 from ledgertrail.operators.skew import join_evenly
@@ -77,14 +77,15 @@ def _redundant_lines(corpus: Corpus, minhash: MinHash) -> DataFrame:
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in _DIGEST.items()))
     )
     signed = store(sign(lines, list(_DIGEST), minhash).selectExpr("*", f"{_VERTEX} AS vertex")).frame
-    members = store(shared_buckets(signed))
-    candidates = store(members.frame.selectExpr("vertex", "true AS candidate").distinct())
+    groups = store(candidate_groups(signed))
+    members = groups.frame.selectExpr("explode(array(pivot, vertex)) AS vertex", "true AS candidate")
+    candidates = store(members.distinct())
     suspect = join_evenly(signed.drop("buckets"), candidates, "vertex", how="left").where("copies > 1 OR candidate")
     found = join_evenly(lines, store(suspect.drop("copies")), *_DIGEST)
     suspects = store(found.selectExpr(*KEY, "line_no", "vertex", "if(candidate, text, NULL) AS text")).frame
     texts = store(suspects.where("text IS NOT NULL").select("vertex", "text").distinct())
 
-    linked = join_evenly(suspects.drop("text"), similar_components(members, texts, minhash), "vertex", how="left")
+    linked = join_evenly(suspects.drop("text"), similar_components(groups, texts, minhash), "vertex", how="left")
     grouped = store(linked.selectExpr(*KEY, "line_no", "coalesce(component, vertex) AS component")).frame
     firsts = store(aggregate(grouped, ["component"], first="min(struct(id, twin, line_no))"))
     return join_evenly(grouped, firsts, "component").where("first != struct(id, twin, line_no)")

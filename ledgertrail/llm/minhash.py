@@ -1,11 +1,11 @@
 """Groups of similar short texts by MinHash on character shingles (Broder, 1997), in built-in Spark expressions.
 
-Texts that agree in a band of their signatures share a *bucket*. The result is what verifying
-every pair in every bucket would give, but those pairs are never made:
+Texts that agree in a band of their signatures share a bucket, whose least member is its *pivot*.
+The buckets of one pivot are a *group*. The result is what verifying every pair in every group
+would give, but those pairs are never made:
 
-1. Each member of a bucket is compared with one *pivot*, which connects a crowd of near copies at
-   one comparison each.
-2. Only members that are then still apart from the bucket's largest component meet the others.
+1. Each member is compared with the pivot, which connects a crowd of near copies at one comparison each.
+2. Only members that are then still apart from the group's largest component meet the others.
    The few shingles in which two members differ from the pivot give their exact similarity.
 """
 
@@ -37,7 +37,7 @@ class MinHash:
         threshold: the least Jaccard similarity of the sets of shingles, which are told apart by 64-bit hashes.
         bands, band_rows: a pair of similarity `s` is missed with a chance of `(1 - s ** band_rows) ** bands`.
             By default that is 0.9% at 0.8, 0.13% at 0.85 and 0.007% at 0.9.
-        crowding: how a crowded bucket is spread over tasks.
+        crowding: how a crowded group is spread over tasks.
     """
 
     shingle_chars: int = 8
@@ -71,23 +71,23 @@ def sign(texts: DataFrame, identity: Sequence[str], minhash: MinHash) -> DataFra
     return aggregate(hashed, identity, copies="count_if(first_byte = 1)", buckets=f"array({', '.join(bands)})")
 
 
-def shared_buckets(signed: DataFrame) -> DataFrame:
-    """Each `vertex` in each `bucket` that it shares, with the bucket's `size` and its least vertex as `pivot`."""
+def candidate_groups(signed: DataFrame) -> DataFrame:
+    """Each `pivot` once with every other `vertex` in its `buckets`."""
     members = signed.selectExpr("vertex", "explode(buckets) AS bucket")
     sizes = aggregate(members, ["bucket"], pivot="min(vertex)", last="max(vertex)", size="count(*)")
     shared = store(sizes.where("size > 1")).frame
-    # Most have two members, which the aggregate has already named.
-    couples = shared.where("size = 2").selectExpr("bucket", "pivot", "size", "explode(array(pivot, last)) AS vertex")
-    return couples.unionByName(join_evenly(members, store(shared.where("size > 2").drop("last")), "bucket"))
+    # Most buckets have two members, which the aggregate has already named.
+    between = join_evenly(members, store(shared.where("size > 2").select("bucket", "pivot")), "bucket")
+    return between.where("vertex != pivot").select("pivot", "vertex").union(shared.select("pivot", "last")).distinct()
 
 
-def similar_components(members: Saved, texts: Saved, minhash: MinHash) -> Saved:
-    """Each `vertex` of `shared_buckets` that is similar to another, with its `component`. `texts` has their `text`."""
-    compared = store(_differences_from_pivots(members, texts, minhash)).frame
-    near_pivot = minhash.is_similar("shingles - size(lacks)", "shingles + size(adds)")
+def similar_components(groups: Saved, texts: Saved, minhash: MinHash) -> Saved:
+    """Each `vertex` that is similar to another of its group, with its `component`. `texts` has each one's `text`."""
+    compared = store(_differences_from_pivots(groups, texts, minhash)).frame
+    near_pivot = minhash.is_similar("shingles - n_lacks", "shingles + n_adds")
     links = compared.where(near_pivot).selectExpr("pivot AS source", "vertex AS target")
-    components = store(connected_components(store(links).frame))
-    bridges = store(_bridges(members.frame, compared, components, minhash))
+    components = store(connected_components(links))
+    bridges = store(_bridges(compared, components, minhash))
     if bridges.rows == 0:
         return components
     return store(connected_components(components.frame.toDF("source", "target").union(bridges.frame)))
@@ -109,12 +109,11 @@ def _hashed_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _differences_from_pivots(members: Saved, texts: Saved, minhash: MinHash) -> DataFrame:
+def _differences_from_pivots(groups: Saved, texts: Saved, minhash: MinHash) -> DataFrame:
     """Per `pivot` and `vertex`: how many `shingles` the pivot has, and those that the vertex `lacks` and `adds`."""
-    pairs = store(members.frame.where("vertex != pivot").select("pivot", "vertex").distinct())
-    sides = pairs.frame.selectExpr("pivot", "vertex AS member", "explode(array(pivot, vertex)) AS vertex")
+    sides = groups.frame.selectExpr("pivot", "vertex AS member", "explode(array(pivot, vertex)) AS vertex")
     # Shingles are made only where both texts have met, so they are never shuffled.
-    met = spread(join_evenly(sides, texts, "vertex"), 2 * pairs.rows, "pivot", "member")
+    met = spread(join_evenly(sides, texts, "vertex"), 2 * groups.rows, "pivot", "member")
     runs = _hashed_shingles(met, minhash).selectExpr("*", f"array({', '.join(_HASHES)}) AS hashes")
     sets = aggregate(
         runs,
@@ -128,19 +127,19 @@ def _differences_from_pivots(members: Saved, texts: Saved, minhash: MinHash) ->
         "size(array_distinct(of_pivot)) AS shingles",
         "array_except(of_pivot, of_member) AS lacks",
         "array_except(of_member, of_pivot) AS adds",
-    )
+    ).selectExpr("*", "size(lacks) AS n_lacks", "size(adds) AS n_adds")
 
 
-def _bridges(members: DataFrame, compared: DataFrame, components: Saved, minhash: MinHash) -> DataFrame:
-    """The distinct pairs of components, `source` and `target`, that similar members of a bucket connect."""
-    linked = join_evenly(members.where("size > 2 AND vertex != pivot"), components, "vertex", how="left")
-    labelled = store(linked.selectExpr("bucket", "pivot", "vertex", "coalesce(component, vertex) AS component")).frame
-    shares = aggregate(labelled, ["bucket", "component"], size="count(*)")
-    buckets = aggregate(shares, ["bucket"], largest="max_by(component, size)", parts="count(*)")
-    divided = join_evenly(labelled, store(buckets.where("parts > 1").drop("parts")), "bucket")
-    unsettled = store(divided.join(compared, ["pivot", "vertex"]).drop("pivot", "vertex"))
+def _bridges(compared: DataFrame, components: Saved, minhash: MinHash) -> DataFrame:
+    """The distinct pairs of components, `source` and `target`, that similar members of a group connect."""
+    labelled = join_evenly(compared, components, "vertex", how="left").selectExpr(
+        "pivot", "coalesce(component, vertex) AS component", "shingles", "lacks", "adds"
+    )
+    shares = aggregate(labelled, ["pivot", "component"], size="count(*)")
+    divided = aggregate(shares, ["pivot"], largest="max_by(component, size)", parts="count(*)").where("parts > 1")
+    unsettled = store(join_evenly(labelled, store(divided.drop("parts")), "pivot"))
     outsiders = unsettled.frame.where("component != largest").selectExpr(
-        "bucket", "component AS source", "lacks AS source_lacks", "adds AS source_adds"
+        "pivot", "component AS source", "lacks AS source_lacks", "adds AS source_adds"
     )
     both_lack, both_add = (f"size(array_intersect({name}, source_{name}))" for name in ("lacks", "adds"))
     most_lack, most_add = (f"least(size({name}), size(source_{name}))" for name in ("lacks", "adds"))
@@ -151,7 +150,7 @@ def _bridges(members: DataFrame, compared: DataFrame, components: Saved, minhash
 
     probes = spread(outsiders, unsettled.rows, "source", "source_adds")
     return (
-        join_evenly(probes, unsettled, "bucket", crowding=minhash.crowding)
+        join_evenly(probes, unsettled, "pivot", crowding=minhash.crowding)
         .where(f"(component = largest OR component < source) AND {is_similar(most_lack, most_add)}")
         .where(is_similar(both_lack, both_add))
         .selectExpr("source", "component AS target")

@@ -60,9 +60,9 @@ def test_a_bucket_gives_what_all_its_pairs_would(spark, either_join):
         drifting.append(edited(drifting[-1], step, 1 + step % 4))
     lines = [prose(2, 50), *drifting, *(edited(prose(3, 40), no, 1 + no % 3) for no in range(30))]
     buckets = [range(1, 27), [0, *range(27, len(lines))]]
-    members = [(no, bucket[0], len(bucket), vertex) for no, bucket in enumerate(buckets) for vertex in bucket]
+    members = [(pivot, vertex) for pivot, *others in buckets for vertex in others]
     found = similar_components(
-        store(spark.createDataFrame(members, "bucket BIGINT, pivot BIGINT, size BIGINT, vertex BIGINT")),
+        store(spark.createDataFrame(members, "pivot BIGINT, vertex BIGINT")),
         store(spark.createDataFrame(list(enumerate(lines)), "vertex BIGINT, text STRING")),
         MinHash(),
     )
