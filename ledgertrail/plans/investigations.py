@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertrail.analytics import cases, fifo, patterns
+from ledgertrail.analytics import cases, fifo, patterns, recovery
 from ledgertrail.plans.inputs import load_graph, load_transfers, set_aside
 from ledgertrail.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def chokepoint_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def fifo_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Every payment attributed to earlier inflows, oldest first."""
     return fifo.fifo_attribution(load_graph(spark, folder).transfers)
+
+
+def recoverable_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each contested payment its receiver still holds."""
+    return recovery.recoverable_funds(load_graph(spark, folder).transfers, read_table(spark, folder, "disputes"))
