@@ -143,6 +143,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _word_counts(batch["text"]) | _line_counts(batch["text"])
         passed_on = {name: batch[name] for name in (*KEY, "language", "origin")}
         yield pa.record_batch(passed_on | {name: counts[name].astype(np.int64) for name in COUNTS})
+    # The worker lives on, and would hold this memory while later stages need it in the JVM.
+    pa.default_memory_pool().release_unused()
 
 
 def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
