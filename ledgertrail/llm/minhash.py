@@ -36,7 +36,7 @@ class MinHash:
         shingle_chars: counted in UTF-16 units. A shorter text is one shingle.
         threshold: the least Jaccard similarity of the sets of shingles, which are told apart by 64-bit hashes.
         bands, band_rows: a pair of similarity `s` is missed with a chance of `(1 - s ** band_rows) ** bands`.
-            By default that is 0.9% at 0.8, 0.13% at 0.85 and 0.007% at 0.9.
+            By default that is about 1% at 0.8, 0.15% at 0.85 and 0.01% at 0.9.
         crowding: how a crowded group is spread over tasks.
     """
 
