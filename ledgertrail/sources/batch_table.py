@@ -4,6 +4,9 @@ Plain Parquet has no MERGE, and rewriting a day's partition for a few changed ro
 nor safe against a stop. So a batch only ever adds files: its new rows, and the keys whose earlier
 rows it retires. It counts from the moment its small commit file exists, so a stopped write leaves
 nothing that a reader sees. There is one writer at a time.
+
+Every few batches, the days that they touched are *folded*: each one's live rows are written to one
+new folder. A read opens one folder per day and those of the batches since, however many came before.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -22,6 +25,8 @@ from ledgertrail.frames import join_on
 from ledgertrail.scratch import observe
 from ledgertrail.sources.files import SharedFolder
 
+BATCHES_PER_FOLD = 16
+
 _DAY_SECONDS = 86400
 
 
@@ -52,7 +57,7 @@ class Days:
 
 @dataclass(frozen=True)
 class Batch:
-    """What a commit file says."""
+    """What a commit file says. After a fold, `folded` has the folder of each day's rows from before this batch."""
 
     number: int
     folder: str
@@ -60,6 +65,31 @@ class Batch:
     added: int
     retired: int
     notes: dict[str, Any] = field(default_factory=dict)
+    folded: dict[str, str] | None = None
+
+
+class _Commits(Mapping[int, Batch]):
+    """The committed batches by number. A commit file is read only once its batch is asked for."""
+
+    def __init__(self, folder: SharedFolder):
+        self._folder = folder
+        self._known: dict[int, Batch | None] = dict.fromkeys(int(name.removesuffix(".json")) for name in folder.names())
+
+    def __getitem__(self, number: int) -> Batch:
+        if self._known[number] is None:
+            self._known[number] = Batch(**json.loads(self._folder.read(f"{number:012d}.json")))
+        return self._known[number]
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self._known)
+
+    def __len__(self) -> int:
+        return len(self._known)
+
+    def publish(self, batch: Batch) -> None:
+        """Make a batch count."""
+        self._folder.publish(f"{batch.number:012d}.json", json.dumps(asdict(batch)))
+        self._known[batch.number] = batch
 
 
 class BatchTable:
@@ -76,9 +106,8 @@ class BatchTable:
         self._path, self._day, self._key = path, day, list(key)
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, batch_no BIGINT, attempt STRING, change STRING, deal_date DATE"
-        self._commits = SharedFolder(spark, f"{path}/_commits")
-        stored = (Batch(**json.loads(self._commits.read(name))) for name in self._commits.names())
-        self.batches: dict[int, Batch] = {batch.number: batch for batch in stored}
+        self._folded_schema = f"{schema}, batch_no BIGINT, deal_date DATE"
+        self.batches = _Commits(SharedFolder(spark, f"{path}/_commits"))
 
     @property
     def next_number(self) -> int:
@@ -89,6 +118,8 @@ class BatchTable:
         """Remove all rows with a key in `retire` and add `rows`. Does nothing if this batch is there already."""
         if number in self.batches:
             return
+        if number < self.next_number:
+            raise ValueError(f"batch {number} can't follow batch {self.next_number - 1}")
         changes = rows.selectExpr(*self._columns, "'row' AS change")
         if retire is not None:
             changes = changes.unionByName(retire.selectExpr(*self._key, "'retired' AS change"), True)
@@ -100,14 +131,15 @@ class BatchTable:
         folder = f"batch_no={number}/attempt={uuid.uuid4().hex}"
         observed.write.partitionBy("change", "deal_date").parquet(f"{self._path}/{folder}")
         figures = observation.get
-        batch = Batch(number, folder, figures["days"], figures["rows"] - figures["retired"], figures["retired"], notes)
-        self._commits.publish(f"{number:012d}.json", json.dumps(asdict(batch)))
-        self.batches[number] = batch
+        added, retired = figures["rows"] - figures["retired"], figures["retired"]
+        self.batches.publish(Batch(number, folder, figures["days"], added, retired, notes, self._fold_if_due()))
 
     def read(self, days: Days | None = None, through: float = math.inf) -> DataFrame:
         """The rows as of batch `through`, with `deal_date` and `batch_no`. Only the files of `days` are read."""
-        batches = [batch for batch in self.batches.values() if batch.number <= through]
+        folded, batches = self._since_fold(through)
         rows = self._scan(batches, "row", days)
+        if folders := [f"{self._path}/{folder}" for day, folder in folded.items() if days is None or int(day) in days]:
+            rows = rows.unionByName(self.spark.read.schema(self._folded_schema).parquet(*folders))
         if not any(batch.retired for batch in batches):
             return rows
         retired = self._scan(batches, "retired", days).selectExpr(*self._key, "batch_no AS retired_in")
@@ -121,6 +153,29 @@ class BatchTable:
         """The keys that a batch retired."""
         return self._scan([self.batches[number]], "retired").select(*self._key)
 
+    def _since_fold(self, through: float = math.inf) -> tuple[dict[str, str], list[Batch]]:
+        """The days' folders at the last fold up to batch `through`, and the batches that it doesn't hold."""
+        batches = []
+        for number in sorted((number for number in self.batches if number <= through), reverse=True):
+            batches.append(self.batches[number])
+            if batches[-1].folded is not None:
+                return batches[-1].folded, batches
+        return {}, batches
+
+    def _fold_if_due(self) -> dict[str, str] | None:
+        folded, batches = self._since_fold()
+        if len(batches) < BATCHES_PER_FOLD:
+            return None
+        touched = Days.around({day for batch in batches for day in batch.days})
+        if not touched.ranges:
+            return folded
+        live = self.read(touched).selectExpr("*", "unix_date(deal_date) AS day_no").hint("rebalance", "day_no")
+        observed, observation = observe(live, days="collect_set(day_no)")
+        folder = f"folded-{uuid.uuid4().hex}"
+        observed.write.partitionBy("day_no").parquet(f"{self._path}/{folder}")
+        untouched = {day: earlier for day, earlier in folded.items() if int(day) not in touched}
+        return untouched | {str(day): f"{folder}/day_no={day}" for day in observation.get["days"]}
+
     def _scan(self, batches: list[Batch], change: str, days: Days | None = None) -> DataFrame:
         batches = [batch for batch in batches if (batch.added if change == "row" else batch.retired)]
         wanted = {day for batch in batches for day in batch.days if days is None or day in days}
