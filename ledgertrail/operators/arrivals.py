@@ -24,6 +24,11 @@ def unexplained_arrivals(scenarios: DataFrame) -> DataFrame:
     return _arrivals(scenarios, "legs_left > 0 AND NOT terminal AND NOT matched", "anchor_time", "total")
 
 
+def final_arrivals(scenarios: DataFrame, *columns: str) -> DataFrame:
+    """Where a branch ends, as a terminal or unexplained, with its `total` and further `columns` of the scenario."""
+    return _arrivals(scenarios, "legs_left > 0 AND NOT matched", "total", *columns)
+
+
 def carry_terminal_funds(scenarios: DataFrame) -> DataFrame:
     """Arrivals that were topped up with funds that had stopped at their account earlier."""
     columns = ("terminal_count", "pooled AS own_total", "carried", "total")
@@ -44,7 +49,7 @@ def merge_arrivals(scenarios: DataFrame) -> DataFrame:
 
 def _arrivals(scenarios: DataFrame, condition: str, *columns: str) -> DataFrame:
     return (
-        scenarios.selectExpr(*TRANSFER_COLUMNS, "scenario_no", "inline(arrivals)")
+        scenarios.selectExpr("*", "inline(arrivals)")
         .where(condition)
         .selectExpr(*TRANSFER_COLUMNS, "scenario_no", "level", "account_id", *columns)
     )

@@ -1,8 +1,8 @@
-"""Connect a stream to a stored ledger.
+"""Connect a stream to a stored ledger, or to stored freeze requests.
 
 Each function returns a writer, so the caller picks the trigger and starts it. Spark repeats an
 interrupted micro-batch after a restart. That is harmless: the ledger ignores transfers it has,
-rejects are stored under the micro-batch's number, and views catch up from their last commit.
+rejects and requests are stored under the micro-batch's number, and views catch up from their last commit.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgertrail.functions.clock import utc_date
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, TRANSFER_SCHEMA
+from ledgertrail.incremental.freezes import COMPLAINT_SCHEMA, FreezeRequests
 from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.view import StoredView
 from ledgertrail.sources import json_lines
@@ -30,6 +31,11 @@ def stream_bookings(spark: SparkSession, folder: str, **options: str) -> DataFra
     return spark.readStream.schema(BOOKING_SCHEMA).options(recursiveFileLookup="true", **options).parquet(folder)
 
 
+def stream_complaints(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Like `stream_bookings`, for files of disputes."""
+    return spark.readStream.schema(COMPLAINT_SCHEMA).options(recursiveFileLookup="true", **options).parquet(folder)
+
+
 def rejected_bookings(spark: SparkSession, state_folder: str) -> BatchTable:
     """The rows that `feed_bookings` has set aside, by the day on which it did."""
     return BatchTable(spark, f"{state_folder}/rejected", f"{FAULTY_ROW_SCHEMA}, booked_at TIMESTAMP", _TODAY)
@@ -80,6 +86,11 @@ def feed_json_lines(
     return _feed(json_lines.without_accepted_text(parsed), split, ledger, rejects, views, state_folder)
 
 
+def feed_complaints(complaints: DataFrame, requests: FreezeRequests, state_folder: str) -> DataStreamWriter:
+    """Answer a stream of disputes, from any source, with the accounts to freeze."""
+    return complaints.writeStream.foreachBatch(requests.add).option("checkpointLocation", f"{state_folder}/offsets")
+
+
 def _feed(
     stream: DataFrame,
     split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
