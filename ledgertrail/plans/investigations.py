@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertrail.analytics import cases, fifo, patterns, recovery
+from ledgertrail.analytics import cases, exposure, fifo, patterns, recovery
 from ledgertrail.plans.inputs import load_graph, load_transfers, set_aside
 from ledgertrail.sources.tables import read_table
 
@@ -89,3 +89,8 @@ def fifo_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def recoverable_funds(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each contested payment its receiver still holds."""
     return recovery.recoverable_funds(load_graph(spark, folder).transfers, read_table(spark, folder, "disputes"))
+
+
+def dispute_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """The most of each contested payment that could have reached each account, over all routes together."""
+    return exposure.dispute_exposure(load_graph(spark, folder), read_table(spark, folder, "disputes"))
