@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgertrail.frames import aggregate
 from ledgertrail.functions.clock import utc_date
@@ -43,9 +44,10 @@ class FreezeRequests:
         self.requests = BatchTable(spark, f"{path}/requests", _REQUEST_SCHEMA, _REPORT_DAY)
         self.unanswered = BatchTable(spark, f"{path}/unanswered", f"{COMPLAINT_SCHEMA}, reason STRING", _REPORT_DAY)
         self._limits, self._settings = limits, settings
-        # Laid out by time, so that a batch skips the files outside the span of its flows.
         booked = distinct_transfers(with_utc_times(ledger)).select(*TRANSFER_COLUMNS, "first_booked")
-        self._booked = save_table(booked.repartitionByRange("deal_time")).frame
+        # By day, so that a batch skips the files outside the span of its flows, and by hash to spread a hub.
+        laid_out = booked.repartitionByRange(F.expr(utc_date("deal_time")), F.xxhash64(*TRANSFER_COLUMNS))
+        self._booked = save_table(laid_out).frame
 
     def add(self, disputes: DataFrame, number: int) -> None:
         """Answer a batch of complaints. Repeating a batch, or a complaint in any batch, changes nothing."""

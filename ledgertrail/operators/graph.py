@@ -13,7 +13,7 @@ from ledgertrail.frames import aggregate, join_on, union_all
 from ledgertrail.functions.rules import above_floor, in_band, is_large_enough, is_link, is_near_link
 from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
-from ledgertrail.operators.skew import join_evenly, prefiltered
+from ledgertrail.operators.skew import Crowding, join_evenly, prefiltered
 from ledgertrail.operators.window_join import join_within_window
 from ledgertrail.scratch import Saved, checkpoint, save, save_table
 from ledgertrail.sources.ledger import usable_rows
@@ -51,17 +51,14 @@ class TransferGraph:
         """
         if self._near_links is not None:
             return self
-        near, far, shared = ("next", "transfer", "dst_id") if backwards else ("transfer", "next", "src_id")
-        account = f"{near}.{'src_id' if backwards else 'dst_id'} AS {shared}"
-        reached, visited, found = starts.selectExpr(f"{PACKED} AS {near}"), [], []
-        while not found or found[-1].rows and (any_depth or len(found) < self.limits.reach_hops):
-            frontier = save(reached.selectExpr(near, account))
-            visited.append(frontier.frame.select(near))
-            others = prefiltered(self.transfers, frontier, shared).selectExpr(f"{PACKED} AS {far}")
-            sides = (others, visited[-1]) if backwards else (visited[-1], others)
-            found.append(save_table(find_near_links(*sides, self.limits)))
+        near, far = ("next", "transfer") if backwards else ("transfer", "next")
+        found = [self._near_links_of(save(starts.selectExpr(f"{PACKED} AS {near}")), backwards)]
+        while found[-1].rows and (any_depth or len(found) < self.limits.reach_hops):
             ends = found[-1].frame.where(is_link(self.limits)).selectExpr(f"{far} AS {near}").distinct()
-            reached = join_on(ends, union_all(visited), near, how="anti")
+            linked = union_all(_ends(part, near) for part in found)
+            reached = join_on(ends, linked, near, how="anti")
+            frontier = Saved(reached, found[-1].figures) if _is_few(found[-1]) else save(reached)
+            found.append(self._near_links_of(frontier, backwards))
         figures = {name: sum(part.figures[name] for part in found) for name in ("rows", "bytes")}
         return TransferGraph(self.transfers, self.limits, Saved(union_all(part.frame for part in found), figures))
 
@@ -106,6 +103,19 @@ class TransferGraph:
         pairs = join_within_window(self.large_only.packed("transfer"), onward, self.limits.window_seconds, shares=band)
         return pairs.where(in_band("next.deal_money", "transfer.deal_money", self.limits))
 
+    def _near_links_of(self, frontier: Saved, backwards: bool) -> Saved:
+        """The near links from each distinct packed `transfer`, or `backwards` to each `next`."""
+        near, far, shared = ("next", "transfer", "dst_id") if backwards else ("transfer", "next", "src_id")
+        if _is_few(frontier):
+            # One scan and no shuffle. Distinct transfers are spread by all their values, and so are a hub's pairs.
+            meet = "next.src_id = transfer.dst_id AND next.deal_time > transfer.deal_time"
+            pairs = join_on(self.packed(far), frontier.for_join(), where=f"{meet} AND {is_near_link(self.limits)}")
+            return save_table(pairs.select("transfer", "next"))
+        met_at = frontier.frame.selectExpr(f"{near}.{'src_id' if backwards else 'dst_id'} AS {shared}")
+        others = prefiltered(self.transfers, Saved(met_at, frontier.figures), shared).selectExpr(f"{PACKED} AS {far}")
+        sides = (others, frontier.frame) if backwards else (frontier.frame, others)
+        return save_table(find_near_links(*sides, self.limits))
+
     def _with_listed(self, end: str, accounts: DataFrame) -> DataFrame:
         listed = save(accounts.selectExpr(f"account_id AS {end}").distinct())
         return join_evenly(self.transfers, listed, end, how="semi")
@@ -134,3 +144,13 @@ def accounts(transfers: DataFrame) -> DataFrame:
         first_time="min(deal_time)",
         last_time="max(deal_time)",
     )
+
+
+def _is_few(rows: Saved) -> bool:
+    """Whether they can be broadcast, and would need no second salt even if they all met at one account."""
+    return rows.is_small and rows.rows <= Crowding().rows_per_salt
+
+
+def _ends(links: Saved, end: str) -> DataFrame:
+    """One end of each link. Repeats are worth a shuffle only if they could be many."""
+    return links.frame.select(end) if _is_few(links) else links.frame.select(end).distinct()

@@ -11,6 +11,7 @@ import pytest
 from ledgertrail import Limits, TransferGraph
 from ledgertrail.analytics.health import account_link_load
 from ledgertrail.functions.transfer import prefixed, unpacked
+from ledgertrail.operators.chains import transfer_chains
 from ledgertrail.operators.degrees import link_degrees
 from ledgertrail.operators.running import OrderedGroups, gather_short_lists, number_rows
 from ledgertrail.operators.skew import Crowding, join_evenly, repeated_join
@@ -58,6 +59,28 @@ def test_a_salted_join_gives_the_plain_join_and_spreads_its_hot_key(spark, how):
     assert max(load.values()) < load.total() / 3
 
 
+@pytest.mark.usefixtures("many_partitions", "nothing_is_small")
+def test_no_task_holds_most_of_the_chains_through_one_sweep(spark, monkeypatch):
+    monkeypatch.setitem(join_evenly.__kwdefaults__, "crowding", ANY_CROWD)
+    inflows, payouts = [(no, 1, 0, 50.0) for no in range(100, 400)], [(2, no, 9, 4000.0) for no in range(3, 8)]
+    chains = transfer_chains(graph_of(spark, [*inflows, (1, 2, 5, 20000.0), *payouts]))
+    tasks = rows(chains.selectExpr("chain_length", "spark_partition_id()"))
+    load = Counter(task for length, task in tasks if length == 3)
+    assert load.total() == 1500
+    assert max(load.values()) < 500
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("backwards", [False, True])
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_links_around_all_transfers_are_all_links_once(request, spark, backwards, broadcast):
+    if not broadcast:
+        request.getfixturevalue("nothing_is_small")
+    graph = graph_of(spark, tangled_transfers(5))
+    around = graph.around(graph.transfers, backwards=backwards, any_depth=True)
+    assert rows(around.near_links.frame) == rows(graph.near_links.frame)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_repeated_join_shuffles_its_large_side_once(spark):
     edges, scores = spark.range(900).selectExpr("if(id < 600, 0, id % 50) AS k", "id"), spark.range(40).toDF("k")
