@@ -23,8 +23,8 @@ from ledgertrail.operators.components import connected_components
 from ledgertrail.operators.skew import Crowding, join_evenly
 from ledgertrail.scratch import Saved, spread
 
-# Shingles are hashed as so many columns of a row. Lambda functions over an array are interpreted and
-# ten times slower, and a row per shingle would update every minimum of the signature in memory.
+# For exact comparisons, shingles are hashed as so many columns of a row. Lambda functions over an array
+# are interpreted and ten times slower.
 _HASHES = [f"hash_{no}" for no in range(32)]
 
 
@@ -56,19 +56,23 @@ class MinHash:
 
 
 def sign(texts: DataFrame, identity: Sequence[str], minhash: MinHash) -> DataFrame:
-    """One row per distinct `text`, as the `identity` columns tell: its number of `copies` and its `buckets`."""
-    masks, bands = random.Random(0), []
-    for band in range(minhash.bands):
-        # Each band ranks by other bits of the hashes, and each of its rows prefers another part of their range.
-        shift, part = 32 * band // minhash.bands, 2**64 // minhash.band_rows
-        minima = []
-        for row in range(minhash.band_rows):
-            mask = row * part + masks.randrange(part) - 2**63
-            ranks = ", ".join(f"shiftleft({name}, {shift}) ^ {mask}L" for name in _HASHES)
-            minima.append(f"min(shiftright(least({ranks}), 32))")
-        bands.append(f"xxhash64({band}, {', '.join(minima)})")
-    hashed = _hashed_shingles(texts, minhash)
-    return aggregate(hashed, identity, copies="count_if(first_byte = 1)", buckets=f"array({', '.join(bands)})")
+    """One row per distinct `text`, as the `identity` columns tell: its number of `copies` and its `buckets`.
+
+    One permutation gives the whole signature (Li, Owen and Zhang, 2012). Half of a shingle's hash
+    picks a bin and the other half is its rank there, so it competes for only one of the minima.
+    """
+    bins = minhash.bands * minhash.band_rows
+    hashed = _shingle_starts(texts, minhash, every=1).selectExpr("*", f"{_shingle_hash('first_byte', minhash)} AS hash")
+    ranked = hashed.selectExpr(
+        "*", f"shiftright((hash & {2**32 - 1}) * {bins}, 32) AS bin", "shiftrightunsigned(hash, 32) AS rank"
+    )
+    minima = {f"least_{no}": f"min(rank) FILTER (WHERE bin = {no})" for no in range(bins)}
+    signature = _densified(list(minima))
+    bands = (f"array({', '.join(signature[band :: minhash.bands])})" for band in range(minhash.bands))
+    # Without the lambda function this would become one generated method that is too long for the JVM to compile.
+    buckets = f"transform(array({', '.join(bands)}), (ranks, band) -> xxhash64(band, ranks)) AS buckets"
+    signed = aggregate(ranked, identity, copies="count_if(first_byte = 1)", **minima)
+    return signed.selectExpr(*identity, "copies", buckets)
 
 
 def candidate_groups(signed: DataFrame) -> DataFrame:
@@ -93,22 +97,37 @@ def similar_components(groups: Saved, texts: Saved, minhash: MinHash) -> Saved:
     return store(connected_components(components.frame.toDF("source", "target").union(bridges.frame)))
 
 
-def _hashed_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Rows of `_HASHES` that together hold all shingles of each `text`. The last shingle fills up the last row."""
-    width = 2 * minhash.shingle_chars
-    hashes = (
-        f"xxhash64(substring(units, least(first_byte + {2 * no}, last_byte), {width})) AS {name}"
-        for no, name in enumerate(_HASHES)
-    )
+def _densified(minima: Sequence[str]) -> list[str]:
+    """SQL for each bin's minimum. An empty bin borrows from the others in an order of its own (Shrivastava, 2017).
+
+    Two texts then agree in any bin with a chance equal to their similarity, however short they are.
+    """
+    orders = random.Random(0)
+    lenders = ([other for other in orders.sample(minima, len(minima)) if other != own] for own in minima)
+    return [f"coalesce({', '.join([own, *others])})" for own, others in zip(minima, lenders, strict=True)]
+
+
+def _shingle_starts(texts: DataFrame, minhash: MinHash, every: int) -> DataFrame:
+    """A row for one in `every` shingles, with its `first_byte` in the `units` of the `text`, up to `last_byte`."""
     # Finding a character in a string takes a scan from its start, but in fixed-width units it doesn't.
     return (
         texts.selectExpr("*", "encode(text, 'UTF-16BE') AS units")
-        .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last_byte")
-        .selectExpr("*", f"explode(sequence(1, last_byte, {2 * len(_HASHES)})) AS first_byte")
-        .selectExpr("*", *hashes)
+        .selectExpr("*", f"greatest(length(units) - {2 * minhash.shingle_chars - 1}, 1) AS last_byte")
+        .selectExpr("*", f"explode(sequence(1, last_byte, {2 * every})) AS first_byte")
     )
 
 
+def _shingle_hash(start: str, minhash: MinHash) -> str:
+    return f"xxhash64(substring(units, {start}, {2 * minhash.shingle_chars}))"
+
+
+def _hashed_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Rows of `_HASHES` that together hold all shingles of each `text`. The last shingle fills up the last row."""
+    starts = {name: f"least(first_byte + {2 * no}, last_byte)" for no, name in enumerate(_HASHES)}
+    hashes = (f"{_shingle_hash(start, minhash)} AS {name}" for name, start in starts.items())
+    return _shingle_starts(texts, minhash, every=len(_HASHES)).selectExpr("*", *hashes)
+
+
 def _differences_from_pivots(groups: Saved, texts: Saved, minhash: MinHash) -> DataFrame:
     """Per `pivot` and `vertex`: how many `shingles` the pivot has, and those that the vertex `lacks` and `adds`."""
     sides = groups.frame.selectExpr("pivot", "vertex AS member", "explode(array(pivot, vertex)) AS vertex")

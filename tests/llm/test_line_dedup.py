@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+import string
 from fractions import Fraction
 from functools import cache
 from itertools import combinations
 
+import pytest
+
 from ledgertrail.llm.line_dedup import dedup_lines, drop_repeated_lines
 from ledgertrail.llm.minhash import MinHash, sign, similar_components
 from ledgertrail.llm.storage import store
@@ -80,6 +84,18 @@ def test_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
     assert sum(bool(buckets[one] & buckets[other]) for one, other in pairs) >= 0.98 * len(pairs)
 
 
+@pytest.mark.parametrize("n_shingles", [5, 20, 60, 1000])
+def test_recall_at_the_threshold_holds_however_many_bins_are_empty(spark, n_shingles):
+    letters = random.Random(n_shingles)
+    lines = ["".join(letters.choices(string.ascii_letters, k=n_shingles + 7)) for _ in range(1500)]
+    pairs = [(line, line[: -n_shingles // 5]) for line in lines]
+    texts = spark.createDataFrame([(line,) for pair in pairs for line in pair], "text STRING")
+    buckets = {row.text: set(row.buckets) for row in sign(texts, ["text"], MinHash()).collect()}
+    assert similarity(*pairs[0]) == THRESHOLD
+    assert sum(bool(buckets[one] & buckets[other]) for one, other in pairs) >= 0.98 * len(pairs)
+    assert len(set().union(*(buckets[line] for line in lines))) == MinHash().bands * len(lines)
+
+
 def test_the_threshold_itself_passes_and_emptied_documents_go(spark):
     line = "".join(map(chr, range(0x100, 0x100 + 57)))
     at_threshold, below = line[:47], line[11:]
