@@ -14,7 +14,7 @@ from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.scenarios import scenario_legs
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.tracing import trace_scenarios
-from ledgertrail.operators.walk import reversed_links, walk
+from ledgertrail.operators.walk import accumulate, reversed_links, walk
 from ledgertrail.scratch import Saved, checkpoint, save
 from ledgertrail.sources.ledger import usable_rows
 
@@ -110,8 +110,8 @@ def tainted_shares(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
     """The positive transfers of which some `share` stems from watched accounts, mixing pro rata.
 
     What a watched account sends is wholly tainted. Any other transfer has the amount-weighted mean
-    share of those it follows. That is linear, so each start's taint can travel on its own and be
-    added up on arrival, and only tainted transfers are ever visited.
+    share of those it follows. That is linear, so a stretch of links acts like one link with the
+    product of their weights.
     """
     watched = save(watchlist.selectExpr("account_id AS src_id").distinct())
     positive = graph.links.where("transfer.deal_money > 0").selectExpr("*", "next.src_id")
@@ -121,9 +121,9 @@ def tainted_shares(graph: TransferGraph, watchlist: DataFrame) -> DataFrame:
         join_evenly(mixing, pools, "next").selectExpr("transfer", "next", "transfer.deal_money / pool AS weight")
     )
     sources = join_evenly(graph.transfers.where("deal_money > 0"), watched, "src_id", how="semi")
-    starts = sources.selectExpr(f"{PACKED} AS leg", "1D AS share")
-    tainted = walk(starts, weighted, carry={"share": "sum(share * weight)"})
-    return aggregate(tainted, unpacked("leg"), share="least(sum(share), 1D)").selectExpr(
+    starts = sources.selectExpr(f"{PACKED} AS leg", "1D AS value")
+    tainted = accumulate(starts, weighted, "sum(value)", "value * weight")
+    return tainted.selectExpr(*unpacked("leg"), "least(value, 1D) AS share").selectExpr(
         "*", "share * deal_money AS tainted_money"
     )
 

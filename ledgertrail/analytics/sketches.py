@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgertrail.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph, account_sides
-from ledgertrail.operators.walk import reversed_links, walk
-from ledgertrail.scratch import checkpoint
+from ledgertrail.operators.walk import accumulate, reversed_links
 from ledgertrail.sources.ledger import usable_rows
 
 _LOG_SIZE = 13
@@ -25,11 +24,12 @@ def approx_account_reach(graph: TransferGraph) -> DataFrame:
     Sketches of receivers travel backwards along the links, so the work follows the number of links
     and not the number of pairs of accounts.
     """
-    followed = checkpoint(aggregate(graph.links, ["transfer AS leg"], sketch=_sketch("next.dst_id")))
-    onward = walk(followed, reversed_links(graph.links), carry={"sketch": _MERGED})
+    followed = aggregate(graph.links, ["transfer AS leg"], value=_sketch("next.dst_id"))
+    backwards = reversed_links(graph.links).selectExpr("*", "1D AS weight")
+    onward = accumulate(followed, backwards, f"theta_union_agg(value, {_LOG_SIZE})")
     direct = aggregate(graph.transfers, ["src_id"], sent="count(*)", sketch=_sketch("dst_id"))
     return aggregate(
-        direct.union(onward.selectExpr("leg.src_id", "0L", "sketch")),
+        direct.union(onward.selectExpr("leg.src_id", "0L", "value")),
         ["src_id AS account_id"],
         sent_count="sum(sent)",
         reached_accounts=f"theta_sketch_estimate({_MERGED})",

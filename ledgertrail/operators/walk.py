@@ -111,3 +111,41 @@ def longest_routes(links: DataFrame, *labels: str) -> DataFrame:
             last_time="max(last_time)",
         )
     return saved.frame.drop("next")
+
+
+def accumulate(own: DataFrame, links: DataFrame, merge: str, passed_on: str = "value") -> DataFrame:
+    """Each `leg` with the `value` that it has of its `own` or gets over any number of links. Others have no row.
+
+    As in `longest_routes`, a transfer with at most one open way in is skipped, so an unbranched
+    stretch halves in each pass. Any other waits, and then passes on what it has gathered at once.
+
+    Args:
+        own: a packed transfer `leg`, each once, and its `value`.
+        links: packed pairs `transfer`, `next`, with a `weight`. Weights multiply along a route.
+        merge: the SQL aggregate of `value` where routes meet.
+        passed_on: SQL for what arrives of a `value` over routes whose weights add up to `weight`.
+    """
+    merged = f"if(count(value) > 0, {merge}, NULL)"
+    terms = links.selectExpr("next AS leg", "transfer", "weight").unionByName(own, allowMissingColumns=True)
+    while (saved := save_table(terms, open="count(transfer)")).figures["open"]:
+        before = aggregate(
+            saved.frame,
+            ["leg"],
+            ways="count(transfer)",
+            only_way="max(transfer)",
+            way_weight="max(weight)",
+            value=f"if(count(transfer) > 1, NULL, {merged})",
+        )
+        open_ways = saved.frame.where("transfer IS NOT NULL").drop("value")
+        arrived_and_open = f"""stack(2,
+            NULL, NULL, {passed_on},
+            if(ways > 1, transfer, only_way), if(ways > 1, weight, weight * way_weight), NULL
+        ) AS (transfer, weight, value)"""
+        shorter = (
+            join_evenly(open_ways, save(before).renamed(leg="transfer"), "transfer")
+            .selectExpr("leg", arrived_and_open)
+            .where("transfer IS NOT NULL OR value IS NOT NULL")
+        )
+        gathered = shorter.unionByName(saved.frame.where("transfer IS NULL"))
+        terms = aggregate(gathered, ["leg", "transfer"], weight="sum(weight)", value=merged)
+    return saved.frame.select("leg", "value")

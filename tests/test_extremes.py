@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from ledgertrail import Limits, trace_account, trace_scenarios
-from ledgertrail.analytics.cases import trace_disputes
+from ledgertrail.analytics.cases import tainted_shares, trace_disputes
 from ledgertrail.analytics.fifo import fifo_attribution
 from ledgertrail.analytics.networks import longest_chains
 from ledgertrail.analytics.patterns import round_trips
+from ledgertrail.analytics.sketches import approx_account_reach
 from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.links import StoredLinks
 from ledgertrail.incremental.report import StoredReport
@@ -86,6 +87,22 @@ def test_a_long_chain_takes_few_passes(spark, stored_sizes):
     assert len(stored_sizes()) < 30
 
 
+def test_taint_crosses_a_long_chain_in_few_passes(spark, stored_sizes):
+    """Halfway, three times as much clean money joins it."""
+    chain = [(no, no + 1, no, 5000) for no in range(1000)]
+    shares = tainted_shares(graph_of(spark, [*chain, (-1, 500, 0, 15_000)]), frame(spark, "account_id BIGINT", [(0,)]))
+    assert rows(shares) == [(*step, 1, 5000) for step in chain[:500]] + [(*step, 0.25, 1250) for step in chain[500:]]
+    sizes = stored_sizes()
+    assert len(sizes) < 40 and max(sizes) <= 2000
+
+
+def test_reach_crosses_a_long_chain_in_few_passes(spark, stored_sizes):
+    chain = [(no, no + 1, no, 5000) for no in range(1000)]
+    assert rows(approx_account_reach(graph_of(spark, chain))) == [(no, 1, 1000 - no) for no in range(1000)]
+    sizes = stored_sizes()
+    assert len(sizes) < 40 and max(sizes) <= 2000
+
+
 def test_an_unrelated_row_copies_no_stored_links(spark, tmp_path, stored_sizes):
     stored = StoredLedger(spark, f"{tmp_path}/ledger")
     report = StoredReport(StoredLinks(stored, f"{tmp_path}/links"), f"{tmp_path}/report")
