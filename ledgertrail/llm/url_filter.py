@@ -35,13 +35,14 @@ class Propagation:
 
     Attributes:
         damping: the share of its score that a host hands on, divided among its neighbours.
-        tolerance: iteration stops when the scores grow by less than this share of their sum.
+        tolerance: iteration stops when all further hops could add no more than this to all scores
+            together. So no host's score is short by more, however many hosts there are.
         least_distrust, distrust_ratio: a host is blocked if its distrust is at least the first,
             and more than the second times its trust.
     """
 
     damping: float = 0.85
-    tolerance: float = 1e-3
+    tolerance: float = 1e-6
     least_distrust: float = 0.05
     distrust_ratio: float = 2.0
 
@@ -93,17 +94,23 @@ def propagate_trust(seeds: DataFrame, links: DataFrame, propagation: Propagation
     shares = store(aggregate(moves.frame, ["trusted", "host"], share=f"{propagation.damping}D / count(*)"))
     steps = store(join_evenly(moves.frame, shares, "trusted", "host"))
     both_kinds = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (trusted, score)")
-    scores = restarts = store(both_kinds.where("score > 0"), total="coalesce(sum(score), 0)")
-    reachable = steps.frame.selectExpr("onward AS host", "trusted", "0D AS score").distinct()
-    widest = store(restarts.frame.unionByName(reachable))
+    # `gain` is the part of a score that the last hop brought.
+    scores = store(both_kinds.where("score > 0").selectExpr("*", "score AS gain"), gain="coalesce(sum(gain), 0)")
+    restarts = scores.frame.selectExpr("* EXCEPT (gain)", "0D AS gain")
+    reachable = steps.frame.selectExpr("onward AS host", "trusted", "0D AS score", "0D AS gain").distinct()
+    widest = store(restarts.unionByName(reachable))
     with repeated_join(steps, "trusted", "host", others_like=widest) as join_steps:
-        before = 0.0
-        while scores.figures["total"] - before > propagation.tolerance * before:
-            before, ranks = scores.figures["total"], scores.frame
+        # A hop brings at most `damping` times the gain of the one before, so a geometric series bounds the rest.
+        while scores.figures["gain"] * propagation.damping / (1 - propagation.damping) > propagation.tolerance:
+            ranks = scores.frame
             for _ in range(_HOPS_PER_TABLE):
-                handed_on = join_steps(ranks).selectExpr("onward AS host", "trusted", "score * share AS score")
-                ranks = aggregate(handed_on.unionByName(restarts.frame), ["host", "trusted"], score="sum(score)")
-            scores = store(ranks, total="sum(score)")
+                handed_on = join_steps(ranks).selectExpr(
+                    "onward AS host", "trusted", "score * share AS score", "gain * share AS gain"
+                )
+                ranks = aggregate(
+                    handed_on.unionByName(restarts), ["host", "trusted"], score="sum(score)", gain="sum(gain)"
+                )
+            scores = store(ranks, gain="sum(gain)")
     return aggregate(scores.frame, ["host"], trust="sum(if(trusted, score, 0))", distrust="sum(if(trusted, 0, score))")
 
 

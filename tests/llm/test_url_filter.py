@@ -60,6 +60,27 @@ def test_links_decide_where_no_rule_does(spark):
     assert (found[2].distrust, found[4].trust) == pytest.approx((0.85 / 2, 0.85))
 
 
+def test_unrelated_seeds_change_no_verdict(spark):
+    farm = [(f"http://farm{no}.test/", '<a href="//bad.test/">') for no in range(50)]
+    linked = [*farm, ("http://bad.test/", "".join(f'<a href="{url}">' for url, _ in farm))]
+    unrelated = [(f"http://host{no}.good.test/", '<a href="/own">') for no in range(10_000)]
+    rules = [("good.test", "", "allow"), ("bad.test", "", "block")]
+    found = judged(spark, [(no, *page) for no, page in enumerate(linked + unrelated)], rules)
+    assert [row.url for row in found if row.verdict == "block"] == [url for url, _ in linked]
+    on_its_own = 0.85 / 50 / (1 - 0.85**2)
+    assert [row.distrust for row in found[:50]] == pytest.approx([on_its_own] * 50, abs=1e-6)
+
+
+def test_thinly_spread_scores_are_followed_until_they_meet_again(spark):
+    paths = [["seed", *(f"{path}-{hop}" for hop in range(10)), "end"] for path in range(200)]
+    scores = propagate_trust(
+        spark.createDataFrame([("seed", 1.0, 0.0)], ["host", "trust", "distrust"]),
+        spark.createDataFrame([link for path in paths for link in zip(path, path[1:])], ["source", "target"]),
+        Propagation(tolerance=0.01),
+    )
+    assert scores.where("host = 'end'").first().trust == pytest.approx(0.85**11)
+
+
 def test_scores_solve_the_linear_system(spark, either_join):
     chance, size = random.Random(1), 30
     links = {(chance.randrange(size), chance.randrange(size)) for _ in range(60)} | {(no, 0) for no in range(1, 20)}
