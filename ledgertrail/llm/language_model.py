@@ -1,8 +1,9 @@
 """Score documents with a log-bilinear language model that is trained on the corpus.
 
-The network predicts the next unit of `vocabulary`, and the exact counts divide a shared unit among
-its words. So the probabilities sum to one over all known tokens and one unknown word per shared
-unit, however large the vocabulary grows, while what tasks are sent stays bounded.
+One network predicts the next unit of `vocabulary`, and a second the word within a shared unit. The
+second has vectors for every word that occurs often enough, so it grows with the corpus, and each
+task holds a copy. Exact counts divide the rest of a unit among its rarer words. So the probabilities
+sum to one over all known tokens and one unknown word per shared unit.
 
 Training is data-parallel and sees every token. In each step every task teaches a replica on its
 part of one slice of the texts, and Spark averages the replicas.
@@ -25,17 +26,23 @@ from ledgertrail.llm.corpus import KEY, KEY_SCHEMA, Corpus
 from ledgertrail.llm.log_bilinear import CONTEXT, LogBilinear, NoiseContrastiveTrainer
 from ledgertrail.llm.storage import store
 from ledgertrail.llm.vocabulary import SMOOTHING, Lexicon, Vocabulary, count_vocabulary, tokenise
+from ledgertrail.llm.word_trees import WordNetwork, WordTrainer, WordTrees
 from ledgertrail.operators.skew import join_evenly
 
+_ROWS_PER_BATCH = 2**15
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of a model and how it learns.
 
     Attributes:
-        units: what the network tells apart. Scoring tasks get four bytes for every pair of them.
+        units: what the first network tells apart. Scoring tasks get four bytes for every pair of them.
         slices: how often the replicas are averaged in each of the `epochs`.
-        listed_tokens: the most counts that tasks are sent. The others are joined, to the same result.
+        listed_tokens: tasks are sent the counts of words without vectors up to so many tokens in all.
+            The others are joined, to the same result.
+        least_count: a word of up to 64 bytes that occurs so often gets vectors of its own. The default
+            is one occurrence for each weight that it adds.
     """
 
     units: int = 2048
@@ -46,6 +53,7 @@ class Training:
     slices: int = 3
     listed_tokens: int = 2**18
     seed: int = 0
+    least_count: int = 32
 
     def __post_init__(self):
         if not 1 <= self.units <= 8192 or min(self.dimensions - 1, self.noise_samples, self.slices) < 1:
@@ -58,6 +66,7 @@ class LanguageModel:
 
     vocabulary: Vocabulary
     network: LogBilinear
+    word_network: WordNetwork
 
 
 def train_language_model(documents: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -67,19 +76,26 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     a little on how the rows are partitioned.
     """
     texts = documents.selectExpr("coalesce(text, '') AS text")
-    vocabulary = count_vocabulary(texts, training.units, max(training.listed_tokens, training.units))
+    listed_tokens = max(training.listed_tokens, training.units)
+    vocabulary = count_vocabulary(texts, training.units, listed_tokens, training.least_count)
     frequencies = vocabulary.unit_weights / vocabulary.unit_weights.sum()
     network = LogBilinear.untrained(frequencies, training.dimensions, training.seed)
-    means = ", ".join(f"sum(tokens * weights[{no}]) / sum(tokens)" for no in range(training.dimensions))
+    word_network = WordNetwork.untrained(WordTrees(*vocabulary.words()), training.dimensions, training.seed)
+    means = ", ".join(f"float(sum(tokens * weights[{no}]) / sum(tokens))" for no in range(training.dimensions))
     for step in range(training.epochs * training.slices):
         replicas = texts.where(f"pmod(xxhash64(text), {training.slices}) = {step % training.slices}").mapInArrow(
-            partial(_train_replica, lexicon=vocabulary.lexicon, network=network, training=training, step=step),
+            partial(_train_replica, vocabulary.lexicon, network, word_network, training, step),
             "row BIGINT, tokens DOUBLE, weights ARRAY<FLOAT>",
         )
         averaged = store(aggregate(replicas, ["row"], weights=f"array({means})"))
         if averaged.rows:
-            network = LogBilinear(frequencies, np.array([row.weights for row in sorted(averaged.frame.collect())]))
-    return LanguageModel(vocabulary, network)
+            weights = np.vstack([network.weights, word_network.weights])
+            for learnt in averaged.frame.toArrow().to_batches():
+                values = learnt["weights"].flatten().to_numpy()
+                weights[learnt["row"].to_numpy()] = values.reshape(-1, training.dimensions)
+            of_units, of_words = np.split(weights, [len(network.weights)])
+            network, word_network = LogBilinear(frequencies, of_units), WordNetwork(word_network.trees, of_words)
+    return LanguageModel(vocabulary, network, word_network)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,7 +112,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     corpus, vocabulary, network = Corpus(documents), model.vocabulary, model.network
     scored = corpus.texts().mapInArrow(
-        partial(_score, lexicon=vocabulary.lexicon, network=network, log_normalisers=network.log_normalisers()),
+        partial(_score, vocabulary.lexicon, network, model.word_network, network.log_normalisers()),
         f"{KEY_SCHEMA}, n_tokens BIGINT, log_counts DOUBLE, log_lift DOUBLE, unlisted ARRAY<STRING>",
     )
     partial_scores = store(scored).frame
@@ -117,30 +133,51 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _train_replica(
-    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, network: LogBilinear, training: Training, step: int
+    lexicon: Lexicon,
+    network: LogBilinear,
+    word_network: WordNetwork,
+    training: Training,
+    step: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """The rows of both networks' weights that this task has trained, each with the tokens that it learnt from."""
     seed = [training.seed, step, TaskContext.get().partitionId()]
     trainer, seen = NoiseContrastiveTrainer(network, training.noise_samples, training.learning_rate, seed), 0.0
+    word_trainer = WordTrainer(word_network, training.learning_rate, seed)
     for batch in batches:
         tokens, codes, lengths = tokenise(batch["text"])
-        units, _ = lexicon.look_up(tokens)
+        units, words, _ = lexicon.look_up(tokens)
         trainer.learn(_grams(units[codes], lengths))
+        word_trainer.learn(_grams(words[codes], lengths))
         seen += len(codes)
     if seen:
-        rows = list(trainer.model.weights)
-        yield pa.record_batch({"row": np.arange(len(rows)), "tokens": np.full(len(rows), seen), "weights": rows})
+        yield from _trained_rows(trainer.model.weights, np.full(len(network.weights), seen), 0)
+        yield from _trained_rows(word_trainer.model.weights, word_trainer.uses, len(network.weights))
+
+
+def _trained_rows(weights: np.ndarray, tokens: np.ndarray, first_row: int) -> Iterator[pa.RecordBatch]:
+    trained = np.flatnonzero(tokens)
+    for first in range(0, len(trained), _ROWS_PER_BATCH):
+        rows = trained[first : first + _ROWS_PER_BATCH]
+        vectors = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * weights.shape[1], weights[rows].ravel())
+        yield pa.record_batch({"row": first_row + rows, "tokens": tokens[rows], "weights": vectors})
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, network: LogBilinear, log_normalisers: np.ndarray
+    lexicon: Lexicon,
+    network: LogBilinear,
+    word_network: WordNetwork,
+    log_normalisers: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """A token's probability is its frequency times the *lift*, by which the context makes its unit more likely."""
+    """A token's probability is its frequency times the *lift*, by which the context makes it more likely."""
     log_frequencies = np.log(network.frequencies)
     for batch in batches:
         tokens, codes, lengths = tokenise(batch["text"])
-        units, counts = lexicon.look_up(tokens)
+        units, words, counts = lexicon.look_up(tokens)
         grams = _grams(units[codes], lengths)
         lifts = network.log_probabilities(grams, log_normalisers) - log_frequencies[grams[:, -1]]
+        lifts += word_network.log_lifts(_grams(words[codes], lengths))
         offsets, unlisted = np.append(0, np.cumsum(lengths)), np.flatnonzero((counts == 0)[codes])
         yield pa.record_batch({
             **{name: batch[name] for name in KEY},

@@ -1,8 +1,9 @@
-"""The exact token counts of a corpus, and the bounded set of units that a neural model sees of them.
+"""The exact token counts of a corpus, and the units and words that a neural model sees of them.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
 The commonest tokens are units of their own. Every other word, known or not, belongs to the unit of
-its first letters, or to a last unit for all the rest.
+its first letters, or to a last unit for all the rest. Within a unit, every word that occurs often
+enough has a number of its own, however many there are. The unit's other words share one.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ SMOOTHING = 0.1
 
 _STEM_CHARS = 3
 _LONGEST_LISTED_BYTES = 64
+_IS_SHORT = f"octet_length(token) <= {_LONGEST_LISTED_BYTES}"
 _FREQUENCY_CLASS = "int(8 * log2(count))"
 
 
@@ -38,18 +40,21 @@ class Lexicon:
         tokens, counts: the commonest tokens, in falling order.
         own_units: how many of the first tokens are a unit each.
         stems: the first letters that are a unit each.
+        own_words: how many of the first tokens have a word number each. One per shared unit follows them.
     """
 
     tokens: pa.Array
     counts: np.ndarray
     own_units: int
     stems: pa.Array
+    own_words: int
 
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's unit, and its count, which is zero if it isn't listed here."""
+    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's unit, its word number, and its count, which is zero if it isn't listed here."""
         ranks = pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
         units = np.where(ranks < self.own_units, ranks, self.shared_units(tokens))
-        return units.astype(np.uint16), np.append(self.counts, 0)[ranks]
+        words = np.where(ranks < self.own_words, ranks, self.own_words + units - self.own_units)
+        return units.astype(np.uint16), words, np.append(self.counts, 0)[ranks]
 
     def shared_units(self, tokens: pa.Array) -> np.ndarray:
         """The unit of each token's first letters."""
@@ -72,19 +77,31 @@ class Vocabulary:
     total_tokens: int
     distinct_tokens: int
 
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per word number, its unit and its part of that unit's weight."""
+        lexicon = self.lexicon
+        units, _, counts = lexicon.look_up(lexicon.tokens[: lexicon.own_words])
+        rest = self.unit_weights - np.bincount(units, counts + SMOOTHING, len(self.unit_weights))
+        shared = np.arange(lexicon.own_units, len(rest))
+        return np.append(units, shared), np.append(counts + SMOOTHING, rest[shared])
 
-def count_vocabulary(texts: DataFrame, units: int, listed_tokens: int) -> Vocabulary:
-    """Count all tokens of a column `text`. At most `listed_tokens` of them and `units` stems are collected."""
+
+def count_vocabulary(texts: DataFrame, units: int, listed_tokens: int, least_count: int) -> Vocabulary:
+    """Count all tokens of a column `text`.
+
+    All short tokens that occur `least_count` times are collected, rarer ones up to `listed_tokens` in
+    all, and at most `units` stems.
+    """
     partial_counts = texts.select("text").mapInArrow(_count, "token STRING, count BIGINT")
     counts = store(aggregate(partial_counts, ["token"], count="sum(count)"), total="coalesce(sum(count), 0)")
-    is_listed = _commonest(counts.frame, listed_tokens)
+    is_listed = f"({_commonest(counts.frame, listed_tokens)}) OR ({_IS_SHORT} AND count >= {least_count})"
     listed = counts.frame.where(is_listed).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     by_stem = aggregate(counts.frame, [f"left(token, {_STEM_CHARS}) AS stem"], count="sum(count)", tokens="count(*)")
     stems = by_stem.orderBy(F.desc("count"), "stem").limit((units - 1) // 2).toArrow()
     own_units = min(units - 1 - len(stems), len(listed))
-    lexicon = Lexicon(
-        listed["token"].combine_chunks(), listed["count"].to_numpy(), own_units, stems["stem"].combine_chunks()
-    )
+    tokens, listed_counts = listed["token"].combine_chunks(), listed["count"].to_numpy()
+    own_words = max(own_units, int((listed_counts >= least_count).sum()))
+    lexicon = Lexicon(tokens, listed_counts, own_units, stems["stem"].combine_chunks(), own_words)
 
     def per_unit(own: np.ndarray, of_stems: np.ndarray, total: int) -> np.ndarray:
         """Stems were summed over all tokens, so those with a unit of their own are taken out again."""
@@ -116,8 +133,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _commonest(counts: DataFrame, most: int) -> str:
     """A condition for at most so many of the commonest short tokens. A top-k would fetch as many from each task."""
     classes = aggregate(counts, [f"{_FREQUENCY_CLASS} AS class"], tokens="count(*)").collect()
-    short = f"octet_length(token) <= {_LONGEST_LISTED_BYTES}"
     for frequency_class, tokens in sorted(classes, reverse=True):
         if (most := most - tokens) < 0:
-            return f"{short} AND {_FREQUENCY_CLASS} > {frequency_class}"
-    return short
+            return f"{_IS_SHORT} AND {_FREQUENCY_CLASS} > {frequency_class}"
+    return _IS_SHORT

@@ -1,0 +1,142 @@
+"""A hierarchical log-bilinear model of the word within a unit (Mnih and Hinton, 2008).
+
+The words of each unit are the leaves of a binary tree. The vectors of the two words before make a
+guess, and its product with a fork's vector shifts the odds that the counts give to the two branches.
+So a unit's probabilities sum to one without a normaliser, and a word costs only the forks above it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from ledgertrail.llm.batches import runs
+from ledgertrail.llm.log_bilinear import CONTEXT
+
+_STEP_TOKENS = 4096
+
+
+class WordTrees:
+    """One tree per unit, whose forks halve the weight of the words below them as nearly as they can.
+
+    The words stand in a row by unit. A fork is numbered by the first place of its right branch, so zero is no fork.
+    """
+
+    def __init__(self, units: np.ndarray, weights: np.ndarray):
+        order = np.lexsort((-weights, units))
+        before = np.append(0, np.cumsum(weights[order]))
+        self.places = np.argsort(order).astype(np.int32)
+        self.log_odds = np.zeros(len(order), np.float32)
+        self.branches = np.zeros(2 * len(order), np.int32)
+
+        def halve(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            halves = np.searchsorted(before[:-1] + before[1:], before[starts] + before[ends])
+            return np.where(ends - starts > 1, halves.clip(starts + 1, ends - 1), 0)
+
+        starts, sizes = runs(units[order])
+        ends = starts + sizes
+        forks = halve(starts, ends)
+        self.roots = np.repeat(forks, sizes)[self.places].astype(np.int32)
+        while forks.any():
+            starts, forks, ends = (bounds[forks > 0] for bounds in (starts, forks, ends))
+            self.log_odds[forks] = np.log((before[ends] - before[forks]) / (before[forks] - before[starts]))
+            slots, starts, ends = np.append(2 * forks, 2 * forks + 1), np.append(starts, forks), np.append(forks, ends)
+            self.branches[slots] = forks = halve(starts, ends)
+
+    def descend(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level: which of the words lie deeper, their forks, and whether they go right there."""
+        rows, forks, places = np.arange(len(words)), self.roots[words], self.places[words]
+        while len(deeper := np.flatnonzero(forks)):
+            rows, forks = rows[deeper], forks[deeper]
+            right = places[rows] >= forks
+            yield rows, forks, right
+            forks = self.branches[2 * forks + right]
+
+
+@dataclass(frozen=True)
+class WordNetwork:
+    """Its `weights` are the rows of one matrix. A guess ends in a one, which makes a fork's last column its bias."""
+
+    trees: WordTrees
+    weights: np.ndarray
+
+    @classmethod
+    def untrained(cls, trees: WordTrees, dimensions: int, seed: int) -> WordNetwork:
+        """A model that divides each unit by the weights of its words in every context."""
+        sources = 0.1 * np.random.default_rng(seed).standard_normal((len(trees.places), dimensions), np.float32)
+        places = [np.eye(dimensions, dtype=np.float32)] * CONTEXT
+        return cls(trees, np.vstack([sources, np.zeros_like(sources), *places]))
+
+    def log_lifts(self, grams: np.ndarray) -> np.ndarray:
+        """The natural logarithm of the factor by which each row's context raises its last word's share of its unit."""
+        (_, vectors, _), lifts = self.parts(), np.zeros(len(grams))
+        for step in self.steps(grams, np.arange(len(grams))):
+            guesses = self.guesses(grams[step])
+            for rows, forks, right in self.trees.descend(grams[step, -1]):
+                shifts = np.einsum("td,td->t", guesses.take(rows, 0), vectors.take(forks, 0))
+                signs, log_odds = 1 - 2 * right.astype(np.float32), self.trees.log_odds[forks]
+                lifts[step[rows]] += _softplus(signs * log_odds) - _softplus(signs * (log_odds + shifts))
+        return lifts
+
+    def steps(self, grams: np.ndarray, order: np.ndarray) -> Iterator[np.ndarray]:
+        """A few at a time, the numbers of the rows whose last word isn't alone in its unit."""
+        shared = order[self.trees.roots[grams[order, -1]] > 0]
+        return (shared[first : first + _STEP_TOKENS] for first in range(0, len(shared), _STEP_TOKENS))
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors of the words and of the forks, and the matrix of each place."""
+        words, dimensions = len(self.trees.places), self.weights.shape[1]
+        sources, vectors, places = np.split(self.weights, [words, 2 * words])
+        return sources, vectors, places.reshape(CONTEXT, dimensions, dimensions)
+
+    def guesses(self, grams: np.ndarray) -> np.ndarray:
+        """The guess of each row's context."""
+        sources, _, places = self.parts()
+        guesses = (sources.take(grams.T[:CONTEXT], 0) @ places).sum(axis=0)
+        guesses[:, -1] = 1
+        return guesses
+
+
+class WordTrainer:
+    """Raises the likelihood of a copy of a model with Adagrad, and counts the `uses` of each row of its weights."""
+
+    def __init__(self, model: WordNetwork, learning_rate: float, seed: list[int]):
+        self.model = WordNetwork(model.trees, model.weights.copy())
+        self.uses = np.zeros(len(model.weights))
+        self._learning_rate, self._random = learning_rate, np.random.default_rng(seed)
+        self._squares = np.ones(len(model.weights), np.float32)
+
+    def learn(self, grams: np.ndarray) -> None:
+        """Go once over rows of a context and its next word, in random order."""
+        for step in self.model.steps(grams, self._random.permutation(len(grams))):
+            self._step(grams[step])
+
+    def _step(self, grams: np.ndarray) -> None:
+        (sources, vectors, places), trees, guesses = self.model.parts(), self.model.trees, self.model.guesses(grams)
+        on_guesses, passed, on_forks = np.zeros_like(guesses), [], []
+        for rows, forks, right in trees.descend(grams[:, -1]):
+            guess, vector = guesses.take(rows, 0), vectors.take(forks, 0)
+            log_odds = trees.log_odds[forks] + np.einsum("td,td->t", guess, vector)
+            errors = (right - (1 + np.tanh(log_odds / 2)) / 2)[:, None]
+            on_guesses[rows] = on_guesses.take(rows, 0) + errors * vector
+            passed.append(forks)
+            on_forks.append(errors * guess)
+        on_guesses[:, -1] = 0
+        context = grams.T[:CONTEXT]
+        on_places = np.vstack(sources.take(context, 0).mT @ on_guesses)
+        self._move(context.ravel(), np.vstack(on_guesses @ places.mT))
+        self._move(len(sources) + np.concatenate(passed), np.vstack(on_forks))
+        self._move(2 * len(sources) + np.arange(len(on_places)), on_places)
+
+    def _move(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        rows, codes, uses = np.unique(rows, return_inverse=True, return_counts=True)
+        sums = np.array([np.bincount(codes, column) for column in gradients.T], np.float32).T
+        self.uses[rows] += uses
+        self._squares[rows] += (sums * sums).mean(axis=1)
+        self.model.weights[rows] += sums * (self._learning_rate / np.sqrt(self._squares[rows]))[:, None]
+
+
+def _softplus(values: np.ndarray) -> np.ndarray:
+    return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))

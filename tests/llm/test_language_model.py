@@ -10,6 +10,7 @@ import pytest
 
 from ledgertrail.llm.language_model import Training, score_documents, train_language_model
 from ledgertrail.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
+from ledgertrail.llm.word_trees import WordNetwork, WordTrainer, WordTrees
 from tests.llm.corpora import documents, edited, in_table_order, lower, prose, with_odd_rows, words_of
 
 TINY = Training(units=24, dimensions=6, slices=2, listed_tokens=40)
@@ -29,7 +30,7 @@ def by_frequencies(training_texts, texts):
 
 
 def by_softmax(model, training_texts, text):
-    """A text's score, with one explicit softmax over the units for each token."""
+    """A text's score, with one explicit softmax over the units and one walk down a tree for each token."""
     lexicon, network = model.vocabulary.lexicon, model.network
     own, stems = lexicon.tokens[: lexicon.own_units].to_pylist(), lexicon.stems.to_pylist()
 
@@ -38,15 +39,32 @@ def by_softmax(model, training_texts, text):
 
     counts = Counter(token for training_text in training_texts for token in tokens_of(training_text))
     weights = np.array([0.0] * len(own) + [0.1] * (len(stems) + 1))
+    frequent = lexicon.tokens[: lexicon.own_words].to_pylist()
+    word_weights = np.array([0.0] * len(frequent) + [0.1] * (len(stems) + 1))
+
+    def word(token):
+        return frequent.index(token) if token in frequent else len(frequent) + unit(token) - len(own)
+
     for token, count in counts.items():
         weights[unit(token)] += count + 0.1
+        word_weights[word(token)] += count + 0.1
     (_, targets, _), guesses, tokens, score = network.parts(), network.guesses(), ["", "", *tokens_of(text)], 0
     for far, near, token in zip(tokens, tokens[1:], tokens[2:]):
         odds = weights * np.exp(targets @ (guesses[0, unit(far)] + guesses[1, unit(near)]))
-        score += math.log10(odds[unit(token)] / odds.sum() * (counts[token] + 0.1) / weights[unit(token)])
+        share = share_of_unit(model.word_network, word(far), word(near), word(token))
+        score += math.log10(odds[unit(token)] / odds.sum() * share * (counts[token] + 0.1) / word_weights[word(token)])
     return score
 
 
+def share_of_unit(network, far, near, word):
+    (sources, vectors, places), trees = network.parts(), network.trees
+    guess, fork, share = [*(sources[far] @ places[0] + sources[near] @ places[1])[:-1], 1], trees.roots[word], 1
+    while fork:
+        odds, right = math.exp(trees.log_odds[fork] + vectors[fork] @ guess), trees.places[word] >= fork
+        share, fork = share * (odds if right else 1) / (1 + odds), trees.branches[2 * fork + right]
+    return share
+
+
 def test_scores_match_plain_python(spark, either_join):
     rows = with_odd_rows([edited(prose(no % 4, 60), no, 9).title() + " " + "x" * 99 for no in range(30)], 20_000)
     training_texts = [text for _, text in rows[5:]]
@@ -71,6 +89,33 @@ def test_training_learns_from_both_places_and_stays_normalised():
     assert np.exp(every).reshape(-1, 16).sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
+def test_context_chooses_among_words_with_the_same_first_letters(spark):
+    draws = np.random.default_rng(0).integers(0, 30, (4, 60_000))
+    texts = [" ".join(f"question{no} answer{no}" for no in row) for row in draws]
+    model = train_language_model(documents(spark, list(enumerate(texts))), TINY)
+    lexicon = model.vocabulary.lexicon
+    own = set(lexicon.tokens[: lexicon.own_units].to_pylist())
+    numbers = [no for no in range(30) if own.isdisjoint([f"question{no}", f"answer{no}"])]
+    probes = [" ".join(f"question{a} answer{b}" for a, b in zip(numbers, np.roll(numbers, by))) for by in (0, 1)]
+    matched, mixed = in_table_order(score_documents(documents(spark, list(enumerate(probes))), model))
+    assert matched.base_score == pytest.approx(mixed.base_score)
+    assert matched.score > mixed.score + len(numbers)
+    assert mixed.score == pytest.approx(by_softmax(model, texts, probes[1]), rel=1e-4)
+    assert lexicon.own_words == 60 > TINY.listed_tokens
+
+
+def test_words_share_out_their_unit_exactly():
+    chance = np.random.default_rng(0)
+    units, weights = np.append(chance.integers(0, 3, 19), 3), chance.uniform(0.1, 50, 20)
+    far, near = chance.integers(0, 20, (2, 50_000))
+    trainer = WordTrainer(WordNetwork.untrained(WordTrees(units, weights), 8, 0), 0.1, [0])
+    trainer.learn(grams := np.column_stack([far, near, far // 4 * 4 + near % 4]))
+    assert trainer.model.log_lifts(grams).mean() > 0.5
+    lifts = np.exp(trainer.model.log_lifts(np.indices((20, 20, 20)).reshape(3, -1).T)).reshape(-1, 20)
+    shares = lifts * weights / np.bincount(units, weights)[units]
+    assert shares @ np.eye(4)[units] == pytest.approx(1, abs=1e-4)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), TINY)
     assert score_documents(documents(spark, []), model).collect() == []
