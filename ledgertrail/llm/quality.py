@@ -3,7 +3,8 @@
 A fixed cutoff that suits prose rejects a source of code, and one that suits English rejects a
 language of long words. Here each signal is sketched per language and source, and a document is
 rejected if it lies far outside the quartiles of its own group. Unlike a percentile cutoff, that
-rejects nothing from a group that has no outliers.
+rejects nothing from a group that has no outliers. Where the quartiles all but coincide, as for a
+signal that is zero in most documents, the length of the group's tail says what is far.
 """
 
 from __future__ import annotations
@@ -35,15 +36,18 @@ class Signal:
 
     Attributes:
         value: SQL over `COUNTS`, not negative.
-        least_spread: stands in for the distance between the quartiles where that is smaller. Most
-            prose has no symbol at all, and a single one must not make an outlier.
+        longest_tail: the most that a tail counts for. Documents that are outliers even by this don't
+            shape the tail, so junk can't make room for itself.
         two_sided: low values are suspect too.
+        step: SQL for what one occurrence adds to a document's value, and the least that a tail counts
+            for. Most prose has no symbol at all, and a single one must not make an outlier.
     """
 
     name: str
     value: str
-    least_spread: float
+    longest_tail: float
     two_sided: bool = False
+    step: str = "1 / n_words"
 
 
 @dataclass(frozen=True)
@@ -53,9 +57,11 @@ class QualityRules:
     Attributes:
         least_words, most_repeat_percent: the base rule, which holds in every group. Documents that
             fail it don't shape the thresholds.
-        spreads: how many interquartile ranges beyond a quartile a threshold lies.
+        spreads: how many spreads beyond a quartile a threshold lies. A spread is the interquartile
+            range, or the length of the tail on that side if that is more.
         least_group: a group with fewer documents takes the thresholds of its whole language, and a
             language with fewer takes those of the corpus.
+        tail_share: a tail reaches from a quartile to the quantile that this share of a group lies beyond.
     """
 
     least_words: int = 50
@@ -66,9 +72,10 @@ class QualityRules:
         Signal("word_length", "word_chars / n_words", 0.5, two_sided=True),
         Signal("symbols", "n_symbols / n_words", 0.03),
         Signal("capitals", "n_capital_words / n_words", 0.08),
-        Signal("duplicate_lines", "n_dup_lines / n_lines", 0.15),
-        Signal("repeated_words", "n_repeat_words / n_words", 0.15),
+        Signal("duplicate_lines", "n_dup_lines / n_lines", 0.15, step="1 / n_lines"),
+        Signal("repeated_words", "n_repeat_words / n_words", 0.15, step=f"{2 * _REPEAT_WINDOW} / n_words"),
     )
+    tail_share: float = 0.005
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -103,7 +110,7 @@ def _verdicts(corpus: Corpus, rules: QualityRules) -> DataFrame:
     schema = ", ".join([KEY_SCHEMA, "language STRING, origin STRING", *(f"{name} BIGINT" for name in COUNTS)])
     base_failed = f"n_words < {rules.least_words} OR 100 * n_repeat_words > {rules.most_repeat_percent} * n_words"
     counted = store(texts.mapInArrow(_count, schema).selectExpr("*", f"{base_failed} AS base_failed")).frame
-    outliers = ", ".join(f"if({_is_outlier(signal)}, '{signal.name}', NULL)" for signal in rules.signals)
+    outliers = ", ".join(f"if({_is_outlier(signal, rules)}, '{signal.name}', NULL)" for signal in rules.signals)
     return (
         join_evenly(counted, store(_thresholds(counted.where("NOT base_failed"), rules)), "origin", how="left")
         .selectExpr(*KEY, *COUNTS, "base_failed", f"if(base_failed, '', concat_ws(',', {outliers})) AS outliers")
@@ -112,30 +119,43 @@ def _verdicts(corpus: Corpus, rules: QualityRules) -> DataFrame:
 
 
 def _thresholds(counted: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per `origin`, a struct of `low` and `high` under the name of each signal."""
+    """Per `origin`, a struct of the quartiles and the ends of the tails under the name of each signal."""
     values = ", ".join(f"'{signal.name}', {_value(signal)}" for signal in rules.signals)
     observed = counted.selectExpr("origin", "language", f"stack({len(rules.signals)}, {values}) AS (signal, value)")
     sketches = store(quantile_sketch.sketch(observed, ["origin", "language", "signal"], "value")).frame
     scoped = sketches.selectExpr("*", "posexplode(array(origin, language, '')) AS (breadth, scope)")
     scope = ["breadth", "scope", "signal"]
-    quartiles = quantile_sketch.quantiles(quantile_sketch.merge(scoped, scope), scope, lower=0.25, upper=0.75)
-    usable = store(quartiles.where(f"weight >= {rules.least_group} OR scope = ''"))
-    offers = join_evenly(scoped.select("origin", *scope).distinct(), usable, *scope)
-    narrowest = {}
-    for signal in rules.signals:
-        margin = f"{rules.spreads}D * greatest(upper - lower, {signal.least_spread}D)"
-        bounds = f"struct(lower - {margin} AS low, upper + {margin} AS high)"
-        narrowest[signal.name] = f"min_by({bounds}, breadth) FILTER (WHERE signal = '{signal.name}')"
-    return aggregate(offers, ["origin"], **narrowest)
+    merged = quantile_sketch.merge(scoped, scope)
+    quartiles = quantile_sketch.quantiles(merged, scope, lower=0.25, upper=0.75)
+    usable = store(quartiles.where(f"weight >= {rules.least_group} OR scope = ''").drop("weight"))
+    longest = " ".join(f"WHEN '{signal.name}' THEN {signal.longest_tail}D" for signal in rules.signals)
+    margin = f"{rules.spreads}D * greatest(upper - lower, CASE signal {longest} END)"
+    first, last = map(quantile_sketch.bin_of, (f"greatest(lower - {margin}, 0)", f"(upper + {margin})"))
+    plausible = join_evenly(merged, usable, *scope).where(f"bin BETWEEN {first} AND {last}")
+    ends = {"lowest": rules.tail_share, "highest": 1 - rules.tail_share}
+    tails = store(quantile_sketch.quantiles(plausible, [*scope, "lower", "upper"], **ends))
+    offers = join_evenly(scoped.select("origin", *scope).distinct(), tails, *scope)
+    narrowest = "min_by(struct(lowest, lower, upper, highest), breadth)"
+    by_name = {signal.name: f"{narrowest} FILTER (WHERE signal = '{signal.name}')" for signal in rules.signals}
+    return aggregate(offers, ["origin"], **by_name)
 
 
 def _value(signal: Signal) -> str:
     return f"if(n_words = 0, 0D, {signal.value})"
 
 
-def _is_outlier(signal: Signal) -> str:
-    too_high = f"{_value(signal)} > {signal.name}.high"
-    return f"{too_high} OR {_value(signal)} < {signal.name}.low" if signal.two_sided else too_high
+def _is_outlier(signal: Signal, rules: QualityRules) -> str:
+    lowest, lower, upper, highest = (f"{signal.name}.{field}" for field in ("lowest", "lower", "upper", "highest"))
+    # One occurrence in the shortest text passes, so the same rate has to pass in a long one.
+    harmless = 1 / max(rules.least_words, 1)
+
+    def margin(start: str, end: str) -> str:
+        by_tail = f"{rules.spreads}D * greatest({end} - {start}, if(n_words = 0, 0D, {signal.step}))"
+        bounded = f"least(greatest({by_tail}, {harmless}D), {rules.spreads}D * {signal.longest_tail}D)"
+        return f"greatest({rules.spreads}D * ({upper} - {lower}), {bounded})"
+
+    too_high = f"{_value(signal)} > {upper} + {margin(upper, highest)}"
+    return f"{too_high} OR {_value(signal)} < {lower} - {margin(lowest, lower)}" if signal.two_sided else too_high
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

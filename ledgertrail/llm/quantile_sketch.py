@@ -21,7 +21,12 @@ _BIN_WIDTH = f"(2 * log1p({RELATIVE_ERROR}D))"
 
 def sketch(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the `weight` of each `bin` of a value that is not negative."""
-    return aggregate(rows, [*by, f"int(rint(log1p({value} / {RESOLUTION}D) / {_BIN_WIDTH})) AS bin"], weight="count(*)")
+    return aggregate(rows, [*by, f"{bin_of(value)} AS bin"], weight="count(*)")
+
+
+def bin_of(value: str) -> str:
+    """SQL for the bin of a value that is not negative."""
+    return f"int(rint(log1p({value} / {RESOLUTION}D) / {_BIN_WIDTH}))"
 
 
 def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -61,6 +61,26 @@ def test_thresholds_follow_language_and_source(spark):
     assert in_table_order(drop_low_quality(table, rules)) == in_table_order(table)[: len(usual)]
 
 
+def test_tails_set_the_thresholds_where_quartiles_coincide(spark):
+    def repeating(seed, percent):
+        return " ".join([prose(seed, percent // 2)] * 2 + [prose(f"rest{seed}", 100 - percent)])
+
+    # The repetitive texts and the junk are made up for this test.
+    duplicated = "\n".join([prose(f"line{no}", 20) for no in range(13)] + ["more"] * 12)
+    usual = [
+        *((prose(no, 100), source) for no in range(250) for source in ("news", "songs")),
+        *((repeating(no, 30), "songs") for no in range(20)),
+        (repeating(-1, 44), "songs"),
+        (f"{prose(-2, 60)} &", "news"),
+        (prose(-3, 3000).replace(" ", "% ", 30), "news"),
+    ]
+    junk = [(prose(no, 100).replace(" ", "# ", 30), "news") for no in range(20)]
+    texts = [*usual, *junk, (repeating(-1, 44), "news"), (duplicated, "news")]
+    rows = [(no, text, "en", source) for no, (text, source) in enumerate(texts)]
+    outliers = [row.outliers for row in in_table_order(judge_quality(documents(spark, rows)))]
+    assert outliers == [""] * len(usual) + ["symbols"] * len(junk) + ["repeated_words", "duplicate_lines"]
+
+
 def test_merged_sketches_are_as_good_as_one(spark):
     values = spark.range(5001).selectExpr("id % 7 AS part", "'all' AS whole", "pow(id, 3) / 1e6 AS value")
     merged = quantile_sketch.merge(quantile_sketch.sketch(values, ["whole", "part"], "value"), ["whole"])
