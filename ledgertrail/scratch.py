@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -24,10 +25,14 @@ _ROWS_PER_TASK = 50_000
 
 @dataclass(frozen=True)
 class Saved:
-    """A result in shared storage, with figures that were taken while it was written."""
+    """A result in shared storage, with figures that were taken while it was written.
+
+    `release()` deletes the files of a table from `save_table`. Nothing may read it afterwards.
+    """
 
     frame: DataFrame
     figures: dict[str, Any]
+    release: Callable[[], None] = lambda: None
 
     @property
     def rows(self) -> int:
@@ -74,7 +79,12 @@ def save_table(frame: DataFrame, **figures: str) -> Saved:
     path = new_folder(spark, "table")
     observed, observation = _measured(frame, figures)
     observed.write.parquet(path)
-    return Saved(spark.read.schema(frame.schema).parquet(path), observation.get)
+
+    def release() -> None:
+        written = spark._jvm.org.apache.hadoop.fs.Path(path)
+        written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
+
+    return Saved(spark.read.schema(frame.schema).parquet(path), observation.get, release)
 
 
 def observe(frame: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
