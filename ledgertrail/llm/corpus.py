@@ -20,6 +20,14 @@ KEY = ["id", "twin"]
 KEY_SCHEMA = "id BIGINT, twin BIGINT"
 LAST_ID = 2**63 - 1
 
+# A null id becomes `LAST_ID` with a twin from this one on, which tells it from a document that has that id.
+_FIRST_NULL_TWIN = 2**62
+
+
+def given_id(key: str) -> str:
+    """SQL for the id, null or not, that the row with a struct of the `KEY` has in its table."""
+    return f"if({key}.twin < {_FIRST_NULL_TWIN}L, {key}.id, NULL)"
+
 
 class Corpus:
     """A table whose rows have a unique `KEY`: the `id`, and a `twin` number that tells equal ids apart.
@@ -29,11 +37,15 @@ class Corpus:
 
     def __init__(self, table: DataFrame, id_column: str = "doc_id"):
         self._columns = table.columns
-        rows = table.selectExpr(f"coalesce(bigint({id_column}), {LAST_ID}L) AS id", "struct(*) AS row")
+        rows = table.selectExpr(
+            f"coalesce(bigint({id_column}), {LAST_ID}L) AS id",
+            f"if({id_column} IS NULL, {_FIRST_NULL_TWIN}L, 0L) AS twin",
+            "struct(*) AS row",
+        )
         if aggregate(rows, ["id"], rows="count(*)").where("rows > 1").isEmpty():
-            self.rows = rows.selectExpr("id", "0L AS twin", "row")
+            self.rows = rows
         else:
-            self.rows = checkpoint(rows.selectExpr("id", "monotonically_increasing_id() AS twin", "row"))
+            self.rows = checkpoint(rows.selectExpr("id", "twin + monotonically_increasing_id() AS twin", "row"))
 
     def texts(self, *more: str) -> DataFrame:
         """The key, the `text`, which is never null, and any further SQL expressions."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate
 from ledgertrail.llm.bit_slices import close_pairs
-from ledgertrail.llm.corpus import KEY, LAST_ID, Corpus
+from ledgertrail.llm.corpus import KEY, Corpus, given_id
 from ledgertrail.llm.storage import store
 from ledgertrail.llm.words import lower_case_words
 from ledgertrail.operators.components import connected_components
@@ -104,7 +104,7 @@ def _groups(corpus: Corpus, simhash: SimHash) -> DataFrame:
     return join_evenly(members, store(groups), "component", how="left").selectExpr(
         *KEY,
         "fingerprint",
-        f"nullif(coalesce(first.id, id), {LAST_ID}L) AS component_id",
+        f"{given_id('coalesce(first, struct(id, twin))')} AS component_id",
         "coalesce(first = struct(id, twin), true) AS is_first",
     )
 
