@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Task functions travel with their code, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 _BATCH_BYTES = 4 * 2**20
 _BYTES_PER_ROW = 1024

@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgertrail.llm.collocations import mine_collocations, top_collocations
 from ledgertrail.llm.decontamination import find_contamination
+from ledgertrail.llm.divergence import distinctive_terms, profile_sources, source_distances
+from ledgertrail.llm.exact_dedup import group_exact_copies
 from ledgertrail.llm.language_model import score_documents, train_language_model
 from ledgertrail.llm.line_dedup import dedup_lines
 from ledgertrail.llm.packing import cut_pieces, pack_pieces
@@ -25,6 +29,8 @@ from ledgertrail.llm.warc_records import describe_captures, write_archives
 from ledgertrail.scratch import new_folder
 from ledgertrail.sources.tables import table_path
 
+# Naive DuckDB SQL for some of the results, each in a file named like its function.
+SQL_FOLDER = Path(__file__).parent / "sql"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Host, start of the path, and verdict.
 URL_RULES = [
@@ -134,3 +140,30 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(read_corpus_table(spark, folder, "documents")).select(
         "doc_id", *counts, "base_failed", "kept", "outliers"
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source of a language is from every other one, and the ten terms that it overuses most."""
+    profiles = profile_sources(read_corpus_table(spark, folder, "documents"))
+    pairs = source_distances(profiles).selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    return pairs.union(distinctive_terms(profiles).selectExpr("lang", "source", "'term'", "term", "value", "rank"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the least one that has the same text apart from the form of its white space."""
+    grouped = group_exact_copies(read_corpus_table(spark, folder, "documents"))
+    return grouped.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two or three words, with the counts behind their scores."""
+    return top_collocations(mine_collocations(read_corpus_table(spark, folder, "documents"))).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "word_occurrences AS n",
+        "score",
+    )

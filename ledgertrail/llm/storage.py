@@ -30,7 +30,7 @@ def store(frame: DataFrame, **figures: str) -> Stored:
     """Write `frame` to shared storage, taking its size and the given SQL aggregates in the same pass."""
     with _step_settings(frame.sparkSession):
         saved = scratch.save_table(frame, **figures)
-    return Stored(saved.frame, saved.figures)
+    return Stored(saved.frame, saved.figures, saved.release)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ import math
 import zlib
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -102,3 +103,13 @@ def test_benchmark_contamination(result, texts, sample_folder):
         (doc_id, words, hit, len(items), sha256(",".join(sorted(map(str, items))).encode()), hit > 0)
         for doc_id, (words, hit, items) in zip(texts, expected)
     ]
+
+
+@pytest.mark.parametrize("name", sorted(file.stem for file in plans.SQL_FOLDER.glob("*.sql")))
+def test_plan_matches_its_sql(spark, sample_folder, name):
+    found = getattr(plans, name)(spark, sample_folder).toArrow()
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_folder}/documents.parquet").create_view("documents")
+        defined = connection.sql((plans.SQL_FOLDER / f"{name}.sql").read_text())
+        assert (found.column_names, connection.from_arrow(found).types) == (defined.columns, defined.types)
+        assert sorted(zip(*found.to_pydict().values())) == sorted(defined.fetchall()) != []
