@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgertrail.functions.transfer import PACKED, as_next, cents, unpacked
+from ledgertrail.operators.amounts import countable_transfers
 from ledgertrail.operators.graph import account_sides
 from ledgertrail.operators.running import OrderedGroups
 from ledgertrail.scratch import checkpoint
@@ -14,14 +15,14 @@ def fifo_attribution(transfers: DataFrame) -> DataFrame:
     """The `cents` that each incoming transfer shares with each outgoing one when the oldest funds are spent first.
 
     Accounts start empty. Within a second, money comes in before it goes out. What the balance
-    can't cover stays unattributed. Self-transfers and amounts under a cent are ignored. A share
-    too large for 64 bits is null.
+    can't cover stays unattributed. Self-transfers and amounts under a cent are ignored, and
+    `amounts.uncountable_transfers` are reported and left out. A share too large for 64 bits is null.
 
     No account's history is replayed in one task. Number the cents that an account receives: each
     inflow brings a span of them and each outflow spends a span, both given by running totals. The
     result is where the two kinds of span overlap.
     """
-    spans = checkpoint(_spans(transfers))
+    spans = checkpoint(_spans(countable_transfers(transfers)))
     # Every overlap begins where one of its spans does, and involves the latest span of each kind so far.
     latest = OrderedGroups(spans, ["account_id"], ["first_cent", "sent"]).running(
         brought=("max", "CASE WHEN NOT sent THEN struct(end_cent, transfer) END"),
@@ -43,7 +44,7 @@ def _spans(transfers: DataFrame) -> DataFrame:
 
     The total that was never covered so far equals the deepest that inflows minus outflows has been below zero.
     """
-    payments = transfers.where("src_id != dst_id AND deal_money > 0").selectExpr("*", f"{cents('deal_money')} AS cents")
+    payments = transfers.where("src_id != dst_id").selectExpr("*", f"{cents('deal_money')} AS cents")
     order = ["deal_time", "sent", "other_id", "deal_money"]
     balances = (
         OrderedGroups(account_sides(payments.where("cents > 0")), ["account_id"], order)

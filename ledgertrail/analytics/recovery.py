@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS, cents
+from ledgertrail.operators.amounts import countable_transfers
 from ledgertrail.operators.graph import account_sides
 from ledgertrail.operators.running import OrderedGroups
 from ledgertrail.operators.skew import join_evenly
@@ -23,7 +24,8 @@ def recoverable_funds(transfers: DataFrame, disputes: DataFrame) -> DataFrame:
     Any stretch of time is covered by at most two aligned blocks of each power of two seconds. So
     a dispute looks up a few dozen minima, however busy its account is.
     """
-    rounded = transfers.where("src_id != dst_id").selectExpr(*TRANSFER_COLUMNS, f"{cents('deal_money')} AS cents")
+    moved = countable_transfers(transfers).where("src_id != dst_id")
+    rounded = moved.selectExpr(*TRANSFER_COLUMNS, f"{cents('deal_money')} AS cents")
     payments, details = rounded.where("cents > 0"), ["dispute_id", "reported_at"]
     named = save(usable_rows(with_utc_times(disputes).select(*TRANSFER_COLUMNS, *details), keep=details))
     claims = save(join_evenly(payments, named, *TRANSFER_COLUMNS).withColumnRenamed("dst_id", "account_id")).frame

@@ -36,9 +36,14 @@ def as_next(transfer: str) -> list[str]:
     return prefixed(transfer, "next")[1:]
 
 
+def is_countable(amount: str) -> str:
+    """`cents` can hold the amount, and the sum of a million like it."""
+    return f"(abs({amount}) < 1e30)"
+
+
 def cents(amount: str) -> str:
-    """An amount in whole hundredths, as a decimal that can hold any ledger's total. Beyond 1e24 it counts as that."""
-    return f"CAST(round(least(greatest({amount}, -1e24), 1e24) * 100) AS {_CENTS_TYPE})"
+    """A countable amount in whole hundredths, as a decimal."""
+    return f"try_cast(round({amount} * 100) AS {_CENTS_TYPE})"
 
 
 def total_cents(transfers: str) -> str:

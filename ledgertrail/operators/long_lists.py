@@ -137,7 +137,8 @@ class LongLists:
 
         Candidates are put on shelves by amount, each as wide as the gap, so a prefix looks at only three.
         """
-        widest_gap = cents(f"greatest(target, {band_high('target', limits)})")
+        # No sum of countable amounts gets near the second bound, however wide the band is.
+        widest_gap = cents(f"least(greatest(target, {band_high('target', limits)}), 1e34)")
         width = f"(coalesce(gap, {widest_gap} + {limits.most_members}) + 1)"
         missing = f"({cents('target')} - {total_cents('members')})"
         shelf, offered = f"{missing} - pmod({missing}, {width})", cents("candidate.deal_money")
