@@ -3,10 +3,12 @@
 from ledgertrail.jobs.trace import run_json_trace, run_trace
 from ledgertrail.limits import Limits
 from ledgertrail.operators.graph import TransferGraph
+from ledgertrail.operators.link_plan import Budget
 from ledgertrail.operators.report import trace_account, trace_report
 from ledgertrail.operators.tracing import TooManyScenarios, TraceSettings, trace_scenarios
 
 __all__ = [
+    "Budget",
     "Limits",
     "TooManyScenarios",
     "TraceSettings",

@@ -6,7 +6,7 @@ from ledgertrail.functions.clock import seconds_between
 from ledgertrail.limits import Limits
 
 # Keeps a pruning bound on the safe side of floating-point error.
-_SLACK = 1 + 1e-9
+SLACK = 1 + 1e-9
 _WAIT = seconds_between("transfer.deal_time", "next.deal_time")
 
 
@@ -39,6 +39,15 @@ def is_link(limits: Limits) -> str:
     return f"({_WAIT} < {limits.window_seconds}L AND {is_sizeable('next.deal_money', 'transfer.deal_money', limits)})"
 
 
+def follows(earlier: str, later: str, limits: Limits) -> str:
+    """The whole condition of a link, for any two transfers."""
+    wait = seconds_between(f"{earlier}.deal_time", f"{later}.deal_time")
+    return f"""(
+        {later}.src_id = {earlier}.dst_id AND {wait} > 0L AND {wait} < {limits.window_seconds}L
+        AND {is_sizeable(f"{later}.deal_money", f"{earlier}.deal_money", limits)}
+    )"""
+
+
 def is_near_link(limits: Limits) -> str:
     """Among pairs where `next` leaves the receiver of `transfer` later: a link, or all but one.
 
@@ -71,7 +80,13 @@ def under_band_high(amount: str, target: str, limits: Limits) -> str:
 
 def can_reach_band(greatest_sum: str, target: str, limits: Limits) -> str:
     """False only if the greatest possible sum, added in any order, falls short of the band."""
-    return f"(({greatest_sum}) * {number(_SLACK)} > {band_low(target, limits)})"
+    return f"(({greatest_sum}) * {number(SLACK)} > {band_low(target, limits)})"
+
+
+def can_be_candidate(transfer: str, limits: Limits) -> str:
+    """Some arrival could have `transfer` as a candidate. One exactly on the floor can only be its own."""
+    is_own = f"{transfer}.deal_money = {number(limits.min_money)} AND {transfer}.src_id = {transfer}.dst_id"
+    return f"({above_floor(f'{transfer}.deal_money', limits)} OR {is_own})"
 
 
 def is_candidate(transfer: str, arrival: str, limits: Limits) -> str:

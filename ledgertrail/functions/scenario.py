@@ -12,9 +12,9 @@ A scenario has four arrays:
 from __future__ import annotations
 
 from ledgertrail.functions.arrays import add_up, let, repeat_while
-from ledgertrail.functions.rules import is_candidate
+from ledgertrail.functions.rules import follows, is_candidate
 from ledgertrail.functions.subset_sum import first_in_band
-from ledgertrail.functions.transfer import TRANSFER_COLUMNS, unpacked
+from ledgertrail.functions.transfer import TRANSFER_COLUMNS, packed, unpacked
 from ledgertrail.limits import Limits
 
 # What an audit records about an arrival: each field's type, and its value given the arrival.
@@ -129,6 +129,21 @@ def next_arrival(scenario: str) -> str:
     return let("pool", pooled, let("fresh", without_replays("pool.legs", f"{scenario}.legs"), arrival))
 
 
+def known_entries(scenario: str, limits: Limits) -> str:
+    """Packed legs into the account whose turn it is, whose followers the scenario's own legs prove to be in the reach.
+
+    A leg's level doesn't tell: it may be a candidate without following the legs before it.
+    """
+    used = f"transform(concat({scenario}.legs, {scenario}.pending), leg -> {packed('leg')})"
+    linked = f"exists(near, earlier -> {follows('earlier', 'later', limits)})"
+    near_root = f"""aggregate(
+        slice(used, 1, {limits.reach_hops}),
+        slice(used, 1, 0),
+        (near, unused) -> filter(used, (later, place) -> place = 0 OR {linked})
+    )"""
+    return let("used", used, f"filter({near_root}, leg -> leg.dst_id = {scenario}.pending[0].dst_id)")
+
+
 def forks(scenario: str, arrival: str, has_candidates: str, combinations: str, audit: bool) -> str:
     """The scenarios that follow an arrival's turn: one per combination, or just one if it has none."""
     matched = "coalesce(size(options) > 0, false)"

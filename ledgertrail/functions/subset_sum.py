@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgertrail.functions.arrays import add_up, let
-from ledgertrail.functions.rules import band_high, band_low, can_reach_band, under_band_high
+from ledgertrail.functions.rules import SLACK, band_high, band_low, can_reach_band, number, under_band_high
 from ledgertrail.functions.transfer import cents, total_cents
 from ledgertrail.limits import Limits
 
@@ -50,6 +50,36 @@ def closeness(members: str, target: str) -> str:
     return f"struct({gap} AS gap_cents, size({members}) AS member_count, {members} AS members)"
 
 
+def completable_sums(stock: str, low: str, high: str, more_members: str) -> str:
+    """Open intervals, from `low` to `high`, with every sum that so many more members could bring into a band.
+
+    `stock` is an array that says of some amounts only their `count`, `smallest` and `largest`. A
+    knapsack over it keeps the intervals for each number of members. Each is at least as wide as
+    the band, so they merge into very few. For very many members one rough interval has to do.
+    """
+    low, high = f"{low} / {number(SLACK)}", f"{high} * {number(SLACK)}"
+    items = f"flatten(transform({stock}, part -> array_repeat(part, int(least(part.count, {more_members})))))"
+    lowered = "struct(span.low - item.largest AS low, span.high - item.smallest AS high)"
+    widened = _merged_intervals(f"concat(spans, transform(by_size[size - 1], span -> {lowered}))")
+    knapsack = f"""aggregate(
+        {items},
+        array_repeat(array(struct({low} AS low, {high} AS high)), {more_members} + 1),
+        (by_size, item) -> transform(by_size, (spans, size) -> if(size = 0, spans, {widened})),
+        by_size -> element_at(by_size, -1)
+    )"""
+    everything = add_up(f"transform({stock}, part -> least(part.count, {more_members}) * part.largest)")
+    rough = f"array(struct({low} - {everything} * {number(SLACK)} AS low, {high} AS high))"
+    return f"if({more_members} < {_MOST_NESTED_MEMBERS}, {knapsack}, {rough})"
+
+
+def _merged_intervals(intervals: str) -> str:
+    """With both kinds of end sorted on their own, a gap is wherever a low end isn't below the high end before it."""
+    ends = let("given", intervals, "struct(sort_array(given.low) AS lows, sort_array(given.high) AS highs)")
+    lows = "filter(ends.lows, (edge, at) -> at = 0 OR edge >= ends.highs[at - 1])"
+    highs = "filter(ends.highs, (edge, at) -> coalesce(get(ends.lows, at + 1) >= edge, true))"
+    return let("ends", ends, f"zip_with({lows}, {highs}, (lower, upper) -> struct(lower AS low, upper AS high))")
+
+
 def _search_inputs(candidates: str, target: str, limits: Limits) -> str:
     amounts = f"{candidates}.deal_money"
     fitting = f"filter({amounts}, amount -> {under_band_high('amount', target, limits)})"

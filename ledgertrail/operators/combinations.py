@@ -19,12 +19,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate, join_on, union_all
-from ledgertrail.functions.rules import is_candidate
 from ledgertrail.functions.subset_sum import all_in_band, closest_in_band, first_in_band, searchable_in_row
 from ledgertrail.limits import Limits
 from ledgertrail.operators.long_lists import LongLists
 from ledgertrail.operators.running import gather_short_lists
-from ledgertrail.operators.shared_reach import SharedReach
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import checkpoint, save
 
@@ -33,18 +31,6 @@ SHORT_LIST = 500
 _SETS_PER_ROW = 200_000
 
 
-def onward_candidates(arrivals: DataFrame, reach: SharedReach, limits: Limits) -> DataFrame:
-    """The transfers in a root's reach that an arrival may have funded.
-
-    `arrivals` has distinct structs `arrival` of `root`, `account_id`, `anchor_time` and `total`.
-    """
-    return (
-        reach.legs_at(arrivals.selectExpr("arrival", "arrival.root", "arrival.account_id"), "src_id")
-        .where(is_candidate("leg", "arrival", limits))
-        .selectExpr("arrival", "arrival.total AS target", "leg AS candidate")
-    )
-
-
 @dataclass(frozen=True)
 class CombinationSearch:
     """Searches among candidates. `short_list` chooses the route and never changes a result.

@@ -80,12 +80,28 @@ class TransferGraph:
         """Like `sent_by`, for the transfers into those accounts."""
         return self._with_listed("dst_id", accounts)
 
+    @cached_property
+    def size(self) -> int:
+        """The number of transfers."""
+        return self.transfers.count()
+
+    @property
+    def has_links(self) -> bool:
+        """Whether `near_links` is stored already."""
+        return self._near_links is not None
+
     @property
     def near_links(self) -> Saved:
         """The links and the pairs that only just aren't, stored: see `rules.is_near_link`."""
-        if self._near_links is None:
-            self._near_links = save(find_near_links(self.packed("transfer"), self.packed("next"), self.limits))
-        return self._near_links
+        return self._near_links if self.has_links else self.store_near_links()
+
+    def store_near_links(self, crowded: Saved | None = None, skipped: Saved | None = None) -> Saved:
+        """Join the transfers, given cells as for `join_within_window`. The graph keeps a result that skips none."""
+        incoming, outgoing = self.packed("transfer"), self.packed("next")
+        stored = save(find_near_links(incoming, outgoing, self.limits, crowded=crowded, skipped=skipped))
+        if skipped is None:
+            self._near_links = stored
+        return stored
 
     @property
     def links(self) -> DataFrame:
@@ -121,10 +137,11 @@ class TransferGraph:
         return join_evenly(self.transfers, listed, end, how="semi")
 
 
-def find_near_links(incoming: DataFrame, outgoing: DataFrame, limits: Limits) -> DataFrame:
+def find_near_links(incoming: DataFrame, outgoing: DataFrame, limits: Limits, **cells: Saved | None) -> DataFrame:
     """The near links from rows with a packed `transfer` to rows with a packed `next`. Other columns are kept."""
     onward = outgoing.where(above_floor("next.deal_money", limits))
-    return join_within_window(incoming, onward, limits.window_seconds, inclusive=True).where(is_near_link(limits))
+    pairs = join_within_window(incoming, onward, limits.window_seconds, inclusive=True, **cells)
+    return pairs.where(is_near_link(limits))
 
 
 def account_sides(transfers: DataFrame) -> DataFrame:

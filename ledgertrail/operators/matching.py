@@ -11,12 +11,17 @@ from ledgertrail.functions.rules import above_floor, is_candidate, is_link, is_s
 from ledgertrail.functions.scenario import root_arrival
 from ledgertrail.functions.transfer import as_next, unpacked
 from ledgertrail.limits import Limits
+from ledgertrail.operators.amounts import countable_transfers
 from ledgertrail.operators.chains import onward_reach
 from ledgertrail.operators.combinations import CombinationSearch
 from ledgertrail.operators.graph import TransferGraph
+from ledgertrail.operators.link_plan import Budget, LinkPlan
+from ledgertrail.operators.onward import OnwardSearch
+from ledgertrail.operators.reach import list_reach
 from ledgertrail.operators.running import number_rows
+from ledgertrail.operators.skew import join_evenly
 from ledgertrail.operators.window_join import join_within_window
-from ledgertrail.scratch import checkpoint
+from ledgertrail.scratch import checkpoint, save
 
 
 def first_hop_candidates(graph: TransferGraph) -> DataFrame:
@@ -25,9 +30,25 @@ def first_hop_candidates(graph: TransferGraph) -> DataFrame:
     return numbered.selectExpr(*unpacked("arrival"), "candidate_no", *as_next("candidate"))
 
 
-def first_hop_combinations(graph: TransferGraph) -> DataFrame:
-    """Per root, the members of the combinations that the trace follows at its receiver."""
-    members = _members(CombinationSearch(graph.limits).first(_fitting(_first_hop(graph.large_only), graph.limits)))
+def first_hop_combinations(graph: TransferGraph, budget: Budget = Budget()) -> DataFrame:
+    """Per root, the members of the combinations that the trace follows at its receiver.
+
+    Inflows to a hub are never paired with its outflows. Each reads their shared index only as far as it has to.
+    """
+    plan, limits = LinkPlan(graph.large_only, budget), graph.limits
+    fits = under_band_high("next.deal_money", "transfer.deal_money", limits)
+    on_bound = plan.near_links.frame.where(f"NOT {is_link(limits)} AND {fits}")
+    reach = list_reach(plan, save(on_bound.selectExpr("transfer AS root").distinct()))
+    candidates = _fitting(_candidates_within(plan.graph, plan.links, on_bound, reach.legs), limits)
+    looked_up = [] if reach.unlisted is None else [reach.unlisted.frame]
+    if plan.hubs is not None:
+        looked_up.append(plan.marking_hubs(plan.graph.packed("root"), "root").where("into_hub").select("root"))
+    found = []
+    if looked_up:
+        roots = save(union_all(looked_up))
+        found.append(OnwardSearch(plan).first_for_roots(roots.frame))
+        candidates = join_evenly(candidates, roots.renamed(root="arrival"), "arrival", how="anti")
+    members = _members(union_all([CombinationSearch(limits).first(candidates), *found]))
     return members.selectExpr(*unpacked("arrival"), "combination_no", "member_no", *as_next("member"))
 
 
@@ -72,22 +93,28 @@ def earliest_matches(links: DataFrame, limits: Limits) -> DataFrame:
 def closest_combinations(graph: TransferGraph) -> DataFrame:
     """Per transfer that is passed on, the followers whose sum is nearest its amount, one row each.
 
-    A gap too large for 64 bits is null.
+    A gap too large for 64 bits is null. `amounts.uncountable_transfers` are reported and left out.
     """
-    best = CombinationSearch(graph.limits).closest(_fitting(_as_candidates(graph.large_only.links), graph.limits))
+    countable = TransferGraph(countable_transfers(graph.large_only.transfers), graph.limits)
+    best = CombinationSearch(graph.limits).closest(_fitting(_as_candidates(countable.links), graph.limits))
     return best.selectExpr("arrival", "gap_cents", "posexplode(members) AS (member_no, member)").selectExpr(
         *unpacked("arrival"), "member_no", *as_next("member"), "try_cast(gap_cents AS BIGINT) AS gap_cents"
     )
 
 
 def _first_hop(graph: TransferGraph) -> DataFrame:
-    """Every root's candidates. Followers are in its reach anyway, so that is needed only for pairs on a bound."""
     on_bound = graph.near_links.frame.where(f"NOT {is_link(graph.limits)}")
-    reach = onward_reach(graph, on_bound.select("transfer.*")).selectExpr("root AS transfer", "leg AS next")
+    reach = onward_reach(graph, on_bound.select("transfer.*"))
+    return _candidates_within(graph, graph.links.where(f"{graph.limits.reach_hops} > 0"), on_bound, reach)
+
+
+def _candidates_within(graph: TransferGraph, links: DataFrame, on_bound: DataFrame, reach: DataFrame) -> DataFrame:
+    """The roots' candidates. Followers are in the `reach` anyway, so that is needed only for pairs on a bound."""
+    reached = reach.selectExpr("root AS transfer", "leg AS next")
     itself = graph.packed("transfer").selectExpr("transfer", "transfer AS next")
     pairs = [
-        graph.links.where(f"{graph.limits.reach_hops} > 0"),
-        checkpoint(join_on(on_bound, reach, "transfer", "next", how="semi")),
+        links,
+        checkpoint(join_on(on_bound, reached, "transfer", "next", how="semi")),
         itself.where(is_candidate("next", root_arrival("transfer"), graph.limits)),
     ]
     return _as_candidates(union_all(pairs))

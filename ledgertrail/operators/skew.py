@@ -29,6 +29,11 @@ class Crowding:
     rows_per_salt: int = 4_000
     most_salts: int = 10_000
 
+    def is_crowded(self, left_rows: str, right_rows: str) -> str:
+        """SQL for whether a key with so many rows needs salts. No side counts for less than one sampled row."""
+        left, right = (f"greatest({rows}, {1 / self.sample_fraction}D)" for rows in (left_rows, right_rows))
+        return f"{left} * {right} > {self.pairs_per_key}"
+
     def salts(self, rows: str) -> str:
         """SQL for the number of salts that one side of a key needs."""
         return f"least(greatest(ceil({rows} / {self.rows_per_salt}), 1), {self.most_salts})"
@@ -108,7 +113,7 @@ def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], crowdin
         right_rows=f"greatest(count_if(NOT is_left), 1) / {fraction}D",
     )
     return save(
-        sizes.where(f"left_rows * right_rows > {crowding.pairs_per_key}").selectExpr(
+        sizes.where(crowding.is_crowded("left_rows", "right_rows")).selectExpr(
             *keys, f"{crowding.salts('left_rows')} AS salts_left", f"{crowding.salts('right_rows')} AS salts_right"
         )
     )

@@ -4,11 +4,11 @@ Arrivals take their turns one at a time, since whether flows merge depends on wh
 shuffle per turn would cost dozens of passes over the data, so roots take one of three routes:
 
 - A root whose onward transfers can't add up to its amount is its own only scenario. Its reach is
-  never computed, which matters at a hub, where countless small inflows link to one large sweep.
+  never computed, which matters where countless small inflows link to one large sweep.
 - A root with a short reach carries that reach in its row, and array functions take many turns in
   one stage. If its scenarios become many, they continue as separate rows all over the cluster.
-- A root with a long reach leaves it in tables that it shares with other roots, and each turn finds
-  its candidates by joins.
+- The reach of a root is not listed if it is long, or if it touches a hub. Each turn looks up its
+  combinations among the outflows of its own account, and only their members are tested for reach.
 
 The last two share the rules in `functions.scenario`, and the route never changes the result.
 """
@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate, join_on, oversized_group, union_all
-from ledgertrail.functions.rules import can_reach_band, is_large_enough, under_band_high
+from ledgertrail.functions.rules import can_reach_band, is_large_enough
 from ledgertrail.functions.scenario import (
     advance,
     arrival_record,
@@ -30,16 +30,19 @@ from ledgertrail.functions.scenario import (
     forks,
     has_open,
     is_open,
+    known_entries,
     next_arrival,
     opening,
     root_arrival,
 )
 from ledgertrail.functions.subset_sum import searchable_in_row
 from ledgertrail.functions.transfer import PACKED, unpacked
-from ledgertrail.operators.combinations import SHORT_LIST, CombinationSearch, onward_candidates
+from ledgertrail.operators.combinations import SHORT_LIST
 from ledgertrail.operators.graph import TransferGraph
+from ledgertrail.operators.link_plan import Budget, LinkPlan
+from ledgertrail.operators.onward import OnwardSearch, funds
+from ledgertrail.operators.reach import list_reach
 from ledgertrail.operators.running import gather_short_lists, number_rows
-from ledgertrail.operators.shared_reach import SharedReach
 from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import Saved, checkpoint, save, save_table, spread
 
@@ -53,17 +56,19 @@ class TraceSettings:
     """How the work is divided, and when it is refused. None of these changes the rows of a result.
 
     Attributes:
-        short_list: the longest reach, or list of candidates, that is kept in one row.
+        short_list: the longest reach that is kept in one row.
         turns_per_pass: how many turns a row takes before its scenarios are saved and spread.
         scenarios_per_row: how many scenarios make a row stop and spread them earlier.
         most_scenarios: a root with more than this fails the job, as its forks multiply without
             telling an investigator anything. None lifts the guard.
+        budget: how many links and rows of reach are listed.
     """
 
     short_list: int = SHORT_LIST
     turns_per_pass: int = 64
     scenarios_per_row: int = 4096
     most_scenarios: int | None = 10_000_000
+    budget: Budget = Budget()
 
 
 def trace_scenarios(
@@ -87,27 +92,28 @@ def trace_scenarios(
         - `legs`: in the order in which they were recorded, the root first;
         - with `audit`, the number of `turns` and their `arrivals`.
     """
-    large = is_large_enough("root.deal_money", graph.limits)
-    chosen = (graph.transfers if roots is None else roots).selectExpr(f"{PACKED} AS root")
     # An audit tells a terminal from an unexplained arrival even for small roots, and needs their links for that.
-    scope = graph if audit else graph.large_only
-    if roots is not None:
-        scope = scope.around(roots if audit else roots.where(is_large_enough("deal_money", graph.limits)))
-    trace = _Trace(scope, audit, settings)
-    traced = trace.run(chosen.where(large), narrowed=roots is not None)
-    return traced.unionByName(trace.untraced(chosen.where(f"NOT {large}")))
+    scope, matters = (graph, "true") if audit else (graph.large_only, is_large_enough("root.deal_money", graph.limits))
+    chosen = (graph.transfers if roots is None else roots).selectExpr(f"{PACKED} AS root")
+    if roots is None:
+        plan = LinkPlan(scope, settings.budget)
+    else:
+        plan = LinkPlan.for_roots(scope, chosen.where(matters), settings.budget)
+    trace = _Trace(plan, audit, settings)
+    traced = trace.run(chosen.where(matters), narrowed=roots is not None)
+    return traced.unionByName(trace.untraced(chosen.where(f"NOT {matters}")))
 
 
 @dataclass(frozen=True)
 class _Trace:
-    graph: TransferGraph
+    plan: LinkPlan
     audit: bool
     settings: TraceSettings
 
     def run(self, chosen: DataFrame, narrowed: bool) -> DataFrame:
         """The scenarios of each packed `root`. `narrowed` says that some of the graph's transfers are left out."""
         first_pass = save(
-            self._take_turns_in_rows(self._openings(chosen, narrowed), self.graph.near_links.rows),
+            self._take_turns_in_rows(self._openings(chosen, narrowed), self.plan.near_links.rows),
             short="count_if(open AND reach IS NOT NULL)",
             long="count_if(open AND reach IS NULL)",
             largest="coalesce(max(size(family)), 0)",
@@ -125,40 +131,35 @@ class _Trace:
         return union_all(parts)
 
     @cached_property
-    def _offers(self) -> Saved:
-        """Per `transfer`, the number of its `followers` and the sum of those that aren't too large for it."""
-        fits = under_band_high("next.deal_money", "transfer.deal_money", self.graph.limits)
-        totals = {"followers": "count(*)", "offered": f"sum(next.deal_money) FILTER (WHERE {fits})"}
-        return save(aggregate(self.graph.near_links.frame, ["transfer"], **totals), widest="max(followers)")
-
-    @cached_property
-    def _fans(self) -> Saved | None:
-        most, widest = self.settings.short_list, self._offers.figures["widest"] or 0
-        return save(self._offers.frame.where(f"followers > {most}")) if widest > most else None
+    def _onward(self) -> OnwardSearch:
+        return OnwardSearch(self.plan)
 
     def _openings(self, chosen: DataFrame, narrowed: bool) -> DataFrame:
         """The first `scenario` of each `root` that may have been passed on, with its `reach` if that is short."""
-        limits = self.graph.limits
+        limits = self.plan.limits
         # A self-transfer can be its own candidate, so it takes turns even if nothing follows it.
         circular = f"root.src_id = root.dst_id AND {is_large_enough('root.deal_money', limits)}"
         adds_up = can_reach_band("offered", "root.deal_money", limits)
-        promising = self._offers.renamed(transfer="root").where(f"{adds_up} OR {circular}")
+        promising = self.plan.offers.renamed(transfer="root").where(f"{adds_up} OR {circular}")
         if narrowed:
-            promising = save(join_on(promising.frame, chosen, "root", how="semi"))
-        reach = SharedReach(self.graph, promising, self._fans)
+            promising = save(join_on(chosen, promising.for_join(), "root", how="semi"))
+        reach, placed = list_reach(self.plan, promising), self.plan.marking_hubs(chosen, "root")
+        loops, lists = placed.where(f"NOT into_hub AND {circular}").selectExpr("root", "root AS leg"), []
+        if reach.unlisted is not None:
+            loops = join_evenly(loops, reach.unlisted, "root", how="anti")
+            lists.append(reach.unlisted.frame.selectExpr("root", "NULL AS reach"))
         most = searchable_in_row(self.settings.short_list, limits)
-        legs = reach.own.select("root", "leg").union(chosen.where(circular).selectExpr("root", "root"))
-        lists = gather_short_lists(legs, ["root"], "leg", "reach", most)
-        if self._fans is not None:
-            gated = reach.gates.frame.selectExpr("root", "true AS gated").distinct()
-            lists = join_on(lists, gated, "root", how="left").selectExpr("root", "if(gated, NULL, reach) AS reach")
-        account_type = self.graph.transfers.schema["src_id"].dataType.simpleString()
-        return lists.selectExpr("*", f"{opening('root', account_type, self.audit)} AS scenario")
+        lists.append(gather_short_lists(reach.legs.union(loops), ["root"], "leg", "reach", most))
+        if self.plan.hubs is not None and (into_hubs := save(placed.where("into_hub").select("root"))).rows:
+            worth_a_turn = self._onward.promising(into_hubs.frame, any_candidate=self.audit)
+            lists.append(worth_a_turn.selectExpr("root", "NULL AS reach"))
+        account_type = self.plan.graph.transfers.schema["src_id"].dataType.simpleString()
+        return union_all(lists).selectExpr("*", f"{opening('root', account_type, self.audit)} AS scenario")
 
     def _take_turns_in_rows(self, scenarios: DataFrame, about_rows: int) -> DataFrame:
         """The `family` that each `scenario` becomes, and whether it is still `open`. One without `reach` waits."""
         turns, most = self.settings.turns_per_pass, self.settings.scenarios_per_row
-        family = advance("scenario", "reach", self.graph.limits, turns, most, self.audit)
+        family = advance("scenario", "reach", self.plan.limits, turns, most, self.audit)
         return (
             spread(scenarios, about_rows, "root", "scenario.choices")
             .selectExpr("root", "reach", f"if(reach IS NULL, array(scenario), {family}) AS family")
@@ -171,17 +172,19 @@ class _Trace:
         return self._finish(scenarios, lambda waiting: _split(self._take_turns_in_rows(waiting.frame, waiting.rows)))
 
     def _finish_by_joins(self, scenarios: DataFrame) -> DataFrame:
-        """Finish scenarios of roots whose reach is too long for a row, one turn per pass."""
-        reach = SharedReach(self.graph, save(scenarios.select("root")), self._fans)
-        search = CombinationSearch(self.graph.limits, self.settings.short_list)
-        funds = "struct(root, next.account_id AS account_id, next.anchor_time AS anchor_time, next.total AS total)"
+        """Finish scenarios of roots whose reach isn't listed, one turn per pass."""
         forked = forks("scenario", "next", "combinations IS NOT NULL", "combinations", self.audit)
+        entries = f"{known_entries('scenario', self.plan.limits)} AS entries"
 
         def take_turn(waiting: Saved) -> DataFrame:
-            turns = checkpoint(waiting.frame.selectExpr("root", "scenario", f"{next_arrival('scenario')} AS next"))
-            turns = turns.selectExpr("*", f"{funds} AS arrival")
+            turns = checkpoint(
+                spread(waiting.frame, waiting.rows, "root", "scenario.choices")
+                .selectExpr("root", "scenario", f"{next_arrival('scenario')} AS next", entries)
+                .selectExpr("*", f"{funds('root', 'next')} AS arrival")
+            )
             # Sibling scenarios often hold the same arrival, which is searched only once.
-            found = search.first(onward_candidates(turns.select("arrival").distinct(), reach, self.graph.limits))
+            arrivals = aggregate(turns.where("size(next.kept) > 0"), ["arrival"], entries="max(entries)")
+            found = self._onward.first(arrivals)
             answered = join_evenly(turns, save(found), "arrival", how="left")
             return answered.selectExpr("root", f"explode({forked}) AS scenario")
 
@@ -215,8 +218,7 @@ class _Trace:
         """The only scenario of roots that have no combination. Its constants let Spark skip it for many filters."""
         columns = ["0 AS scenario_no", "1 AS scenario_count", "0 AS depth", f"array({as_leg('root', '0')}) AS legs"]
         if self.audit:
-            links = self.graph.links.where(f"{self.graph.limits.reach_hops} > 0")
-            followed = links.selectExpr("transfer AS root", "true AS followed").distinct()
+            followed = self.plan.links.selectExpr("transfer AS root", "true AS followed").distinct()
             roots = join_on(roots, followed, "root", how="left")
             record = arrival_record(root_arrival("root"), "followed IS NOT NULL", matched="false", audit=True)
             columns += ["1 AS turns", f"array({record}) AS arrivals"]

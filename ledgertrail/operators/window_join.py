@@ -1,7 +1,6 @@
 """Pair the transfers into an account with those that leave it shortly after.
 
-The join key is a *cell*: an account and a period as long as the window. An incoming transfer lies
-in one cell, and an outgoing one is offered to its own cell and the one before.
+The join key is a cell of `operators.cells`: an account and a period as long as the window.
 
 That is enough for nearly all accounts, but a cell of a hub can hold a large part of the ledger. So
 crowded cells are cut into thin time slices. Only slices that are within a window of each other
@@ -18,10 +17,10 @@ from pyspark.sql import DataFrame
 from ledgertrail.frames import aggregate, join_on
 from ledgertrail.functions.clock import period_no, seconds_between
 from ledgertrail.functions.rules import number
-from ledgertrail.operators.skew import SALTS, Crowding, crowded_keys, salt_columns
+from ledgertrail.operators.cells import CELL, as_inflows, as_outflows
+from ledgertrail.operators.skew import SALTS, Crowding, crowded_keys, join_evenly, salt_columns
 from ledgertrail.scratch import Saved, save
 
-_CELL = ["cell_account", "cell_period"]
 _SLICES = ["slice_left", "slice_right"]
 _SLICES_PER_WINDOW = 32
 _AMOUNT_RATIO_PER_SLICE = 1.5
@@ -35,6 +34,8 @@ def join_within_window(
     inclusive: bool = False,
     shares: tuple[float, float] | None = None,
     crowding: Crowding = Crowding(),
+    crowded: Saved | None = None,
+    skipped: Saved | None = None,
 ) -> DataFrame:
     """All pairs where `next` leaves the receiver of `transfer` strictly later and inside the window.
 
@@ -44,18 +45,23 @@ def join_within_window(
         inclusive: whether a wait of exactly `window_seconds` counts.
         shares: the least and the greatest share of `transfer` for which `next` is of interest. Crowded
             cells are then also sliced by amount, and most of their other pairs are left out.
+        crowded: the crowded cells, if the caller has counted them. Otherwise a sample finds them.
+        skipped: cells whose inflows get no pairs.
 
     Both inputs are read more than once, so they should be stored or cheap.
     """
     left, right = _in_cells(incoming, outgoing, window_seconds)
     columns = [*incoming.columns, *outgoing.columns]
-    crowded = crowded_keys(left, right, _CELL, crowding)
+    if skipped is not None:
+        left, right = (join_evenly(side, skipped, *CELL, how="anti") for side in (left, right))
+    if crowded is None:
+        crowded = crowded_keys(left, right, CELL, crowding)
     if crowded.rows == 0:
-        pairs = join_on(left, right, *_CELL).selectExpr(*columns)
+        pairs = join_on(left, right, *CELL).selectExpr(*columns)
     else:
         cells = crowded.for_join()
-        quiet = join_on(left.join(cells, _CELL, "anti"), right.join(cells, _CELL, "anti"), *_CELL)
-        busy_left, busy_right = left.join(cells, _CELL, "semi"), right.join(cells, _CELL, "semi")
+        quiet = join_on(left.join(cells, CELL, "anti"), right.join(cells, CELL, "anti"), *CELL)
+        busy_left, busy_right = left.join(cells, CELL, "semi"), right.join(cells, CELL, "semi")
         busy = _join_in_blocks(busy_left, busy_right, window_seconds, shares, crowding)
         pairs = quiet.selectExpr(*columns).union(busy.selectExpr(*columns))
     wait = seconds_between("transfer.deal_time", "next.deal_time")
@@ -64,16 +70,12 @@ def join_within_window(
 
 def mixing_accounts(incoming: DataFrame, outgoing: DataFrame, window_seconds: int, crowding: Crowding) -> Saved:
     """Each `account_id` that seems to have so many transfers on both sides of a cell that its pairs dwarf them."""
-    crowded = crowded_keys(*_in_cells(incoming, outgoing, window_seconds), _CELL, crowding).frame
+    crowded = crowded_keys(*_in_cells(incoming, outgoing, window_seconds), CELL, crowding).frame
     return save(crowded.where("salts_left > 1 AND salts_right > 1").selectExpr("cell_account AS account_id").distinct())
 
 
 def _in_cells(incoming: DataFrame, outgoing: DataFrame, window_seconds: int) -> tuple[DataFrame, DataFrame]:
-    arrives, leaves = (period_no(f"{side}.deal_time", window_seconds) for side in ("transfer", "next"))
-    return (
-        incoming.selectExpr("*", "transfer.dst_id AS cell_account", f"{arrives} AS cell_period"),
-        outgoing.selectExpr("*", "next.src_id AS cell_account", f"stack(2, {leaves} - 1, {leaves}) AS cell_period"),
-    )
+    return as_inflows(incoming, "transfer", window_seconds), as_outflows(outgoing, "next", window_seconds)
 
 
 def _join_in_blocks(
@@ -92,19 +94,19 @@ def _join_in_blocks(
         amounts_meet = f"largest_right >= smallest_left * {low} AND smallest_right <= largest_left * {high}"
     blocks = save(
         _slice_extents(left, "left", "transfer", crowding)
-        .join(_slice_extents(right, "right", "next", crowding), _CELL)
+        .join(_slice_extents(right, "right", "next", crowding), CELL)
         .where(f"last_right > first_left AND {seconds_between('last_left', 'first_right')} <= {window_seconds}L")
         .where(amounts_meet)
-        .select(*_CELL, *_SLICES, "salts_left", "salts_right")
+        .select(*CELL, *_SLICES, "salts_left", "salts_right")
     ).for_join()
-    left = left.join(blocks, [*_CELL, "slice_left"]).selectExpr(
+    left = left.join(blocks, [*CELL, "slice_left"]).selectExpr(
         *left.columns, "slice_right", *salt_columns("left", ["transfer"])
     )
-    right = right.join(blocks, [*_CELL, "slice_right"]).selectExpr(
+    right = right.join(blocks, [*CELL, "slice_right"]).selectExpr(
         *right.columns, "slice_left", *salt_columns("right", ["next"])
     )
     # A broadcast here would undo the salting and leave a hub's pairs with the tasks that read it.
-    return left.join(right.hint("merge"), [*_CELL, *_SLICES, *SALTS])
+    return left.join(right.hint("merge"), [*CELL, *_SLICES, *SALTS])
 
 
 def _slice_extents(rows: DataFrame, side: str, transfer: str, crowding: Crowding) -> DataFrame:
@@ -115,4 +117,4 @@ def _slice_extents(rows: DataFrame, side: str, transfer: str, crowding: Crowding
         "largest": f"max({transfer}.deal_money)",
         "salts": crowding.salts("count(*)"),
     }
-    return aggregate(rows, [*_CELL, f"slice_{side}"], **{f"{name}_{side}": sql for name, sql in extent.items()})
+    return aggregate(rows, [*CELL, f"slice_{side}"], **{f"{name}_{side}": sql for name, sql in extent.items()})
