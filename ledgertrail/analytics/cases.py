@@ -13,7 +13,7 @@ from ledgertrail.operators.chains import root_subgraphs
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.scenarios import scenario_legs
 from ledgertrail.operators.skew import join_evenly
-from ledgertrail.operators.tracing import trace_scenarios
+from ledgertrail.operators.tracing import TraceSettings, trace_scenarios
 from ledgertrail.operators.walk import accumulate, reversed_links, walk
 from ledgertrail.scratch import Saved, checkpoint, save
 from ledgertrail.sources.ledger import usable_rows
@@ -39,10 +39,12 @@ def unmatched_disputes(transfers: DataFrame, disputes: DataFrame) -> DataFrame:
     )
 
 
-def trace_disputes(graph: TransferGraph, disputes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def trace_disputes(
+    graph: TransferGraph, disputes: DataFrame, *, settings: TraceSettings = TraceSettings()
+) -> tuple[DataFrame, DataFrame]:
     """The legs of every scenario of each dispute's transfer, and the disputes that match no transfer."""
     roots = disputed_roots(graph, disputes)
-    traced = save(scenario_legs(trace_scenarios(graph, roots)))
+    traced = save(scenario_legs(trace_scenarios(graph, roots, settings=settings)))
     legs = join_evenly(contested_transfers(disputes), traced, *TRANSFER_COLUMNS)
     return legs.drop(*TRANSFER_COLUMNS), unmatched_disputes(roots, disputes)
 
@@ -85,7 +87,7 @@ def watchlist_connections(graph: TransferGraph, watchlist: DataFrame) -> DataFra
     per_root = aggregate(join_evenly(arrivals, listings, "account_id"), ["root", "case_id AS to_case"], **earliest)
     per_sender = aggregate(per_root, ["root.src_id AS account_id", "to_case"], roots="count(*)", **earliest)
     return aggregate(
-        per_sender.join(listings.for_join(), "account_id").where("case_id != to_case"),
+        join_evenly(checkpoint(per_sender), listings, "account_id").where("case_id != to_case"),
         ["case_id AS from_case", "to_case"],
         shortest_chain="min(hops) + 1",
         root_count="sum(roots)",

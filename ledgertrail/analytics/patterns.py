@@ -86,7 +86,7 @@ def splits_below_floor(graph: TransferGraph) -> DataFrame:
     pieces = graph.transfers.where(f"deal_money > 0 AND NOT {above_floor('deal_money', limits)}")
     totals = _window_totals(pieces, large.select("account_id", "second"), limits.window_seconds)
     return (
-        large.join(totals.where("piece_count >= 2"), ["account_id", "second"])
+        join_evenly(large, save(totals.where("piece_count >= 2")), "account_id", "second")
         .where(in_band("piece_money", "deal_money", limits))
         .select(*TRANSFER_COLUMNS, "piece_count", "piece_money", "receiver_count")
     )

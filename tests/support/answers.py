@@ -71,6 +71,12 @@ class Answers:
         for transfer, rows in self._bookings.items():
             yield *transfer, len(rows), min(row[5] for row in rows), max(row[5] for row in rows)
 
+    def pass_through_accounts(self):
+        for account, received in grouped((t.dst, t) for t in self._onward if t.money > LIMITS.min_money):
+            passed = [t for t in received if brute_force.sets_in_band(self._onward[t], t.money, LIMITS)]
+            totals = len(received), _money(received), len(passed), _money(passed)
+            yield account, *totals, _money(passed) / _money(received)
+
     def accounts(self):
         for account, own in grouped((end, t) for t in self._onward for end in {t.src, t.dst}):
             sent, received = sum(t.src == account for t in own), sum(t.dst == account for t in own)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from ledgertrail import Limits, trace_account, trace_scenarios
+from ledgertrail import Limits, TooManyScenarios, TraceSettings, trace_account, trace_scenarios
 from ledgertrail.analytics.cases import tainted_shares, trace_disputes
 from ledgertrail.analytics.fifo import fifo_attribution
 from ledgertrail.analytics.networks import longest_chains
 from ledgertrail.analytics.patterns import round_trips
+from ledgertrail.analytics.recovery import recoverable_funds
 from ledgertrail.analytics.sketches import approx_account_reach
 from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.links import StoredLinks
 from ledgertrail.incremental.report import StoredReport
+from ledgertrail.operators.amounts import uncountable_transfers
 from ledgertrail.operators.combinations import CombinationSearch
 from ledgertrail.operators.matching import closest_combinations
 from ledgertrail.operators.window_join import join_within_window
@@ -117,3 +119,19 @@ def test_huge_amounts_do_not_end_a_run(spark):
     graph = graph_of(spark, [(1, 2, 0, 50), (2, 3, 5, 20), (7, 8, 0, 1e17), (8, 9, 5, 1e17), (4, 5, 0, 1e300)])
     assert rows(fifo_attribution(graph.transfers)) == [(1, 2, 0, 50, 3, 5, 20, 2000), (7, 8, 0, 1e17, 9, 5, 1e17, None)]
     assert rows(closest_combinations(graph)) == [(7, 8, 0, 1e17, 0, 9, 5, 1e17, 0)]
+
+
+def test_huge_amounts_are_exact_or_reported(spark, caplog):
+    graph = graph_of(spark, [(1, 2, 0, 3e24), (2, 3, 5, 2e24), (4, 5, 0, 1e300)])
+    disputes = frame(spark, SCHEMAS["disputes"], [(7, 1, 2, at(0), 3e24, at(9)), (8, 4, 5, at(0), 1e300, at(9))])
+    left = pytest.approx(1e24)
+    assert rows(recoverable_funds(graph.transfers, disputes)) == [(7, 2, left, left, None)]
+    assert "1 transfers are too large" in caplog.text
+    assert rows(uncountable_transfers(graph.transfers)) == [(4, 5, 0, 1e300)]
+
+
+def test_disputes_can_be_traced_with_another_scenario_guard(spark):
+    graph = graph_of(spark, [*RELAY, (-2, -4, 6, 5000)])
+    disputes = frame(spark, SCHEMAS["disputes"], [(7, -1, -2, at(0), 5000.0)])
+    with pytest.raises(TooManyScenarios):
+        trace_disputes(graph, disputes, settings=TraceSettings(most_scenarios=1))

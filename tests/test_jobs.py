@@ -86,6 +86,15 @@ def test_json_files_and_chosen_accounts(spark, result, tmp_path):
         cli.run(spark, cli.parse([*arguments, "--strict"]))
 
 
+def test_a_failed_json_job_leaves_no_rejects(spark, result, tmp_path):
+    forks = [(1, 2, "2024-03-01 10:00:00", 5000), *((2, dst, "2024-03-01 11:00:00", 5000) for dst in (3, 4))]
+    lines = [json.dumps(dict(zip(("src_id", "dst_id", "deal_time", "deal_money"), row))) for row in forks]
+    (tmp_path / "gateway.json").write_text("\n".join([*lines, "{}"]))
+    with pytest.raises(TooManyScenarios):
+        cli.run(spark, cli.parse([str(tmp_path), result, "--json", "--most-scenarios", "1"]))
+    assert not spark.catalog.tableExists(f"{result}_rejected_lines")
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
