@@ -42,9 +42,9 @@ class LinkLoad:
     """The cells that need special care, by exact counts. All others make a few pairs per transfer.
 
     Attributes:
-        busy: cells with an inflow and more outflows than one block holds.
-        mixing: the busy cells that have as many inflows too, so that their pairs dwarf their transfers.
-        mixed_pairs: the number of those pairs, whatever their times and amounts.
+        mixing: cells whose pairs of an inflow and an outflow dwarf their transfers.
+        busy: those, and the cells with an inflow and more outflows than one block holds.
+        mixed_pairs: the number of pairs in mixing cells, whatever their times and amounts.
         crowded: cells with too many rows or pairs for one task, and `crowded_elsewhere`, those that aren't mixing.
     """
 
@@ -55,7 +55,7 @@ class LinkLoad:
     crowded_elsewhere: Saved
 
 
-def count_link_load(transfers: DataFrame, limits: Limits, block_size: int, crowding: Crowding = Crowding()) -> LinkLoad:
+def count_link_load(transfers: DataFrame, limits: Limits, block_size: int, pairs_per_transfer: int) -> LinkLoad:
     """Count both sides of every cell of a table with a packed `transfer`, in one aggregate."""
     period = period_no("transfer.deal_time", limits.window_seconds)
     sides = transfers.selectExpr(
@@ -67,9 +67,9 @@ def count_link_load(transfers: DataFrame, limits: Limits, block_size: int, crowd
     cells = aggregate(sides, CELL, inflows="count_if(incoming)", outflows="count_if(NOT incoming)").selectExpr(
         *CELL,
         "double(inflows) * outflows AS pairs",
-        f"inflows > 0 AND outflows > {block_size} AS busy",
-        f"least(inflows, outflows) > {block_size} AS mixing",
-        f"{crowding.is_crowded('inflows', 'outflows')} AS crowded",
+        f"pairs > {pairs_per_transfer} * (inflows + outflows) AS mixing",
+        f"mixing OR inflows > 0 AND outflows > {block_size} AS busy",
+        f"{Crowding().is_crowded('inflows', 'outflows')} AS crowded",
     )
     kinds = {"busy": "busy", "mixing": "mixing", "crowded": "crowded", "crowded_elsewhere": "crowded AND NOT mixing"}
     notable = save(

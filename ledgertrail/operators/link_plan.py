@@ -72,7 +72,8 @@ class LinkPlan:
     @cached_property
     def load(self) -> LinkLoad:
         """The counts behind the plan."""
-        return count_link_load(self.graph.packed("transfer"), self.limits, self.block_size)
+        transfers = self.graph.packed("transfer")
+        return count_link_load(transfers, self.limits, self.block_size, self.budget.rows_per_transfer)
 
     @cached_property
     def hubs(self) -> Saved | None:

@@ -6,21 +6,22 @@ a transfer into that account which is fewer than `reach_hops` links from the roo
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate, union_all
-from ledgertrail.functions.clock import period_no, seconds_between, shifted
+from ledgertrail.functions.clock import seconds_between, shifted
 from ledgertrail.functions.rules import above_floor, follows
-from ledgertrail.operators.cells import CELL, cell_of
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.link_plan import LinkPlan
 from ledgertrail.operators.skew import join_evenly
-from ledgertrail.scratch import Saved, checkpoint, save, save_table
+from ledgertrail.scratch import Saved, checkpoint, save, save_table, spread
 
-_SIDE = ["forward", *CELL]
+# A stretch of time in which an account sends, or if not `forward` receives. Its width is a power of the step.
+_SLICE = ["forward", "account_id", "width", "slice"]
+_WIDTH_STEP = 16
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,15 @@ class EntrySearch:
     """Finds the entries of single accounts by a search from both ends.
 
     One side goes forward from the root and the other backward from the account. Each step moves
-    the side that has fewer neighbours, and the two meet by comparing their ends. So one hub or fan
-    on the way is crossed without being listed. Between two of them, the smaller one is listed.
+    the side that has fewer neighbours in the time that is left, and the two meet by comparing their
+    ends. So one hub or fan on the way is crossed without being listed. Between two of them, that
+    stretch of the smaller one is listed.
     """
 
     def __init__(self, graph: TransferGraph):
         self._graph, self._limits = graph, graph.limits
+        powers = range(math.ceil(math.log(graph.limits.window_seconds, _WIDTH_STEP)))
+        self._widths = f"array({', '.join(f'{_WIDTH_STEP**power}L' for power in powers)})"
 
     def entries(self, questions: DataFrame) -> DataFrame:
         """Each `question` that has any, with the `entries` that decide which outflows in its window are in the reach.
@@ -89,29 +93,12 @@ class EntrySearch:
         """
         ends, met = self._both_ends(questions), []
         while len(met) < self._limits.reach_hops:
-            account = "if(forward, leg.dst_id, leg.src_id)"
-            frontier = save_table(ends.selectExpr("*", *cell_of(account, "leg.deal_time", self._limits.window_seconds)))
+            frontier = save_table(ends.selectExpr("*", "if(forward, leg.dst_id, leg.src_id) AS account_id"))
             met.append(self._meetings(frontier))
-            if len(met) == self._limits.reach_hops or (moves := self._cheaper_sides(frontier)).rows == 0:
+            if len(met) == self._limits.reach_hops or (ends := self._step(frontier)) is None:
                 break
-            ends = self._moved(frontier, moves).select(ends.columns).distinct()
         return _undominated(union_all(met))
 
-    @cached_property
-    def _neighbours(self) -> DataFrame:
-        """Each `neighbour` under the sides that can move to it."""
-        period = period_no("neighbour.deal_time", self._limits.window_seconds)
-        sides = f"""stack(4,
-            true, neighbour.src_id, {period} - 1, true, neighbour.src_id, {period},
-            false, neighbour.dst_id, {period}, false, neighbour.dst_id, {period} + 1
-        ) AS ({", ".join(_SIDE)})"""
-        onward = self._graph.packed("neighbour").where(above_floor("neighbour.deal_money", self._limits))
-        return onward.selectExpr("*", sides)
-
-    @cached_property
-    def _costs(self) -> DataFrame:
-        return save_table(aggregate(self._neighbours, _SIDE, cost="count(*)")).frame
-
     def _both_ends(self, questions: DataFrame) -> DataFrame:
         """The root, and three imagined outflows of which one follows any inflow that matters to the window."""
         imagined = ", ".join(
@@ -131,32 +118,57 @@ class EntrySearch:
         )
 
     def _meetings(self, frontier: Saved) -> DataFrame:
-        ahead = frontier.frame.where("forward").selectExpr("question", "cell_account", "leg AS reached")
+        ahead = frontier.frame.where("forward").selectExpr("question", "account_id", "leg AS reached")
         behind = frontier.frame.where("NOT forward")
-        pairs = join_evenly(behind, Saved(ahead, frontier.figures), "question", "cell_account")
+        pairs = join_evenly(behind, Saved(ahead, frontier.figures), "question", "account_id")
         linked = pairs.where(follows("reached", "leg", self._limits))
         return linked.selectExpr("question", "anchor_time", "coalesce(entry, reached) AS entry")
 
-    def _cheaper_sides(self, frontier: Saved) -> Saved:
-        """Each `question` whose sides can both still move, and whether it `moves_forward`."""
+    def _step(self, frontier: Saved) -> DataFrame | None:
+        """Move the cheaper side of each question. One with a side that can't move is done, and None says all are."""
+        probes = self._with_slices(frontier.frame)
+        nearby = save(join_evenly(self._neighbours(), save(probes.select(_SLICE).distinct()), *_SLICE, how="semi"))
+        sizes = Saved(aggregate(nearby.frame, _SLICE, cost="count(*)"), nearby.figures)
         costs = aggregate(
-            join_evenly(self._costs, frontier, *_SIDE),
+            join_evenly(probes, sizes, *_SLICE),
             ["question"],
-            ahead=f"sum(cost) FILTER (WHERE forward AND {seconds_between('leg.deal_time', 'before')} > 1)",
-            behind=f"sum(cost) FILTER (WHERE NOT forward AND {seconds_between('after', 'leg.deal_time')} > 1)",
+            ahead="sum(cost) FILTER (WHERE forward)",
+            behind="sum(cost) FILTER (WHERE NOT forward)",
         )
-        return save(costs.selectExpr("question", "ahead <= behind AS moves_forward").dropna())
-
-    def _moved(self, frontier: Saved, moves: Saved) -> DataFrame:
-        alive = save(join_evenly(frontier.frame, moves, "question"))
+        moving = save(costs.selectExpr("question", "ahead <= behind AS forward").dropna())
+        if moving.rows == 0:
+            return None
         onward, back = follows("leg", "neighbour", self._limits), follows("neighbour", "leg", self._limits)
         unchanged = ["question", "anchor_time", "after", "before", "forward"]
+        movers = join_evenly(probes, moving, "question", "forward", how="semi")
         moved = (
-            join_evenly(self._neighbours, alive.where("forward = moves_forward"), *_SIDE)
+            join_evenly(spread(movers, frontier.rows, "question", "leg"), nearby, *_SLICE, keys_like=movers)
             .where(f"if(forward, {onward}, {back}) AND neighbour.deal_time > after AND neighbour.deal_time < before")
             .selectExpr(*unchanged, "if(forward, NULL, coalesce(entry, neighbour)) AS entry", "neighbour AS leg")
         )
-        return moved.union(alive.frame.where("forward != moves_forward").select(moved.columns))
+        resting = join_evenly(frontier.frame, moving.renamed(forward="moves"), "question").where("forward != moves")
+        return moved.union(resting.select(moved.columns)).distinct()
+
+    def _with_slices(self, frontier: DataFrame) -> DataFrame:
+        """Each end with the few slices that cover the seconds in which its neighbours can be, and little more."""
+        second, longest_wait = "unix_seconds(leg.deal_time)", f"{self._limits.window_seconds - 1}L"
+        first = f"greatest({second} + if(forward, 1, -{longest_wait}), unix_seconds(after) + 1)"
+        last = f"least({second} + if(forward, {longest_wait}, -1), unix_seconds(before) - 1)"
+        return (
+            frontier.selectExpr("*", f"{first} AS first", f"{last} AS last")
+            .where("first <= last")
+            .selectExpr("*", f"array_max(filter({self._widths}, seconds -> seconds <= last - first + 1)) AS width")
+            .selectExpr("*", "explode(sequence(floor(first / width), floor(last / width))) AS slice")
+        )
+
+    def _neighbours(self) -> DataFrame:
+        return (
+            self._graph.packed("neighbour")
+            .where(above_floor("neighbour.deal_money", self._limits))
+            .selectExpr("*", "stack(2, true, neighbour.src_id, false, neighbour.dst_id) AS (forward, account_id)")
+            .selectExpr("*", f"explode({self._widths}) AS width")
+            .selectExpr("*", "floor(unix_seconds(neighbour.deal_time) / width) AS slice")
+        )
 
 
 def _undominated(found: DataFrame) -> DataFrame:

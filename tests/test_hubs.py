@@ -20,8 +20,8 @@ from tests.test_extremes import RELAY, hub
 from tests.test_tracing import examples_under, numbered_legs
 
 DEFAULT, WIDE = Limits(), Limits.from_arguments(WIDE_NET)
-# Three transfers on each side make a hub, and no reach is listed beyond its first hop.
-FRUGAL = Budget(block_size=2, rows_per_transfer=0, spare_rows=0)
+# Three transfers on each side make a hub, and no reach is listed once it forks beyond its first hop.
+FRUGAL = Budget(block_size=2, rows_per_transfer=1, spare_rows=-(10**6))
 
 
 def small_hubs(size=36):
@@ -159,3 +159,14 @@ def test_relays_into_a_hub_do_not_walk_through_it(spark, stored_sizes):
     waits = traced.selectExpr("scenario_no", "bigint(get(legs, 2).deal_time - get(legs, 1).deal_time) AS wait")
     assert rows(waits.groupBy("scenario_no", "wait").count()) == [(0, 1, 3000), (1, 2, 3000), (2, 3, 3000)]
     assert max(stored_sizes()) < 30_000
+
+
+def test_funds_cross_two_hubs_without_the_pairs_of_either(spark, stored_sizes):
+    """A payout in an arrival's own second is a candidate only if an earlier transfer between the hubs leads to it."""
+    hops = [(10 + no, 1, no, 2000) for no in range(3000)] + [(1, 2, no, 2000) for no in range(3010)]
+    graph = graph_of(spark, hops + [(2, -no, no, 2000) for no in range(1, 3020)])
+    traced = trace_scenarios(graph, graph.transfers.where("dst_id = 1"))
+    waits = traced.selectExpr("scenario_no", "bigint(get(legs, 2).deal_time - deal_time) AS wait")
+    expected = [(no, wait, 3000) for no, wait in enumerate([2, 3, 4, 2, 3, 4, 3, 4, 5])]
+    assert rows(waits.groupBy("scenario_no", "wait").count()) == expected
+    assert max(stored_sizes()) < 50_000
