@@ -98,21 +98,25 @@ def leg_support(scenarios: DataFrame) -> DataFrame:
 
 def origin_transfers(scenarios: DataFrame) -> DataFrame:
     """The roots that start a flow: they are passed on, and no trace uses them as an onward leg."""
-    uses = checkpoint(
-        aggregate(_onward_leg_rows(scenarios), [f"{PACKED} AS root", f"{packed('leg')} AS leg"], depth="max(depth)")
-    )
-    flows = aggregate(
-        uses,
+    origins = aggregate(
+        origin_legs(scenarios),
         ["root"],
         onward_count="count(*)",
         account_count="count(DISTINCT leg.dst_id)",
         max_depth="max(depth)",
         last_time="max(leg.deal_time)",
     )
-    origins = join_on(flows, uses.selectExpr("leg AS root").distinct(), "root", how="anti")
     return origins.selectExpr(*unpacked("root"), "* EXCEPT (root)")
 
 
+def origin_legs(scenarios: DataFrame) -> DataFrame:
+    """Each such packed `root` with every onward `leg`, and the `depth` of the deepest scenario that has it."""
+    uses = checkpoint(
+        aggregate(_onward_leg_rows(scenarios), [f"{PACKED} AS root", f"{packed('leg')} AS leg"], depth="max(depth)")
+    )
+    return join_on(uses, uses.selectExpr("leg AS root").distinct(), "root", how="anti")
+
+
 def _onward_leg_rows(scenarios: DataFrame) -> DataFrame:
     return scenarios.where("depth > 0").selectExpr(
         *TRANSFER_COLUMNS, "scenario_count", "depth", f"explode({onward_legs('legs')}) AS leg"

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgertrail.limits import Limits
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.tracing import trace_scenarios
 from ledgertrail.scratch import new_folder
 from ledgertrail.sources.ledger import usable_rows
 from ledgertrail.sources.tables import read_table
 
+# Payments however small, for two hops. A collection account's refunds then share their window with all its inflows.
+NO_FLOOR = ("0.8", "1.2", "0", "0.1", "3", "3", "3", "6")
+
 
 def load_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger's distinct transfers, for plans that read them once."""
     return usable_rows(read_table(spark, folder, "transfers")).distinct()
 
 
-def load_graph(spark: SparkSession, folder: str) -> TransferGraph:
-    """The ledger's graph."""
-    return TransferGraph.from_ledger(read_table(spark, folder, "transfers"))
+def load_graph(spark: SparkSession, folder: str, thresholds: Sequence[str] = ()) -> TransferGraph:
+    """The ledger's graph, under the default thresholds or all eight."""
+    return TransferGraph.from_ledger(read_table(spark, folder, "transfers"), Limits.from_arguments(thresholds))
 
 
 def load_scenarios(spark: SparkSession, folder: str, *, audit: bool = False) -> DataFrame:

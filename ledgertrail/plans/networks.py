@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertrail.analytics import networks, sketches
+from ledgertrail.analytics import networks, sketches, trails
 from ledgertrail.plans.inputs import load_graph, load_transfers
 from ledgertrail.sources.tables import read_table
 
@@ -19,6 +19,11 @@ def flow_networks(spark: SparkSession, folder: str) -> DataFrame:
     return networks.flow_networks(load_graph(spark, folder))
 
 
+def disjoint_trails(spark: SparkSession, folder: str) -> DataFrame:
+    """All relays explained by the fewest separate sums, with no transfer in two of them."""
+    return trails.disjoint_trails(load_graph(spark, folder))
+
+
 def circular_account_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of accounts among which relayed funds circulate."""
     return networks.circular_account_groups(load_graph(spark, folder))

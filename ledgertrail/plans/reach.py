@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgertrail.functions.clock import seconds_between
 from ledgertrail.functions.transfer import as_next, prefixed, unpacked
 from ledgertrail.operators import chains, matching
-from ledgertrail.plans.inputs import load_graph
+from ledgertrail.plans.inputs import NO_FLOOR, load_graph
 
 
 def transfer_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +58,11 @@ def first_combinations(spark: SparkSession, folder: str) -> DataFrame:
     return matching.first_hop_combinations(load_graph(spark, folder))
 
 
+def first_combinations_without_floor(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for payments however small, which turns busy accounts into hubs."""
+    return matching.first_hop_combinations(load_graph(spark, folder, NO_FLOOR))
+
+
 def closest_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """The split that matches each transfer's amount best."""
     return matching.closest_combinations(load_graph(spark, folder))

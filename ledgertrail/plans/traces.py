@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertrail.analytics import funding, health
+from ledgertrail.analytics import funding, health, monitoring, typologies
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.jobs import sweep
 from ledgertrail.operators import arrivals, scenarios
@@ -72,6 +72,16 @@ def origin_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return scenarios.origin_transfers(load_scenarios(spark, folder))
 
 
+def flow_typologies(spark: SparkSession, folder: str) -> DataFrame:
+    """The shapes in which funds are moved, each with its frequency, its money and an example."""
+    return typologies.flow_typologies(load_scenarios(spark, folder))
+
+
+def monitoring_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts to monitor, in the order in which each adds the most flows that aren't seen yet."""
+    return monitoring.monitoring_plan(load_scenarios(spark, folder))
+
+
 def trace_funding(spark: SparkSession, folder: str) -> DataFrame:
     """The legs, hop after hop backwards, that could have brought in each payment's funds."""
     funded = funding.trace_funding(load_graph(spark, folder)).where("depth > 0")
