@@ -87,3 +87,9 @@ def test_striped_buckets_lose_no_link(spark):
 
 def test_no_documents(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_largest_id_is_not_taken_for_null(spark):
+    rows = [(2**63 - 1, prose(1, 40)), (None, prose(2, 40))]
+    found = in_table_order(group_near_duplicates(documents(spark, rows)))
+    assert [row.component_id for row in found] == [2**63 - 1, None]
