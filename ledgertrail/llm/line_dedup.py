@@ -14,6 +14,7 @@ from ledgertrail.llm.minhash import MinHash, candidate_groups, sign, similar_com
 from ledgertrail.llm.storage import store
 from ledgertrail.llm.words import WHITESPACE, literal
 from ledgertrail.operators.skew import join_evenly
+from ledgertrail.scratch import Saved
 
 _ANY_WORD = literal(f"[^{WHITESPACE}]")
 # Together 128 bits, which tell the lines of any corpus apart.
@@ -74,18 +75,21 @@ def _redundant_lines(corpus: Corpus, minhash: MinHash) -> DataFrame:
     lines = (
         corpus.rows.selectExpr(*KEY, r"posexplode(split(row.text, '\n')) AS (line_no, text)")
         .where(f"text RLIKE {_ANY_WORD}")
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in _DIGEST.items()))
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in _DIGEST.items()), "xxhash64(id, twin, line_no) AS lot")
     )
-    signed = store(sign(lines, list(_DIGEST), minhash).selectExpr("*", f"{_VERTEX} AS vertex")).frame
-    groups = store(candidate_groups(signed))
+    signatures = sign(lines, list(_DIGEST), minhash, least_lot="min(lot)")
+    signed = store(signatures.selectExpr("*", f"{_VERTEX} AS vertex"))
+    groups = store(candidate_groups(signed.frame))
     members = groups.frame.selectExpr("explode(array(pivot, vertex)) AS vertex", "true AS candidate")
-    candidates = store(members.distinct())
-    suspect = join_evenly(signed.drop("buckets"), candidates, "vertex", how="left").where("copies > 1 OR candidate")
-    found = join_evenly(lines, store(suspect.drop("copies")), *_DIGEST)
-    suspects = store(found.selectExpr(*KEY, "line_no", "vertex", "if(candidate, text, NULL) AS text")).frame
-    texts = store(suspects.where("text IS NOT NULL").select("vertex", "text").distinct())
-
-    linked = join_evenly(suspects.drop("text"), similar_components(groups, texts, minhash), "vertex", how="left")
+    marked = join_evenly(signed.frame.drop("buckets"), store(members.distinct()), "vertex", how="left")
+    suspect = store(marked.where("copies > 1 OR candidate").drop("copies"))
+    signed.release()
+    # Of the copies of a candidate, only one keeps its text.
+    kept_text = "if(candidate AND lot = least_lot, text, NULL) AS text"
+    suspects = store(join_evenly(lines, suspect, *_DIGEST).selectExpr(*KEY, "line_no", "vertex", kept_text))
+    texts = Saved(suspects.frame.where("text IS NOT NULL").select("vertex", "text"), suspects.figures)
+
+    linked = join_evenly(suspects.frame.drop("text"), similar_components(groups, texts, minhash), "vertex", how="left")
     grouped = store(linked.selectExpr(*KEY, "line_no", "coalesce(component, vertex) AS component")).frame
     firsts = store(aggregate(grouped, ["component"], first="min(struct(id, twin, line_no))"))
     return join_evenly(grouped, firsts, "component").where("first != struct(id, twin, line_no)")

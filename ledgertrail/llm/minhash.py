@@ -7,6 +7,8 @@ would give, but those pairs are never made:
 1. Each member is compared with the pivot, which connects a crowd of near copies at one comparison each.
 2. Only members that are then still apart from the group's largest component meet the others.
    The few shingles in which two members differ from the pivot give their exact similarity.
+3. Where those members are many, as with lines from one template, a prefix filter picks the pairs
+   that can be similar at all (Chaudhuri, Ganti and Kaushik, 2006).
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ class MinHash:
         threshold: the least Jaccard similarity of the sets of shingles, which are told apart by 64-bit hashes.
         bands, band_rows: a pair of similarity `s` is missed with a chance of `(1 - s ** band_rows) ** bands`.
             By default that is about 1% at 0.8, 0.15% at 0.85 and 0.01% at 0.9.
+        most_outsiders: a group with more members outside its largest component takes the prefix filter.
         crowding: how a crowded group is spread over tasks.
     """
 
@@ -44,6 +47,7 @@ class MinHash:
     threshold: float = 0.8
     bands: int = 9
     band_rows: int = 4
+    most_outsiders: int = 128
     crowding: Crowding = Crowding(pairs_per_key=1_000_000, rows_per_salt=500)
 
     def __post_init__(self):
@@ -55,8 +59,8 @@ class MinHash:
         return f"({shared}) >= {self.threshold}BD * ({either})"
 
 
-def sign(texts: DataFrame, identity: Sequence[str], minhash: MinHash) -> DataFrame:
-    """One row per distinct `text`, as the `identity` columns tell: its number of `copies` and its `buckets`.
+def sign(texts: DataFrame, identity: Sequence[str], minhash: MinHash, **aggregates: str) -> DataFrame:
+    """One row per distinct `text`, as the `identity` columns tell: its `copies`, its `buckets` and any SQL aggregates.
 
     One permutation gives the whole signature (Li, Owen and Zhang, 2012). Half of a shingle's hash
     picks a bin and the other half is its rank there, so it competes for only one of the minima.
@@ -71,8 +75,8 @@ def sign(texts: DataFrame, identity: Sequence[str], minhash: MinHash) -> DataFra
     bands = (f"array({', '.join(signature[band :: minhash.bands])})" for band in range(minhash.bands))
     # Without the lambda function this would become one generated method that is too long for the JVM to compile.
     buckets = f"transform(array({', '.join(bands)}), (ranks, band) -> xxhash64(band, ranks)) AS buckets"
-    signed = aggregate(ranked, identity, copies="count_if(first_byte = 1)", **minima)
-    return signed.selectExpr(*identity, "copies", buckets)
+    signed = aggregate(ranked, identity, copies="count_if(first_byte = 1)", **minima, **aggregates)
+    return signed.selectExpr(*identity, "copies", buckets, *aggregates)
 
 
 def candidate_groups(signed: DataFrame) -> DataFrame:
@@ -87,11 +91,14 @@ def candidate_groups(signed: DataFrame) -> DataFrame:
 
 def similar_components(groups: Saved, texts: Saved, minhash: MinHash) -> Saved:
     """Each `vertex` that is similar to another of its group, with its `component`. `texts` has each one's `text`."""
-    compared = store(_differences_from_pivots(groups, texts, minhash)).frame
+    compared = store(_differences_from_pivots(groups, texts, minhash))
     near_pivot = minhash.is_similar("shingles - n_lacks", "shingles + n_adds")
-    links = compared.where(near_pivot).selectExpr("pivot AS source", "vertex AS target")
+    links = compared.frame.where(near_pivot).selectExpr("pivot AS source", "vertex AS target")
     components = store(connected_components(links))
-    bridges = store(_bridges(compared, components, minhash))
+    unsettled = store(_divided_groups(compared.frame, components, minhash), filtered="count_if(filtered)")
+    compared.release()
+    bridges = store(_bridges(unsettled, minhash))
+    unsettled.release()
     if bridges.rows == 0:
         return components
     return store(connected_components(components.frame.toDF("source", "target").union(bridges.frame)))
@@ -149,17 +156,30 @@ def _differences_from_pivots(groups: Saved, texts: Saved, minhash: MinHash) -> D
     ).selectExpr("*", "size(lacks) AS n_lacks", "size(adds) AS n_adds")
 
 
-def _bridges(compared: DataFrame, components: Saved, minhash: MinHash) -> DataFrame:
-    """The distinct pairs of components, `source` and `target`, that similar members of a group connect."""
+def _divided_groups(compared: DataFrame, components: Saved, minhash: MinHash) -> DataFrame:
+    """The members of groups with several components, whether they are `outside` the largest and get `filtered`."""
     labelled = join_evenly(compared, components, "vertex", how="left").selectExpr(
-        "pivot", "coalesce(component, vertex) AS component", "shingles", "lacks", "adds"
+        "pivot", "vertex", "coalesce(component, vertex) AS component", "shingles", "lacks", "adds"
     )
     shares = aggregate(labelled, ["pivot", "component"], size="count(*)")
-    divided = aggregate(shares, ["pivot"], largest="max_by(component, size)", parts="count(*)").where("parts > 1")
-    unsettled = store(join_evenly(labelled, store(divided.drop("parts")), "pivot"))
-    outsiders = unsettled.frame.where("component != largest").selectExpr(
-        "pivot", "component AS source", "lacks AS source_lacks", "adds AS source_adds"
+    divided = aggregate(shares, ["pivot"], largest="max_by(component, size)", outsiders="sum(size) - max(size)")
+    return join_evenly(labelled, store(divided.where("outsiders > 0")), "pivot").selectExpr(
+        *labelled.columns, "component != largest AS outside", f"outsiders > {minhash.most_outsiders} AS filtered"
     )
+
+
+def _bridges(members: Saved, minhash: MinHash) -> DataFrame:
+    """The distinct pairs of components, `source` and `target`, that similar members of a group connect."""
+    as_source = ["pivot", "component AS source", "lacks AS source_lacks", "adds AS source_adds"]
+    outsiders = members.frame.where("outside AND NOT filtered").selectExpr(*as_source)
+    probes = spread(outsiders, members.rows, "source", "source_adds")
+    pairs = join_evenly(probes, members.where("NOT filtered"), "pivot", crowding=minhash.crowding)
+    pairs = pairs.where("NOT outside OR component < source")
+    if members.figures["filtered"]:
+        filtered = members.where("filtered")
+        wanted = store(_sharing_a_rare_difference(filtered.frame, minhash))
+        sources = join_evenly(filtered.frame, wanted, "pivot", "vertex").selectExpr(*as_source, "partner AS vertex")
+        pairs = pairs.unionByName(join_evenly(sources, filtered, "pivot", "vertex"))
     both_lack, both_add = (f"size(array_intersect({name}, source_{name}))" for name in ("lacks", "adds"))
     most_lack, most_add = (f"least(size({name}), size(source_{name}))" for name in ("lacks", "adds"))
 
@@ -167,11 +187,46 @@ def _bridges(compared: DataFrame, components: Saved, minhash: MinHash) -> DataFr
         shared = f"shingles - size(lacks) - size(source_lacks) + {lacked} + {added}"
         return minhash.is_similar(shared, f"shingles + size(adds) + size(source_adds) - {lacked} - {added}")
 
-    probes = spread(outsiders, unsettled.rows, "source", "source_adds")
     return (
-        join_evenly(probes, unsettled, "pivot", crowding=minhash.crowding)
-        .where(f"(component = largest OR component < source) AND {is_similar(most_lack, most_add)}")
+        pairs.where(is_similar(most_lack, most_add))
         .where(is_similar(both_lack, both_add))
         .selectExpr("source", "component AS target")
         .distinct()
     )
+
+
+def _sharing_a_rare_difference(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """At least each `pivot`, `vertex` and `partner` that are similar and in different components.
+
+    Two members are similar exactly if they have as many differences from the pivot in common as
+    the sum of their *excesses*. The rarest of those then has at least so many commoner ones behind
+    it in both. A difference that most of a group has is never among them, and so joins nothing.
+    """
+    tolerated = f"{(1 - minhash.threshold) / (1 + minhash.threshold)}D * (shingles - size(lacks) + size(adds))"
+    # The last term keeps rounding on the safe side.
+    excess = f"(size(lacks) + size(adds) - {tolerated}) / 2 - 0.001D"
+    differences = members.selectExpr(
+        "pivot", "vertex", "component", "outside", f"{excess} AS excess", "explode(concat(lacks, adds)) AS shingle"
+    )
+    holdings = aggregate(
+        differences,
+        ["pivot", "shingle"],
+        holders="count(*)",
+        least_excess="min(excess)",
+        connects="min(component) < max(component)",
+    )
+    behind = "row_number() OVER (PARTITION BY pivot, vertex ORDER BY holders DESC, shingle) AS behind"
+    ranked = join_evenly(differences, store(holdings.where("connects")), "pivot", "shingle").selectExpr("*", behind)
+    prefixes = store(ranked.where("behind >= excess + least_excess").select(*differences.columns, "behind"))
+    # The partner is the one with the smaller excess. Members of the largest component look only for outsiders.
+    partners = prefixes.frame.where("behind >= 2 * excess").selectExpr(
+        "pivot", "shingle", "outside AS side", "struct(vertex, component, excess, behind) AS other"
+    )
+    probes = prefixes.frame.selectExpr("*", "explode(if(outside, array(true, false), array(true))) AS side")
+    return (
+        join_evenly(probes, Saved(partners, prefixes.figures), "pivot", "shingle", "side", crowding=minhash.crowding)
+        .where("component != other.component AND other.excess <= excess")
+        .where("least(behind, other.behind) >= excess + other.excess")
+        .selectExpr("pivot", "vertex", "other.vertex AS partner")
+        .distinct()
+    )

@@ -57,7 +57,8 @@ def test_lines_match_all_pairs(spark, either_join, no_python_tasks):
     assert (found[9].n_lines, found[9].removed_lines) == (7, [0, 2, 3, 6])
 
 
-def test_a_bucket_gives_what_all_its_pairs_would(spark, either_join):
+@pytest.mark.parametrize("minhash", [MinHash(), MinHash(most_outsiders=0)], ids=["directly", "prefix filter"])
+def test_a_bucket_gives_what_all_its_pairs_would(spark, either_join, minhash):
     """The pivot is unrelated in one bucket, and in the other most members are similar only to their neighbours."""
     drifting = [prose(1, 50)]
     for step in range(25):
@@ -68,13 +69,22 @@ def test_a_bucket_gives_what_all_its_pairs_would(spark, either_join):
     found = similar_components(
         store(spark.createDataFrame(members, "pivot BIGINT, vertex BIGINT")),
         store(spark.createDataFrame(list(enumerate(lines)), "vertex BIGINT, text STRING")),
-        MinHash(),
+        minhash,
     )
     expected = components(lines, similar_pairs(lines))
     assert 5 < len(set(expected.values())) < 45
     assert components(lines, [(lines[a], lines[b]) for a, b in found.frame.collect()]) == expected
 
 
+def test_lines_from_one_template_are_not_all_compared(spark, no_python_tasks, stored_sizes):
+    """All are about 0.7 alike and share buckets. Only the last two, which differ in one character, are similar."""
+    chance, template = random.Random(0), prose("template", 30)[:83]
+    lines = [f"{template}{chance.getrandbits(64):016x}" for _ in range(6000)]
+    found = dedup_lines(documents(spark, list(enumerate([*lines, f"{lines[-1]}!"]))))
+    assert found.where("size(removed_lines) > 0").select("doc_id").collect() == [(6000,)]
+    assert max(stored_sizes()) < 20 * len(lines)
+
+
 def test_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
     pairs = ((prose(no, words), edited(prose(no, words), no, words // 16)) for no in range(700) for words in (18, 48))
     pairs = [pair for pair in pairs if THRESHOLD <= similarity(*pair) < 0.85]
