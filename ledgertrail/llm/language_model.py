@@ -1,27 +1,31 @@
 """Score documents with a log-bilinear language model that is trained on the corpus.
 
 One network predicts the next unit of `vocabulary`, and a second the word within a shared unit. The
-second has vectors for every word that occurs often enough, so it grows with the corpus, and each
-task holds a copy. Exact counts divide the rest of a unit among its rarer words. So the probabilities
-sum to one over all known tokens and one unknown word per shared unit.
+second has vectors for the words that occur often enough, so it grows with the corpus up to a set
+size, and each task holds a copy. Exact counts, which stay in a table and have no bound, divide the
+rest of a unit among its rarer words. So the probabilities sum to one over all known tokens and one
+unknown word per shared unit.
 
-Training is data-parallel and sees every token. In each step every task teaches a replica on its
-part of one slice of the texts, and Spark averages the replicas.
+Training is data-parallel and sees every token. In each step every core teaches a replica on its
+part of one slice of the texts, and a shuffle averages the replicas in packed blocks of rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgertrail.frames import aggregate
+from ledgertrail.llm.batches import runs
 from ledgertrail.llm.corpus import KEY, KEY_SCHEMA, Corpus
 from ledgertrail.llm.log_bilinear import CONTEXT, LogBilinear, NoiseContrastiveTrainer
 from ledgertrail.llm.storage import store
@@ -29,7 +33,9 @@ from ledgertrail.llm.vocabulary import SMOOTHING, Lexicon, Vocabulary, count_voc
 from ledgertrail.llm.word_trees import WordNetwork, WordTrainer, WordTrees
 from ledgertrail.operators.skew import join_evenly
 
-_ROWS_PER_BATCH = 2**15
+# All replicas of one block together have at most so many rows of weights.
+_ROWS_AVERAGED_AT_ONCE = 2**18
+_BLOCK = pa.schema({"block": pa.int64(), "rows": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,8 @@ class Training:
             The others are joined, to the same result.
         least_count: a word of up to 64 bytes that occurs so often gets vectors of its own. The default
             is one occurrence for each weight that it adds.
+        most_words: if more words occur that often, only the commonest get vectors. It bounds what the
+            driver and each task hold, at 128 bytes of weights a word with the default dimensions.
     """
 
     units: int = 2048
@@ -54,6 +62,7 @@ class Training:
     listed_tokens: int = 2**18
     seed: int = 0
     least_count: int = 32
+    most_words: int = 2**20
 
     def __post_init__(self):
         if not 1 <= self.units <= 8192 or min(self.dimensions - 1, self.noise_samples, self.slices) < 1:
@@ -73,28 +82,30 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     """Learn from every `text`, whole. Null is empty, and repeated rows count each time.
 
     Without any rows the model knows no token. Counts are exact, while the network's weights depend
-    a little on how the rows are partitioned.
+    a little on how the rows are partitioned. Tokens with equal counts are ranked by their bytes.
+    Other columns are ignored whatever their name.
     """
     texts = documents.selectExpr("coalesce(text, '') AS text")
     listed_tokens = max(training.listed_tokens, training.units)
-    vocabulary = count_vocabulary(texts, training.units, listed_tokens, training.least_count)
+    vocabulary = count_vocabulary(texts, training.units, listed_tokens, training.least_count, training.most_words)
     frequencies = vocabulary.unit_weights / vocabulary.unit_weights.sum()
     network = LogBilinear.untrained(frequencies, training.dimensions, training.seed)
     word_network = WordNetwork.untrained(WordTrees(*vocabulary.words()), training.dimensions, training.seed)
-    means = ", ".join(f"float(sum(tokens * weights[{no}]) / sum(tokens))" for no in range(training.dimensions))
+    replicas, schema = documents.sparkSession.sparkContext.defaultParallelism, from_arrow_schema(_BLOCK)
+    block_rows = math.ceil(_ROWS_AVERAGED_AT_ONCE / replicas)
     for step in range(training.epochs * training.slices):
-        replicas = texts.where(f"pmod(xxhash64(text), {training.slices}) = {step % training.slices}").mapInArrow(
-            partial(_train_replica, vocabulary.lexicon, network, word_network, training, step),
-            "row BIGINT, tokens DOUBLE, weights ARRAY<FLOAT>",
-        )
-        averaged = store(aggregate(replicas, ["row"], weights=f"array({means})"))
+        part = texts.where(f"pmod(xxhash64(text), {training.slices}) = {step % training.slices}").coalesce(replicas)
+        with _sent_to_tasks(texts, vocabulary.lexicon, network, word_network) as sent:
+            blocks = part.mapInArrow(partial(_train_replica, sent, training, step, block_rows), schema)
+            averaged = store(blocks.groupBy("block").applyInArrow(lambda block: _average(block, training), schema))
         if averaged.rows:
             weights = np.vstack([network.weights, word_network.weights])
-            for learnt in averaged.frame.toArrow().to_batches():
-                values = learnt["weights"].flatten().to_numpy()
-                weights[learnt["row"].to_numpy()] = values.reshape(-1, training.dimensions)
+            for block in averaged.frame.toLocalIterator():
+                learnt = np.frombuffer(block.rows, _row_type(training))
+                weights[learnt["row"]] = learnt["weights"]
             of_units, of_words = np.split(weights, [len(network.weights)])
             network, word_network = LogBilinear(frequencies, of_units), WordNetwork(word_network.trees, of_words)
+        averaged.release()
     return LanguageModel(vocabulary, network, word_network)
 
 
@@ -111,11 +122,9 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         - `score`: its log10 probability under the model.
     """
     corpus, vocabulary, network = Corpus(documents), model.vocabulary, model.network
-    scored = corpus.texts().mapInArrow(
-        partial(_score, vocabulary.lexicon, network, model.word_network, network.log_normalisers()),
-        f"{KEY_SCHEMA}, n_tokens BIGINT, log_counts DOUBLE, log_lift DOUBLE, unlisted ARRAY<STRING>",
-    )
-    partial_scores = store(scored).frame
+    schema = f"{KEY_SCHEMA}, n_tokens BIGINT, log_counts DOUBLE, log_lift DOUBLE, unlisted ARRAY<STRING>"
+    with _sent_to_tasks(documents, vocabulary.lexicon, network, model.word_network, network.log_normalisers()) as sent:
+        partial_scores = store(corpus.texts().mapInArrow(partial(_score, sent), schema)).frame
     # Tasks have taken every token outside the lexicon for unknown. The join makes up for those that aren't.
     rare = join_evenly(partial_scores.selectExpr(*KEY, "explode(unlisted) AS token"), vocabulary.rare, "token")
     amends = aggregate(rare, KEY, n_rare="count(*)", log_rare=f"sum(log10(1 + count / {SMOOTHING}D))")
@@ -132,15 +141,25 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return corpus.annotated(store(scores))
 
 
+@contextmanager
+def _sent_to_tasks(frame: DataFrame, *parts: object) -> Iterator[Broadcast]:
+    """Broadcast parts of a model, with their code, for as long as one job needs them."""
+    sent = frame.sparkSession.sparkContext.broadcast(cloudpickle.dumps(parts))
+    try:
+        yield sent
+    finally:
+        sent.destroy()
+
+
+def _row_type(training: Training) -> np.dtype:
+    return np.dtype([("row", np.int32), ("tokens", np.float32), ("weights", np.float32, training.dimensions)])
+
+
 def _train_replica(
-    lexicon: Lexicon,
-    network: LogBilinear,
-    word_network: WordNetwork,
-    training: Training,
-    step: int,
-    batches: Iterator[pa.RecordBatch],
+    sent: Broadcast, training: Training, step: int, block_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of both networks' weights that this task has trained, each with the tokens that it learnt from."""
+    """Blocks of the rows of both networks' weights that this task has trained, with the tokens that each learnt from."""
+    lexicon, network, word_network = cloudpickle.loads(sent.value)
     seed = [training.seed, step, TaskContext.get().partitionId()]
     trainer, seen = NoiseContrastiveTrainer(network, training.noise_samples, training.learning_rate, seed), 0.0
     word_trainer = WordTrainer(word_network, training.learning_rate, seed)
@@ -150,27 +169,27 @@ def _train_replica(
         trainer.learn(_grams(units[codes], lengths))
         word_trainer.learn(_grams(words[codes], lengths))
         seen += len(codes)
-    if seen:
-        yield from _trained_rows(trainer.model.weights, np.full(len(network.weights), seen), 0)
-        yield from _trained_rows(word_trainer.model.weights, word_trainer.uses, len(network.weights))
+    tokens = np.append(np.full(len(network.weights), seen), word_trainer.uses)
+    weights, trained = np.vstack([trainer.model.weights, word_trainer.model.weights]), np.flatnonzero(tokens)
+    for start, length in zip(*runs(trained // block_rows)):
+        rows, packed = trained[start : start + length], np.empty(length, _row_type(training))
+        packed["row"], packed["tokens"], packed["weights"] = rows, tokens[rows], weights[rows]
+        yield pa.record_batch([[rows[0] // block_rows], [packed.tobytes()]], schema=_BLOCK)
 
 
-def _trained_rows(weights: np.ndarray, tokens: np.ndarray, first_row: int) -> Iterator[pa.RecordBatch]:
-    trained = np.flatnonzero(tokens)
-    for first in range(0, len(trained), _ROWS_PER_BATCH):
-        rows = trained[first : first + _ROWS_PER_BATCH]
-        vectors = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * weights.shape[1], weights[rows].ravel())
-        yield pa.record_batch({"row": first_row + rows, "tokens": tokens[rows], "weights": vectors})
+def _average(block: pa.Table, training: Training) -> pa.Table:
+    """One block from all its replicas. Each counts for a row by the tokens that it has seen of it."""
+    learnt = np.frombuffer(b"".join(block["rows"].to_pylist()), _row_type(training))
+    learnt = learnt[np.argsort(learnt["row"], kind="stable")]
+    starts, _ = runs(learnt["row"])
+    shares, merged = learnt["tokens"].astype(np.float64)[:, None], learnt[starts]
+    merged["weights"] = np.add.reduceat(shares * learnt["weights"], starts) / np.add.reduceat(shares, starts)
+    return pa.table([block["block"][:1], [merged.tobytes()]], schema=_BLOCK)
 
 
-def _score(
-    lexicon: Lexicon,
-    network: LogBilinear,
-    word_network: WordNetwork,
-    log_normalisers: np.ndarray,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+def _score(sent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A token's probability is its frequency times the *lift*, by which the context makes it more likely."""
+    lexicon, network, word_network, log_normalisers = cloudpickle.loads(sent.value)
     log_frequencies = np.log(network.frequencies)
     for batch in batches:
         tokens, codes, lengths = tokenise(batch["text"])

@@ -86,15 +86,16 @@ class Vocabulary:
         return np.append(units, shared), np.append(counts + SMOOTHING, rest[shared])
 
 
-def count_vocabulary(texts: DataFrame, units: int, listed_tokens: int, least_count: int) -> Vocabulary:
+def count_vocabulary(texts: DataFrame, units: int, listed_tokens: int, least_count: int, most_words: int) -> Vocabulary:
     """Count all tokens of a column `text`.
 
-    All short tokens that occur `least_count` times are collected, rarer ones up to `listed_tokens` in
-    all, and at most `units` stems.
+    Up to `most_words` short tokens that occur `least_count` times are collected, rarer ones up to
+    `listed_tokens` in all, and at most `units` stems.
     """
     partial_counts = texts.select("text").mapInArrow(_count, "token STRING, count BIGINT")
     counts = store(aggregate(partial_counts, ["token"], count="sum(count)"), total="coalesce(sum(count), 0)")
-    is_listed = f"({_commonest(counts.frame, listed_tokens)}) OR ({_IS_SHORT} AND count >= {least_count})"
+    classes = aggregate(counts.frame, [f"{_FREQUENCY_CLASS} AS class"], tokens="count(*)").collect()
+    is_listed = f"{_commonest(classes, listed_tokens)} OR {_commonest(classes, most_words)} AND count >= {least_count}"
     listed = counts.frame.where(is_listed).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     by_stem = aggregate(counts.frame, [f"left(token, {_STEM_CHARS}) AS stem"], count="sum(count)", tokens="count(*)")
     stems = by_stem.orderBy(F.desc("count"), "stem").limit((units - 1) // 2).toArrow()
@@ -130,9 +131,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": tokens, "count": np.bincount(codes)})
 
 
-def _commonest(counts: DataFrame, most: int) -> str:
+def _commonest(classes: list[tuple[int, int]], most: int) -> str:
     """A condition for at most so many of the commonest short tokens. A top-k would fetch as many from each task."""
-    classes = aggregate(counts, [f"{_FREQUENCY_CLASS} AS class"], tokens="count(*)").collect()
     for frequency_class, tokens in sorted(classes, reverse=True):
         if (most := most - tokens) < 0:
             return f"{_IS_SHORT} AND {_FREQUENCY_CLASS} > {frequency_class}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -104,6 +105,15 @@ def test_context_chooses_among_words_with_the_same_first_letters(spark):
     assert lexicon.own_words == 60 > TINY.listed_tokens
 
 
+def test_a_bounded_model_still_counts_every_word(spark):
+    texts = [" ".join(f"word{no}" for no in range(200) for _ in range(32 + no))] * 2
+    model = train_language_model(documents(spark, list(enumerate(texts))), replace(TINY, most_words=64))
+    assert TINY.listed_tokens < len(model.vocabulary.lexicon.tokens) <= 64
+    (row,) = score_documents(documents(spark, [(1, "word0 word199 word7")]), model).collect()
+    assert [(row.n_tokens, row.n_known, row.base_score)] == list(by_frequencies(texts, [row.text]))
+    assert row.score == pytest.approx(by_softmax(model, texts, row.text), rel=1e-4)
+
+
 def test_words_share_out_their_unit_exactly():
     chance = np.random.default_rng(0)
     units, weights = np.append(chance.integers(0, 3, 19), 3), chance.uniform(0.1, 50, 20)
