@@ -2,7 +2,8 @@
 
 Each stage is a function of a Spark session, the documents that the stage before it kept, and the
 folder of tables. All but the last return the columns that they were given. Nulls, repeated rows,
-long texts and empty tables are treated as each stage's operator describes.
+long texts and empty tables are treated as each stage's operator describes. Extra columns pass through
+the first four stages whatever their names, and the last ignores them.
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ from ledgertrail.llm.batches import runs
 from ledgertrail.llm.corpus import KEY, KEY_SCHEMA, Corpus
 from ledgertrail.llm.log_bilinear import CONTEXT, LogBilinear, NoiseContrastiveTrainer
 from ledgertrail.llm.storage import store
-from ledgertrail.llm.vocabulary import SMOOTHING, Lexicon, Vocabulary, count_vocabulary, tokenise
+from ledgertrail.llm.vocabulary import SMOOTHING, Vocabulary, count_vocabulary, tokenise
 from ledgertrail.llm.word_trees import WordNetwork, WordTrainer, WordTrees
 from ledgertrail.operators.skew import join_evenly
 
@@ -158,7 +158,7 @@ def _row_type(training: Training) -> np.dtype:
 def _train_replica(
     sent: Broadcast, training: Training, step: int, block_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Blocks of the rows of both networks' weights that this task has trained, with the tokens that each learnt from."""
+    """Blocks of the rows of weights that this task has trained, with the tokens that each learnt from."""
     lexicon, network, word_network = cloudpickle.loads(sent.value)
     seed = [training.seed, step, TaskContext.get().partitionId()]
     trainer, seen = NoiseContrastiveTrainer(network, training.noise_samples, training.learning_rate, seed), 0.0

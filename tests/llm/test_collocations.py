@@ -93,9 +93,11 @@ def test_every_chunk_is_answered_although_counts_are_folded_on_the_way():
         ])
         for no in range(25)
     ]
-    verdicts = pa.Table.from_batches(collocations._group_count(Mining(rows_per_task=2), False, iter(tallies))).to_pylist()
+    batches = collocations._group_count(Mining(rows_per_task=2), False, iter(tallies))
+    verdicts = pa.Table.from_batches(batches).to_pylist()
     assert [(row["phrase"], row["count"]) for row in verdicts if row["chunk"] is None] == [(b"common", 25)]
-    assert sorted((row["chunk"], row["numbers"]) for row in verdicts if row["numbers"]) == [(no, [6]) for no in range(25)]
+    replies = [(row["chunk"], row["numbers"]) for row in verdicts if row["numbers"]]
+    assert sorted(replies) == [(no, [6]) for no in range(25)]
 
 
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):

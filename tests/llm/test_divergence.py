@@ -48,7 +48,7 @@ def gap(p, q):
 
 
 def corpus():
-    """Sources with tastes of their own, two with equal texts, one without terms, and languages too small for any."""
+    """Made-up sources, two with equal texts and one without terms, and languages too small to keep any."""
     chance, words = random.Random(1), [*prose(0, 60).split(), "Ünï", "ÜNï", "字", "\U0001f600", "￮", "it's", "a1b"]
     texts = [" ".join(chance.choices(words[no % 7 * 5 :], k=chance.randrange(40))) for no in range(240)]
     rows = [
@@ -75,7 +75,8 @@ def test_distinctive_terms_match_dense_tables(profiles):
 
 def test_a_term_counts_once_per_document_towards_being_kept(spark):
     rows = [(1, "Rare rare RARE,wide", "en", "a"), (2, "wide_wide", "en", "a"), (3, None, None, None)]
-    assert sorted(count_terms(documents(spark, rows)).collect()) == [("en", "a", "rare", 3, 1), ("en", "a", "wide", 3, 2)]
+    counts = count_terms(documents(spark, rows)).collect()
+    assert sorted(counts) == [("en", "a", "rare", 3, 1), ("en", "a", "wide", 3, 2)]
 
 
 def test_counts_survive_being_handed_over_early(monkeypatch):
