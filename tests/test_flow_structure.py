@@ -44,7 +44,7 @@ def most_pairs(options):
 @pytest.mark.parametrize("pairs_per_task", [10_000, 8], ids=["in tasks", "by joins"])
 def test_trails_are_valid_and_as_few_as_possible(spark, pairs_per_task):
     chance = random.Random(1)
-    ladder = [(-1, 500, 0, 2000 * 1.3**step) for step in range(4)] + [(500, -2, 9, 1700 * 1.3**step) for step in range(4)]
+    ladder = [leg for step in range(4) for leg in ((-1, 500, 0, 2000 * 1.3**step), (500, -2, 9, 1700 * 1.3**step))]
     mixed = [(*ends, chance.randrange(40_000), chance.uniform(2000, 4000)) for ends in [(-3, 600), (600, -4)] * 25]
     transfers = [*TANGLED, *ladder, *mixed, *((700 + no, 701 + no, no, 5000) for no in range(40))]
     relays = {
@@ -93,7 +93,8 @@ def test_canonical_shapes_agree_with_every_renaming_where_colours_do_not_decide(
 
 
 def test_a_large_symmetric_tree_has_one_shape():
-    tree, name = [(1, (account - 1) // 3, account) for account in range(1, 364)], random.Random(0).sample(range(364), 364)
+    tree = [(1, (account - 1) // 3, account) for account in range(1, 364)]
+    name = random.Random(0).sample(range(364), 364)
     renamed = [(level, name[sender], name[receiver]) for level, sender, receiver in reversed(tree)]
     assert canonical_shape(json.dumps(tree)) == canonical_shape(json.dumps(renamed))
 

@@ -6,16 +6,17 @@ import random
 
 import pytest
 
-from ledgertrail import Limits, TraceSettings, run_trace, trace_scenarios
+from ledgertrail import Limits, TraceSettings, run_trace, trace_report, trace_scenarios
 from ledgertrail.operators.link_plan import Budget, LinkPlan
 from ledgertrail.operators.matching import first_hop_combinations
 from ledgertrail.operators.reach import EntrySearch
 from ledgertrail.operators.report import REPORT_SCHEMA
+from ledgertrail.plans.inputs import NO_FLOOR, load_graph
 from ledgertrail.plans.reports import WIDE_NET
 from ledgertrail.sources.catalog import temporary_table
 from tests.support import brute_force
 from tests.support.ledgers import HOUR, at, frame, graph_of, ledger, tangled_transfers
-from tests.support.results import in_order, rows
+from tests.support.results import defined_rows, in_order, rows
 from tests.test_extremes import RELAY, hub
 from tests.test_tracing import examples_under, numbered_legs
 
@@ -100,6 +101,14 @@ def test_an_audit_through_hubs_equals_that_with_listed_reach(spark):
     assert numbered_legs(frugal) == in_order(brute_force.scenario_rows(transfers, DEFAULT))
 
 
+def test_the_index_matches_sql_on_a_collection_account(spark, sample_folder):
+    graph, budget = load_graph(spark, sample_folder, NO_FLOOR), Budget(8, 4, spare_rows=-(10**6))
+    assert LinkPlan(graph, budget).hubs.rows > 10
+    members, report = first_hop_combinations(graph, budget), trace_report(graph, settings=TraceSettings(budget=budget))
+    assert rows(members) == defined_rows(sample_folder, "first_combinations_without_floor")
+    assert rows(report) == defined_rows(sample_folder, "trace_report_without_floor")
+
+
 def test_links_are_left_out_only_if_the_counted_load_is_large(spark):
     few, many = (LinkPlan(graph_of(spark, RELAY + hub(size, 2000, 2000))) for size in (100, 1000))
     assert (few.hubs, few.near_links.rows) == (None, 10_001)
