@@ -3,7 +3,9 @@
 Every window of words has several grams, which are shorter runs of words, and the least of their
 hashes is its fingerprint. Equal windows pick the same gram, so joining the fingerprints of
 documents and items finds every shared window, although neighbouring windows mostly share one.
-Each hit is then extended word by word in both directions, which also weeds out chance hits.
+Each hit is then extended in both directions to the few windows that hold its gram. Their words are
+looked up among the items' windows, which weeds out chance hits, and those found merge into spans.
+So a phrase that many documents and many items share never pairs them unless it fills a window.
 
 All of it is built-in Spark expressions.
 """
@@ -17,11 +19,12 @@ from pyspark.sql import DataFrame
 from ledgertrail.frames import aggregate, union_all
 from ledgertrail.llm.corpus import KEY, Corpus
 from ledgertrail.llm.spans import SPANS, merged_spans
-from ledgertrail.llm.storage import store
+from ledgertrail.llm.storage import Stored, store
 from ledgertrail.llm.words import ASCII_NON_ALPHANUMERIC, lower_case_words
 from ledgertrail.operators.skew import join_evenly
 
 _WORDS = lower_case_words("coalesce(row.text, '')", ASCII_NON_ALPHANUMERIC)
+_PASSAGE = "array_join(slice(words, start + 1, needed), ' ') AS passage"
 
 
 @dataclass(frozen=True)
@@ -58,9 +61,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, winnowing: Wi
         - `contaminated`: whether any word is hit.
     """
     corpus = Corpus(documents)
-    passages = store(_shared_passages(corpus, benchmark, winnowing)).frame
-    items = aggregate(passages, KEY, item_ids="sort_array(collect_set(item_id))")
-    findings = merged_spans(passages.drop("item_id").distinct()).join(items, KEY)
+    items = _items(benchmark, winnowing)
+    holders = store(_item_windows(items).distinct())
+    shared = store(_shared_windows(corpus, items, winnowing).distinct()).frame
+    named = join_evenly(shared.select(*KEY, "passage").distinct(), holders, "passage", keys_like=shared)
+    listed = aggregate(named, KEY, item_ids="sort_array(collect_set(item_id))")
+    findings = merged_spans(shared.drop("passage")).join(listed, KEY)
     return corpus.restored(
         corpus.joined(store(findings)),
         n_words=f"bigint(size({_WORDS}))",
@@ -74,7 +80,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, winnowing: Wi
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """The rows in which `find_contamination` hits no word, with their own columns only."""
     corpus = Corpus(documents)
-    return corpus.without(_shared_passages(corpus, benchmark, winnowing).select(*KEY).distinct())
+    return corpus.without(_shared_windows(corpus, _items(benchmark, winnowing), winnowing).select(*KEY).distinct())
 
 
 def winnow(texts: DataFrame, window_words: int, gram_words: int) -> DataFrame:
@@ -98,44 +104,47 @@ def winnow(texts: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     )
 
 
-def _shared_passages(corpus: Corpus, benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Overlapping runs of a document's words, from `start` to `stop`, that together cover its windows of an item."""
+def _items(benchmark: DataFrame, winnowing: Winnowing) -> Stored:
+    """The items that have `words`, with the words `needed` for a match and the `length` to winnow them with."""
     window = winnowing.window_words
     # Each window length costs a pass over the documents, so short items are winnowed with powers of two.
     length = f"if(size(words) >= {window}, {window}, shiftleft(1, length(bin(size(words))) - 1))"
-    items = store(
+    return store(
         benchmark.selectExpr("item_id", "struct(text) AS row")
         .selectExpr("item_id", f"{_WORDS} AS words")
         .where("size(words) > 0")
         .selectExpr("*", f"least(size(words), {window}) AS needed", f"{length} AS length"),
         lengths="collect_set(length)",
     )
-    lengths = sorted(items.figures["lengths"]) or [window]
-    marks = union_all(winnow(items.frame.where(f"length = {n}"), n, winnowing.gram_words) for n in lengths)
-    tests = store(marks.selectExpr("item_id", "needed", "fingerprint", *_surroundings("item", window)).distinct())
 
-    texts = corpus.rows.selectExpr(*KEY, f"{_WORDS} AS words")
-    training = union_all(winnow(texts, n, winnowing.gram_words).drop("words") for n in lengths)
-    hits = join_evenly(training, store(tests.frame.select("fingerprint").distinct()), "fingerprint", how="semi")
-    suspects = corpus.joined(store(aggregate(hits, KEY, hits="collect_list(struct(fingerprint, place))")), "inner")
-    placed = suspects.selectExpr(*KEY, "hits", f"{_WORDS} AS words").selectExpr(*KEY, "words", "inline(hits)")
-    seeds = store(placed.selectExpr(*KEY, "fingerprint", "place", *_surroundings("document", window))).frame
-    return (
-        join_evenly(seeds, tests, "fingerprint")
-        .selectExpr("*", f"place - {_equal_words('before')} AS start", f"place + {_equal_words('after')} AS stop")
-        .where("stop - start >= needed")
-        .select(*KEY, "item_id", "start", "stop")
-    )
 
+def _item_windows(items: Stored) -> DataFrame:
+    """Each `item_id` with every `passage` that counts as a match."""
+    windows = items.frame.selectExpr("*", "explode(sequence(0, size(words) - needed)) AS start")
+    return windows.selectExpr("item_id", _PASSAGE)
 
-def _surroundings(side: str, window: int) -> list[str]:
-    """The words before `place`, nearest first, and those from it on, as far as a window can reach."""
-    return [
-        f"reverse(slice(words, greatest(place - {window - 2}, 1), least(place, {window - 1}))) AS {side}_before",
-        f"slice(words, place + 1, {window}) AS {side}_after",
-    ]
 
-
-def _equal_words(direction: str) -> str:
-    agreement = f"zip_with(document_{direction}, item_{direction}, (one, other) -> one <=> other)"
-    return f"int(array_position(concat({agreement}, array(false)), false) - 1)"
+def _hits(corpus: Corpus, items: Stored, winnowing: Winnowing) -> DataFrame:
+    """Per document, the `hits` of items' fingerprints: the `earliest` and `latest` start of a window around each."""
+    lengths, gram = sorted(items.figures["lengths"]) or [winnowing.window_words], winnowing.gram_words
+    marks = union_all(winnow(items.frame.where(f"length = {n}"), n, gram) for n in lengths)
+    # A fingerprint has one row per size of window, however many items have it.
+    tests = store(marks.selectExpr("fingerprint", "needed", f"needed - least(length, {gram}) AS slack").distinct())
+    texts = corpus.rows.selectExpr(*KEY, f"{_WORDS} AS words")
+    training = union_all(winnow(texts, n, gram).drop("words") for n in lengths)
+    hit = "struct(greatest(place - slack, 0) AS earliest, place AS latest, needed)"
+    return aggregate(join_evenly(training, tests, "fingerprint"), KEY, hits=f"collect_list({hit})")
+
+
+def _shared_windows(corpus: Corpus, items: Stored, winnowing: Winnowing) -> DataFrame:
+    """Each `passage` of an item in a document, from the word `start` to `stop`. One may be listed a few times."""
+    extended = (
+        corpus.joined(store(_hits(corpus, items, winnowing)), "inner")
+        .selectExpr(*KEY, "hits", f"{_WORDS} AS words")
+        .selectExpr(*KEY, "words", "inline(hits)")
+        .selectExpr(*KEY, "words", "needed", "explode(sequence(earliest, latest)) AS start")
+        .where("start + needed <= size(words)")
+        .selectExpr(*KEY, "start", "start + needed AS stop", _PASSAGE)
+    )
+    passages = store(_item_windows(items).select("passage").distinct())
+    return join_evenly(store(extended).frame, passages, "passage", how="semi")

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from ledgertrail.llm.decontamination import Winnowing, drop_contaminated, find_contamination, winnow
+from ledgertrail.operators.skew import join_evenly
 from tests.llm.corpora import documents, in_table_order, lower, prose, with_odd_rows
 
 ITEM_SCHEMA = "item_id BIGINT, text STRING"
@@ -70,6 +71,26 @@ def test_winnowing_keeps_about_a_third_and_leaves_no_window_out(spark):
     assert all(0 < later - earlier <= 5 for earlier, later in zip(places, places[1:]))
 
 
+def test_a_common_phrase_pairs_no_documents_with_items(spark, monkeypatch):
+    count, phrase, joined_rows = 20_000, "which of the following is the best answer", []
+
+    def counting(*sides, **options):
+        joined = join_evenly(*sides, **options)
+        joined_rows.append(joined.count())
+        return joined
+
+    def texts(key, own):
+        text = f"concat_ws(' ', '{own}', '{own}' || id, '{phrase}', id || '{own}', '{own}')"
+        return spark.range(count).selectExpr(f"id AS {key}", f"{text} AS text")
+
+    monkeypatch.setattr("ledgertrail.llm.decontamination.join_evenly", counting)
+    items = texts("item_id", "item")
+    table = texts("doc_id", "page").union(items.where("item_id = 7").selectExpr("-1L", "text"))
+    found = find_contamination(table, items).where("contaminated").select("doc_id", "n_hit", "item_ids")
+    assert found.collect() == [(-1, 12, [7])]
+    assert count / 2 < max(joined_rows) < 3 * count
+
+
 def test_contaminated_rows_go(spark):
     table = documents(spark, [(1, "so: Two words"), (1, "two other words"), (None, "two words"), (2, None)])
     kept = drop_contaminated(table, documents(spark, [(1, "two words")], ITEM_SCHEMA))
