@@ -5,6 +5,9 @@ language of long words. Here each signal is sketched per language and source, an
 rejected if it lies far outside the quartiles of its own group. Unlike a percentile cutoff, that
 rejects nothing from a group that has no outliers. Where the quartiles all but coincide, as for a
 signal that is zero in most documents, the length of the group's tail says what is far.
+
+A small group can't tell its outliers by itself. Its sketch is topped up with a scaled copy of its
+language's, which gives way document by document as the group grows.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_capital_words", "n_lines", "n
 
 _SYMBOLS = "[#*$%&|<>]"
 _REPEAT_WINDOW = 3
+# Sketches have whole weights, and a group borrows fractions of documents.
+_DOCUMENT_WEIGHT = 2**20
 
 
 @dataclass(frozen=True)
@@ -36,16 +41,13 @@ class Signal:
 
     Attributes:
         value: SQL over `COUNTS`, not negative.
-        longest_tail: the most that a tail counts for. Documents that are outliers even by this don't
-            shape the tail, so junk can't make room for itself.
         two_sided: low values are suspect too.
-        step: SQL for what one occurrence adds to a document's value, and the least that a tail counts
+        step: SQL for what one occurrence adds to a document's value, and the least that a spread counts
             for. Most prose has no symbol at all, and a single one must not make an outlier.
     """
 
     name: str
     value: str
-    longest_tail: float
     two_sided: bool = False
     step: str = "1 / n_words"
 
@@ -59,9 +61,12 @@ class QualityRules:
             fail it don't shape the thresholds.
         spreads: how many spreads beyond a quartile a threshold lies. A spread is the interquartile
             range, or the length of the tail on that side if that is more.
-        least_group: a group with fewer documents takes the thresholds of its whole language, and a
-            language with fewer takes those of the corpus.
-        tail_share: a tail reaches from a quartile to the quantile that this share of a group lies beyond.
+        least_group: a group with fewer documents borrows the missing weight from the sketch of its
+            language, and a language with fewer from that of the corpus.
+        tail_share: a tail reaches from a quartile to the value that this share of a group, and one more
+            document, lies beyond. So that junk can't make room for itself, values don't count if they are
+            over `spreads` times as far out as both the interquartile range and `spreads` occurrences in
+            a short document of the group, which is one at the upper quartile of the step.
     """
 
     least_words: int = 50
@@ -69,11 +74,11 @@ class QualityRules:
     spreads: float = 3.0
     least_group: int = 200
     signals: tuple[Signal, ...] = (
-        Signal("word_length", "word_chars / n_words", 0.5, two_sided=True),
-        Signal("symbols", "n_symbols / n_words", 0.03),
-        Signal("capitals", "n_capital_words / n_words", 0.08),
-        Signal("duplicate_lines", "n_dup_lines / n_lines", 0.15, step="1 / n_lines"),
-        Signal("repeated_words", "n_repeat_words / n_words", 0.15, step=f"{2 * _REPEAT_WINDOW} / n_words"),
+        Signal("word_length", "word_chars / n_words", two_sided=True),
+        Signal("symbols", "n_symbols / n_words"),
+        Signal("capitals", "n_capital_words / n_words"),
+        Signal("duplicate_lines", "n_dup_lines / n_lines", step="1 / n_lines"),
+        Signal("repeated_words", "n_repeat_words / n_words", step=f"{2 * _REPEAT_WINDOW} / n_words"),
     )
     tail_share: float = 0.005
 
@@ -120,42 +125,67 @@ def _verdicts(corpus: Corpus, rules: QualityRules) -> DataFrame:
 
 def _thresholds(counted: DataFrame, rules: QualityRules) -> DataFrame:
     """Per `origin`, a struct of the quartiles and the ends of the tails under the name of each signal."""
-    values = ", ".join(f"'{signal.name}', {_value(signal)}" for signal in rules.signals)
-    observed = counted.selectExpr("origin", "language", f"stack({len(rules.signals)}, {values}) AS (signal, value)")
-    sketches = store(quantile_sketch.sketch(observed, ["origin", "language", "signal"], "value")).frame
-    scoped = sketches.selectExpr("*", "posexplode(array(origin, language, '')) AS (breadth, scope)")
-    scope = ["breadth", "scope", "signal"]
-    merged = quantile_sketch.merge(scoped, scope)
-    quartiles = quantile_sketch.quantiles(merged, scope, lower=0.25, upper=0.75)
-    usable = store(quartiles.where(f"weight >= {rules.least_group} OR scope = ''").drop("weight"))
-    longest = " ".join(f"WHEN '{signal.name}' THEN {signal.longest_tail}D" for signal in rules.signals)
-    margin = f"{rules.spreads}D * greatest(upper - lower, CASE signal {longest} END)"
+    scope = ["origin", "signal"]
+    sketches = store(_blended_sketches(counted, rules)).frame
+    quartiles = aggregate(
+        quantile_sketch.quantiles(sketches, [*scope, "is_step"], lower=0.25, upper=0.75),
+        scope,
+        lower="max(lower) FILTER (WHERE NOT is_step)",
+        upper="max(upper) FILTER (WHERE NOT is_step)",
+        step="max(upper) FILTER (WHERE is_step)",
+    )
+    margin = f"{rules.spreads}D * greatest(upper - lower, {rules.spreads}D * step)"
     first, last = map(quantile_sketch.bin_of, (f"greatest(lower - {margin}, 0)", f"(upper + {margin})"))
-    plausible = join_evenly(merged, usable, *scope).where(f"bin BETWEEN {first} AND {last}")
-    ends = {"lowest": rules.tail_share, "highest": 1 - rules.tail_share}
-    tails = store(quantile_sketch.quantiles(plausible, [*scope, "lower", "upper"], **ends))
-    offers = join_evenly(scoped.select("origin", *scope).distinct(), tails, *scope)
-    narrowest = "min_by(struct(lowest, lower, upper, highest), breadth)"
-    by_name = {signal.name: f"{narrowest} FILTER (WHERE signal = '{signal.name}')" for signal in rules.signals}
-    return aggregate(offers, ["origin"], **by_name)
-
-
-def _value(signal: Signal) -> str:
-    return f"if(n_words = 0, 0D, {signal.value})"
+    plausible = sketches.where("NOT is_step").join(quartiles, scope).where(f"bin BETWEEN {first} AND {last}")
+    tails = quantile_sketch.trimmed_range(plausible, [*scope, "lower", "upper"], rules.tail_share, _DOCUMENT_WEIGHT)
+    figures = "max(struct(lowest, lower, upper, highest))"
+    by_name = {signal.name: f"{figures} FILTER (WHERE signal = '{signal.name}')" for signal in rules.signals}
+    return aggregate(tails, ["origin"], **by_name)
+
+
+def _blended_sketches(counted: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per `origin`, sketches of each `signal` and of its step that weigh at least `least_group` documents."""
+    measure = ["signal", "is_step"]
+    values = [
+        f"'{signal.name}', {is_step}, {_or_zero(value)}"
+        for signal in rules.signals
+        for is_step, value in ((False, signal.value), (True, signal.step))
+    ]
+    stacked = f"stack({len(values)}, {', '.join(values)}) AS (signal, is_step, value)"
+    observed = counted.selectExpr("origin", "language", "'' AS corpus", stacked)
+    own = store(
+        quantile_sketch.sketch(observed, ["origin", "language", "corpus", *measure], "value").selectExpr(
+            "* EXCEPT (weight)", f"weight * {_DOCUMENT_WEIGHT} AS weight"
+        )
+    ).frame
+    blended = quantile_sketch.merge(own, ["corpus", *measure])
+    for lender, group in (("corpus", "language"), ("language", "origin")):
+        share = f"weight / sum(weight) OVER (PARTITION BY {lender}, signal, is_step) AS share"
+        shares = store(blended.selectExpr(lender, *measure, "bin", share))
+        missing = f"{rules.least_group * _DOCUMENT_WEIGHT}L - sum(weight)"
+        needs = aggregate(own, [lender, group, *measure], missing=missing).where("missing > 0")
+        borrowed = join_evenly(needs, shares, lender, *measure).selectExpr(
+            group, *measure, "bin", "ceil(missing * share) AS weight"
+        )
+        blended = quantile_sketch.merge(own.select(borrowed.columns).union(borrowed), [group, *measure])
+    return blended
+
+
+def _or_zero(value: str) -> str:
+    return f"if(n_words = 0, 0D, {value})"
 
 
 def _is_outlier(signal: Signal, rules: QualityRules) -> str:
     lowest, lower, upper, highest = (f"{signal.name}.{field}" for field in ("lowest", "lower", "upper", "highest"))
+    value, step = _or_zero(signal.value), _or_zero(signal.step)
     # One occurrence in the shortest text passes, so the same rate has to pass in a long one.
     harmless = 1 / max(rules.least_words, 1)
 
     def margin(start: str, end: str) -> str:
-        by_tail = f"{rules.spreads}D * greatest({end} - {start}, if(n_words = 0, 0D, {signal.step}))"
-        bounded = f"least(greatest({by_tail}, {harmless}D), {rules.spreads}D * {signal.longest_tail}D)"
-        return f"greatest({rules.spreads}D * ({upper} - {lower}), {bounded})"
+        return f"greatest({rules.spreads}D * greatest({upper} - {lower}, {end} - {start}, {step}), {harmless}D)"
 
-    too_high = f"{_value(signal)} > {upper} + {margin(upper, highest)}"
-    return f"{too_high} OR {_value(signal)} < {lower} - {margin(lowest, lower)}" if signal.two_sided else too_high
+    too_high = f"{value} > {upper} + {margin(upper, highest)}"
+    return f"{too_high} OR {value} < {lower} - {margin(lowest, lower)}" if signal.two_sided else too_high
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

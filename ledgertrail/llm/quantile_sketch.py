@@ -36,8 +36,25 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, by: Sequence[str], **shares: float) -> DataFrame:
     """Per group, its total `weight` and the quantile at each named share."""
-    values = {
-        name: f"{RESOLUTION}D * expm1(percentile(bin, {share}D, weight) * {_BIN_WIDTH})"
-        for name, share in shares.items()
-    }
+    values = {name: _value_of(f"percentile(bin, {share}D, weight)") for name, share in shares.items()}
     return aggregate(sketches, by, **values, weight="sum(weight)")
+
+
+def trimmed_range(sketches: DataFrame, by: Sequence[str], share: float, weight: int) -> DataFrame:
+    """Per group, the `lowest` and `highest` value once a share and a further weight are cut from each end.
+
+    Both are null if that leaves nothing.
+    """
+    group = f"PARTITION BY {', '.join(by)}"
+    ranked = sketches.selectExpr(
+        "*",
+        f"sum(weight) OVER ({group} ORDER BY bin) AS from_below",
+        f"sum(weight) OVER ({group} ORDER BY bin DESC) AS from_above",
+        f"{share}D * sum(weight) OVER ({group}) + {weight} AS cut",
+    )
+    first, last = "min(bin) FILTER (WHERE from_below > cut)", "max(bin) FILTER (WHERE from_above > cut)"
+    return aggregate(ranked, by, lowest=_value_of(first), highest=_value_of(last))
+
+
+def _value_of(bin_number: str) -> str:
+    return f"{RESOLUTION}D * expm1({bin_number} * {_BIN_WIDTH})"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ import pytest
 from ledgertrail.frames import aggregate
 from ledgertrail.llm import quantile_sketch
 from ledgertrail.llm.plans import quality_verdicts, read_corpus_table
-from ledgertrail.llm.quality import QualityRules, drop_low_quality, judge_quality
+from ledgertrail.llm.quality import COUNTS, QualityRules, drop_low_quality, judge_quality
 from tests.llm.corpora import documents, in_table_order, prose, with_odd_rows, words_of
 
 
@@ -31,6 +31,47 @@ def counts(text):
     }
 
 
+def outliers_by_weighted_quantiles(rows, rules):
+    """The signals that each judged row is an outlier in, from one weight per row and group instead of sketches."""
+    column = {name: np.array([row[name] for row in rows]) for name in COUNTS}
+    words, lines = column["n_words"], column["n_lines"]
+    signals = {
+        "word_length": (column["word_chars"] / words, 1 / words),
+        "symbols": (column["n_symbols"] / words, 1 / words),
+        "capitals": (column["n_capital_words"] / words, 1 / words),
+        "duplicate_lines": (column["n_dup_lines"] / lines, 1 / lines),
+        "repeated_words": (column["n_repeat_words"] / words, 6 / words),
+    }
+
+    def rounded(values):
+        width, unit = 2 * np.log1p(quantile_sketch.RELATIVE_ERROR), quantile_sketch.RESOLUTION
+        return unit * np.expm1(np.rint(np.log1p(np.maximum(values, 0) / unit) / width) * width)
+
+    def topped_up(members, wider):
+        return np.array(members) + max(rules.least_group - sum(members), 0) * wider / wider.sum()
+
+    def ends(values, weights, share):
+        return np.quantile(values, [share, 1 - share], weights=weights, method="inverted_cdf")
+
+    found = defaultdict(list)
+    for lang, source in {(row.lang, row.source) for row in rows}:
+        members = [(row.lang, row.source) == (lang, source) for row in rows]
+        weights = topped_up(members, topped_up([row.lang == lang for row in rows], np.ones(len(rows))))
+        for name, (values, steps) in signals.items():
+            binned = rounded(values)
+            lower, upper = ends(binned, weights, 0.25)
+            far = rules.spreads * max(upper - lower, rules.spreads * ends(rounded(steps), weights, 0.25)[1])
+            plausible = weights * (binned >= rounded(lower - far)) * (binned <= rounded(upper + far))
+            lowest, highest = ends(binned, plausible, rules.tail_share + 1 / plausible.sum())
+            least = np.maximum(rules.spreads * np.maximum(upper - lower, steps), 1 / rules.least_words)
+            outside = values > upper + np.maximum(least, rules.spreads * (highest - upper))
+            if name == "word_length":
+                outside |= values < lower - np.maximum(least, rules.spreads * (lower - lowest))
+            for no in np.flatnonzero(outside & members):
+                found[no].append(name)
+    return [",".join(found[no]) for no in range(len(rows))]
+
+
 def test_counts_match_plain_python(spark, either_join):
     half_repeated = " ".join([prose(1, 15)] * 2 + [prose(2, 30)])
     texts = [prose(3, 49), prose(4, 50), half_repeated, "a b\n\na b\n \n \na b \na b\r\n#*$%&|<>+", "x y", "z x y z"]
@@ -81,6 +122,21 @@ def test_tails_set_the_thresholds_where_quartiles_coincide(spark):
     assert outliers == [""] * len(usual) + ["symbols"] * len(junk) + ["repeated_words", "duplicate_lines"]
 
 
+def test_verdicts_match_weighted_quantiles(spark, sample_folder):
+    judged = judge_quality(read_corpus_table(spark, sample_folder, "documents")).where("NOT base_failed").collect()
+    expected = outliers_by_weighted_quantiles(judged, QualityRules())
+    assert [(row.outliers, row.kept) for row in judged] == [(names, not names) for names in expected]
+    assert any(expected)
+
+
+def test_a_group_is_judged_alike_just_below_and_at_the_least_size(spark):
+    sizes = {"stray": 1, "half": 100, "below": 199, "at": 200}
+    listings = [(prose(no, 60).replace(" ", "| "), source) for source, size in sizes.items() for no in range(size)]
+    texts = [*listings, *((prose(no, 60), "news") for no in range(2000))]
+    table = documents(spark, [(no, text, "en", source) for no, (text, source) in enumerate(texts)])
+    assert [row.source for row in judge_quality(table).where("NOT kept").collect()] == ["stray"]
+
+
 def test_merged_sketches_are_as_good_as_one(spark):
     values = spark.range(5001).selectExpr("id % 7 AS part", "'all' AS whole", "pow(id, 3) / 1e6 AS value")
     merged = quantile_sketch.merge(quantile_sketch.sketch(values, ["whole", "part"], "value"), ["whole"])
