@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Patterns of three grow with the square of the sizes that take part. This covers all at a capacity of 2048.
+TRIPLE_SIZES = 1024
+
 _ITERATIONS = 300
 
 
@@ -33,9 +36,9 @@ class PackingPlan:
         return self.first_sequences[row] + (overall - firsts[row]) // self.copies[row]
 
 
-def plan_packing(histogram: np.ndarray) -> PackingPlan:
+def plan_packing(histogram: np.ndarray, triple_sizes: int = TRIPLE_SIZES) -> PackingPlan:
     """A slot for every piece. `histogram[size]` counts them, from none of size 0 up to the capacity."""
-    patterns = exact_patterns(histogram)
+    patterns = exact_patterns(histogram, triple_sizes)
     repeats = _rounded(fit_repeats(patterns, histogram))
     left, slots, sequences = histogram.tolist(), [], 0
     for pattern, wanted in zip(patterns.T[repeats > 0].tolist(), repeats[repeats > 0].tolist()):
@@ -48,11 +51,17 @@ def plan_packing(histogram: np.ndarray) -> PackingPlan:
     return PackingPlan(*np.array(sorted(slots + _best_fit(left, sequences)), np.int64).reshape(-1, 4).T.copy())
 
 
-def exact_patterns(histogram: np.ndarray) -> np.ndarray:
-    """Columns of three falling sizes that occur and add up to the capacity. Zero stands for no piece."""
+def exact_patterns(histogram: np.ndarray, triple_sizes: int = TRIPLE_SIZES) -> np.ndarray:
+    """Columns of three falling sizes that occur and add up to the capacity. Zero stands for no piece.
+
+    All patterns of one or two pieces are listed. In those of three, the two smaller pieces have one of
+    the `triple_sizes` commonest sizes up to half the capacity.
+    """
     capacity, usable = len(histogram) - 1, np.append(True, histogram[1:] > 0)
-    halves = np.flatnonzero(usable[: capacity // 2 + 1])
-    least, middle = (halves[places] for places in np.triu_indices(len(halves)))
+    halves = np.flatnonzero(histogram[: capacity // 2 + 1])
+    common = np.sort(halves[np.argsort(-histogram[halves], kind="stable")[:triple_sizes]])
+    smaller, larger = (common[places] for places in np.triu_indices(len(common)))
+    least, middle = np.pad(smaller, (len(halves) + 1, 0)), np.concatenate([[0], halves, larger])
     largest = capacity - least - middle
     return np.stack([largest, middle, least]).compress((largest >= middle) & usable[largest], axis=1)
 

@@ -6,7 +6,6 @@ finds its slot from its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -17,16 +16,13 @@ from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate
 from ledgertrail.llm.batches import binary_array, ranges
-from ledgertrail.llm.pack_patterns import PackingPlan, plan_packing
+from ledgertrail.llm.pack_patterns import TRIPLE_SIZES, PackingPlan, plan_packing
 from ledgertrail.llm.storage import store
 from ledgertrail.llm.token_ids import ID_TYPE, TokenEncoder
 from ledgertrail.operators.running import OrderedGroups
 
 CAPACITY = 2048
 
-# Patterns grow with the square of the number of sizes. Beyond so many, lengths are planned in coarser steps.
-_MOST_SIZES = 2048
-
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenise the documents (`doc_id`, `text`), end each with `end_id`, and cut those above `capacity`.
@@ -48,30 +44,32 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, triple_sizes: int = TRIPLE_SIZES) -> DataFrame:
     """Give each row with a `length` a `sequence_id` from 0, and an `offset` there that leaves no gap.
 
+    Lengths are exact at any capacity. `triple_sizes` bounds the planner's memory, as `exact_patterns`
+    describes, and whatever no pattern takes is packed best fit.
+
     Equal lengths take their slots in the order of the table, and an empty table gives no rows.
     Other columns pass through, unless the result has one of their name.
 
     Raises:
         ValueError: a length is null, or not from 1 to `capacity`.
     """
-    grain = math.ceil(capacity / _MOST_SIZES)
-    sizes = capacity // grain
     numbered = store(
         pieces.drop("sequence_id", "offset").selectExpr(
-            "struct(*) AS row", "monotonically_increasing_id() AS no", f"least(ceil(length / {grain}), {sizes}) AS size"
+            "struct(*) AS row", "monotonically_increasing_id() AS no", "bigint(length) AS size"
         ),
         misfits=f"count_if(row.length IS NULL OR row.length NOT BETWEEN 1 AND {capacity})",
     )
     if numbered.figures["misfits"]:
         raise ValueError(f"{numbered.figures['misfits']} pieces have no length from 1 to {capacity}")
-    histogram = np.zeros(sizes + 1, np.int64)
+    histogram = np.zeros(capacity + 1, np.int64)
     for size, count in aggregate(numbered.frame, ["size"], count="count(*)").collect():
         histogram[size] = count
     ranked = OrderedGroups(numbered.frame.select("size", "no"), ["size"], ["no"]).running(rank=("sum", "1L")).rows()
-    places = ranked.mapInArrow(partial(_place, plan=plan_packing(histogram)), "no BIGINT, sequence_id BIGINT")
+    plan = plan_packing(histogram, triple_sizes)
+    places = ranked.mapInArrow(partial(_place, plan=plan), "no BIGINT, sequence_id BIGINT")
     filled = "sum(row.length) OVER (PARTITION BY sequence_id ORDER BY size DESC, no ROWS UNBOUNDED PRECEDING)"
     placed = numbered.frame.join(places, "no").selectExpr("row", "sequence_id", f"{filled} - row.length AS offset")
     return placed.select("row.*", "sequence_id", "offset")

@@ -103,6 +103,19 @@ def test_long_sequences_and_a_length_that_most_pieces_have(spark, many_partition
     assert max(sequence_lengths(pieces)) <= 10_001
 
 
+def test_long_sequences_are_filled_to_the_last_token(spark):
+    lengths = [4097, 4095, 3603, 2295, 2294] * 40
+    pieces = pack_pieces(documents(spark, [(n,) for n in lengths], "length INT"), 8192).collect()
+    assert sequence_lengths(pieces) == [8192] * 80
+
+
+def test_sizes_outside_the_patterns_are_packed_by_their_exact_length():
+    sizes = np.random.default_rng(1).lognormal(math.log(6000), 0.9, 30_000).astype(int) % 32_768 + 1
+    loads = planned_loads(sizes, 32_768)
+    assert loads.sum() == sizes.sum() and loads.max() <= 32_768
+    assert len(loads) <= 1.003 * math.ceil(sizes.sum() / 32_768) + 1
+
+
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_pieces_must_fit(spark, length):
     with pytest.raises(ValueError, match="from 1 to 8"):
