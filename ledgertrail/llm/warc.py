@@ -4,7 +4,9 @@ A file that was compressed as one stream can only be read from its start, by one
 inflated once, and every record is written again as a gzip member of its own. A sidecar index has
 the members' offsets, so that any task can then fetch any record.
 
-Tasks open the files through PyArrow, so the folders must be in shared storage that it knows.
+Tasks open the files through PyArrow, so the folders must be in shared storage that it knows: a mounted
+folder, HDFS, S3, Google Cloud Storage or Azure, under Hadoop's scheme or its own. It takes credentials
+from the executors' environment, not from Hadoop's settings.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ _RECORD_TYPES = pa.schema(
 )
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 2**20
+# Hadoop's URI schemes, and PyArrow's for the same stores.
+_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 
 
 def normalise_archives(spark: SparkSession, source: str, folder: str, level: int = 4) -> DataFrame:
@@ -51,8 +55,14 @@ def normalise_archives(spark: SparkSession, source: str, folder: str, level: int
 
     Returns:
         Per `source` file, the name of the new `file`, its number of `records`, and any `fault`.
+
+    Raises:
+        ValueError: PyArrow doesn't know the storage of either folder. Nothing has been written then.
     """
+    _located(folder)
     archives = spark.read.format("binaryFile").load(source).select("path")
+    if first := archives.first():
+        _located(first.path)
     # Fails if the folder exists, so that nothing but this run's own files is ever replaced.
     archives.limit(0).write.text(folder)
     reports = archives.mapInArrow(
@@ -79,6 +89,16 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def arrow_uri(location: str) -> str:
+    """A path of Spark's as PyArrow takes it. Spark's look like URIs, but aren't escaped."""
+    if location.startswith("/"):
+        return location
+    scheme, colon, rest = location.partition(":")
+    if scheme in ("wasb", "wasbs"):
+        rest = rest.replace(".blob.", ".dfs.", 1)
+    return quote(f"{_SCHEMES.get(scheme, scheme)}{colon}{rest}", safe=":/@")
+
+
 def _normalise_all(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterator[pa.RecordBatch]:
     paths = (path for batch in batches for path in batch["path"].to_pylist())
     return batches_of_rows((_normalise(path, folder, level) for path in paths), _REPORT_TYPES)
@@ -163,5 +183,4 @@ def _published(location: str) -> Iterator[pa.NativeFile]:
 
 
 def _located(location: str) -> tuple[FileSystem, str]:
-    """Spark's paths look like URIs, but aren't escaped."""
-    return FileSystem.from_uri(location if location.startswith("/") else quote(location, safe=":/@"))
+    return FileSystem.from_uri(arrow_uri(location))

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from ledgertrail.llm.warc import normalise_archives, read_index, read_records
+from ledgertrail.llm.warc import arrow_uri, normalise_archives, read_index, read_records
 from ledgertrail.llm.warc_records import describe_captures, write_archives
 from tests.llm.corpora import documents, precedence, prose, with_odd_rows
 
@@ -95,3 +95,22 @@ def test_every_record_becomes_a_member_and_damage_is_reported(spark, tmp_path):
 
 def test_no_pages(spark, tmp_path):
     assert round_trip(spark, tmp_path, []) == []
+
+
+# The buckets and accounts are made up for this test.
+@pytest.mark.parametrize(
+    ("location", "uri"),
+    [
+        ("s3a://crawl/may 2024", "s3://crawl/may%202024"),
+        ("wasbs://crawl@pages.blob.core.windows.net/a.blob.gz", "abfss://crawl@pages.dfs.core.windows.net/a.blob.gz"),
+        ("hdfs://names:8020/100%", "hdfs://names:8020/100%25"),
+        ("/mounted/s3a: copy", "/mounted/s3a: copy"),
+    ],
+)
+def test_hadoop_paths_are_translated(location, uri):
+    assert arrow_uri(location) == uri
+
+
+def test_unknown_storage_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(ValueError, match="tape://"):
+        normalise_archives(spark, str(tmp_path), "tape://vault/archives")
