@@ -20,7 +20,7 @@ from ledgertrail.llm.language_model import score_documents, train_language_model
 from ledgertrail.llm.line_dedup import dedup_lines
 from ledgertrail.llm.packing import cut_pieces, pack_pieces
 from ledgertrail.llm.quality import judge_quality
-from ledgertrail.llm.sharding import assign_shards, write_shards
+from ledgertrail.llm.sharding import SHARD_BYTES, assign_shards, write_shards
 from ledgertrail.llm.simhash import group_near_duplicates
 from ledgertrail.llm.substring_dedup import remove_repeats
 from ledgertrail.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -63,9 +63,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hash_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the documents as shards of bounded size, and list which shard holds each."""
-    sharded, shards = assign_shards(read_corpus_table(spark, folder, "documents")), new_folder(spark, "shards")
+def hash_shards(spark: SparkSession, folder: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write the documents as shards of at most `shard_bytes`, and list which shard holds each."""
+    sharded = assign_shards(read_corpus_table(spark, folder, "documents"), shard_bytes)
+    shards = new_folder(spark, "shards")
     write_shards(sharded, shards)
     written = spark.read.schema(sharded.schema).parquet(f"{shards}/documents")
     return written.selectExpr("doc_id", "n_bytes", "shard", "length(shard) - 1 AS depth", "shard_bytes")

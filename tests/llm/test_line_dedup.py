@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import string
+from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 from itertools import combinations
@@ -32,6 +34,18 @@ def similar_pairs(lines):
     return [pair for pair in combinations(lines, 2) if similarity(*pair) >= THRESHOLD]
 
 
+def similar_pairs_by_index(lines):
+    """The same for many lines. Two that are similar share a shingle among the rarest fifth of each."""
+    counts, holders = Counter(shingle for line in lines for shingle in shingles(line)), defaultdict(list)
+    for line in lines:
+        ranked = sorted(sorted(shingles(line)), key=counts.get)
+        rarest = [one for one in ranked[: math.floor((1 - THRESHOLD) * len(ranked)) + 1] if counts[one] > 1]
+        earlier = {other for shingle in rarest for other in holders[shingle]}
+        yield from ((other, line) for other in earlier if similarity(other, line) >= THRESHOLD)
+        for shingle in rarest:
+            holders[shingle].append(line)
+
+
 def deduplicated(rows):
     lines = sorted({line for _, text in rows for line in (text or "").split("\n") if words_of(line)})
     component, seen, texts = components(lines, similar_pairs(lines)), set(), {}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 import zlib
+from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import duckdb
@@ -14,9 +16,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgertrail.llm import plans
-from tests.llm.corpora import components
+from tests.llm.corpora import components, words_of
 from tests.llm.test_decontamination import search_every_window
 from tests.llm.test_language_model import by_frequencies
+from tests.llm.test_line_dedup import similar_pairs_by_index
 from tests.llm.test_packing import sequence_lengths
 from tests.llm.test_simhash import fingerprint
 from tests.llm.test_substring_dedup import by_all_windows
@@ -54,6 +57,20 @@ def test_hash_shards(result, texts):
     assert [row[:2] for row in result(plans.hash_shards)] == [(no, len(text.encode())) for no, text in texts.items()]
 
 
+def test_hash_shards_split_exactly_where_they_overflow(result, texts):
+    limit = 100_000
+    found = result(partial(plans.hash_shards, shard_bytes=limit))
+    below, members = Counter(), Counter(row.shard for row in found)
+    for row in found:
+        below.update({row.shard[: depth + 1]: len(texts[row.doc_id].encode()) for depth in range(row.depth + 1)})
+    assert [row.doc_id for row in found] == list(texts)
+    assert len({row.depth for row in found}) > 1
+    for row in found:
+        assert row.shard_bytes == below[row.shard]
+        assert row.shard_bytes <= limit or members[row.shard] == 1
+        assert below[row.shard[:-1]] > limit
+
+
 def test_packed_sequences(result, texts, tokenizer_file):
     encoded = Tokenizer.from_file(tokenizer_file).encode_batch(list(texts.values()), add_special_tokens=False)
     ids = {doc_id: np.array([*encoding.ids, 0], "<u4") for doc_id, encoding in zip(texts, encoded)}
@@ -97,6 +114,18 @@ def test_deduplicated_lines(result, texts):
     assert len(kept) == len(set(kept)) < len({line for text in texts.values() for line in text.split("\n")})
 
 
+def test_deduplicated_lines_are_those_of_an_exact_search(result, texts, record_property):
+    numbered = (((doc_id, no), line) for doc_id, text in texts.items() for no, line in enumerate(text.split("\n")))
+    lines, first_place = {place: line for place, line in numbered if words_of(line)}, {}
+    copies = {place for place, line in lines.items() if first_place.setdefault(line, place) != place}
+    first_line = components(first_place, similar_pairs_by_index(first_place))
+    redundant = {place for place, line in lines.items() if first_place[first_line[line]] != place}
+    removed = {(row.doc_id, no) for row in result(plans.deduplicated_lines) for no in row.removed_lines}
+    record_property("near copies removed", f"{len(removed - copies)} of {len(redundant - copies)}")
+    assert copies < removed <= redundant
+    assert len(removed - copies) >= 0.98 * len(redundant - copies)
+
+
 def test_benchmark_contamination(result, texts, sample_folder):
     expected = search_every_window(texts.values(), table(sample_folder, "benchmark", "item_id", "text"))
     assert result(plans.benchmark_contamination) == [
