@@ -1,10 +1,9 @@
 """Score documents with a log-bilinear language model that is trained on the corpus.
 
-One network predicts the next unit of `vocabulary`, and a second the word within a shared unit. The
-second has vectors for the words that occur often enough, so it grows with the corpus up to a set
-size, and each task holds a copy. Exact counts, which stay in a table and have no bound, divide the
-rest of a unit among its rarer words. So the probabilities sum to one over all known tokens and one
-unknown word per shared unit.
+One network predicts the next unit of `vocabulary`, and a second the cell within a shared unit. Both
+learn by noise-contrastive estimation, and `Training` alone bounds their size. Exact counts, which
+stay in a table and have no bound, divide a cell among the words that hash to it. So the
+probabilities sum to one over all known tokens and one unknown word per cell.
 
 Training is data-parallel and sees every token. In each step every core teaches a replica on its
 part of one slice of the texts, and a shuffle averages the replicas in packed blocks of rows.
@@ -15,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,7 +29,7 @@ from ledgertrail.llm.corpus import KEY, KEY_SCHEMA, Corpus
 from ledgertrail.llm.log_bilinear import CONTEXT, LogBilinear, NoiseContrastiveTrainer
 from ledgertrail.llm.storage import store
 from ledgertrail.llm.vocabulary import SMOOTHING, Vocabulary, count_vocabulary, tokenise
-from ledgertrail.llm.word_trees import WordNetwork, WordTrainer, WordTrees
+from ledgertrail.llm.word_network import WordNetwork, WordTrainer
 from ledgertrail.operators.skew import join_evenly
 
 # All replicas of one block together have at most so many rows of weights.
@@ -45,12 +44,10 @@ class Training:
     Attributes:
         units: what the first network tells apart. Scoring tasks get four bytes for every pair of them.
         slices: how often the replicas are averaged in each of the `epochs`.
-        listed_tokens: tasks are sent the counts of words without vectors up to so many tokens in all.
-            The others are joined, to the same result.
-        least_count: a word of up to 64 bytes that occurs so often gets vectors of its own. The default
-            is one occurrence for each weight that it adds.
-        most_words: if more words occur that often, only the commonest get vectors. It bounds what the
-            driver and each task hold, at 128 bytes of weights a word with the default dimensions.
+        listed_tokens: tasks are sent the counts of so many tokens. The others are joined, to the same result.
+        unit_cells: what the second network tells apart in each shared unit, unless there are few words.
+            Scoring takes a product per cell of a token's unit, and a cell has two vectors on the driver
+            and in each task: 17 MB in all by default.
     """
 
     units: int = 2048
@@ -61,12 +58,13 @@ class Training:
     slices: int = 3
     listed_tokens: int = 2**18
     seed: int = 0
-    least_count: int = 32
-    most_words: int = 2**20
+    unit_cells: int = 128
 
     def __post_init__(self):
-        if not 1 <= self.units <= 8192 or min(self.dimensions - 1, self.noise_samples, self.slices) < 1:
-            raise ValueError("a model takes 1 to 8192 units, two dimensions or more, noise samples and slices")
+        if not 1 <= self.units <= 8192 or self.dimensions < 2:
+            raise ValueError("a model takes 1 to 8192 units, and two dimensions or more")
+        if min(self.unit_cells, self.noise_samples, self.slices) < 1:
+            raise ValueError("unit_cells, noise_samples and slices must be positive")
 
 
 @dataclass(frozen=True)
@@ -87,10 +85,11 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     """
     texts = documents.selectExpr("coalesce(text, '') AS text")
     listed_tokens = max(training.listed_tokens, training.units)
-    vocabulary = count_vocabulary(texts, training.units, listed_tokens, training.least_count, training.most_words)
+    vocabulary = count_vocabulary(texts, training.units, training.unit_cells, listed_tokens)
+    own_units, cell_weights = vocabulary.lexicon.own_units, vocabulary.cell_weights
     frequencies = vocabulary.unit_weights / vocabulary.unit_weights.sum()
     network = LogBilinear.untrained(frequencies, training.dimensions, training.seed)
-    word_network = WordNetwork.untrained(WordTrees(*vocabulary.words()), training.dimensions, training.seed)
+    word_network = WordNetwork.untrained(own_units, cell_weights, training.dimensions, training.seed)
     replicas, schema = documents.sparkSession.sparkContext.defaultParallelism, from_arrow_schema(_BLOCK)
     block_rows = math.ceil(_ROWS_AVERAGED_AT_ONCE / replicas)
     for step in range(training.epochs * training.slices):
@@ -104,7 +103,7 @@ def train_language_model(documents: DataFrame, training: Training = Training())
                 learnt = np.frombuffer(block.rows, _row_type(training))
                 weights[learnt["row"]] = learnt["weights"]
             of_units, of_words = np.split(weights, [len(network.weights)])
-            network, word_network = LogBilinear(frequencies, of_units), WordNetwork(word_network.trees, of_words)
+            network, word_network = LogBilinear(frequencies, of_units), replace(word_network, weights=of_words)
         averaged.release()
     return LanguageModel(vocabulary, network, word_network)
 
@@ -162,10 +161,10 @@ def _train_replica(
     lexicon, network, word_network = cloudpickle.loads(sent.value)
     seed = [training.seed, step, TaskContext.get().partitionId()]
     trainer, seen = NoiseContrastiveTrainer(network, training.noise_samples, training.learning_rate, seed), 0.0
-    word_trainer = WordTrainer(word_network, training.learning_rate, seed)
+    word_trainer = WordTrainer(word_network, training.noise_samples, training.learning_rate, seed)
     for batch in batches:
         tokens, codes, lengths = tokenise(batch["text"])
-        units, words, _ = lexicon.look_up(tokens)
+        units, words = lexicon.look_up(tokens)
         trainer.learn(_grams(units[codes], lengths))
         word_trainer.learn(_grams(words[codes], lengths))
         seen += len(codes)
@@ -193,7 +192,7 @@ def _score(sent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     log_frequencies = np.log(network.frequencies)
     for batch in batches:
         tokens, codes, lengths = tokenise(batch["text"])
-        units, words, counts = lexicon.look_up(tokens)
+        (units, words), counts = lexicon.look_up(tokens), lexicon.listed_counts(tokens)
         grams = _grams(units[codes], lengths)
         lifts = network.log_probabilities(grams, log_normalisers) - log_frequencies[grams[:, -1]]
         lifts += word_network.log_lifts(_grams(words[codes], lengths))

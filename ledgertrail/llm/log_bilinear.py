@@ -8,11 +8,13 @@ needs no normaliser; scoring normalises exactly.
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Iterator
 
-from ledgertrail.llm.batches import runs
+import numpy as np
 
 CONTEXT = 2
+# Scores beyond this either way are taken for it, which keeps their exponentials within a float.
+SCORE_BOUND = 30
 
 _STEP_TOKENS = 4096
 # So many tokens share their noise samples, which turns scoring those into a matrix product.
@@ -83,33 +85,43 @@ class NoiseContrastiveTrainer:
 
     def learn(self, grams: np.ndarray) -> None:
         """Go once over rows of a context and its next unit, in random order."""
-        whole_groups = np.resize(self._random.permutation(len(grams)), len(grams) + -len(grams) % _GROUP_TOKENS)
-        for first in range(0, len(whole_groups), _STEP_TOKENS):
-            gradient = self._gradient(grams[whole_groups[first : first + _STEP_TOKENS]])
+        for groups in shuffled_steps(grams, self._random):
+            gradient = self._gradient(groups)
             self._squares += gradient * gradient
             self.model.weights += self._learning_rate * gradient / np.sqrt(self._squares)
 
-    def _gradient(self, grams: np.ndarray) -> np.ndarray:
+    def _gradient(self, groups: np.ndarray) -> np.ndarray:
         (sources, targets, places), (far_guesses, near_guesses) = self.model.parts(), self.model.guesses()
-        far, near, unit = grams.T.reshape(CONTEXT + 1, -1, _GROUP_TOKENS)
+        far, near, unit = np.moveaxis(groups, -1, 0)
         noise = self._random.choice(len(targets), (len(unit), self._noise_samples), p=self.model.frequencies)
-        guess, true_vectors, noise_vectors = far_guesses[far] + near_guesses[near], targets[unit], targets[noise]
-        pull = 1 - self._belief(np.einsum("gtd,gtd->gt", guess, true_vectors))[..., None]
-        push = self._belief(guess @ noise_vectors.mT)
-        on_guess = pull * true_vectors - push @ noise_vectors
-        on_guess[..., -1] = 0
-        by_place = np.stack([self._per_unit(place, on_guess) for place in (far, near)])
-        on_targets = self._per_unit(unit, pull * guess) - self._per_unit(noise, push.mT @ guess)
+        guess = far_guesses.take(far, 0) + near_guesses.take(near, 0)
+        on_guess, on_true, on_noise = contrast(guess, targets.take(unit, 0), targets.take(noise, 0))
+        by_place = np.stack([sums_by_row(place, on_guess, len(sources)) for place in (far, near)])
+        on_targets = sums_by_row(np.hstack([unit, noise]), np.hstack([on_true, on_noise]), len(targets))
         return np.vstack([(by_place @ places.mT).sum(axis=0), on_targets, *(sources.T @ by_place)])
 
-    def _belief(self, scores: np.ndarray) -> np.ndarray:
-        """The model's probability that a unit with this score is the true one and not noise."""
-        return 1 / (1 + self._noise_samples * np.exp(-scores.clip(-30, 30)))
-
-    def _per_unit(self, units: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        units, vectors = units.ravel(), vectors.reshape(units.size, -1)
-        order = np.argsort(units, kind="stable")
-        starts, _ = runs(units[order])
-        sums = np.zeros((len(self.model.frequencies), vectors.shape[1]), np.float32)
-        sums[units[order[starts]]] = np.add.reduceat(vectors[order], starts)
-        return sums
+
+def sums_by_row(rows: np.ndarray, vectors: np.ndarray, n_rows: int) -> np.ndarray:
+    """A matrix of `n_rows`, to which each vector has been added in its row."""
+    rows, columns = rows.ravel().astype(np.intp), vectors.reshape(rows.size, -1).T
+    return np.array([np.bincount(rows, column, n_rows) for column in columns], np.float32).T
+
+
+def shuffled_steps(grams: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """All rows in random order, a few groups at a time. The first rows come again to fill up the last group."""
+    whole_groups = np.resize(random.permutation(len(grams)), len(grams) + -len(grams) % _GROUP_TOKENS)
+    for first in range(0, len(whole_groups), _STEP_TOKENS):
+        yield grams.take(whole_groups[first : first + _STEP_TOKENS].reshape(-1, _GROUP_TOKENS), 0)
+
+
+def contrast(guesses: np.ndarray, true: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The gradients of the noise-contrastive objective on the guesses, the true vectors and the noise of each group."""
+
+    def belief(scores: np.ndarray) -> np.ndarray:
+        """The model's probability that a target with this score is the true one and not noise."""
+        return 1 / (1 + noise.shape[1] * np.exp(-scores.clip(-SCORE_BOUND, SCORE_BOUND)))
+
+    pull, push = 1 - belief(np.einsum("gtd,gtd->gt", guesses, true))[..., None], belief(guesses @ noise.mT)
+    on_guesses = pull * true - push @ noise
+    on_guesses[..., -1] = 0
+    return on_guesses, pull * guesses, -(push.mT @ guesses)

@@ -1,24 +1,26 @@
 """The exact token counts of a corpus, and the units and words that a neural model sees of them.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
-The commonest tokens are units of their own. Every other word, known or not, belongs to the unit of
-its first letters, or to a last unit for all the rest. Within a unit, every word that occurs often
-enough has a number of its own, however many there are. The unit's other words share one.
+The commonest tokens are units of their own. Every other word, known or not, gets a shared unit by
+the least hash of all its runs of three bytes, so that words which are spelt alike tend to share one.
+A checksum of the whole word then picks its *cell* in that unit.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgertrail.frames import aggregate
-from ledgertrail.llm.batches import split_words
+from ledgertrail.llm.batches import eight_byte_words, flat_bytes, ranges, split_words
 from ledgertrail.llm.storage import Stored, store
 
 # No word is empty, so the end of a text can't be mistaken for one.
@@ -26,7 +28,11 @@ END = ""
 # What every count is raised by, that of an unknown word included.
 SMOOTHING = 0.1
 
-_STEM_CHARS = 3
+# More cells would keep more words apart, but each sets aside some probability for unknown words.
+_CELLS_PER_WORD = 2
+_GRAM_BYTES = 3
+# 2**64 divided by the golden ratio, the usual multiplier for hashing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LONGEST_LISTED_BYTES = 64
 _IS_SHORT = f"octet_length(token) <= {_LONGEST_LISTED_BYTES}"
 _FREQUENCY_CLASS = "int(8 * log2(count))"
@@ -39,27 +45,27 @@ class Lexicon:
     Attributes:
         tokens, counts: the commonest tokens, in falling order.
         own_units: how many of the first tokens are a unit each.
-        stems: the first letters that are a unit each.
-        own_words: how many of the first tokens have a word number each. One per shared unit follows them.
+        shared_units, unit_cells: how many units follow those, and how many cells each has.
     """
 
     tokens: pa.Array
     counts: np.ndarray
     own_units: int
-    stems: pa.Array
-    own_words: int
+    shared_units: int
+    unit_cells: int
 
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's unit, its word number, and its count, which is zero if it isn't listed here."""
-        ranks = pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
-        units = np.where(ranks < self.own_units, ranks, self.shared_units(tokens))
-        words = np.where(ranks < self.own_words, ranks, self.own_words + units - self.own_units)
-        return units.astype(np.uint16), words, np.append(self.counts, 0)[ranks]
+    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's unit and its word number. The cells are numbered on from the tokens that are units."""
+        ranks = pc.index_in(tokens, self.tokens[: self.own_units]).fill_null(-1).to_numpy()
+        shared = _least_gram_hashes(tokens) % self.shared_units
+        checksums = np.fromiter(map(zlib.crc32, tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64)
+        cells = shared * self.unit_cells + checksums % self.unit_cells
+        units = np.where(ranks < 0, self.own_units + shared, ranks)
+        return units.astype(np.uint16), np.where(ranks < 0, self.own_units + cells, ranks).astype(np.int32)
 
-    def shared_units(self, tokens: pa.Array) -> np.ndarray:
-        """The unit of each token's first letters."""
-        stems = pc.index_in(pc.utf8_slice_codeunits(tokens, 0, _STEM_CHARS), self.stems)
-        return self.own_units + stems.fill_null(len(self.stems)).to_numpy()
+    def listed_counts(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's count, which is zero if it isn't listed here."""
+        return np.append(self.counts, 0)[pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()]
 
 
 @dataclass(frozen=True)
@@ -68,53 +74,39 @@ class Vocabulary:
 
     Attributes:
         rare: each `token` that the lexicon doesn't list, with its `count`.
-        unit_weights: per unit, the smoothed counts of its tokens, with one unknown word if it is shared.
+        cell_weights: per shared unit and cell, the smoothed counts of its words and of one unknown word.
     """
 
     lexicon: Lexicon
     rare: Stored
-    unit_weights: np.ndarray
+    cell_weights: np.ndarray
     total_tokens: int
     distinct_tokens: int
 
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per word number, its unit and its part of that unit's weight."""
-        lexicon = self.lexicon
-        units, _, counts = lexicon.look_up(lexicon.tokens[: lexicon.own_words])
-        rest = self.unit_weights - np.bincount(units, counts + SMOOTHING, len(self.unit_weights))
-        shared = np.arange(lexicon.own_units, len(rest))
-        return np.append(units, shared), np.append(counts + SMOOTHING, rest[shared])
+    @property
+    def unit_weights(self) -> np.ndarray:
+        """The smoothed counts per unit."""
+        return np.append(self.lexicon.counts[: self.lexicon.own_units] + SMOOTHING, self.cell_weights.sum(axis=1))
 
 
-def count_vocabulary(texts: DataFrame, units: int, listed_tokens: int, least_count: int, most_words: int) -> Vocabulary:
-    """Count all tokens of a column `text`.
+def count_vocabulary(texts: DataFrame, units: int, unit_cells: int, listed_tokens: int) -> Vocabulary:
+    """Count all tokens of a column `text`, for at most so many `units` with at most `unit_cells` each.
 
-    Up to `most_words` short tokens that occur `least_count` times are collected, rarer ones up to
-    `listed_tokens` in all, and at most `units` stems.
+    The driver gets up to `listed_tokens` of the commonest short tokens, and one sum per cell.
     """
     partial_counts = texts.select("text").mapInArrow(_count, "token STRING, count BIGINT")
     counts = store(aggregate(partial_counts, ["token"], count="sum(count)"), total="coalesce(sum(count), 0)")
     classes = aggregate(counts.frame, [f"{_FREQUENCY_CLASS} AS class"], tokens="count(*)").collect()
-    is_listed = f"{_commonest(classes, listed_tokens)} OR {_commonest(classes, most_words)} AND count >= {least_count}"
+    is_listed = _commonest(classes, listed_tokens)
     listed = counts.frame.where(is_listed).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    by_stem = aggregate(counts.frame, [f"left(token, {_STEM_CHARS}) AS stem"], count="sum(count)", tokens="count(*)")
-    stems = by_stem.orderBy(F.desc("count"), "stem").limit((units - 1) // 2).toArrow()
-    own_units = min(units - 1 - len(stems), len(listed))
-    tokens, listed_counts = listed["token"].combine_chunks(), listed["count"].to_numpy()
-    own_words = max(own_units, int((listed_counts >= least_count).sum()))
-    lexicon = Lexicon(tokens, listed_counts, own_units, stems["stem"].combine_chunks(), own_words)
-
-    def per_unit(own: np.ndarray, of_stems: np.ndarray, total: int) -> np.ndarray:
-        """Stems were summed over all tokens, so those with a unit of their own are taken out again."""
-        sums = np.concatenate([own, of_stems, [total - of_stems.sum()]])
-        np.subtract.at(sums, lexicon.shared_units(lexicon.tokens[:own_units]), own)
-        return sums
-
-    occurrences = per_unit(lexicon.counts[:own_units], stems["count"].to_numpy(), counts.figures["total"])
-    members = per_unit(np.ones(own_units, np.int64), stems["tokens"].to_numpy(), counts.rows)
-    members[own_units:] += 1
-    rare = store(counts.frame.where(f"NOT ({is_listed})"))
-    return Vocabulary(lexicon, rare, occurrences + SMOOTHING * members, counts.figures["total"], counts.rows)
+    own_units = min(units // 2, len(listed))
+    wanted_cells = max(_CELLS_PER_WORD * (counts.rows - own_units), 1)
+    unit_cells = min(unit_cells, wanted_cells)
+    shared_units = min(units - own_units, math.ceil(wanted_cells / unit_cells))
+    lexicon = Lexicon(listed["token"].combine_chunks(), listed["count"].to_numpy(), own_units, shared_units, unit_cells)
+    cell_weights, rare = _cell_weights(counts.frame, lexicon), store(counts.frame.where(f"NOT ({is_listed})"))
+    counts.release()
+    return Vocabulary(lexicon, rare, cell_weights, counts.figures["total"], counts.rows)
 
 
 def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -131,6 +123,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": tokens, "count": np.bincount(codes)})
 
 
+def _least_gram_hashes(tokens: pa.Array) -> np.ndarray:
+    """Per token, 40 bits of the least hash of its runs of `_GRAM_BYTES`. A shorter token is one run."""
+    data, offsets = flat_bytes(tokens)
+    widths = np.minimum(np.diff(offsets), _GRAM_BYTES)
+    n_grams, masks = np.diff(offsets) - widths + 1, (256**widths - 1).astype(np.uint64)
+    grams = eight_byte_words(data)[ranges(offsets[:-1], n_grams)] & np.repeat(masks, n_grams)
+    return (np.minimum.reduceat(grams * _MULTIPLIER, np.cumsum(n_grams) - n_grams) >> 24).astype(np.int64)
+
+
+def _cell_weights(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    own = np.arange(lexicon.own_units)
+    units_only = replace(lexicon, tokens=lexicon.tokens.take(own), counts=lexicon.counts[own])
+    placed = counts.mapInArrow(partial(_place, units_only), "cell INT, count BIGINT").where("cell >= 0")
+    sums = aggregate(placed, ["cell"], weight=f"sum(count) + {SMOOTHING}D * count(*)").toArrow()
+    weights = np.full((lexicon.shared_units, lexicon.unit_cells), SMOOTHING)
+    weights.flat[sums["cell"].to_numpy()] += sums["weight"].to_numpy()
+    return weights
+
+
+def _place(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, words = lexicon.look_up(batch["token"])
+        yield pa.record_batch({"cell": words - lexicon.own_units, "count": batch["count"]})
+
+
 def _commonest(classes: list[tuple[int, int]], most: int) -> str:
     """A condition for at most so many of the commonest short tokens. A top-k would fetch as many from each task."""
     for frequency_class, tokens in sorted(classes, reverse=True):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from dataclasses import replace
 
@@ -11,7 +12,7 @@ import pytest
 
 from ledgertrail.llm.language_model import Training, score_documents, train_language_model
 from ledgertrail.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
-from ledgertrail.llm.word_trees import WordNetwork, WordTrainer, WordTrees
+from ledgertrail.llm.word_network import WordNetwork, WordTrainer
 from tests.llm.corpora import documents, edited, in_table_order, lower, prose, with_odd_rows, words_of
 
 TINY = Training(units=24, dimensions=6, slices=2, listed_tokens=40)
@@ -30,42 +31,36 @@ def by_frequencies(training_texts, texts):
         yield len(tokens), sum(token in counts for token in tokens), pytest.approx(score, rel=1e-9, abs=1e-9)
 
 
-def by_softmax(model, training_texts, text):
-    """A text's score, with one explicit softmax over the units and one walk down a tree for each token."""
-    lexicon, network = model.vocabulary.lexicon, model.network
-    own, stems = lexicon.tokens[: lexicon.own_units].to_pylist(), lexicon.stems.to_pylist()
+def unit_and_word(lexicon, token):
+    own, data = lexicon.tokens[: lexicon.own_units].to_pylist(), token.encode()
+    if token in own:
+        return own.index(token), own.index(token)
+    grams = (int.from_bytes(data[start : start + 3], "little") for start in range(max(len(data) - 2, 1)))
+    shared = (min(gram * 0x9E3779B97F4A7C15 % 2**64 for gram in grams) >> 24) % lexicon.shared_units
+    return len(own) + shared, len(own) + shared * lexicon.unit_cells + zlib.crc32(data) % lexicon.unit_cells
 
-    def unit(token):
-        return own.index(token) if token in own else len(own) + [*stems, token[:3]].index(token[:3])
 
+def by_softmax(model, training_texts, text):
+    """A text's score, with one explicit softmax over the units and one over a unit's cells for each token."""
+    lexicon, network = model.vocabulary.lexicon, model.network
+    own, cells = lexicon.own_units, np.arange(lexicon.shared_units * lexicon.unit_cells)
     counts = Counter(token for training_text in training_texts for token in tokens_of(training_text))
-    weights = np.array([0.0] * len(own) + [0.1] * (len(stems) + 1))
-    frequent = lexicon.tokens[: lexicon.own_words].to_pylist()
-    word_weights = np.array([0.0] * len(frequent) + [0.1] * (len(stems) + 1))
-
-    def word(token):
-        return frequent.index(token) if token in frequent else len(frequent) + unit(token) - len(own)
-
+    units = np.append(np.arange(own), own + cells // lexicon.unit_cells)
+    word_weights = np.where(units < own, 0, 0.1)
     for token, count in counts.items():
-        weights[unit(token)] += count + 0.1
-        word_weights[word(token)] += count + 0.1
+        word_weights[unit_and_word(lexicon, token)[1]] += count + 0.1
     (_, targets, _), guesses, tokens, score = network.parts(), network.guesses(), ["", "", *tokens_of(text)], 0
-    for far, near, token in zip(tokens, tokens[1:], tokens[2:]):
-        odds = weights * np.exp(targets @ (guesses[0, unit(far)] + guesses[1, unit(near)]))
-        share = share_of_unit(model.word_network, word(far), word(near), word(token))
-        score += math.log10(odds[unit(token)] / odds.sum() * share * (counts[token] + 0.1) / word_weights[word(token)])
+    sources, vectors, places = model.word_network.parts()
+    for gram in zip(tokens, tokens[1:], tokens[2:]):
+        (far_unit, far), (near_unit, near), (unit, word) = (unit_and_word(lexicon, token) for token in gram)
+        odds = np.bincount(units, word_weights) * np.exp(targets @ (guesses[0, far_unit] + guesses[1, near_unit]))
+        guess = [*(sources[far] @ places[0] + sources[near] @ places[1])[:-1], 1]
+        word_odds = word_weights * np.exp(np.append(np.zeros(own), vectors @ guess))
+        share = word_odds[word] / word_odds[units == unit].sum()
+        score += math.log10(odds[unit] / odds.sum() * share * (counts[gram[-1]] + 0.1) / word_weights[word])
     return score
 
 
-def share_of_unit(network, far, near, word):
-    (sources, vectors, places), trees = network.parts(), network.trees
-    guess, fork, share = [*(sources[far] @ places[0] + sources[near] @ places[1])[:-1], 1], trees.roots[word], 1
-    while fork:
-        odds, right = math.exp(trees.log_odds[fork] + vectors[fork] @ guess), trees.places[word] >= fork
-        share, fork = share * (odds if right else 1) / (1 + odds), trees.branches[2 * fork + right]
-    return share
-
-
 def test_scores_match_plain_python(spark, either_join):
     rows = with_odd_rows([edited(prose(no % 4, 60), no, 9).title() + " " + "x" * 99 for no in range(30)], 20_000)
     training_texts = [text for _, text in rows[5:]]
@@ -102,13 +97,26 @@ def test_context_chooses_among_words_with_the_same_first_letters(spark):
     assert matched.base_score == pytest.approx(mixed.base_score)
     assert matched.score > mixed.score + len(numbers)
     assert mixed.score == pytest.approx(by_softmax(model, texts, probes[1]), rel=1e-4)
-    assert lexicon.own_words == 60 > TINY.listed_tokens
+    assert model.vocabulary.distinct_tokens == 61 > TINY.listed_tokens
+
+
+def test_context_chooses_among_long_words_that_differ_at_their_ends(spark):
+    def pairs(questions, answers):
+        return " ".join(f"{'q' * 70}{a} {'a' * 70}{b}" for a, b in zip(questions, answers))
+
+    texts = [pairs(row, row) for row in np.random.default_rng(0).integers(0, 8, (4, 30_000))]
+    model = train_language_model(documents(spark, list(enumerate(texts))), TINY)
+    probes = [(by, pairs(range(8), np.roll(range(8), by))) for by in (0, 1)]
+    matched, mixed = in_table_order(score_documents(documents(spark, probes), model))
+    assert matched.base_score == pytest.approx(mixed.base_score)
+    assert matched.score > mixed.score + 8
 
 
 def test_a_bounded_model_still_counts_every_word(spark):
     texts = [" ".join(f"word{no}" for no in range(200) for _ in range(32 + no))] * 2
-    model = train_language_model(documents(spark, list(enumerate(texts))), replace(TINY, most_words=64))
-    assert TINY.listed_tokens < len(model.vocabulary.lexicon.tokens) <= 64
+    model = train_language_model(documents(spark, list(enumerate(texts))), replace(TINY, unit_cells=4))
+    assert len(model.vocabulary.lexicon.tokens) <= TINY.listed_tokens
+    assert len(model.word_network.parts()[0]) <= 64
     (row,) = score_documents(documents(spark, [(1, "word0 word199 word7")]), model).collect()
     assert [(row.n_tokens, row.n_known, row.base_score)] == list(by_frequencies(texts, [row.text]))
     assert row.score == pytest.approx(by_softmax(model, texts, row.text), rel=1e-4)
@@ -116,14 +124,13 @@ def test_a_bounded_model_still_counts_every_word(spark):
 
 def test_words_share_out_their_unit_exactly():
     chance = np.random.default_rng(0)
-    units, weights = np.append(chance.integers(0, 3, 19), 3), chance.uniform(0.1, 50, 20)
-    far, near = chance.integers(0, 20, (2, 50_000))
-    trainer = WordTrainer(WordNetwork.untrained(WordTrees(units, weights), 8, 0), 0.1, [0])
+    weights, (far, near) = chance.uniform(0.1, 50, (3, 6)), chance.integers(0, 20, (2, 50_000))
+    trainer = WordTrainer(WordNetwork.untrained(2, weights, 8, 0), 8, 0.1, [0])
     trainer.learn(grams := np.column_stack([far, near, far // 4 * 4 + near % 4]))
     assert trainer.model.log_lifts(grams).mean() > 0.5
     lifts = np.exp(trainer.model.log_lifts(np.indices((20, 20, 20)).reshape(3, -1).T)).reshape(-1, 20)
-    shares = lifts * weights / np.bincount(units, weights)[units]
-    assert shares @ np.eye(4)[units] == pytest.approx(1, abs=1e-4)
+    assert (lifts[:, :2] == 1).all()
+    assert (lifts[:, 2:].reshape(-1, 3, 6) * weights).sum(axis=2) / weights.sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
 def test_empty_tables(spark):
