@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -12,7 +13,7 @@ from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.operators.arrivals import terminal_arrivals, unexplained_arrivals
 from tests.support import brute_force
 from tests.support.ledgers import graph_of, tangled_transfers
-from tests.support.results import in_order, rows
+from tests.support.results import in_order, plan_text, rows
 
 DEFAULT, NO_FLOOR = Limits(), Limits(min_money=0)
 
@@ -210,3 +211,12 @@ def test_without_any_reach_every_root_is_a_terminal(spark):
     scenarios = trace_scenarios(graph_of(spark, transfers, Limits(max_depth=1)), audit=True)
     assert [row[:4] for row in rows(terminal_arrivals(scenarios))] == transfers
     assert rows(unexplained_arrivals(scenarios)) == []
+
+
+def test_scenarios_do_not_each_carry_a_copy_of_their_siblings(spark):
+    ladder = [(0, 1, 0, 5000)] + [(step, step + 1, 10 * step + copy, 5000) for step in range(1, 8) for copy in range(3)]
+    graph = graph_of(spark, ladder, Limits(max_depth=8))
+    scenarios = trace_scenarios(graph, graph.transfers.where("src_id = 0"))
+    (carried,) = re.findall(r"Generate posexplode\(.*?\), \[(.*?)\]", plan_text(scenarios))
+    assert "family" not in carried
+    assert rows(scenarios.select("scenario_no", "scenario_count", "depth")) == [(no, 3**7, 7) for no in range(3**7)]
