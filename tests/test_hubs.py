@@ -9,6 +9,7 @@ import pytest
 from ledgertrail import Limits, TraceSettings, run_trace, trace_report, trace_scenarios
 from ledgertrail.operators.link_plan import Budget, LinkPlan
 from ledgertrail.operators.matching import first_hop_combinations
+from ledgertrail.operators.outflow_index import OutflowIndex
 from ledgertrail.operators.reach import EntrySearch
 from ledgertrail.operators.report import REPORT_SCHEMA
 from ledgertrail.plans.inputs import NO_FLOOR, load_graph
@@ -179,3 +180,13 @@ def test_funds_cross_two_hubs_without_the_pairs_of_either(spark, stored_sizes):
     expected = [(no, wait, 3000) for no, wait in enumerate([2, 3, 4, 2, 3, 4, 3, 4, 5])]
     assert rows(waits.groupBy("scenario_no", "wait").count()) == expected
     assert max(stored_sizes()) < 50_000
+
+
+def test_a_hub_with_early_matches_is_traced_from_its_pages_alone(spark, monkeypatch):
+    monkeypatch.delattr(OutflowIndex, "supplies")
+    chance, limits = random.Random(3), Limits.from_arguments(NO_FLOOR)
+    inflows = [(10 + no, 1, chance.randrange(9 * HOUR), round(chance.lognormvariate(5, 1), 2)) for no in range(60)]
+    refunds = [(1, 100 + no, chance.randrange(12 * HOUR), round(chance.lognormvariate(4, 1), 2)) for no in range(40)]
+    graph, settings = graph_of(spark, inflows + refunds, limits), TraceSettings(budget=Budget(8, 1, -(10**6)))
+    expected = brute_force.scenario_rows(inflows + refunds, limits)
+    assert numbered_legs(trace_scenarios(graph, settings=settings)) == in_order(expected)
