@@ -20,6 +20,8 @@ _SCHEMA = (
     f"{TRANSFER_SCHEMA}, booked_at TIMESTAMP, present BOOLEAN, toggled BOOLEAN, "
     "issued_at TIMESTAMP, correction_id BIGINT"
 )
+# An epoch second before any time that a timestamp can hold.
+_BEGINNING = -(2**50)
 
 
 class StoredLedger:
@@ -35,13 +37,14 @@ class StoredLedger:
         """
         if "booked_at" not in ledger.columns:
             ledger = ledger.selectExpr("*", "timestamp(NULL) AS booked_at")
-        rows = aggregate(usable_rows(ledger, keep=["booked_at"]), TRANSFER_COLUMNS, booked_at="min(booked_at)")
+        # One shuffle brings repeats together and also lays the rows out by day.
+        by_time = usable_rows(ledger, keep=["booked_at"]).repartitionByRange("deal_time", "src_id", "dst_id")
+        rows = aggregate(by_time, TRANSFER_COLUMNS, booked_at="min(booked_at)")
         if self.table.batches:
-            rows, stored = self._with_stored(rows)
-            rows = join_on(rows, stored.select(*TRANSFER_COLUMNS), *TRANSFER_COLUMNS, how="anti")
+            rows = self._unknown(rows)
         number = self.table.next_number
         unrevised = ("timestamp(NULL) AS issued_at", "bigint(NULL) AS correction_id")
-        self.table.commit(number, rows.selectExpr("*", "true AS present", "true AS toggled", *unrevised))
+        self.table.commit(number, rows.selectExpr("*", "true AS present", "true AS toggled", *unrevised), regroup=False)
         return number
 
     def correct(self, corrections: DataFrame) -> int:
@@ -83,8 +86,29 @@ class StoredLedger:
         """The days within some distance of the transfers in a batch."""
         return Days.around(self.table.batches[number].days, seconds_before, seconds_after)
 
+    def last_second_before(self, number: int, days: Days) -> int:
+        """The last epoch second on `days` that had a transfer, even a voided one, before a batch.
+
+        Whatever is later is new, and needs no comparison with what was stored. Usually that is most of a batch.
+        """
+        stored = self.table.read(days, through=number - 1)
+        return stored.selectExpr(f"coalesce(unix_seconds(max(deal_time)), {_BEGINNING}L)").first()[0]
+
+    def _unknown(self, rows: DataFrame) -> DataFrame:
+        """The distinct `rows` whose transfers aren't stored, in few tasks per day if they come that way."""
+        saved, days = _with_days(rows.selectExpr("*", f"{utc_date('deal_time')} AS deal_date"))
+        is_late = f"unix_seconds(deal_time) <= {self.last_second_before(self.table.next_number, days)}L"
+        late = save(saved.frame.where(is_late))
+        stored = prefiltered(self.table.read(days).select(*TRANSFER_COLUMNS), late, *TRANSFER_COLUMNS)
+        unknown = join_on(late.frame, stored, *TRANSFER_COLUMNS, how="anti").hint("rebalance", "deal_date")
+        return saved.frame.where(f"NOT ({is_late})").unionByName(unknown)
+
     def _with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """`rows`, saved, and what is stored about their transfers. Only their days are read."""
-        saved = save(rows, days=f"collect_set(unix_date({utc_date('deal_time')}))")
-        stored = self.table.read(Days.around(saved.figures["days"]))
-        return saved.frame, prefiltered(stored, saved, *TRANSFER_COLUMNS)
+        saved, days = _with_days(rows)
+        return saved.frame, prefiltered(self.table.read(days), saved, *TRANSFER_COLUMNS)
+
+
+def _with_days(rows: DataFrame) -> tuple[Saved, Days]:
+    saved = save(rows, days=f"collect_set(unix_date({utc_date('deal_time')}))")
+    return saved, Days.around(saved.figures["days"])

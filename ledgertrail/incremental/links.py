@@ -12,8 +12,9 @@ from ledgertrail.functions.transfer import PACKED, PACKED_TYPE, as_next, unpacke
 from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.view import StoredView
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
+from ledgertrail.operators.cells import adjacent
 from ledgertrail.operators.graph import find_near_links
-from ledgertrail.operators.skew import join_evenly, prefiltered
+from ledgertrail.operators.skew import join_evenly
 from ledgertrail.scratch import save
 from ledgertrail.sources.batch_table import BatchTable, Days
 
@@ -54,14 +55,15 @@ class StoredLinks(StoredView):
     def _update(self, number: int) -> None:
         window = self.limits.window_seconds
         added = self.ledger.added_in(number)
-        nearby = self.ledger.read(self.ledger.near(number, window, window), through=number)
         if number > 0:
-            accounts = save(added.selectExpr("src_id AS dst_id", "dst_id AS src_id").distinct())
-            stored = nearby.where(f"batch_no < {number} OR NOT toggled")
-            links = self._between(added, prefiltered(nearby, accounts, "src_id"))
-            links = links.unionByName(self._between(prefiltered(stored, accounts, "dst_id"), added))
+            days = self.ledger.near(number, window, window)
+            stored = self.ledger.read(days, through=number).where(f"batch_no < {number} OR NOT toggled")
+            last_stored = self.ledger.last_second_before(number, days)
+            close = save(added.where(f"unix_seconds(deal_time) <= {last_stored + window}L"))
+            links = self._between(added, added.unionByName(adjacent(stored, close, window)))
+            links = links.unionByName(self._between(adjacent(stored, close, window, backwards=True), close.frame))
         else:
-            links = self._between(added, nearby)
+            links = self._between(added, added)
         self.table.commit(number, links, retire=self._broken_by(number), limits=asdict(self.limits))
 
     def _between(self, incoming: DataFrame, outgoing: DataFrame) -> DataFrame:

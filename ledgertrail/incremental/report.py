@@ -11,12 +11,15 @@ from ledgertrail.incremental.links import StoredLinks
 from ledgertrail.incremental.view import StoredView
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, trace_report
-from ledgertrail.operators.skew import join_evenly
+from ledgertrail.operators.skew import look_up
 from ledgertrail.operators.tracing import TraceSettings
 from ledgertrail.operators.walk import reversed_links, walk
 from ledgertrail.scratch import checkpoint, save
 from ledgertrail.sources.batch_table import BatchTable
 
+# A batch with more roots a day fills its files without a shuffle of the report's text.
+_BULK_ROOTS_PER_DAY = 50_000
+
 
 class StoredReport(StoredView):
     """The seven-column report.
@@ -63,27 +66,38 @@ class StoredReport(StoredView):
         days = self.ledger.near(number, self._horizon, self._horizon)
         transfers, limits = self.ledger.read(days, through=number), self._links.limits
         near_links, links = self._links.table.read(days, through=number), self._links.as_of(number, days)
+        batch = self.ledger.table.batches[number]
+        regroup = batch.added <= _BULK_ROOTS_PER_DAY * len(batch.days)
         if number == 0:
             graph = TransferGraph(transfers, limits, save(near_links.select("transfer", "next")))
-            self.table.commit(number, trace_report(graph, settings=self._settings))
+            self.table.commit(number, trace_report(graph, settings=self._settings), regroup=regroup)
             return
-        affected = checkpoint(self._affected_roots(number, links))
-        roots = affected.where("NOT removed")
+        # Transfers after all that were stored are roots anyway, with all their links. Only the others are searched.
+        last_stored = self.ledger.last_second_before(number, days)
+        is_early = f"(unix_seconds(deal_time) <= {last_stored}L)"
+        starts_early = f"(unix_seconds(transfer.deal_time) <= {last_stored}L)"
+        added, early_links = self.ledger.added_in(number).select(*TRANSFER_COLUMNS), links.where(starts_early)
+        changed = self._links.changed_in(number).where(starts_early)
+        affected = checkpoint(self._affected_roots(number, added.where(is_early), changed, early_links))
+        early_roots = affected.where("NOT removed").select(*TRANSFER_COLUMNS)
         # Only the links that these roots can get to are copied out of the stored days.
-        reached = walk(roots.selectExpr(f"{PACKED} AS leg"), links, limits.reach_hops - 1)
-        needed = join_evenly(near_links, save(reached.selectExpr("leg AS transfer").distinct()), "transfer", how="semi")
+        reached = walk(early_roots.selectExpr(f"{PACKED} AS leg"), early_links, limits.reach_hops - 1)
+        passed = save(reached.selectExpr("leg AS transfer").distinct())
+        needed = look_up(near_links.where(starts_early), passed, "transfer", how="semi")
+        needed = needed.unionByName(near_links.where(f"NOT {starts_early}"))
         graph = TransferGraph(transfers, limits, save(needed.select("transfer", "next")))
+        report = trace_report(graph, early_roots.union(added.where(f"NOT {is_early}")), settings=self._settings)
         outdated = affected.where("NOT added").selectExpr(
             "src_id", "dst_id", f"{utc_text('deal_time')} AS deal_time", "deal_money"
         )
-        self.table.commit(number, trace_report(graph, roots, settings=self._settings), retire=outdated)
+        self.table.commit(number, report, retire=outdated, regroup=regroup)
 
-    def _affected_roots(self, number: int, links: DataFrame) -> DataFrame:
-        added = self.ledger.added_in(number).selectExpr(f"{PACKED} AS leg", "'added' AS cause")
+    def _affected_roots(self, number: int, added: DataFrame, changed: DataFrame, links: DataFrame) -> DataFrame:
+        added = added.selectExpr(f"{PACKED} AS leg", "'added' AS cause")
         causes = added.unionByName(self.ledger.removed_in(number).selectExpr(f"{PACKED} AS leg", "'removed' AS cause"))
         if (most_hops := self._links.limits.reach_hops) > 0:
             # Links into an added transfer are new as well, so the walk need not start from it.
-            starts = join_on(self._links.changed_in(number).toDF("leg"), added.select("leg"), "leg", how="anti")
+            starts = join_on(changed.toDF("leg"), added.select("leg"), "leg", how="anti")
             upstream = walk(starts, reversed_links(links), most_hops - 1)
             causes = causes.unionByName(upstream.selectExpr("leg", "'reach' AS cause"))
         return aggregate(

@@ -114,8 +114,14 @@ class BatchTable:
         """The number after that of the last batch."""
         return max(self.batches, default=-1) + 1
 
-    def commit(self, number: int, rows: DataFrame, retire: DataFrame | None = None, **notes: Any) -> None:
-        """Remove all rows with a key in `retire` and add `rows`. Does nothing if this batch is there already."""
+    def commit(
+        self, number: int, rows: DataFrame, retire: DataFrame | None = None, *, regroup: bool = True, **notes: Any
+    ) -> None:
+        """Remove all rows with a key in `retire` and add `rows`. Does nothing if this batch is there already.
+
+        `regroup` shuffles them by day, to avoid small files. Rows that come in order of time, or
+        that are very many per day, don't need that.
+        """
         if number in self.batches:
             return
         if number < self.next_number:
@@ -123,8 +129,9 @@ class BatchTable:
         changes = rows.selectExpr(*self._columns, "'row' AS change")
         if retire is not None:
             changes = changes.unionByName(retire.selectExpr(*self._key, "'retired' AS change"), True)
+        changes = changes.selectExpr("*", f"{self._day} AS deal_date")
         observed, observation = observe(
-            changes.selectExpr("*", f"{self._day} AS deal_date").hint("rebalance", "deal_date"),
+            changes.hint("rebalance", "deal_date") if regroup else changes,
             days="sort_array(collect_set(unix_date(deal_date)))",
             retired="count_if(change = 'retired')",
         )
