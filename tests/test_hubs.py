@@ -190,3 +190,16 @@ def test_a_hub_with_early_matches_is_traced_from_its_pages_alone(spark, monkeypa
     graph, settings = graph_of(spark, inflows + refunds, limits), TraceSettings(budget=Budget(8, 1, -(10**6)))
     expected = brute_force.scenario_rows(inflows + refunds, limits)
     assert numbered_legs(trace_scenarios(graph, settings=settings)) == in_order(expected)
+
+
+@pytest.mark.parametrize(("block_size", "steps"), [(64, 10_000), (3, 7)], ids=["pages alone", "handed over"])
+def test_first_combinations_from_shared_pages_match_brute_force(spark, monkeypatch, block_size, steps):
+    monkeypatch.setattr("ledgertrail.operators.outflow_pages._WINDOWS_PER_TASK", 10)
+    monkeypatch.setattr("ledgertrail.operators.outflow_pages._MOST_STEPS", steps)
+    if block_size == 64:
+        monkeypatch.delattr(OutflowIndex, "supplies")
+    # Waits of whole hours would lie on the window's end, and would need entries.
+    transfers = [(src, dst, time + no, money) for no, (src, dst, time, money) in enumerate(small_hubs()) if src != dst]
+    limits = Limits.from_arguments(NO_FLOOR)
+    found = first_hop_combinations(graph_of(spark, transfers, limits), Budget(block_size, 0, 0))
+    assert rows(found) == in_order(first_members(transfers, limits))
