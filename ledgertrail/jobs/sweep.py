@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 
 from ledgertrail.frames import aggregate
+from ledgertrail.functions.rules import is_large_enough
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.limits import Limits
 from ledgertrail.operators.graph import TransferGraph
@@ -59,6 +60,8 @@ def _limits(profile: Row) -> Limits | None:
 def _graphs(transfers: DataFrame, settings: set[Limits]) -> list[TransferGraph]:
     """A graph per setting. A stricter one filters a looser one's links instead of joining the ledger again."""
     graphs: list[TransferGraph] = []
+    # A transfer that is too small under every setting has one row of depth 0, and is counted without a trace.
+    transfers = transfers.where(" OR ".join({is_large_enough("deal_money", limits) for limits in settings}) or "false")
     for limits in sorted(settings, key=lambda limits: (-limits.hours, limits.min_money, limits.single_scale)):
         looser = next((graph for graph in graphs if graph.limits.links_all_of(limits)), None)
         graphs.append(TransferGraph(transfers, limits) if looser is None else looser.narrowed(limits))

@@ -6,8 +6,10 @@ import pytest
 
 from ledgertrail import trace_report
 from ledgertrail.incremental.report import StoredReport
+from ledgertrail.jobs.sweep import limit_sweep
 from ledgertrail.operators.skew import look_up, prefiltered
 from ledgertrail.scratch import save
+from ledgertrail.sources.tables import SCHEMAS
 from tests.support.ledgers import HOUR, frame, graph_of, ledger
 from tests.support.results import rows
 from tests.test_incremental import open_links
@@ -47,3 +49,11 @@ def test_transfers_after_all_stored_ones_start_no_search_for_affected_roots(spar
     report = StoredReport(open_links(spark, tmp_path), f"{tmp_path}/report")
     assert max(sizes_in_last_batch(spark, report, stored_sizes)) < 210
     assert rows(report.read()) == rows(trace_report(graph_of(spark, sum(BATCHES, []))))
+
+
+def test_a_sweep_does_not_link_payments_too_small_for_every_profile(spark, stored_sizes):
+    transfers = [(10 + no, 1, no, 20) for no in range(300)] + [(2, 1, 0, 5000), (3, 1, 0, 600), (1, 4, 400, 5000)]
+    profiles = [("usual", 0.8, 1.2, 1000, 0.1, 3, 3, 2, 6), ("topped up", 0.8, 10, 2000, 0.1, 3, 3, 2, 6)]
+    swept = limit_sweep(graph_of(spark, transfers).transfers, frame(spark, SCHEMAS["limit_profiles"], profiles))
+    assert rows(swept) == [("topped up", True, 303, 2, 0, 1, 1), ("usual", True, 303, 1, 0, 1, 1)]
+    assert max(stored_sizes()) <= 2
