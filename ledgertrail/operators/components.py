@@ -11,15 +11,17 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from ledgertrail.frames import aggregate, union_all
+from ledgertrail.frames import aggregate, join_on, union_all
 from ledgertrail.functions.rules import number
-from ledgertrail.operators.skew import join_evenly, repeated_join
+from ledgertrail.operators.skew import join_evenly, look_up, prefiltered, repeated_join
 from ledgertrail.scratch import Saved, checkpoint, save, save_table
 
 _BOTH_WAYS = "stack(2, source, target, true, target, source, false) AS (source, target, forward)"
 _BETWEEN_COMPONENTS = ("source_component AS source", "target_component AS target")
 
 _HOPS_PER_CHECKPOINT = 4
+# A search folds the vertices that it has seen into one checkpoint whenever it has this many.
+_MOST_PARTS = 8
 # Trimming stops once it keeps more than this share of the edges.
 _WORTHWHILE_TRIM = 0.75
 # Merging stops once it gains less modularity than this.
@@ -48,12 +50,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """Each `vertex` on a directed cycle with other vertices: the least vertex as `component`, and its `size`.
 
-    Every vertex learns the least vertex that reaches it and the least that it reaches. Where the
+    One component often holds most of the cycles, so that of the busiest vertex is taken out first.
+    Every other vertex learns the least vertex that reaches it and the least that it reaches. Where the
     two agree, it is in that vertex's component. An edge whose ends learned different pairs is on
     no cycle and is dropped, and the search repeats on what is left.
     """
     remaining = _trimmed(save_table(edges.where("source != target").distinct()))
     found = [remaining.frame.selectExpr("source AS vertex", "source AS component").where("false")]
+    if remaining.rows:
+        core, outside = _busiest_component(remaining.frame), remaining.frame
+        found.append(core.frame.selectExpr("vertex", f"{core.figures['least']}L AS component"))
+        for end in ("source", "target"):
+            outside = join_evenly(outside, core.renamed(vertex=end), end, how="anti", keys_like=remaining.frame)
+        remaining = _trimmed(save_table(outside))
     while remaining.rows:
         labels = _least_relatives(remaining.frame)
         found.append(labels.frame.where("ancestor = descendant").selectExpr("vertex", "ancestor AS component"))
@@ -123,6 +132,29 @@ def _trimmed(edges: Saved) -> Saved:
     return edges
 
 
+def _busiest_component(edges: DataFrame) -> Saved:
+    """Each `vertex` that reaches the one with the most ways through it and is reached by it, and the figure `least`.
+
+    A breadth-first search in both directions crosses each edge once, where labels cross it in every hop.
+    """
+    state = ["vertex", "forward"]
+    steps = save(edges.selectExpr(_BOTH_WAYS)).renamed(source="vertex")
+    degrees = save(aggregate(steps.frame, state, degree="count(*)"))
+    ways = aggregate(degrees.frame, ["vertex"], ways="if(count(*) = 2, double(min(degree)) * max(degree), 0)")
+    busiest = aggregate(ways, [], vertex="max(struct(ways, vertex)).vertex")
+    frontier = save(busiest.selectExpr("vertex", "explode(array(true, false)) AS forward"))
+    seen = [frontier.frame]
+    while frontier.rows:
+        moves = look_up(steps.frame, frontier, *state, how="semi")
+        reached = save(moves.selectExpr("target AS vertex", "forward").distinct())
+        frontier = save(join_on(reached.frame, prefiltered(union_all(seen), reached, *state), *state, how="anti"))
+        seen.append(frontier.frame)
+        if len(seen) == _MOST_PARTS:
+            seen = [checkpoint(union_all(seen).hint("rebalance"))]
+    both_ways = aggregate(union_all(seen), ["vertex"], directions="count(*)").where("directions = 2")
+    return save(both_ways.select("vertex"), least="min(vertex)")
+
+
 def _least_relatives(edges: DataFrame) -> Saved:
     """Per `vertex`, its least `ancestor` and least `descendant`, itself included."""
     # A loop at every vertex lets it keep its own label, so that each hop reads the labels only once.

@@ -45,3 +45,11 @@ def test_communities_find_a_ring_of_cliques(spark):
     edges = [pair for clique in cliques for pair in combinations(clique, 2)] * 2
     edges += [(start, (start + 11) % 60) for start in range(0, 60, 10)]
     assert groups(rows(communities(edge_table(spark, edges)))) == set(map(frozenset, cliques))
+
+
+def test_a_large_component_is_not_stored_again_for_every_hop_of_its_longest_cycle(spark, stored_sizes):
+    star = [edge for spoke in range(100, 600) for edge in ((5, spoke), (spoke, 5))]
+    ring = [(no, (no + 1) % 12) for no in range(12)]
+    found = strong_components(edge_table(spark, [*star, *ring, (3, -1), (-1, -2), (-2, -1)]))
+    assert rows(found.groupBy("component", "size").count()) == [(-2, 2, 2), (0, 512, 512)]
+    assert sum(stored_sizes()) < 11_000
