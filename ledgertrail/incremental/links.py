@@ -14,7 +14,7 @@ from ledgertrail.incremental.view import StoredView
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.cells import adjacent
 from ledgertrail.operators.graph import find_near_links
-from ledgertrail.operators.skew import join_evenly
+from ledgertrail.operators.skew import look_up
 from ledgertrail.scratch import save
 from ledgertrail.sources.batch_table import BatchTable, Days
 
@@ -80,4 +80,4 @@ class StoredLinks(StoredView):
         earlier = self.table.read(self.ledger.near(number, seconds_before=self.limits.window_seconds))
         ends = earlier.selectExpr("transfer", "next", "explode(array(transfer, next)) AS voided")
         voided = self.ledger.removed_in(number).selectExpr(f"{PACKED} AS voided")
-        return join_evenly(ends, save(voided), "voided", how="semi")
+        return look_up(ends, save(voided), "voided", how="semi")

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate, join_on, union_all
-from ledgertrail.operators.skew import join_evenly
+from ledgertrail.operators.skew import join_evenly, look_up
 from ledgertrail.scratch import Saved, checkpoint, save, save_table
 
 COUNT_ROUTES = {"routes": "sum(routes)"}
@@ -64,7 +64,7 @@ def walk(
             parts = [checkpoint(union_all(parts).hint("rebalance"))]
         if max_hops is None and hop == 1:
             links = inner_links(links, *shared).frame
-        moves = join_evenly(links, frontier.where(goes_on).renamed(leg="transfer"), "transfer", *shared)
+        moves = look_up(links, frontier.where(goes_on).renamed(leg="transfer"), "transfer", *shared)
         reached = aggregate(moves, [*labels, "next AS leg"], **carry, hops="min(hops) + 1")
         # The check reads all earlier hops. Making it at hops 4, 8, 16... at most doubles their number.
         if skip_revisits and hop + 1 == next_check:

@@ -21,8 +21,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgertrail.frames import join_on
+from ledgertrail.frames import join_on, union_all
 from ledgertrail.scratch import observe
+from ledgertrail.sieve import can_sieve, sieve, sieve_words
 from ledgertrail.sources.files import SharedFolder
 
 BATCHES_PER_FOLD = 16
@@ -150,7 +151,11 @@ class BatchTable:
         if not any(batch.retired for batch in batches):
             return rows
         retired = self._scan(batches, "retired", days).selectExpr(*self._key, "batch_no AS retired_in")
-        return join_on(rows, retired, *self._key, how="anti", where="retired_in > batch_no")
+        is_large = folded or sum(batch.added for batch in batches) > sieve_words()
+        untouched = []
+        if is_large and can_sieve(sum(batch.retired for batch in batches)):
+            rows, *untouched = sieve(rows, retired, *self._key)
+        return union_all([join_on(rows, retired, *self._key, how="anti", where="retired_in > batch_no"), *untouched])
 
     def added_in(self, number: int) -> DataFrame:
         """The rows that a batch added."""

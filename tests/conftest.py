@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -64,6 +65,26 @@ def stored_sizes(monkeypatch):
     return lambda: [observations.pop(0).get["rows"] for _ in range(len(observations))]
 
 
+@pytest.fixture
+def shuffled_rows(spark):
+    """A function that gives the number of rows shuffled since it was last called. Only hints cause broadcasts."""
+    context, setting = spark.sparkContext, "spark.sql.autoBroadcastJoinThreshold"
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+
+    def count():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
+        context.setLocalProperty("spark.jobGroup.id", uuid.uuid4().hex)
+        stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    spark.conf.set(setting, "-1")
+    context.setLocalProperty("spark.jobGroup.id", uuid.uuid4().hex)
+    yield count
+    context.setLocalProperty("spark.jobGroup.id", None)
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     """Two weeks of generated payments, with hubs and dirty rows."""

@@ -9,6 +9,7 @@ from ledgertrail.incremental.report import StoredReport
 from ledgertrail.jobs.sweep import limit_sweep
 from ledgertrail.operators.skew import look_up, prefiltered
 from ledgertrail.scratch import save
+from ledgertrail.sources.batch_table import BatchTable
 from ledgertrail.sources.tables import SCHEMAS
 from tests.support.ledgers import HOUR, frame, graph_of, ledger
 from tests.support.results import rows
@@ -57,3 +58,13 @@ def test_a_sweep_does_not_link_payments_too_small_for_every_profile(spark, store
     swept = limit_sweep(graph_of(spark, transfers).transfers, frame(spark, SCHEMAS["limit_profiles"], profiles))
     assert rows(swept) == [("topped up", True, 303, 2, 0, 1, 1), ("usual", True, 303, 1, 0, 1, 1)]
     assert max(stored_sizes()) <= 2
+
+
+def test_a_few_retired_keys_do_not_shuffle_a_stored_table(spark, tmp_path, little_is_small, shuffled_rows):
+    table = BatchTable(spark, str(tmp_path), "id BIGINT", "date_from_unix_date(int(id % 2))", ["id"])
+    table.commit(0, spark.range(5000))
+    table.commit(1, spark.range(10), retire=spark.range(100))
+    shuffled_rows()
+    expected = [(no, 1) for no in range(10)] + [(no, 0) for no in range(100, 5000)]
+    assert rows(table.read().select("id", "batch_no")) == expected
+    assert 0 < shuffled_rows() < 500
