@@ -203,3 +203,11 @@ def test_first_combinations_from_shared_pages_match_brute_force(spark, monkeypat
     limits = Limits.from_arguments(NO_FLOOR)
     found = first_hop_combinations(graph_of(spark, transfers, limits), Budget(block_size, 0, 0))
     assert rows(found) == in_order(first_members(transfers, limits))
+
+
+def test_turns_do_not_look_at_transfers_beyond_the_reach_of_all_roots(spark, monkeypatch):
+    monkeypatch.delattr(EntrySearch, "entries")
+    chain, limits = [(no, no + 1, no, 50) for no in range(5)], Limits.from_arguments(NO_FLOOR)
+    graph = graph_of(spark, chain, limits)
+    traced = trace_scenarios(graph, graph.transfers.where("src_id = 0"), settings=TraceSettings(short_list=1))
+    assert numbered_legs(traced) == brute_force.scenario_rows(chain, limits)[:1]
