@@ -35,9 +35,9 @@ class StoredReport(StoredView):
 
     def changes_in(self, number: int) -> DataFrame:
         """The roots that a batch made 'new', 'changed' or 'removed', with their row counts and depths."""
-        replaced = self.table.retired_in(number)
+        replaced = save(self.table.retired_in(number))
         before = self.table.read(self.ledger.near(number, self._horizon), through=number - 1)
-        old = join_on(before, replaced, *TRANSFER_COLUMNS, how="semi").selectExpr(*REPORT_COLUMNS, "false AS is_new")
+        old = look_up(before, replaced, *TRANSFER_COLUMNS, how="semi").selectExpr(*REPORT_COLUMNS, "false AS is_new")
         new = self.table.added_in(number).selectExpr(*REPORT_COLUMNS, "true AS is_new")
         copies = aggregate(old.union(new), REPORT_COLUMNS, old="count_if(NOT is_new)", new="count_if(is_new)")
         roots = aggregate(

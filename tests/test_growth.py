@@ -68,3 +68,14 @@ def test_a_few_retired_keys_do_not_shuffle_a_stored_table(spark, tmp_path, littl
     expected = [(no, 1) for no in range(10)] + [(no, 0) for no in range(100, 5000)]
     assert rows(table.read().select("id", "batch_no")) == expected
     assert 0 < shuffled_rows() < 500
+
+
+def test_listing_changes_does_not_shuffle_the_stored_report(spark, tmp_path, shuffled_rows):
+    report = StoredReport(open_links(spark, tmp_path), f"{tmp_path}/report")
+    report.ledger.add(ledger(spark, [(-no, no, no, 5000) for no in range(1, 2000)]))
+    late = report.ledger.add(ledger(spark, [(7, 0, 9, 5000)]))
+    report.catch_up()
+    shuffled_rows()
+    expected = [(-7, 7, 7, 5000, "changed", 1, 1, 0, 1), (7, 0, 9, 5000, "new", None, 1, None, 0)]
+    assert rows(report.changes_in(late)) == expected
+    assert 0 < shuffled_rows() < 100
