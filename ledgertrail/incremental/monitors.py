@@ -65,6 +65,10 @@ class _TransferMonitor(StoredView):
         super().__init__(links.ledger, table, upstream=links)
         self._links, self._limits = links, links.limits
 
+    def _may_be_stored(self, number: int, days: Days) -> str:
+        """SQL that is false for a packed `transfer` on `days` that is later than all from before a batch."""
+        return f"(unix_seconds(transfer.deal_time) <= {self.ledger.last_second_before(number, days)}L)"
+
 
 class PassThroughAlerts(_TransferMonitor):
     """One alert per transfer that has been passed on, whole or split, revised when its followers change."""
@@ -97,7 +101,8 @@ class WatchlistFlags(_TransferMonitor):
         days = self.ledger.near(number, window, most * window)
         flagged = self.table.read(days).selectExpr(f"{PACKED} AS leg", "hops AS known_distance")
         starts = join_evenly(self.ledger.added_in(number), self._watched, "src_id").where("deal_time >= since")
-        new_links = self._links.added_in(number).selectExpr("transfer AS leg", "next")
+        from_stored = self._links.added_in(number).where(self._may_be_stored(number, days))
+        new_links = from_stored.selectExpr("transfer AS leg", "next")
         continued = join_evenly(flagged.where(f"known_distance < {most}"), save(new_links), "leg")
         seeds = starts.selectExpr(f"{PACKED} AS leg", "0 AS distance").union(
             continued.selectExpr("next", "known_distance + 1")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgertrail import trace_report
+from ledgertrail.incremental.monitors import WatchlistFlags
 from ledgertrail.incremental.report import StoredReport
 from ledgertrail.jobs.sweep import limit_sweep
 from ledgertrail.operators.skew import look_up, prefiltered
@@ -79,3 +80,10 @@ def test_listing_changes_does_not_shuffle_the_stored_report(spark, tmp_path, shu
     expected = [(-7, 7, 7, 5000, "changed", 1, 1, 0, 1), (7, 0, 9, 5000, "new", None, 1, None, 0)]
     assert rows(report.changes_in(late)) == expected
     assert 0 < shuffled_rows() < 100
+
+
+def test_links_among_new_transfers_are_not_compared_with_stored_flags(spark, tmp_path, stored_sizes):
+    watchlist = spark.sql("SELECT -1L AS account_id, timestamp_seconds(0) AS listed_at")
+    flags = WatchlistFlags(open_links(spark, tmp_path), f"{tmp_path}/flags", watchlist)
+    assert max(sizes_in_last_batch(spark, flags, stored_sizes)) < 10
+    assert rows(flags.read().select("src_id", "hops")) == [(-4, 3), (-3, 2), (-2, 1), (-1, 0)]
