@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from ledgertrail.frames import aggregate, join_on, union_all
-from ledgertrail.operators.skew import join_evenly, look_up
+from ledgertrail.operators.skew import join_evenly, look_up, prefiltered
 from ledgertrail.scratch import Saved, checkpoint, save, save_table
 
 COUNT_ROUTES = {"routes": "sum(routes)"}
@@ -78,6 +78,29 @@ def inner_links(links: DataFrame, *labels: str) -> Saved:
     return save(join_evenly(links, entered, "transfer", *labels, how="semi"))
 
 
+class _Finished:
+    """The legs that have no open way left. They are set aside in `parts`, so that later passes leave them alone."""
+
+    def __init__(self, *labels: str):
+        self._labels = labels
+        self._still_needed: list[DataFrame] = []
+        self.parts: list[DataFrame] = []
+
+    def sort_out(self, legs: DataFrame) -> Saved:
+        """Store a pass's rows of `leg`, `ways` and `only_way`, with the finished ones that a shortcut may lead to."""
+        stored = union_all([legs.selectExpr("*", "true AS fresh"), *self._still_needed])
+        saved = save(stored, skipped="count_if(ways = 1)")
+        finished = saved.frame.where("ways = 0")
+        ahead = saved.frame.where("ways = 1").selectExpr(*self._labels, "only_way AS leg")
+        wanted = Saved(ahead, saved.figures | {"rows": saved.figures["skipped"]})
+        needed = prefiltered(finished.drop("fresh"), wanted, *self._labels, "leg")
+        self._still_needed = [needed.selectExpr("*", "false AS fresh")]
+        self.parts.append(finished.where("fresh"))
+        if len(self.parts) == _MOST_PARTS:
+            self.parts = [checkpoint(union_all(self.parts).hint("rebalance"))]
+        return saved
+
+
 def longest_routes(links: DataFrame, *labels: str) -> DataFrame:
     """Per labels and `leg` that a link leaves: the most `hops` on from it, and the `last_time` that it gets to.
 
@@ -86,6 +109,7 @@ def longest_routes(links: DataFrame, *labels: str) -> DataFrame:
     No pass adds a shortcut.
     """
     shortcuts = links.selectExpr(*labels, "transfer AS leg", "next", "1 AS hops", "next.deal_time AS last_time")
+    finished, known = _Finished(*labels), [*labels, "leg", "known_hops AS hops", "known_time AS last_time"]
     while (saved := save_table(shortcuts, open="count(next)")).figures["open"]:
         beyond = aggregate(
             saved.frame,
@@ -96,21 +120,20 @@ def longest_routes(links: DataFrame, *labels: str) -> DataFrame:
             known_hops="max(hops)",
             known_time="max(last_time)",
         )
-        met = join_evenly(
-            saved.frame.where("next IS NOT NULL"), save(beyond).renamed(leg="next"), *labels, "next", how="left"
-        )
+        legs = finished.sort_out(beyond)
+        met = join_evenly(saved.frame.where("next IS NOT NULL"), legs.renamed(leg="next"), *labels, "next", how="left")
         settled_and_open = """stack(2,
             NULL, hops + coalesce(known_hops, 0),
             if(ways > 1, next, only_way), if(ways = 1, hops + way_hops, hops)
         ) AS (next, hops)"""
         longer = met.selectExpr(*labels, "leg", settled_and_open, "greatest(last_time, known_time) AS last_time")
         shortcuts = aggregate(
-            longer.unionByName(saved.frame.where("next IS NULL")),
+            longer.unionByName(legs.frame.where("ways > 0").selectExpr(*known, "NULL AS next")),
             [*labels, "leg", "next"],
             hops="max(hops)",
             last_time="max(last_time)",
         )
-    return saved.frame.drop("next")
+    return union_all([saved.frame.drop("next"), *(part.selectExpr(*known) for part in finished.parts)])
 
 
 def accumulate(own: DataFrame, links: DataFrame, merge: str, passed_on: str = "value") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgertrail import trace_report
+from ledgertrail.analytics.networks import longest_chains
 from ledgertrail.incremental.monitors import WatchlistFlags
 from ledgertrail.incremental.report import StoredReport
 from ledgertrail.jobs.sweep import limit_sweep
@@ -22,6 +23,8 @@ BATCHES = [
     [(-2, -3, 10, 5000), (-3, -4, 20, 5000), (-4, -5, 6 * HOUR + 19, 5000)]
     + [(3 * no + hop, 3 * no + hop + 1, 12 * HOUR + hop, 5000) for no in range(200) for hop in (0, 1)],
 ]
+CHAIN = [(no, no + 1, no, 5000) for no in range(21)]
+SHORT_RELAYS = [(3 * no + hop, 3 * no + hop + 1, hop, 5000) for no in range(100, 600) for hop in (0, 1)]
 
 
 @pytest.fixture
@@ -87,3 +90,10 @@ def test_links_among_new_transfers_are_not_compared_with_stored_flags(spark, tmp
     flags = WatchlistFlags(open_links(spark, tmp_path), f"{tmp_path}/flags", watchlist)
     assert max(sizes_in_last_batch(spark, flags, stored_sizes)) < 10
     assert rows(flags.read().select("src_id", "hops")) == [(-4, 3), (-3, 2), (-2, 1), (-1, 0)]
+
+
+def test_short_chains_are_not_stored_again_in_each_pass_over_a_long_one(spark, stored_sizes):
+    expected = [(*step, 21 - no, no + 1, 20) for no, step in enumerate(CHAIN)]
+    expected += [(*step, 2 - step[2], 1 + step[2], 1) for step in SHORT_RELAYS]
+    assert rows(longest_chains(graph_of(spark, CHAIN + SHORT_RELAYS))) == expected
+    assert sum(size >= 500 for size in stored_sizes()) <= 5
