@@ -12,7 +12,7 @@ from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS, unpacked
 from ledgertrail.operators.chains import root_subgraphs
 from ledgertrail.operators.graph import TransferGraph
 from ledgertrail.operators.scenarios import scenario_legs
-from ledgertrail.operators.skew import join_evenly
+from ledgertrail.operators.skew import join_evenly, look_up
 from ledgertrail.operators.tracing import TraceSettings, trace_scenarios
 from ledgertrail.operators.walk import accumulate, reversed_links, walk
 from ledgertrail.scratch import Saved, checkpoint, save
@@ -26,8 +26,8 @@ def contested_transfers(disputes: DataFrame) -> DataFrame:
 
 def disputed_roots(graph: TransferGraph, disputes: DataFrame) -> DataFrame:
     """The graph's transfers that at least one dispute names."""
-    named = contested_transfers(disputes).drop("dispute_id").distinct()
-    return checkpoint(join_on(graph.transfers, named, *TRANSFER_COLUMNS, how="semi"))
+    named = save(contested_transfers(disputes).drop("dispute_id").distinct())
+    return checkpoint(look_up(graph.transfers, named, *TRANSFER_COLUMNS, how="semi"))
 
 
 def unmatched_disputes(transfers: DataFrame, disputes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgertrail import trace_report
+from ledgertrail.analytics.exposure import dispute_exposure
 from ledgertrail.analytics.networks import longest_chains
 from ledgertrail.incremental.monitors import WatchlistFlags
 from ledgertrail.incremental.report import StoredReport
@@ -13,7 +14,7 @@ from ledgertrail.operators.skew import look_up, prefiltered
 from ledgertrail.scratch import save
 from ledgertrail.sources.batch_table import BatchTable
 from ledgertrail.sources.tables import SCHEMAS
-from tests.support.ledgers import HOUR, frame, graph_of, ledger
+from tests.support.ledgers import HOUR, at, frame, graph_of, ledger
 from tests.support.results import rows
 from tests.test_incremental import open_links
 
@@ -97,3 +98,16 @@ def test_short_chains_are_not_stored_again_in_each_pass_over_a_long_one(spark, s
     expected += [(*step, 2 - step[2], 1 + step[2], 1) for step in SHORT_RELAYS]
     assert rows(longest_chains(graph_of(spark, CHAIN + SHORT_RELAYS))) == expected
     assert sum(size >= 500 for size in stored_sizes()) <= 5
+
+
+def disputes_about(spark, transfers):
+    complaints = [(no, src, dst, at(time), money, at(HOUR)) for no, (src, dst, time, money) in enumerate(transfers)]
+    return frame(spark, SCHEMAS["disputes"], complaints)
+
+
+def test_many_disputes_do_not_shuffle_the_ledger_for_each_hop(spark, little_is_small, shuffled_rows):
+    graph = graph_of(spark, SHORT_RELAYS[:80] + [(-no, -no - 1, 0, 5000) for no in range(1, 20_000)])
+    shuffled_rows()
+    exposure = dispute_exposure(graph, disputes_about(spark, SHORT_RELAYS[:80:2]))
+    assert rows(exposure) == [(no, 3 * (100 + no) + hop, 5000) for no in range(40) for hop in (1, 2)]
+    assert shuffled_rows() < 10_000
