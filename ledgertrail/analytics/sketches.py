@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgertrail.frames import aggregate
 from ledgertrail.operators.graph import TransferGraph, account_sides
+from ledgertrail.operators.skew import look_up
 from ledgertrail.operators.walk import accumulate, reversed_links
+from ledgertrail.scratch import save
 from ledgertrail.sources.ledger import usable_rows
 
 _LOG_SIZE = 13
@@ -24,10 +26,13 @@ def approx_account_reach(graph: TransferGraph) -> DataFrame:
     Sketches of receivers travel backwards along the links, so the work follows the number of links
     and not the number of pairs of accounts.
     """
-    followed = aggregate(graph.links, ["transfer AS leg"], value=_sketch("next.dst_id"))
-    backwards = reversed_links(graph.links).selectExpr("*", "1D AS weight")
-    onward = accumulate(followed, backwards, f"theta_union_agg(value, {_LOG_SIZE})")
-    direct = aggregate(graph.transfers, ["src_id"], sent="count(*)", sketch=_sketch("dst_id"))
+    followed = save(aggregate(graph.links, ["transfer AS leg"], value=_sketch("next.dst_id")))
+    continued = look_up(graph.links, followed.renamed(leg="next"), "next", how="semi")
+    backwards = reversed_links(continued).selectExpr("*", "1D AS weight")
+    onward = accumulate(followed.frame, backwards, f"theta_union_agg(value, {_LOG_SIZE})")
+    # Otherwise nearly every transfer would get a sketch of its own. Ranges still divide a hub among tasks.
+    by_sender = graph.transfers.select("src_id", "dst_id").repartitionByRange("src_id", "dst_id")
+    direct = aggregate(by_sender, ["src_id"], sent="count(*)", sketch=_sketch("dst_id"))
     return aggregate(
         direct.union(onward.selectExpr("leg.src_id", "0L", "value")),
         ["src_id AS account_id"],

@@ -150,6 +150,7 @@ def accumulate(own: DataFrame, links: DataFrame, merge: str, passed_on: str = "v
     """
     merged = f"if(count(value) > 0, {merge}, NULL)"
     terms = links.selectExpr("next AS leg", "transfer", "weight").unionByName(own, allowMissingColumns=True)
+    finished = _Finished()
     while (saved := save_table(terms, open="count(transfer)")).figures["open"]:
         before = aggregate(
             saved.frame,
@@ -157,7 +158,11 @@ def accumulate(own: DataFrame, links: DataFrame, merge: str, passed_on: str = "v
             ways="count(transfer)",
             only_way="max(transfer)",
             way_weight="max(weight)",
-            value=f"if(count(transfer) > 1, NULL, {merged})",
+            value="any_value(value, true)",
+        )
+        legs = finished.sort_out(before)
+        passing = legs.frame.selectExpr(
+            "leg AS transfer", "ways", "only_way", "way_weight", "if(ways > 1, NULL, value) AS value"
         )
         open_ways = saved.frame.where("transfer IS NOT NULL").drop("value")
         arrived_and_open = f"""stack(2,
@@ -165,10 +170,11 @@ def accumulate(own: DataFrame, links: DataFrame, merge: str, passed_on: str = "v
             if(ways > 1, transfer, only_way), if(ways > 1, weight, weight * way_weight), NULL
         ) AS (transfer, weight, value)"""
         shorter = (
-            join_evenly(open_ways, save(before).renamed(leg="transfer"), "transfer")
+            join_evenly(open_ways, Saved(passing, legs.figures), "transfer")
             .selectExpr("leg", arrived_and_open)
             .where("transfer IS NOT NULL OR value IS NOT NULL")
         )
-        gathered = shorter.unionByName(saved.frame.where("transfer IS NULL"))
+        held = legs.frame.where("ways > 0 AND value IS NOT NULL").select("leg", "value")
+        gathered = shorter.unionByName(held, allowMissingColumns=True)
         terms = aggregate(gathered, ["leg", "transfer"], weight="sum(weight)", value=merged)
-    return saved.frame.select("leg", "value")
+    return union_all(part.select("leg", "value") for part in [saved.frame, *finished.parts])

@@ -7,6 +7,7 @@ import pytest
 from ledgertrail import trace_report
 from ledgertrail.analytics.exposure import dispute_exposure
 from ledgertrail.analytics.networks import longest_chains
+from ledgertrail.analytics.sketches import approx_account_reach
 from ledgertrail.incremental.monitors import WatchlistFlags
 from ledgertrail.incremental.report import StoredReport
 from ledgertrail.jobs.sweep import limit_sweep
@@ -111,3 +112,9 @@ def test_many_disputes_do_not_shuffle_the_ledger_for_each_hop(spark, little_is_s
     exposure = dispute_exposure(graph, disputes_about(spark, SHORT_RELAYS[:80:2]))
     assert rows(exposure) == [(no, 3 * (100 + no) + hop, 5000) for no in range(40) for hop in (1, 2)]
     assert shuffled_rows() < 10_000
+
+
+def test_complete_sketches_are_not_merged_again_in_each_pass_over_a_long_chain(spark, stored_sizes):
+    expected = [(no, 1, 21 - no) for no in range(21)] + [(src, 1, 2 - time) for src, _, time, _ in SHORT_RELAYS]
+    assert rows(approx_account_reach(graph_of(spark, CHAIN + SHORT_RELAYS))) == expected
+    assert sum(size >= 500 for size in stored_sizes()) <= 4
