@@ -7,7 +7,7 @@ import struct
 from decimal import Decimal
 
 from ledgertrail import Limits, trace_account, trace_report, trace_scenarios
-from ledgertrail.functions.report_text import amount_text
+from ledgertrail.functions.report_text import amount_text, is_parsed, is_readable, parse_legs
 from ledgertrail.operators.report import REPORT_SCHEMA, format_scenarios, parse_report, report_leg_index
 from tests.support.ledgers import frame, graph_of, tangled_transfers
 from tests.support.results import rows
@@ -70,3 +70,26 @@ def test_damaged_results_are_set_aside(spark):
     parsed, unreadable = parse_report(frame(spark, REPORT_SCHEMA, stored))
     assert rows(report_leg_index(parsed)) == [(2, 3, 2, 2e7, 1, 2, 1)]
     assert {row[-1] for row in rows(unreadable)} == set(damaged)
+
+
+def test_the_pattern_agrees_with_parsing_at_the_limits_of_each_number(spark):
+    # Made up for the test, on both sides of each overflow.
+    accounts, amounts = ["1", "-" + "9" * 18, str(2**63 - 1), str(2**63)], ["1.0", "1.0E99", "1.7E308", "1.8E308", "1"]
+    legs = [f"(1,{account},2,{'9' * size},{amount})" for account in accounts for size in (15, 16) for amount in amounts]
+    texts = [f"List({leg})" for leg in legs] + [f"List({legs[0]}, {leg})" for leg in legs]
+    texts += [f"List({', '.join([legs[0]] * 20_000)})", f"List({legs[0]})\n", None]
+    verdicts = frame(spark, "text STRING", zip(texts)).selectExpr(
+        f"{is_readable('text')} AS readable", f"{is_parsed(parse_legs('text'))} AS parsed"
+    )
+    assert set(rows(verdicts)) == {(False, False), (True, True)}
+
+
+def test_roots_without_onward_legs_are_not_parsed_for_the_index(spark, monkeypatch):
+    def refusing(text):
+        return f"if(contains({text}, '), ('), {parse_legs(text)}, raise_error('parsed in vain'))"
+
+    monkeypatch.setattr("ledgertrail.operators.report.parse_legs", refusing)
+    texts = ["List((0,1,2,1000,5.0))", "List((0,1,2,1000,5.0), (1,2,3,2000,5.0))"]
+    stored = frame(spark, REPORT_SCHEMA, [(1, 2, "1970-01-01 00:00:01", 5.0, 2, 1, text) for text in texts])
+    parsed, unreadable = parse_report(stored)
+    assert (rows(report_leg_index(parsed)), rows(unreadable)) == ([(2, 3, 2, 5.0, 1, 1, 1)], [])
