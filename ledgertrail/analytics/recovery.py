@@ -9,10 +9,13 @@ from ledgertrail.functions.transfer import TRANSFER_COLUMNS, cents
 from ledgertrail.operators.amounts import countable_transfers
 from ledgertrail.operators.graph import account_sides
 from ledgertrail.operators.running import OrderedGroups
-from ledgertrail.operators.skew import join_evenly
-from ledgertrail.scratch import save
+from ledgertrail.operators.skew import join_evenly, look_up
+from ledgertrail.scratch import Saved, checkpoint, save
 from ledgertrail.sources.ledger import usable_rows, with_utc_times
 
+# An epoch second after any time that a timestamp can hold.
+_END = 2**50
+
 
 def recoverable_funds(transfers: DataFrame, disputes: DataFrame) -> DataFrame:
     """Per dispute that names one of the distinct transfers: what is left of it at the complaint and at the end.
@@ -21,37 +24,42 @@ def recoverable_funds(transfers: DataFrame, disputes: DataFrame) -> DataFrame:
     below zero. Money that comes in later doesn't restore what was spent. `emptied_at` is when the
     balance first got to zero. A complaint without a time counts as made after the last transfer.
 
-    Any stretch of time is covered by at most two aligned blocks of each power of two seconds. So
-    a dispute looks up a few dozen minima, however busy its account is.
+    An account's history is cut into *stretches* at its disputed payments and their complaints. Any
+    run of stretches is covered by at most two aligned blocks of each power of two. So a dispute
+    looks up a few minima, or a few dozen if its account has very many disputes.
     """
     moved = countable_transfers(transfers).where("src_id != dst_id")
     rounded = moved.selectExpr(*TRANSFER_COLUMNS, f"{cents('deal_money')} AS cents")
     payments, details = rounded.where("cents > 0"), ["dispute_id", "reported_at"]
     named = save(usable_rows(with_utc_times(disputes).select(*TRANSFER_COLUMNS, *details), keep=details))
-    claims = save(join_evenly(payments, named, *TRANSFER_COLUMNS).withColumnRenamed("dst_id", "account_id")).frame
-    sides = join_evenly(account_sides(payments), save(claims.select("account_id").distinct()), "account_id", how="semi")
-    balances = save(_closing_balances(sides), first="coalesce(min(second), 0)", last="coalesce(max(second), 0)")
-    first, last = balances.figures["first"], balances.figures["last"]
-    levels = f"explode(sequence(0, {(last - first).bit_length()})) AS level"
+    ends = f"stack(2, true, coalesce(unix_seconds(reported_at) + 1, {_END}L), false, {_END}L) AS (by_report, stop)"
+    claims = look_up(payments, named, *TRANSFER_COLUMNS).selectExpr(
+        "dispute_id", "dst_id AS account_id", "cents", "unix_seconds(deal_time) AS start", ends
+    )
+    spans = save(claims.where("start < stop")).frame
+    sides = join_evenly(account_sides(payments), save(spans.select("account_id").distinct()), "account_id", how="semi")
+    stretches = save(_stretches(sides, spans.selectExpr("account_id", "explode(array(start, stop)) AS second")))
+    # Stretches are numbered from 1, so no run of them covers block 0 of any level.
     blocks = aggregate(
-        balances.frame.selectExpr("*", levels),
-        ["account_id", "level", "shiftright(second, level) AS block"],
-        lowest="min(balance)",
-        emptied="min(second) FILTER (WHERE balance = 0)",
+        stretches.frame.selectExpr("*", _levels("stretch")),
+        ["account_id", "level", "shiftright(stretch, level) AS block"],
+        lowest="min(lowest)",
+        emptied="min(emptied)",
     )
-    ends = f"stack(2, true, least(unix_seconds(reported_at), {last}L), false, {last}L) AS (by_report, until)"
+    runs = spans
+    for end in ("start", "stop"):
+        numbers = stretches.frame.selectExpr("account_id", f"second AS {end}", f"stretch AS {end}_no")
+        runs = join_evenly(runs, Saved(numbers, stretches.figures), "account_id", end, keys_like=spans)
     probes = (
-        claims.selectExpr("*", ends, levels)
+        runs.selectExpr("*", _levels("stop_no - start_no"))
         .selectExpr(
-            "*",
-            "shiftright(unix_seconds(deal_time) - 1, level) + 1 AS first_block",
-            "shiftright(until + 1, level) - 1 AS last_block",
+            "*", "shiftright(start_no - 1, level) + 1 AS first_block", "shiftright(stop_no, level) - 1 AS last_block"
         )
         .where("first_block <= last_block")
-        .selectExpr("*", "explode(array(first_block, last_block)) AS block")
+        .selectExpr("*", "explode(array_distinct(array(first_block, last_block))) AS block")
     )
     return aggregate(
-        join_evenly(probes, save(blocks), "account_id", "level", "block"),
+        join_evenly(checkpoint(probes), save(blocks), "account_id", "level", "block"),
         ["dispute_id", "account_id"],
         left_at_report="double(least(min(cents), min(lowest) FILTER (WHERE by_report))) / 100",
         left_at_end="double(least(min(cents), min(lowest))) / 100",
@@ -59,11 +67,27 @@ def recoverable_funds(transfers: DataFrame, disputes: DataFrame) -> DataFrame:
     )
 
 
-def _closing_balances(sides: DataFrame) -> DataFrame:
-    """Each account's `balance` after each `second` with a transfer. Money comes in first, so no other is lower."""
-    seconds = ["account_id", "unix_seconds(deal_time) AS second"]
-    changes = aggregate(sides, seconds, change="sum(if(sent, -cents, cents))")
-    totals = OrderedGroups(changes, ["account_id"], ["second"]).running(net=("sum", "change"))
-    return totals.running(deepest=("min", "net")).rows().selectExpr(
-        "account_id", "second", "net - least(deepest, 0) AS balance"
+def _stretches(sides: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Per account and `second` in `cuts`, the `stretch` up to the next: its `lowest` balance, and when it `emptied`.
+
+    Within a second money comes in first, so no balance is lower than the one after it.
+    """
+    moves = sides.selectExpr("account_id", "unix_seconds(deal_time) AS second", "if(sent, -cents, cents) AS change")
+    events = moves.unionByName(cuts, allowMissingColumns=True)
+    changes = aggregate(events, ["account_id", "second"], change="sum(change)", cut="max(int(change IS NULL))")
+    totals = OrderedGroups(changes, ["account_id"], ["second"]).running(
+        net=("sum", "coalesce(change, 0)"), stretch=("sum", "cut")
     )
+    balance = "if(change IS NULL, NULL, net - least(deepest, 0)) AS balance"
+    return aggregate(
+        totals.running(deepest=("min", "net")).rows().where("stretch > 0").selectExpr("*", balance),
+        ["account_id", "stretch"],
+        second="min(second)",
+        lowest="min(balance)",
+        emptied="min(second) FILTER (WHERE balance = 0)",
+    )
+
+
+def _levels(count: str) -> str:
+    """Each `level` whose blocks hold no more than a positive `count` of stretches."""
+    return f"explode(sequence(0, length(bin({count})) - 1)) AS level"

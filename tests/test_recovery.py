@@ -35,3 +35,10 @@ def test_what_is_left_matches_a_replay(spark):
             expected.append((number, dst, *left, next((when for when, held in history if not held), None)))
     found = recoverable_funds(graph_of(spark, transfers).transfers, frame(spark, SCHEMAS["disputes"], disputes))
     assert rows(found) == expected
+
+
+def test_minima_are_stored_per_dispute_and_not_per_transfer(spark, stored_sizes):
+    transfers = [(1, 2, 0, 5000.0)] + [(2, 3, 60 * no, 4.0) for no in range(1, 1001)]
+    disputes = frame(spark, SCHEMAS["disputes"], [(7, 1, 2, at(0), 5000.0, at(600))])
+    assert rows(recoverable_funds(graph_of(spark, transfers).transfers, disputes)) == [(7, 2, 4960, 1000, None)]
+    assert max(stored_sizes()) < 10
