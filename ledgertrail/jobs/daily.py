@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.graph import TransferGraph
-from ledgertrail.operators.report import format_scenarios
+from ledgertrail.operators.report import format_scenarios, trace_report
 from ledgertrail.operators.tracing import TraceSettings, trace_scenarios
 from ledgertrail.scratch import checkpoint
 from ledgertrail.sources.catalog import append_log, require_table, write_report
@@ -47,12 +49,14 @@ def run_days(
     *,
     rejects_table: str | None = None,
     settings: TraceSettings = TraceSettings(),
+    after: Future | None = None,
 ) -> None:
     """Append the reports of some days, reading only their partitions of `ledger_table`.
 
     `result_table` has the report's seven columns and then `partition_dt`. Unusable rows go with
     their day to `rejects_table`, by default the result table's name followed by `_rejected_rows`.
     Rows that an earlier, perhaps stopped, run has written for these days are not written again.
+    With `after`, the days are traced at once, but written only when that other run has succeeded.
     """
     require_table(spark, result_table)
     chosen = f"partition_dt IN ({', '.join(str(int(day)) for day in days)})"
@@ -64,8 +68,14 @@ def run_days(
         return checkpoint(rows.exceptAll(written))
 
     transfers, faulty = split_ledger(spark.table(ledger_table).where(chosen), keep=["partition_dt"])
-    report = unwritten(_report_by_day(transfers, limits, settings), result_table)
-    write_report(report.hint("rebalance", "partition_dt"), result_table)
+    if len(days) == 1:
+        day = f"CAST({int(days[0])} AS {dict(transfers.dtypes)['partition_dt']}) AS partition_dt"
+        report = trace_report(TransferGraph(transfers, limits), settings=settings).selectExpr("*", day)
+    else:
+        report = _report_by_day(transfers, limits, settings)
+    if after is not None:
+        after.result()
+    write_report(unwritten(report, result_table).hint("rebalance", "partition_dt"), result_table)
     append_log(unwritten(faulty, rejects_table), rejects_table)
 
 
@@ -78,13 +88,15 @@ def backfill(
     progress_table: str | None = None,
     rejects_table: str | None = None,
     days_per_run: int = 1,
+    runs_at_once: int = 4,
     settings: TraceSettings = TraceSettings(),
 ) -> list[int]:
     """Run every day of a table partitioned by `partition_dt` that isn't done yet, and return those days.
 
     A day is noted in `progress_table`, by default the result table's name followed by
     `_days_done`, once its report is complete. After a stop, call this again. More `days_per_run`
-    share the fixed cost of a run among small days, but a stop then repeats all of them.
+    share the fixed cost of a run among small days, but a stop then repeats all of them. One day seldom
+    keeps a cluster busy, so `runs_at_once` are traced side by side. They write one by one, in order.
     """
     require_table(spark, result_table)
     progress_table = progress_table or f"{result_table}_days_done"
@@ -93,8 +105,19 @@ def backfill(
     if spark.catalog.tableExists(progress_table):
         days = days.join(spark.table(progress_table), "partition_dt", "anti")
     missing = sorted(row.partition_dt for row in days.dropna().distinct().collect())
-    for start in range(0, len(missing), days_per_run):
-        group = missing[start : start + days_per_run]
-        run_days(spark, ledger_table, result_table, group, limits, rejects_table=rejects_table, settings=settings)
+
+    @inheritable_thread_target(spark)
+    def run(group: list[int], after: Future | None) -> None:
+        options = {"rejects_table": rejects_table, "settings": settings, "after": after}
+        run_days(spark, ledger_table, result_table, group, limits, **options)
         append_log(spark.sql("SELECT explode(:days) AS partition_dt", args={"days": group}), progress_table)
+
+    runs: list[Future] = []
+    with ThreadPoolExecutor(runs_at_once) as pool:
+        for start in range(0, len(missing), days_per_run):
+            if len(runs) >= runs_at_once:
+                runs[-runs_at_once].result()
+            runs.append(pool.submit(run, missing[start : start + days_per_run], runs[-1] if runs else None))
+        for started in runs:
+            started.result()
     return missing

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections import Counter
 
@@ -136,6 +137,25 @@ def test_a_backfill_resumes_after_a_half_written_run(spark, tangled_folder, dail
     assert rows(spark.table(f"{result}_rejected_rows")) == rows(faulty_rows(spark.table(ledger), ["partition_dt"]))
 
 
+def test_a_backfill_traces_days_side_by_side_and_writes_none_after_a_failure(spark, daily_tables, monkeypatch):
+    ledger, result = daily_tables
+    both_started, split_ledger, writes = threading.Barrier(2, timeout=30), daily.split_ledger, []
+
+    def split_together(*arguments, **options):
+        both_started.wait()
+        return split_ledger(*arguments, **options)
+
+    def stop(report, table):
+        writes.append(rows(report.select("partition_dt").distinct()))
+        raise InterruptedError
+
+    monkeypatch.setattr(daily, "split_ledger", split_together)
+    monkeypatch.setattr(daily, "write_report", stop)
+    with pytest.raises(InterruptedError):
+        daily.backfill(spark, ledger, result, runs_at_once=2)
+    assert writes == [rows(spark.table(ledger).selectExpr("min(partition_dt)"))]
+
+
 def test_one_day_reads_only_its_partition(spark, daily_tables):
     ledger, result = daily_tables
     other_days = spark.table(ledger).where("partition_dt != 20240310")
