@@ -13,9 +13,9 @@ from ledgertrail.incremental.links import StoredLinks
 from ledgertrail.incremental.view import StoredView
 from ledgertrail.operators.graph import account_sides
 from ledgertrail.operators.matching import earliest_matches
-from ledgertrail.operators.skew import join_evenly, prefiltered
+from ledgertrail.operators.skew import join_evenly, look_up, prefiltered
 from ledgertrail.operators.walk import walk
-from ledgertrail.scratch import checkpoint, save
+from ledgertrail.scratch import Saved, checkpoint, save
 from ledgertrail.sources.batch_table import BatchTable, Days
 from ledgertrail.sources.ledger import with_utc_times
 
@@ -77,11 +77,13 @@ class PassThroughAlerts(_TransferMonitor):
         super().__init__(links, path, "completed_at TIMESTAMP, fewest_members INT")
 
     def _update(self, number: int) -> None:
-        affected = save(self._links.changed_in(number))
         days = self.ledger.near(number, seconds_before=self._limits.window_seconds)
-        links = checkpoint(join_evenly(self._links.as_of(number, days), affected, "transfer", how="semi"))
-        alerts = earliest_matches(links, self._limits)
-        outdated = join_on(self.table.read(days), affected.frame.select("transfer.*"), *TRANSFER_COLUMNS, how="semi")
+        links, may_be_stored = self._links.as_of(number, days), self._may_be_stored(number, days)
+        affected = save(self._links.changed_in(number).where(may_be_stored))
+        revised = look_up(links.where(may_be_stored), affected, "transfer", how="semi")
+        alerts = earliest_matches(checkpoint(revised.union(links.where(f"NOT {may_be_stored}"))), self._limits)
+        transfers = Saved(affected.frame.select("transfer.*"), affected.figures)
+        outdated = look_up(self.table.read(days), transfers, *TRANSFER_COLUMNS, how="semi")
         self.table.commit(number, alerts, retire=outdated)
 
 

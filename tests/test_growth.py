@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from ledgertrail import trace_report
+from ledgertrail import Limits, trace_report
 from ledgertrail.analytics.exposure import dispute_exposure
 from ledgertrail.analytics.networks import longest_chains
 from ledgertrail.analytics.sketches import approx_account_reach
-from ledgertrail.incremental.monitors import WatchlistFlags
+from ledgertrail.incremental.monitors import PassThroughAlerts, WatchlistFlags
 from ledgertrail.incremental.report import StoredReport
 from ledgertrail.jobs.sweep import limit_sweep
 from ledgertrail.operators.skew import look_up, prefiltered
 from ledgertrail.scratch import save
 from ledgertrail.sources.batch_table import BatchTable
 from ledgertrail.sources.tables import SCHEMAS
+from tests.support import brute_force
 from tests.support.ledgers import HOUR, at, frame, graph_of, ledger
-from tests.support.results import rows
+from tests.support.results import in_order, rows
 from tests.test_incremental import open_links
 
 # The second batch has a late row, a repeat, a follower of a stored row, and then 200 relays of its own.
@@ -118,3 +119,9 @@ def test_complete_sketches_are_not_merged_again_in_each_pass_over_a_long_chain(s
     expected = [(no, 1, 21 - no) for no in range(21)] + [(src, 1, 2 - time) for src, _, time, _ in SHORT_RELAYS]
     assert rows(approx_account_reach(graph_of(spark, CHAIN + SHORT_RELAYS))) == expected
     assert sum(size >= 500 for size in stored_sizes()) <= 4
+
+
+def test_new_transfers_are_not_looked_up_among_stored_alerts(spark, tmp_path, stored_sizes):
+    alerts = PassThroughAlerts(open_links(spark, tmp_path), f"{tmp_path}/alerts")
+    assert sum(size > 10 for size in sizes_in_last_batch(spark, alerts, stored_sizes)) == 1
+    assert rows(alerts.read()) == in_order(brute_force.earliest_matches(sum(BATCHES, []), Limits()))
