@@ -11,7 +11,7 @@ from ledgertrail.functions.transfer import PACKED, TRANSFER_COLUMNS, TRANSFER_SC
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.arrivals import final_arrivals
 from ledgertrail.operators.graph import TransferGraph, find_near_links
-from ledgertrail.operators.skew import join_evenly, prefiltered
+from ledgertrail.operators.skew import join_evenly, look_up, prefiltered
 from ledgertrail.operators.tracing import TraceSettings, trace_scenarios
 from ledgertrail.operators.walk import reversed_links, walk
 from ledgertrail.scratch import Saved, checkpoint, save, save_table
@@ -55,7 +55,7 @@ class FreezeRequests:
             return
         complaints = self._unseen(disputes, number)
         named = usable_rows(complaints.frame, keep=["dispute_id", "reported_at"])
-        known = join_evenly(self._booked, Saved(named, complaints.figures), *TRANSFER_COLUMNS)
+        known = look_up(self._booked, Saved(named, complaints.figures), *TRANSFER_COLUMNS)
         matched = save(
             known.where("first_booked <= reported_at").selectExpr("dispute_id", "reported_at", f"{PACKED} AS root"),
             first_second="unix_seconds(min(root.deal_time))",

@@ -8,6 +8,7 @@ from ledgertrail import Limits, trace_report
 from ledgertrail.analytics.exposure import dispute_exposure
 from ledgertrail.analytics.networks import longest_chains
 from ledgertrail.analytics.sketches import approx_account_reach
+from ledgertrail.incremental.freezes import FreezeRequests
 from ledgertrail.incremental.monitors import PassThroughAlerts, WatchlistFlags
 from ledgertrail.incremental.report import StoredReport
 from ledgertrail.jobs.sweep import limit_sweep
@@ -125,3 +126,12 @@ def test_new_transfers_are_not_looked_up_among_stored_alerts(spark, tmp_path, st
     alerts = PassThroughAlerts(open_links(spark, tmp_path), f"{tmp_path}/alerts")
     assert sum(size > 10 for size in sizes_in_last_batch(spark, alerts, stored_sizes)) == 1
     assert rows(alerts.read()) == in_order(brute_force.earliest_matches(sum(BATCHES, []), Limits()))
+
+
+def test_a_batch_of_complaints_does_not_shuffle_the_ledger(spark, tmp_path, little_is_small, shuffled_rows):
+    booked = ledger(spark, [(-no, no, 0, 5000) for no in range(5000)]).selectExpr("*", "deal_time AS booked_at")
+    requests = FreezeRequests(booked, str(tmp_path))
+    shuffled_rows()
+    requests.add(disputes_about(spark, SHORT_RELAYS[:40]), 0)
+    assert 0 < shuffled_rows() < 1000
+    assert rows(requests.unanswered.read().select("dispute_id", "reason")) == [(no, "unknown") for no in range(40)]
