@@ -19,7 +19,7 @@ from ledgertrail.sources.tables import SCHEMAS
 from tests.support import brute_force
 from tests.support.ledgers import HOUR, at, frame, graph_of, ledger
 from tests.support.results import in_order, rows
-from tests.test_incremental import open_links
+from tests.test_incremental import corrections, open_links
 
 # The second batch has a late row, a repeat, a follower of a stored row, and then 200 relays of its own.
 BATCHES = [
@@ -135,3 +135,15 @@ def test_a_batch_of_complaints_does_not_shuffle_the_ledger(spark, tmp_path, litt
     requests.add(disputes_about(spark, SHORT_RELAYS[:40]), 0)
     assert 0 < shuffled_rows() < 1000
     assert rows(requests.unanswered.read().select("dispute_id", "reason")) == [(no, "unknown") for no in range(40)]
+
+
+def test_a_void_of_the_last_stored_transfer_still_reaches_its_roots(spark, tmp_path, monkeypatch):
+    """The tables are read and written as large ones are."""
+    monkeypatch.setattr("ledgertrail.sources.batch_table.sieve_words", lambda: 0)
+    monkeypatch.setattr("ledgertrail.incremental.report._BULK_ROOTS_PER_DAY", 0)
+    report = StoredReport(open_links(spark, tmp_path), f"{tmp_path}/report")
+    report.ledger.add(ledger(spark, CHAIN[:3]))
+    report.ledger.correct(corrections(spark, (1, 0, "void", CHAIN[2]), (2, 0, "add", (1, 9, 5, 5000))))
+    report.catch_up()
+    expected = [(0, 1, 2, 1), (0, 1, 2, 1), (1, 2, 1, 0), (1, 9, 1, 0)]
+    assert rows(report.read().select("src_id", "dst_id", "combine_num", "depth_num")) == expected
