retrace_after_corrections: resolve stored rows once per batch

Symptom: Merging 30,000 corrections into a ledger of 2 million transfers scanned the stored transfers 11 times and the stored links 17 times.
Fix: Copy a batch's neighbours and the links for its walks out once. Drop retired rows in one scan by a broadcast while their recorded size is within the 8 MB bound; beyond it the sieve stays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1844 -> 1920 s, shuffle 4.98 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 16.09 -> 9.36 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7345 -> 6765 s, shuffle 34.41 -> 33.53 GB, spill 0.00 -> 0.00 GB, read 106.05 -> 68.20 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 3225 -> 3277 s, shuffle 8.40 -> 8.37 GB, spill 0.00 -> 0.00 GB, read 17.86 -> 9.72 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -7,18 +7,19 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from ledgertrail.functions.clock import utc_date
-from ledgertrail.functions.rules import is_link
-from ledgertrail.functions.transfer import PACKED, PACKED_TYPE, as_next, unpacked
+from ledgertrail.functions.rules import above_floor, is_link
+from ledgertrail.functions.transfer import PACKED, PACKED_TYPE, TRANSFER_COLUMNS, as_next, unpacked
 from ledgertrail.incremental.ledger import StoredLedger
 from ledgertrail.incremental.view import StoredView
 from ledgertrail.limits import DEFAULT_LIMITS, Limits
 from ledgertrail.operators.cells import adjacent
 from ledgertrail.operators.graph import find_near_links
 from ledgertrail.operators.skew import look_up
-from ledgertrail.scratch import save
+from ledgertrail.scratch import checkpoint, save
 from ledgertrail.sources.batch_table import BatchTable, Days
 
 _SCHEMA = f"transfer {PACKED_TYPE}, next {PACKED_TYPE}, known_at TIMESTAMP"
+_BOOKING = [*TRANSFER_COLUMNS, "booked_at"]
 
 
 class StoredLinks(StoredView):
@@ -54,14 +55,16 @@ class StoredLinks(StoredView):
 
     def _update(self, number: int) -> None:
         window = self.limits.window_seconds
-        added = self.ledger.added_in(number)
+        added = self.ledger.added_in(number).select(_BOOKING)
         if number > 0:
             days = self.ledger.near(number, window, window)
-            stored = self.ledger.read(days, through=number).where(f"batch_no < {number} OR NOT toggled")
+            stored = self.ledger.read(days, through=number).where(f"batch_no < {number} OR NOT toggled").select(_BOOKING)
             last_stored = self.ledger.last_second_before(number, days)
             close = save(added.where(f"unix_seconds(deal_time) <= {last_stored + window}L"))
-            links = self._between(added, added.unionByName(adjacent(stored, close, window)))
-            links = links.unionByName(self._between(adjacent(stored, close, window, backwards=True), close.frame))
+            # The join reads each side more than once, so the batch's neighbours are copied out of the stored days.
+            later = checkpoint(adjacent(stored.where(above_floor("deal_money", self.limits)), close, window))
+            earlier = checkpoint(adjacent(stored, close, window, backwards=True))
+            links = self._between(added, added.unionByName(later)).unionByName(self._between(earlier, close.frame))
         else:
             links = self._between(added, added)
         self.table.commit(number, links, retire=self._broken_by(number), limits=asdict(self.limits))

@@ -76,7 +76,9 @@ class StoredReport(StoredView):
         last_stored = self.ledger.last_second_before(number, days)
         is_early = f"(unix_seconds(deal_time) <= {last_stored}L)"
         starts_early = f"(unix_seconds(transfer.deal_time) <= {last_stored}L)"
-        added, early_links = self.ledger.added_in(number).select(*TRANSFER_COLUMNS), links.where(starts_early)
+        added = self.ledger.added_in(number).select(*TRANSFER_COLUMNS)
+        # Every hop of both walks reads these links, so they are selected and cleared of retired ones only once.
+        early_links = checkpoint(links.where(starts_early))
         changed = self._links.changed_in(number).where(starts_early)
         affected = checkpoint(self._affected_roots(number, added.where(is_early), changed, early_links))
         early_roots = affected.where("NOT removed").select(*TRANSFER_COLUMNS)

@@ -94,6 +94,11 @@ def observe(frame: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
     return frame.observe(observation, *aggregates), observation
 
 
+def row_bytes(frame: DataFrame) -> str:
+    """SQL for an upper bound on the size of a row, as `Saved.is_small` counts it."""
+    return " + ".join(["16D", *(_column_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)])
+
+
 def spread(frame: DataFrame, about_rows: int, *keys: str) -> DataFrame:
     """Hash the rows over at least all cores. For small rows that cost much work, which Spark would merge by bytes."""
     spark = frame.sparkSession

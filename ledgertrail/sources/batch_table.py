@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgertrail.frames import join_on, union_all
-from ledgertrail.scratch import observe
+from ledgertrail.scratch import Saved, observe, row_bytes
 from ledgertrail.sieve import can_sieve, sieve, sieve_words
 from ledgertrail.sources.files import SharedFolder
 
 BATCHES_PER_FOLD = 16
 
 _DAY_SECONDS = 86400
+_BATCH_NO_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,8 @@ class Batch:
     retired: int
     notes: dict[str, Any] = field(default_factory=dict)
     folded: dict[str, str] | None = None
+    # Retired keys whose size wasn't recorded are never taken for small.
+    retired_bytes: float = math.inf
 
 
 class _Commits(Mapping[int, Batch]):
@@ -135,12 +138,14 @@ class BatchTable:
             changes.hint("rebalance", "deal_date") if regroup else changes,
             days="sort_array(collect_set(unix_date(deal_date)))",
             retired="count_if(change = 'retired')",
+            retired_bytes=f"coalesce(sum(if(change = 'retired', {row_bytes(changes.select(self._key))}, 0)), 0)",
         )
         folder = f"batch_no={number}/attempt={uuid.uuid4().hex}"
         observed.write.partitionBy("change", "deal_date").parquet(f"{self._path}/{folder}")
         figures = observation.get
         added, retired = figures["rows"] - figures["retired"], figures["retired"]
-        self.batches.publish(Batch(number, folder, figures["days"], added, retired, notes, self._fold_if_due()))
+        folded, retired_bytes = self._fold_if_due(), figures["retired_bytes"]
+        self.batches.publish(Batch(number, folder, figures["days"], added, retired, notes, folded, retired_bytes))
 
     def read(self, days: Days | None = None, through: float = math.inf) -> DataFrame:
         """The rows as of batch `through`, with `deal_date` and `batch_no`. Only the files of `days` are read."""
@@ -150,12 +155,14 @@ class BatchTable:
             rows = rows.unionByName(self.spark.read.schema(self._folded_schema).parquet(*folders))
         if not any(batch.retired for batch in batches):
             return rows
-        retired = self._scan(batches, "retired", days).selectExpr(*self._key, "batch_no AS retired_in")
+        retired = self._retired_keys(batches, days)
         is_large = folded or sum(batch.added for batch in batches) > sieve_words()
         untouched = []
-        if is_large and can_sieve(sum(batch.retired for batch in batches)):
-            rows, *untouched = sieve(rows, retired, *self._key)
-        return union_all([join_on(rows, retired, *self._key, how="anti", where="retired_in > batch_no"), *untouched])
+        # A sieve costs a second scan, so it is only for keys that are too many to broadcast.
+        if is_large and not retired.is_small and can_sieve(retired.rows):
+            rows, *untouched = sieve(rows, retired.frame, *self._key)
+        live = join_on(rows, retired.for_join(), *self._key, how="anti", where="retired_in > batch_no")
+        return union_all([live, *untouched])
 
     def added_in(self, number: int) -> DataFrame:
         """The rows that a batch added."""
@@ -165,6 +172,13 @@ class BatchTable:
         """The keys that a batch retired."""
         return self._scan([self.batches[number]], "retired").select(*self._key)
 
+    def _retired_keys(self, batches: list[Batch], days: Days | None) -> Saved:
+        """The keys that some batches retired on `days`, with `retired_in`. The figures are those of all days."""
+        keys = self._scan(batches, "retired", days).selectExpr(*self._key, "batch_no AS retired_in")
+        rows = sum(batch.retired for batch in batches)
+        key_bytes = sum(batch.retired_bytes for batch in batches if batch.retired)
+        return Saved(keys, {"rows": rows, "bytes": key_bytes + _BATCH_NO_BYTES * rows})
+
     def _since_fold(self, through: float = math.inf) -> tuple[dict[str, str], list[Batch]]:
         """The days' folders at the last fold up to batch `through`, and the batches that it doesn't hold."""
         batches = []

@@ -68,6 +68,16 @@ def stored_sizes(monkeypatch):
 @pytest.fixture
 def shuffled_rows(spark):
     """A function that gives the number of rows shuffled since it was last called. Only hints cause broadcasts."""
+    yield from _stage_totals(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+@pytest.fixture
+def scanned_rows(spark):
+    """Like `shuffled_rows`, for the rows read from tables."""
+    yield from _stage_totals(spark, lambda stage: stage.inputRecords())
+
+
+def _stage_totals(spark, figure):
     context, setting = spark.sparkContext, "spark.sql.autoBroadcastJoinThreshold"
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
 
@@ -76,7 +86,7 @@ def shuffled_rows(spark):
         jobs = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
         context.setLocalProperty("spark.jobGroup.id", uuid.uuid4().hex)
         stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
-        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        return sum(figure(store.lastStageAttempt(stage)) for stage in stages)
 
     spark.conf.set(setting, "-1")
     context.setLocalProperty("spark.jobGroup.id", uuid.uuid4().hex)

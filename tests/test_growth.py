@@ -140,6 +140,7 @@ def test_a_batch_of_complaints_does_not_shuffle_the_ledger(spark, tmp_path, litt
 def test_a_void_of_the_last_stored_transfer_still_reaches_its_roots(spark, tmp_path, monkeypatch):
     """The tables are read and written as large ones are."""
     monkeypatch.setattr("ledgertrail.sources.batch_table.sieve_words", lambda: 0)
+    monkeypatch.setattr("ledgertrail.sources.batch_table.row_bytes", lambda keys: "1e9D")
     monkeypatch.setattr("ledgertrail.incremental.report._BULK_ROOTS_PER_DAY", 0)
     report = StoredReport(open_links(spark, tmp_path), f"{tmp_path}/report")
     report.ledger.add(ledger(spark, CHAIN[:3]))
@@ -147,3 +148,30 @@ def test_a_void_of_the_last_stored_transfer_still_reaches_its_roots(spark, tmp_p
     report.catch_up()
     expected = [(0, 1, 2, 1), (0, 1, 2, 1), (1, 2, 1, 0), (1, 9, 1, 0)]
     assert rows(report.read().select("src_id", "dst_id", "combine_num", "depth_num")) == expected
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "scans"), [(1024, 1), (64, 2)])
+def test_retired_keys_cost_a_second_scan_only_if_too_many_to_broadcast(
+    spark, tmp_path, monkeypatch, scanned_rows, broadcast_bytes, scans
+):
+    """Either way a null key retires nothing, and a repeated one retires all its rows."""
+    monkeypatch.setattr("ledgertrail.scratch.BROADCAST_BYTES", broadcast_bytes)
+    table = BatchTable(spark, str(tmp_path), "id BIGINT", "date_from_unix_date(0)", ["id"])
+    odd_keys = frame(spark, "id BIGINT", [(None,), (0,), (0,), (1,)])
+    table.commit(0, spark.range(1000).union(odd_keys))
+    table.commit(1, spark.range(1), retire=odd_keys)
+    scanned_rows()
+    assert rows(table.read().select("id", "batch_no")) == [(None, 0), (0, 1)] + [(no, 0) for no in range(2, 1000)]
+    assert scanned_rows() // 1000 == scans
+
+
+def test_corrections_do_not_scan_the_stored_tables_for_each_join_and_hop(spark, tmp_path, scanned_rows):
+    report = StoredReport(open_links(spark, tmp_path), f"{tmp_path}/report")
+    report.ledger.add(ledger(spark, CHAIN[:5] + CHAIN[6:] + SHORT_RELAYS))
+    report.catch_up()
+    changes = [(1, 0, "add", CHAIN[5]), (2, 0, "void", CHAIN[15]), (3, 0, "void", (None, 1, 0, 5000))]
+    report.ledger.correct(corrections(spark, *changes, *changes))
+    scanned_rows()
+    report.catch_up()
+    assert scanned_rows() < 8 * len(SHORT_RELAYS)
+    assert rows(report.read()) == rows(trace_report(graph_of(spark, CHAIN[:15] + CHAIN[16:] + SHORT_RELAYS)))
