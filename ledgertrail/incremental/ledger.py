@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,8 @@ class StoredLedger:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = BatchTable(spark, path, _SCHEMA, utc_date("deal_time"), TRANSFER_COLUMNS)
+        # The ledger and each of its views ask about the same batch, and committed batches never change.
+        self._last_second_on = lru_cache(self._read_last_second_on)
 
     def add(self, ledger: DataFrame) -> int:
         """Store the transfers of a ledger's usable rows that are new, and return the batch's number.
@@ -73,15 +76,22 @@ class StoredLedger:
         """The transfers present as of a batch, with `deal_date`, `booked_at` and the deciding `correction_id`."""
         return self.table.read(days, through).where("present")
 
-    def added_in(self, number: int) -> DataFrame:
-        """The transfers that a batch made present."""
-        return self.table.added_in(number).where("toggled AND present")
+    def added_in(self, number: int, days: Days | None = None) -> DataFrame:
+        """The transfers that a batch made present, or only those on `days`."""
+        return self.table.added_in(number, days).where("toggled AND present")
 
     def removed_in(self, number: int) -> DataFrame:
         """The transfers that were present until a batch voided them."""
         any_replaced = self.table.batches[number].retired > 0
         return self.table.added_in(number).where(f"{any_replaced} AND toggled AND NOT present")
 
+    def kept_in(self, number: int, days: Days) -> DataFrame:
+        """The transfers on `days` that were present both before and after a batch."""
+        if self.table.batches[number].retired == 0:
+            # A batch that replaced no row has none of them in its own files.
+            return self.read(days, through=number - 1)
+        return self.read(days, through=number).where(f"batch_no < {number} OR NOT toggled")
+
     def near(self, number: int, seconds_before: int = 0, seconds_after: int = 0) -> Days:
         """The days within some distance of the transfers in a batch."""
         return Days.around(self.table.batches[number].days, seconds_before, seconds_after)
@@ -91,8 +101,12 @@ class StoredLedger:
 
         Whatever is later is new, and needs no comparison with what was stored. Usually that is most of a batch.
         """
-        stored = self.table.read(days, through=number - 1)
-        return stored.selectExpr(f"coalesce(unix_seconds(max(deal_time)), {_BEGINNING}L)").first()[0]
+        day = self.table.last_day(days, through=number - 1)
+        return _BEGINNING if day is None else self._last_second_on(day, number - 1)
+
+    def _read_last_second_on(self, day: int, through: int) -> int:
+        """A day with files always has a row, since voided transfers keep theirs."""
+        return self.table.read(Days.around([day]), through).selectExpr("unix_seconds(max(deal_time))").first()[0]
 
     def _unknown(self, rows: DataFrame) -> DataFrame:
         """The distinct `rows` whose transfers aren't stored, in few tasks per day if they come that way."""

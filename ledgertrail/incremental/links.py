@@ -44,23 +44,24 @@ class StoredLinks(StoredView):
         """The links after a batch whose `transfer` is on one of `days`, packed."""
         return self.table.read(days, through=number).where(is_link(self.limits)).select("transfer", "next")
 
-    def added_in(self, number: int) -> DataFrame:
-        """The links that a batch made, packed."""
-        return self.table.added_in(number).where(is_link(self.limits)).select("transfer", "next")
+    def added_in(self, number: int, days: Days | None = None) -> DataFrame:
+        """The links that a batch made, or only those whose `transfer` is on one of `days`, packed."""
+        return self.table.added_in(number, days).where(is_link(self.limits)).select("transfer", "next")
 
-    def changed_in(self, number: int) -> DataFrame:
-        """Each packed `transfer` that gained or lost a follower in a batch."""
-        broken = self.table.retired_in(number).where(is_link(self.limits))
-        return self.added_in(number).union(broken).select("transfer").distinct()
+    def changed_in(self, number: int, days: Days | None = None) -> DataFrame:
+        """Each packed `transfer` that gained or lost a follower in a batch, or only those on `days`."""
+        broken = self.table.retired_in(number, days).where(is_link(self.limits))
+        return self.added_in(number, days).union(broken).select("transfer").distinct()
 
     def _update(self, number: int) -> None:
         window = self.limits.window_seconds
         added = self.ledger.added_in(number).select(_BOOKING)
         if number > 0:
             days = self.ledger.near(number, window, window)
-            stored = self.ledger.read(days, through=number).where(f"batch_no < {number} OR NOT toggled").select(_BOOKING)
-            last_stored = self.ledger.last_second_before(number, days)
-            close = save(added.where(f"unix_seconds(deal_time) <= {last_stored + window}L"))
+            stored = self.ledger.kept_in(number, days).select(_BOOKING)
+            last_close = self.ledger.last_second_before(number, days) + window
+            on_close_days = self.ledger.added_in(number, days.until(last_close)).select(_BOOKING)
+            close = save(on_close_days.where(f"unix_seconds(deal_time) <= {last_close}L"))
             # The join reads each side more than once, so the batch's neighbours are copied out of the stored days.
             later = checkpoint(adjacent(stored.where(above_floor("deal_money", self.limits)), close, window))
             earlier = checkpoint(adjacent(stored, close, window, backwards=True))

@@ -65,35 +65,40 @@ class StoredReport(StoredView):
     def _update(self, number: int) -> None:
         days = self.ledger.near(number, self._horizon, self._horizon)
         transfers, limits = self.ledger.read(days, through=number), self._links.limits
-        near_links, links = self._links.table.read(days, through=number), self._links.as_of(number, days)
         batch = self.ledger.table.batches[number]
         regroup = batch.added <= _BULK_ROOTS_PER_DAY * len(batch.days)
         if number == 0:
-            graph = TransferGraph(transfers, limits, save(near_links.select("transfer", "next")))
+            graph = TransferGraph(transfers, limits, save(self._near_links(number, days)))
             self.table.commit(number, trace_report(graph, settings=self._settings), regroup=regroup)
             return
         # Transfers after all that were stored are roots anyway, with all their links. Only the others are searched.
         last_stored = self.ledger.last_second_before(number, days)
         is_early = f"(unix_seconds(deal_time) <= {last_stored}L)"
         starts_early = f"(unix_seconds(transfer.deal_time) <= {last_stored}L)"
-        added = self.ledger.added_in(number).select(*TRANSFER_COLUMNS)
+        # Spark can't skip files by these conditions, so each side is read from its own days.
+        early_days, later_days = days.until(last_stored), days.since(last_stored + 1)
+        early_added = self.ledger.added_in(number, early_days).where(is_early).select(*TRANSFER_COLUMNS)
+        later_added = self.ledger.added_in(number, later_days).where(f"NOT {is_early}").select(*TRANSFER_COLUMNS)
         # Every hop of both walks reads these links, so they are selected and cleared of retired ones only once.
-        early_links = checkpoint(links.where(starts_early))
-        changed = self._links.changed_in(number).where(starts_early)
-        affected = checkpoint(self._affected_roots(number, added.where(is_early), changed, early_links))
+        early_links = checkpoint(self._links.as_of(number, early_days).where(starts_early))
+        changed = self._links.changed_in(number, early_days).where(starts_early)
+        affected = checkpoint(self._affected_roots(number, early_added, changed, early_links))
         early_roots = affected.where("NOT removed").select(*TRANSFER_COLUMNS)
         # Only the links that these roots can get to are copied out of the stored days.
         reached = walk(early_roots.selectExpr(f"{PACKED} AS leg"), early_links, limits.reach_hops - 1)
         passed = save(reached.selectExpr("leg AS transfer").distinct())
-        needed = look_up(near_links.where(starts_early), passed, "transfer", how="semi")
-        needed = needed.unionByName(near_links.where(f"NOT {starts_early}"))
-        graph = TransferGraph(transfers, limits, save(needed.select("transfer", "next")))
-        report = trace_report(graph, early_roots.union(added.where(f"NOT {is_early}")), settings=self._settings)
+        needed = look_up(self._near_links(number, early_days).where(starts_early), passed, "transfer", how="semi")
+        needed = needed.unionByName(self._near_links(number, later_days).where(f"NOT {starts_early}"))
+        graph = TransferGraph(transfers, limits, save(needed))
+        report = trace_report(graph, early_roots.union(later_added), settings=self._settings)
         outdated = affected.where("NOT added").selectExpr(
             "src_id", "dst_id", f"{utc_text('deal_time')} AS deal_time", "deal_money"
         )
         self.table.commit(number, report, retire=outdated, regroup=regroup)
 
+    def _near_links(self, number: int, days: Days) -> DataFrame:
+        return self._links.table.read(days, through=number).select("transfer", "next")
+
     def _affected_roots(self, number: int, added: DataFrame, changed: DataFrame, links: DataFrame) -> DataFrame:
         added = added.selectExpr(f"{PACKED} AS leg", "'added' AS cause")
         causes = added.unionByName(self.ledger.removed_in(number).selectExpr(f"{PACKED} AS leg", "'removed' AS cause"))

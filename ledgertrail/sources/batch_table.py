@@ -53,6 +53,16 @@ class Days:
         """The days from one epoch second to another."""
         return cls(((first_second // _DAY_SECONDS, last_second // _DAY_SECONDS),))
 
+    def until(self, second: int) -> Days:
+        """Those up to and including the day of an epoch second."""
+        day = second // _DAY_SECONDS
+        return Days(tuple((first, min(last, day)) for first, last in self.ranges if first <= day))
+
+    def since(self, second: int) -> Days:
+        """Those from the day of an epoch second on."""
+        day = second // _DAY_SECONDS
+        return Days(tuple((max(first, day), last) for first, last in self.ranges if last >= day))
+
     def __contains__(self, day: int) -> bool:
         return any(first <= day <= last for first, last in self.ranges)
 
@@ -164,13 +174,19 @@ class BatchTable:
         live = join_on(rows, retired.for_join(), *self._key, how="anti", where="retired_in > batch_no")
         return union_all([live, *untouched])
 
-    def added_in(self, number: int) -> DataFrame:
-        """The rows that a batch added."""
-        return self._scan([self.batches[number]], "row")
+    def added_in(self, number: int, days: Days | None = None) -> DataFrame:
+        """The rows that a batch added, or only those on `days`."""
+        return self._scan([self.batches[number]], "row", days)
 
-    def retired_in(self, number: int) -> DataFrame:
-        """The keys that a batch retired."""
-        return self._scan([self.batches[number]], "retired").select(*self._key)
+    def retired_in(self, number: int, days: Days | None = None) -> DataFrame:
+        """The keys that a batch retired, or only those on `days`."""
+        return self._scan([self.batches[number]], "retired", days).select(*self._key)
+
+    def last_day(self, days: Days, through: float = math.inf) -> int | None:
+        """The last of `days` that has files as of batch `through`, if any has."""
+        folded, batches = self._since_fold(through)
+        stored = {*map(int, folded), *(day for batch in batches for day in batch.days)}
+        return max((day for day in stored if day in days), default=None)
 
     def _retired_keys(self, batches: list[Batch], days: Days | None) -> Saved:
         """The keys that some batches retired on `days`, with `retired_in`. The figures are those of all days."""

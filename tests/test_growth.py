@@ -14,7 +14,7 @@ from ledgertrail.incremental.report import StoredReport
 from ledgertrail.jobs.sweep import limit_sweep
 from ledgertrail.operators.skew import look_up, prefiltered
 from ledgertrail.scratch import save
-from ledgertrail.sources.batch_table import BatchTable
+from ledgertrail.sources.batch_table import BatchTable, Days
 from ledgertrail.sources.tables import SCHEMAS
 from tests.support import brute_force
 from tests.support.ledgers import HOUR, at, frame, graph_of, ledger
@@ -27,6 +27,7 @@ BATCHES = [
     [(-2, -3, 10, 5000), (-3, -4, 20, 5000), (-4, -5, 6 * HOUR + 19, 5000)]
     + [(3 * no + hop, 3 * no + hop + 1, 12 * HOUR + hop, 5000) for no in range(200) for hop in (0, 1)],
 ]
+DAY = 24 * HOUR
 CHAIN = [(no, no + 1, no, 5000) for no in range(21)]
 SHORT_RELAYS = [(3 * no + hop, 3 * no + hop + 1, hop, 5000) for no in range(100, 600) for hop in (0, 1)]
 
@@ -175,3 +176,30 @@ def test_corrections_do_not_scan_the_stored_tables_for_each_join_and_hop(spark,
     report.catch_up()
     assert scanned_rows() < 8 * len(SHORT_RELAYS)
     assert rows(report.read()) == rows(trace_report(graph_of(spark, CHAIN[:15] + CHAIN[16:] + SHORT_RELAYS)))
+
+
+def test_the_last_stored_second_is_read_once_and_from_one_day(spark, tmp_path, monkeypatch, scanned_rows):
+    monkeypatch.setattr("ledgertrail.sources.batch_table.BATCHES_PER_FOLD", 1)
+    stored, voided = open_links(spark, tmp_path).ledger, (1, 2, DAY + 5, 5000)
+    stored.add(ledger(spark, [*SHORT_RELAYS, (1, 2, -1, 5000), (1, 2, 900 * DAY, 5000)]))
+    stored.correct(corrections(spark, (1, 0, "void", voided)))
+    scanned_rows()
+    assert [stored.last_second_before(2, Days.between(first, 3 * DAY)) for first in (0, -DAY)] == [DAY + 5] * 2
+    assert scanned_rows() == 1
+    assert stored.last_second_before(1, Days.between(0, 3 * DAY)) == 1
+    assert stored.last_second_before(2, Days.around([-1, 5])) == -1
+    assert stored.last_second_before(2, Days.around([5])) < -(10**12)
+
+
+def test_new_days_are_not_scanned_for_what_concerns_stored_ones(spark, tmp_path, scanned_rows):
+    """The stored rows end just before midnight. The batch has a late row, repeats and unusable rows."""
+    stored = [(-1, -2, -DAY - 30, 5000), (-3, -4, -DAY - 1, 5000)]
+    new = [(-2, -3, -DAY - 20, 5000), (-4, -5, -DAY, 5000), *SHORT_RELAYS]
+    report = StoredReport(open_links(spark, tmp_path), f"{tmp_path}/report")
+    report.ledger.add(ledger(spark, stored))
+    report.catch_up()
+    report.ledger.add(ledger(spark, [*new, *new[:2], stored[1], (None, -1, 0, 5000), (-5, -6, 0, None)]))
+    scanned_rows()
+    report.catch_up()
+    assert scanned_rows() < 9 * len(new)
+    assert rows(report.read()) == rows(trace_report(graph_of(spark, stored + new)))

@@ -50,6 +50,12 @@ def test_days_around_a_batch_merge_into_ranges():
     assert Days.around([20, 0, 3], seconds_before=1, seconds_after=86400).ranges == ((-1, 4), (19, 21))
 
 
+def test_days_are_cut_at_the_day_of_a_second():
+    days = Days(((-3, 1), (5, 6)))
+    assert (days.until(-1).ranges, days.since(-1).ranges) == (((-3, -1),), ((-1, 1), (5, 6)))
+    assert (days.until(3 * 86400).ranges, days.since(7 * 86400).ranges) == (((-3, 1),), ())
+
+
 def test_a_batch_replaces_keys_once_and_keeps_history(spark, tmp_path):
     table = open_notes(spark, tmp_path)
     table.commit(0, notes(spark, (1, "a"), (1, "b"), (2, "c"), (9, "d")))
