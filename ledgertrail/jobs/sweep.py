@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 
@@ -14,7 +15,7 @@ from ledgertrail.functions.rules import is_large_enough
 from ledgertrail.functions.transfer import TRANSFER_COLUMNS
 from ledgertrail.limits import Limits
 from ledgertrail.operators.graph import TransferGraph
-from ledgertrail.operators.tracing import TraceSettings, trace_scenarios
+from ledgertrail.operators.tracing import StoredReach, TraceSettings, store_reach, trace_scenarios
 
 # So many profiles share their links, which are released before the next ones are made.
 _PROFILES_PER_GROUP = 100
@@ -39,12 +40,17 @@ def limit_sweep(
     """
     spark = transfers.sparkSession
     root_count, results = transfers.count(), []
-    measure = inheritable_thread_target(spark)(lambda graph: _figures(graph, root_count, settings))
+    store = inheritable_thread_target(spark)(lambda graph: store_reach(graph, settings))
+    measure = inheritable_thread_target(spark)(lambda graph, within: _figures(graph, within, root_count, settings))
     for group in batched(profiles.toLocalIterator(), _PROFILES_PER_GROUP):
         named = [(row.profile_name, _limits(row)) for row in group]
         graphs = _graphs(transfers, {limits for _, limits in named if limits is not None})
+        widest = [_widest(graph, graphs) for graph in graphs]
+        shared = [graph for graph, traces in Counter(widest).items() if traces > 1]
         with ThreadPoolExecutor(traces_at_once) as pool:
-            figures = dict(zip((graph.limits for graph in graphs), pool.map(measure, graphs)))
+            reaches = dict(zip(shared, pool.map(store, shared)))
+            measured = pool.map(measure, graphs, map(reaches.get, widest))
+            figures = dict(zip((graph.limits for graph in graphs), measured))
         results += [(name, limits is not None, *figures.get(limits, _NO_FIGURES)) for name, limits in named]
     return spark.createDataFrame(results, _SCHEMA)
 
@@ -62,15 +68,26 @@ def _graphs(transfers: DataFrame, settings: set[Limits]) -> list[TransferGraph]:
     graphs: list[TransferGraph] = []
     # A transfer that is too small under every setting has one row of depth 0, and is counted without a trace.
     transfers = transfers.where(" OR ".join({is_large_enough("deal_money", limits) for limits in settings}) or "false")
-    for limits in sorted(settings, key=lambda limits: (-limits.hours, limits.min_money, limits.single_scale)):
+    for limits in sorted(settings, key=_widest_first):
         looser = next((graph for graph in graphs if graph.limits.links_all_of(limits)), None)
         graphs.append(TransferGraph(transfers, limits) if looser is None else looser.narrowed(limits))
     return graphs
 
 
-def _figures(graph: TransferGraph, root_count: int, settings: TraceSettings) -> tuple[int, ...]:
+def _widest_first(limits: Limits) -> tuple[float, ...]:
+    return -limits.hours, limits.min_money, limits.single_scale, -limits.max_depth, limits.min_scale, -limits.max_scale
+
+
+def _widest(graph: TransferGraph, graphs: list[TransferGraph]) -> TransferGraph:
+    """The graph whose reach serves this one. It is a profile's own, so sharing never lists more than a trace does."""
+    return next((other for other in graphs if other.has_links and other.limits.reaches_all_of(graph.limits)), graph)
+
+
+def _figures(
+    graph: TransferGraph, within: StoredReach | None, root_count: int, settings: TraceSettings
+) -> tuple[int, ...]:
     """Most roots have exactly one row, of depth 0. Only the others need to be looked at."""
-    notable = trace_scenarios(graph, settings=settings).where("depth > 0 OR scenario_count > 1")
+    notable = trace_scenarios(graph, settings=settings, within=within).where("depth > 0 OR scenario_count > 1")
     active = aggregate(notable, TRANSFER_COLUMNS, scenarios="count(*)", depth="max(depth)")
     summary = aggregate(
         active,

@@ -13,11 +13,12 @@ from ledgertrail.incremental.monitors import PassThroughAlerts, WatchlistFlags
 from ledgertrail.incremental.report import StoredReport
 from ledgertrail.jobs.sweep import limit_sweep
 from ledgertrail.operators.skew import look_up, prefiltered
+from ledgertrail.operators.tracing import TraceSettings, store_reach, trace_scenarios
 from ledgertrail.scratch import save
 from ledgertrail.sources.batch_table import BatchTable, Days
 from ledgertrail.sources.tables import SCHEMAS
 from tests.support import brute_force
-from tests.support.ledgers import HOUR, at, frame, graph_of, ledger
+from tests.support.ledgers import HOUR, at, frame, graph_of, ledger, tangled_transfers
 from tests.support.results import in_order, rows
 from tests.test_incremental import corrections, open_links
 
@@ -203,3 +204,31 @@ def test_new_days_are_not_scanned_for_what_concerns_stored_ones(spark, tmp_path,
     report.catch_up()
     assert scanned_rows() < 9 * len(new)
     assert rows(report.read()) == rows(trace_report(graph_of(spark, stored + new)))
+
+
+def test_narrower_profiles_do_not_shuffle_the_links_again(spark, shuffled_rows):
+    """The ledger has repeated and unusable rows."""
+    chains = [(10 * no + hop, 10 * no + hop + 1, hop, 5000) for no in range(100) for hop in range(5)]
+    transfers = graph_of(spark, [*chains, *chains[:7], (None, 1, 0, 5000), (1, 2, None, 5000)]).transfers
+    usual, tight = ("usual", 0.8, 1.2, 1000, 0.1, 3, 3, 4, 6), ("tight", 0.9, 1.1, 1000, 0.1, 3, 3, 3, 6)
+    shuffled_rows()
+    limit_sweep(transfers, frame(spark, SCHEMAS["limit_profiles"], [usual]))
+    alone = shuffled_rows()
+    swept = limit_sweep(transfers, frame(spark, SCHEMAS["limit_profiles"], [tight, usual]))
+    assert shuffled_rows() - alone < len(chains)
+    assert rows(swept) == [("tight", True, 500, 400, 0, 1, 2), ("usual", True, 500, 400, 0, 1, 3)]
+
+
+@pytest.mark.parametrize(
+    ("short_list", "limits"),
+    [(500, Limits(0.9, 1.1, 2000, 0.25, 2, 5, 3, 4)), (500, Limits(max_depth=1)), (6, Limits(max_depth=3, hours=5))],
+)
+def test_a_trace_within_a_wider_reach_gives_the_same_scenarios(spark, short_list, limits):
+    """With short lists of 6, some roots have none stored."""
+    wider = graph_of(spark, tangled_transfers(11))
+    graph = wider.narrowed(limits)
+    within = store_reach(wider, TraceSettings(short_list=short_list))
+    assert (within.lists.figures["unlisted"] > 0) == (short_list == 6)
+    assert rows(trace_scenarios(graph, within=within)) == rows(trace_scenarios(graph))
+    with pytest.raises(ValueError, match="stored reach"):
+        trace_scenarios(wider.narrowed(Limits(max_depth=6)), within=within)
